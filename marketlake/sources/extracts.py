@@ -1,0 +1,39 @@
+"""A folder of raw extracts kept as Parquet: `raw_<table>.parquet`, with every source column as text."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from marketlake.cleaning.cleaner import clean
+from marketlake.cleaning.specs import TableSpec
+from marketlake.cleaning.tables import ORDERS, TABLES
+from marketlake.operators.rules import passing
+from marketlake.sources.bronze import AUDIT_SCHEMA
+from marketlake.sources.deliveries import DELIVERY_SCHEMA
+from marketlake.sources.lake import folder
+
+
+@dataclass(frozen=True)
+class Extracts:
+    spark: SparkSession
+    path: str
+
+    def raw(self, spec: TableSpec) -> DataFrame:
+        return self._read(f"raw_{spec.source_name}", spec.raw_schema)
+
+    def silver(self, name: str) -> DataFrame:
+        """The rows that the Silver table of this name would hold, worked out on the fly."""
+        return passing(clean(TABLES[name], self.raw(TABLES[name])))
+
+    def order_extracts(self) -> DataFrame:
+        """Later batches of orders, which already carry Bronze's audit columns."""
+        return self._read("order_extracts", f"{ORDERS.raw_schema}, {AUDIT_SCHEMA}")
+
+    def review_files(self) -> DataFrame:
+        """Delivered CSV files of reviews, one per row."""
+        return self._read("review_files", DELIVERY_SCHEMA)
+
+    def _read(self, name: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(folder(self.path, f"{name}.parquet"))
