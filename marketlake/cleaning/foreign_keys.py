@@ -9,20 +9,23 @@ from pyspark.sql import DataFrame
 from marketlake.cleaning.specs import TableSpec
 from marketlake.functions.sql import literal, one_of
 from marketlake.operators.frames import aggregate, derive, project
-from marketlake.operators.joins import lookup
+from marketlake.operators.joins import find_skew, lookup
 from marketlake.operators.rules import Rule, verdict
 
 
-def check_foreign_keys(spec: TableSpec, checked: DataFrame, silver: Callable[[str], DataFrame]) -> DataFrame:
+def check_foreign_keys(
+    spec: TableSpec, checked: DataFrame, silver: Callable[[str], DataFrame], stored: DataFrame
+) -> DataFrame:
     """Give each row that passed the table's own rules its first failing foreign key, if any.
 
-    Parents are reduced to their distinct keys, so a repeated parent never multiplies a child.
+    Parents are reduced to their distinct keys, so a repeated parent never multiplies a child. Hot keys are
+    sought in `stored`, the raw rows behind `checked`.
     """
     matched, rules = checked, []
     for place, key in enumerate(spec.foreign_keys):
         found = f"_has_parent_{place}"
         parents = derive(silver(key.parent).select(key.column).distinct(), **{found: f"{key.column} IS NOT NULL"})
-        matched = lookup(matched, parents, key.column)
+        matched = lookup(matched, parents, key.column, skew=find_skew(stored, key.column, spec.telling_columns))
         rules.append(Rule(key.id, key.reason, found))
     verdicts = {name: f"coalesce({name}, {orphan})" for name, orphan in verdict(rules).items()}
     return derive(matched, **verdicts).select(*checked.columns)

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketlake.cleaning.cleaner import check, typed
 from marketlake.cleaning.specs import FILE_ROW
 from marketlake.cleaning.tables import ORDERS
 from marketlake.operators.dedup import keep_first
 from marketlake.operators.frames import derive, project
-from marketlake.operators.joins import lookup
 from marketlake.operators.ordering import over
 from marketlake.operators.rules import passing
 
@@ -24,7 +24,8 @@ def daily_snapshots(extracts: DataFrame) -> DataFrame:
 def snapshot_changes(extracts: DataFrame) -> DataFrame:
     """The orders added, removed or changed from each ingestion date to the next.
 
-    The dates come from the extracts, so a day whose rows were all rejected removes every order.
+    The dates come from the extracts, so a day whose rows were all rejected removes every order. With one
+    row per day, they are few enough to be sorted in one task and broadcast.
     """
     in_time = over((), ["ingestion_date"])
     calendar = derive(
@@ -34,7 +35,7 @@ def snapshot_changes(extracts: DataFrame) -> DataFrame:
     )
     compared = sorted(set(ORDERS.columns) - {"order_id"})
     version = f"struct({', '.join(compared)})"
-    snapshots = lookup(passing(daily_snapshots(extracts)), calendar, "ingestion_date")
+    snapshots = passing(daily_snapshots(extracts)).join(F.broadcast(calendar), "ingestion_date")
     newer = project(snapshots.where("previous_date IS NOT NULL"), "ingestion_date", "order_id", newer=version)
     older = project(snapshots.where("next_date IS NOT NULL"), "order_id", ingestion_date="next_date", older=version)
 

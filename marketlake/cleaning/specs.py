@@ -84,6 +84,11 @@ class TableSpec:
         """Whether the table's rows carry `file_row`, their place in the source."""
         return self.keeps_order or bool(self.first_per)
 
+    @property
+    def telling_columns(self) -> list[str]:
+        """Columns that between them tell most rows apart, and so can spread the rows of a hot key."""
+        return list(self.first_per) or [name for name, kind in self.columns.items() if kind is ID or kind.identity]
+
     @property
     def required_columns(self) -> list[str]:
         """The columns that the key or a rule needs. Input may lack any other."""

@@ -28,6 +28,8 @@ def literal(value: Value) -> str:
 
 
 def one_of(expression: str, values: Iterable[Value]) -> str:
-    """Whether the expression is among the values; false if there are none."""
-    listed = ", ".join(map(literal, values))
-    return f"{expression} IN ({listed})" if listed else "false"
+    """Whether the expression is among the values, of which None stands for null; false if there are none."""
+    wanted = list(values)
+    listed = ", ".join(literal(value) for value in wanted if value is not None)
+    is_listed = f"{expression} IN ({listed})" if listed else "false"
+    return f"({expression} IS NULL OR {is_listed})" if None in wanted else is_listed

@@ -10,7 +10,6 @@ from marketlake.functions.dates import month_number, month_of
 from marketlake.functions.money import total
 from marketlake.functions.sql import literal
 from marketlake.operators.frames import aggregate, derive, project
-from marketlake.operators.joins import lookup
 from marketlake.operators.kmeans import nearest, settled_centres
 from marketlake.plans.facts import Facts
 from marketlake.plans.reports import STATE_SLICES
@@ -49,9 +48,9 @@ def cohort_retention(orders_enriched: DataFrame) -> DataFrame:
 
 def daily_customer_sketches(facts: Facts) -> DataFrame:
     """Each day's orders and a HyperLogLog sketch of its buyers. Unlike distinct counts, sketches can be merged."""
-    buyers = lookup(facts.orders, facts.customers, "customer_id")
-    sketches = aggregate(buyers, ["order_purchase_date"], buyers=f"hll_sketch_agg(customer_unique_id, {SKETCH_BITS})")
-    return aggregate(facts.orders, ["order_purchase_date"], total_orders="count(*)").join(sketches, "order_purchase_date")
+    day, sketch = ["order_purchase_date"], f"hll_sketch_agg(customer_unique_id, {SKETCH_BITS})"
+    sketches = aggregate(facts.with_customers(facts.orders), day, buyers=sketch)
+    return aggregate(facts.orders, day, total_orders="count(*)").join(sketches, day)
 
 
 def customers_by_period(daily_sketches: DataFrame) -> DataFrame:

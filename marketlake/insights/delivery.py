@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from marketlake.functions.sql import literal
 from marketlake.operators.dedup import keep_first
 from marketlake.operators.frames import aggregate, derive, from_rows, project
-from marketlake.operators.joins import lookup
+from marketlake.operators.joins import broadcast_if_small
 from marketlake.operators.least_squares import fit_linear
 from marketlake.sources.scratch import checkpoint
 
@@ -47,7 +47,7 @@ def late_delivery_risk(orders_enriched: DataFrame, cutoff: date) -> DataFrame:
     risk is the chance that the fit's error exceeds the slack between that forecast and the promise.
     """
     orders = checkpoint(_risk_inputs(orders_enriched))
-    described = lookup(orders, _rush_by_day(orders), "order_purchase_date")
+    described = orders.join(broadcast_if_small(_rush_by_day(orders)), "order_purchase_date")
     is_past = f"order_purchase_date < {literal(cutoff)}"
     training = described.where(f"{is_past} AND was_late IS NOT NULL")
     fit = fit_linear(training, "log_days_taken", [*_RISK_FEATURES, "rush"], "customer_state")

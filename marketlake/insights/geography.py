@@ -8,7 +8,7 @@ from marketlake.functions.geo import great_circle_km, on_globe
 from marketlake.functions.money import mean
 from marketlake.operators.frames import aggregate, derive, project
 from marketlake.operators.geometric_median import geometric_medians
-from marketlake.operators.joins import lookup
+from marketlake.operators.joins import broadcast_if_small, lookup
 from marketlake.plans.facts import DELIVERY_METRICS
 
 UNKNOWN_DISTANCE = -1
@@ -16,13 +16,12 @@ UNKNOWN_DISTANCE = -1
 
 def delivery_by_distance(order_items_enriched: DataFrame, geolocation: DataFrame, band_km: int = 250) -> DataFrame:
     """Freight, delivery time and lateness of delivered items, per band of distance from seller to customer."""
-    located = geolocation.where(
-        f"geolocation_zip_code_prefix IS NOT NULL AND {on_globe('geolocation_lat', 'geolocation_lng')}"
-    )
+    parts = ("zip_code_prefix", "lat", "lng")
+    points = project(geolocation, **{part: f"geolocation_{part}" for part in parts})
+    located = broadcast_if_small(points.where(f"zip_code_prefix IS NOT NULL AND {on_globe('lat', 'lng')}"))
     items = order_items_enriched.where("order_delivered_customer_date IS NOT NULL")
     for party in ("seller", "customer"):
-        point = {f"{party}_{part}": f"geolocation_{part}" for part in ("zip_code_prefix", "lat", "lng")}
-        items = lookup(items, project(located, **point), f"{party}_zip_code_prefix")
+        items = lookup(items, located.toDF(*(f"{party}_{part}" for part in parts)), f"{party}_zip_code_prefix")
     distance = great_circle_km("seller_lat", "seller_lng", "customer_lat", "customer_lng")
     band = f"coalesce(floor({distance} / {band_km}) * {band_km}, {UNKNOWN_DISTANCE})"
     return aggregate(

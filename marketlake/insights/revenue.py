@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from marketlake.functions.dates import month_number
 from marketlake.functions.money import ratio, total
 from marketlake.operators.frames import aggregate, derive, project
-from marketlake.operators.joins import lookup
 from marketlake.plans.facts import CATEGORY, Facts
 
 MIN_HISTORY_DAYS = 14
@@ -73,7 +72,7 @@ def _category_sales_beside_previous_month(facts: Facts) -> DataFrame:
     """Each product is given one category here, so that a repeated translation cannot inflate the goods sold."""
     english = "product_category_name_english"
     categories = aggregate(facts.product_dim, ["product_id"], **{english: f"min({english})"})
-    lines = derive(lookup(facts.order_lines, categories, "product_id"), category=CATEGORY)
+    lines = derive(facts.lookup_for_items(facts.order_lines, categories, "product_id"), category=CATEGORY)
     amounts = {"units": "count(*)", "goods": total("price"), "freight": total("freight_value")}
     sales = aggregate(lines.where("order_purchase_month IS NOT NULL"), ["order_purchase_month", "category"], **amounts)
     twice = sales.selectExpr("*", "explode(array(0, 1)) AS age")

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from contextlib import ExitStack
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,13 +32,9 @@ class GoldOutcome(Outcome):
 
 
 def run_gold(
-    spark: SparkSession,
-    lake: Lake,
-    marts: Mapping[str, Mart] = MARTS,
-    *,
-    silver: Callable[[str], DataFrame] | None = None,
+    spark: SparkSession, lake: Lake, marts: Mapping[str, Mart] = MARTS, *, facts: Facts | None = None
 ) -> list[GoldOutcome]:
-    """Replace the marts and the Gold log, from the stored Silver tables or from `silver`.
+    """Replace the marts and the Gold log, from the stored Silver tables or from other `facts`.
 
     If an input is missing or the shared facts cannot be built, `StageFailed` is raised before anything is
     written. Otherwise every mart is attempted, and it is raised at the end if any of them failed.
@@ -46,9 +42,9 @@ def run_gold(
     started_at = utc_now()
     with ExitStack() as kept:
         try:
-            facts = Facts(silver or stored_silver(spark, lake))
+            facts = facts or stored_facts(spark, lake)
             if len(marts) > 1:
-                concurrently(spark, lambda name: kept.enter_context(cached(getattr(facts, name))).count(), Facts.SHARED)
+                kept.enter_context(sharing(spark, facts))
         except Exception as error:
             raise StageFailed("gold", [GoldOutcome("all", FAILED, error=cause_of(error))]) from error
         outcomes = attempt_all(spark, lambda name: _store_mart(marts[name], facts, lake), marts, GoldOutcome)
@@ -57,10 +53,19 @@ def run_gold(
     return conclude("gold", outcomes)
 
 
-def stored_silver(spark: SparkSession, lake: Lake) -> Callable[[str], DataFrame]:
-    """Look up stored Silver tables by name, having checked that all those behind the shared facts exist."""
+@contextmanager
+def sharing(spark: SparkSession, facts: Facts) -> Iterator[None]:
+    """Compute the shared facts once, for all marts that are built inside the block."""
+    with ExitStack() as kept:
+        frames = {name: kept.enter_context(cached(getattr(facts, name))) for name in Facts.SHARED}
+        concurrently(spark, lambda name: frames[name].count(), frames)
+        yield
+
+
+def stored_facts(spark: SparkSession, lake: Lake) -> Facts:
+    """The facts over a lake's Silver tables, having checked that all those behind the built-in marts exist."""
     inputs = {name: read_silver(spark, lake, TABLES[name]) for name in INPUT_TABLES}
-    return lambda name: inputs[name] if name in inputs else read_table(spark, folder(lake.silver, name))
+    return Facts(lambda name: inputs[name] if name in inputs else read_table(spark, folder(lake.silver, name)))
 
 
 def _store_mart(mart: Mart, facts: Facts, lake: Lake) -> GoldOutcome:

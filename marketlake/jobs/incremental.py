@@ -6,7 +6,7 @@ day takes `merge_orders` and then `refresh_daily_sales`, which rewrite only the
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,11 +14,11 @@ from marketlake.cleaning.history import daily_snapshots
 from marketlake.cleaning.specs import FILE_ROW
 from marketlake.cleaning.tables import ORDERS
 from marketlake.functions.sql import one_of
-from marketlake.jobs.gold import load_mart, stored_silver
+from marketlake.jobs.gold import load_mart, stored_facts
 from marketlake.jobs.silver import quarantined, read_silver
 from marketlake.operators.dedup import keep_first
 from marketlake.operators.frames import cached, derive, project, union_all
-from marketlake.operators.joins import broadcast_if_small
+from marketlake.operators.joins import broadcast_if_small, lookup
 from marketlake.operators.rules import passing
 from marketlake.plans.facts import Facts
 from marketlake.plans.marts import daily_sales
@@ -119,34 +119,33 @@ def _note_days(spark: SparkSession, lake: Lake, dates: Sequence[str], days: Sequ
     return sorted(noted.union(days))
 
 
-def refresh_daily_sales(
-    spark: SparkSession, lake: Lake, days: Sequence[str], silver: Callable[[str], DataFrame] | None = None
-) -> DataFrame:
+def refresh_daily_sales(spark: SparkSession, lake: Lake, days: Sequence[str], facts: Facts | None = None) -> DataFrame:
     """Recompute the given `yyyy-MM-dd` days of the stored daily sales mart, and return the whole mart.
 
     A day that is left without orders disappears. Orders come from the merged table, and their customers,
-    payments and items from the stored Silver tables or from `silver`.
+    payments and items from the stored Silver tables or from other `facts`.
     """
     mart, months = daily_sales_table(spark, lake), _months_of(days)
     mart.recover()
     if days:
         orders = orders_table(spark, lake).read(months).where(one_of("string(date(order_purchase_timestamp))", days))
-        recomputed = daily_sales(Facts(_narrowed_to(orders, silver or stored_silver(spark, lake))))
+        recomputed = daily_sales(_narrowed_to(orders, facts or stored_facts(spark, lake)))
         kept = mart.read(months).where(f"NOT {one_of('string(order_purchase_date)', days)}")
         mart.replace_months(kept.unionByName(recomputed), months)
     return mart.read()
 
 
-def _narrowed_to(orders: DataFrame, silver: Callable[[str], DataFrame]) -> Callable[[str], DataFrame]:
-    """Silver as far as it concerns these orders, so that the rest of the history is neither summed nor joined."""
+def _narrowed_to(orders: DataFrame, facts: Facts) -> Facts:
+    """The facts of just these orders, so that the rest of the history is neither summed nor joined."""
     keys = broadcast_if_small(project(orders, "order_id", "customer_id"))
 
     def table(name: str) -> DataFrame:
         if name == ORDERS.name:
             return orders
-        return silver(name).join(keys, "customer_id" if name == "customers" else "order_id", "left_semi")
+        key = "customer_id" if name == "customers" else "order_id"
+        return lookup(facts.silver(name), keys.select(key), key, how="left_semi")
 
-    return table
+    return Facts(table, facts.stored)
 
 
 def _quarantine(checked: DataFrame, lake: Lake, dates: Sequence[str]) -> None:

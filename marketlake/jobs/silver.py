@@ -64,7 +64,9 @@ def run_silver(
         spec = tables[name]
         rows = source(spec) if source else read_latest(spark, folder(lake.bronze, spec.source_name))
         checked = clean(spec, rows if source else in_arrival_order(rows))
-        store(check_foreign_keys(spec, checked, parent) if enforced(name) else checked, lake, name, started_at)
+        if enforced(name):
+            checked = check_foreign_keys(spec, checked, parent, rows)
+        store(checked, lake, name, started_at)
         verdicts = count_verdicts(read_checked(spark, lake, spec))
         return SilverOutcome(
             name,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from marketlake.operators.frames import aggregate, derive, project
-from marketlake.operators.joins import lookup
+from marketlake.operators.joins import broadcast_if_small, lookup
 from marketlake.sources.scratch import checkpoint
 
 # The width of a grid cell as a share of its distance from the anchor, and the radius of the innermost ring.
@@ -29,7 +29,7 @@ def geometric_medians(points: DataFrame, key: str, x: str, y: str) -> DataFrame:
     anchors = aggregate(
         stored, [key], anchor_x="percentile_approx(x, 0.5, 1000)", anchor_y="percentile_approx(y, 0.5, 1000)"
     )
-    around = derive(lookup(stored, anchors, key), radius=_length("x - anchor_x", "y - anchor_y"))
+    around = derive(lookup(stored, broadcast_if_small(anchors), key), radius=_length("x - anchor_x", "y - anchor_y"))
     gridded = derive(
         around,
         ring=f"floor(ln(greatest(radius, {_RESOLUTION})) / {_CELL_WIDTH})",
@@ -44,14 +44,13 @@ def geometric_medians(points: DataFrame, key: str, x: str, y: str) -> DataFrame:
         start="min_by(struct(x, y, false AS settled), struct(ring, sector))",
         softening=f"{_SETTLED_PULL} * sum(size * radius) / sum(size) + {_RESOLUTION}",
     )
-    medians = project(groups, key, median=_weiszfeld())
     return aggregate(
-        lookup(stored, medians.selectExpr(key, "inline(array(median)) AS (median_x, median_y, settled)"), key),
+        lookup(stored, broadcast_if_small(project(groups, key, median=_weiszfeld())), key),
         [key],
         points="count(*)",
-        median_x="max(median_x)",
-        median_y="max(median_y)",
-        mean_distance=f"avg({_length('x - median_x', 'y - median_y')})",
+        median_x="max(median.x)",
+        median_y="max(median.y)",
+        mean_distance=f"avg({_length('x - median.x', 'y - median.y')})",
     )
 
 

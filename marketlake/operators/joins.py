@@ -2,25 +2,72 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.functions.sql import Value, one_of
+from marketlake.operators.frames import aggregate, derive
 from marketlake.sources.scratch import checkpoint
 
 BROADCAST_ROW_LIMIT = 500_000
 
+# A key is hot from this share of the rows, so a column has at most 50 hot keys.
+HOT_SHARE = 0.02
+_SALTS_PER_PARTITION = 8
+
+# Hot keys are sought in a sample of about this size, and not at all in a table that one task handles with ease.
+SAMPLE_BYTES = 2**18
+HARMLESS_BYTES = 2**22
+
+
+@dataclass(frozen=True)
+class Skew:
+    """The hot values of a join key, and the columns whose hash spreads their rows over many tasks.
+
+    A salt made from the row's own values is the same in a retried task, which a random one is not.
+    """
+
+    hot: Sequence[Value]
+    spread_by: Sequence[str]
+
+
+def find_skew(rows: DataFrame, key: str, spread_by: Sequence[str]) -> Skew | None:
+    """Look for hot values of `key` in a stored table.
+
+    This scans one column. The sample only steers how work is divided and never changes a result.
+    """
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size <= HARMLESS_BYTES:
+        return None
+    counts = aggregate(rows.select(key).sample(min(1.0, SAMPLE_BYTES / size), seed=0), [key], rows="count(*)")
+    shares = derive(counts, share="rows / sum(rows) OVER ()")
+    hot = [row[key] for row in shares.where(f"share >= {HOT_SHARE}").collect()]
+    return Skew(hot, spread_by) if hot else None
+
+
+def lookup(rows: DataFrame, dimension: DataFrame, *keys: str, skew: Skew | None = None, how: str = "left") -> DataFrame:
+    """Left, semi or anti join in which one key may cover a large share of `rows`. A null key matches a null key.
 
-def lookup(rows: DataFrame, dimension: DataFrame, *keys: str) -> DataFrame:
-    """Left join in which one key may cover a large share of `rows`. A null key matches a null key.
+    Rows whose first key `skew` names as hot are salted over all shuffle partitions, and only their dimension
+    rows are repeated to meet them.
 
-    Adaptive execution broadcasts the dimension if it measures it to be small, and otherwise splits hot
-    partitions over many tasks. It only splits a join whose two sides come straight from a shuffle and whose
-    partitioning nothing later relies on. Null-safe equality ensures both: Spark shuffles on a form of the
-    key that no neighbouring deduplication or aggregation shares.
+    Lesser skew is left to adaptive execution, which also broadcasts a dimension that it measures to be small.
+    It only splits a join whose sides come straight from a shuffle and whose partitioning nothing later relies
+    on. Null-safe equality ensures both: Spark then shuffles on a form of the key that no neighbouring
+    deduplication or aggregation shares.
     """
+    if skew:
+        salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        is_hot = one_of(keys[0], skew.hot)
+        salted = derive(rows, _salt=f"if({is_hot}, pmod(hash({', '.join(skew.spread_by)}), {salts}), 0)")
+        repeated = derive(dimension, _salt=f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))")
+        return lookup(salted, repeated, *keys, "_salt", how=how).drop("_salt")
     renamed = {key: f"_matched_{key}" for key in keys}
     condition = " AND ".join(f"{key} <=> {matched}" for key, matched in renamed.items())
-    return rows.join(dimension.withColumnsRenamed(renamed), F.expr(condition), "left").drop(*renamed.values())
+    return rows.join(dimension.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
 def broadcast_if_small(keys: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.sql import quoted
 from marketlake.operators.frames import aggregate, derive, project
-from marketlake.operators.joins import lookup
 from marketlake.sources.scratch import checkpoint
 
+_PIECE = ["_group", "_range"]
+_ALONG_PIECES = "OVER (PARTITION BY _group ORDER BY _range)"
+
 
 def over(keys: Sequence[str], order: Sequence[str]) -> str:
     """The window clause for groups of `keys` in `order`."""
@@ -46,45 +48,46 @@ def top_k(frame: DataFrame, order: Sequence[str], limit: int) -> DataFrame:
     return numbered(sort_by(frame, order).limit(limit), order)
 
 
-def _in_ranges(frame: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Cut the rows into ranges of similar size and number the ranges in `order`.
+def _in_pieces(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Cut the sorted rows into numbered ranges of similar size. A piece is one group's share of a range.
 
     Spark samples to find the bounds. The checkpoint fixes them, so every later reader and every retried task
     sees the same ranges.
     """
-    return checkpoint(derive(frame.repartitionByRange(*_sort_columns(order)), _range="spark_partition_id()"))
+    ranged = frame.repartitionByRange(*_sort_columns([*keys, *order]))
+    return checkpoint(derive(ranged, _group=f"struct({', '.join(['0', *keys])})", _range="spark_partition_id()"))
 
 
 def running_total(
     frame: DataFrame, name: str, amount: str, order: Sequence[str], keys: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the sum of `amount` up to and including each row of its group. `order` must be unique in a group.
+    """Add the sum of `amount` up to and including each row of its group, and the whole sum as `<name>_of`.
 
-    Rows are summed within their range and shifted by the totals of the earlier ranges, so no task sees a
-    whole group.
+    `order` must be unique within a group. Rows are summed within their piece and shifted by the totals of the
+    earlier pieces, so no task sees a whole group.
     """
-    ranged = _in_ranges(frame, [*keys, *order])
-    piece = [*keys, "_range"]
-    totals = aggregate(ranged, piece, _total=f"sum({amount})")
-    shifts = project(totals, *piece, _shift=f"sum(_total) {over(keys, ['_range'])} - _total")
-    shifted = lookup(ranged, shifts, *piece)
-    return project(shifted, *frame.columns, **{name: f"_shift + sum({amount}) {over(piece, order)}"})
+    rows = _in_pieces(frame, keys, order)
+    shifts = derive(
+        aggregate(rows, _PIECE, _total=f"sum({amount})"),
+        _shift=f"sum(_total) {_ALONG_PIECES} - _total",
+        _whole="sum(_total) OVER (PARTITION BY _group)",
+    )
+    sums = {name: f"_shift + sum({amount}) {over(_PIECE, order)}", f"{name}_of": "_whole"}
+    return project(rows.join(shifts, _PIECE), *frame.columns, **sums)
 
 
 def dense_rank(frame: DataFrame, name: str, value: str, identity: str, keys: Sequence[str] = ()) -> DataFrame:
     """Add each row's rank in its group by descending non-null `value`; ties share a rank and leave no gap.
 
-    Works range by range like `running_total`. The unique column `identity` lets a long run of ties spread
-    over several ranges, in which case the later range continues the earlier one's last rank.
+    Works piece by piece like `running_total`. The unique column `identity` lets a long run of ties spread
+    over several pieces, in which case the later piece continues the earlier one's last rank.
     """
-    ranged = _in_ranges(frame, [*keys, f"{value} DESC", identity])
-    piece = [*keys, "_range"]
-    along = over(keys, ["_range"])
-    extents = aggregate(ranged, piece, _values=f"count(DISTINCT {value})", _top=f"max({value})", _end=f"min({value})")
-    seams = derive(extents, _continues=f"int(_top <=> lag(_end) {along})")
-    shifts = project(seams, *piece, _shift=f"sum(_values - _continues) {along} - _values")
-    shifted = lookup(ranged, shifts, *piece)
-    return project(shifted, *frame.columns, **{name: f"_shift + dense_rank() {over(piece, [f'{value} DESC'])}"})
+    rows = _in_pieces(frame, keys, [f"{value} DESC", identity])
+    extents = aggregate(rows, _PIECE, _values=f"count(DISTINCT {value})", _top=f"max({value})", _end=f"min({value})")
+    seams = derive(extents, _continues=f"int(_top <=> lag(_end) {_ALONG_PIECES})")
+    shifts = project(seams, *_PIECE, _shift=f"sum(_values - _continues) {_ALONG_PIECES} - _values")
+    rank = f"_shift + dense_rank() {over(_PIECE, [f'{value} DESC'])}"
+    return project(rows.join(shifts, _PIECE), *frame.columns, **{name: rank})
 
 
 def exact_median(frame: DataFrame, name: str, value: str, keys: Sequence[str] = ()) -> DataFrame:
@@ -94,8 +97,6 @@ def exact_median(frame: DataFrame, name: str, value: str, keys: Sequence[str] =
     middle by running totals.
     """
     counts = aggregate(frame.where(f"{value} IS NOT NULL"), [*keys, value], _rows="count(*)")
-    placed = running_total(counts, "_through", "_rows", [value], keys)
-    sizes = aggregate(placed, keys, _size="sum(_rows)")
-    sized = lookup(placed, sizes, *keys) if keys else placed.withColumn("_size", sizes.scalar())
-    middle = sized.where("2 * _through >= _size AND 2 * (_through - _rows) <= _size")
+    placed = running_total(counts, "_place", "_rows", [value], keys)
+    middle = placed.where("_place_of BETWEEN 2 * (_place - _rows) AND 2 * _place")
     return aggregate(middle, keys, **{name: f"avg({value})"})

@@ -12,11 +12,11 @@ from functools import cache, cached_property
 from pyspark.sql import DataFrame
 
 from marketlake.cleaning.specs import FILE_ROW
-from marketlake.cleaning.tables import PAYMENT_TYPES
+from marketlake.cleaning.tables import PAYMENT_TYPES, TABLES
 from marketlake.functions.dates import elapsed_days, month_of
 from marketlake.functions.money import total
 from marketlake.operators.frames import aggregate, derive, project
-from marketlake.operators.joins import lookup
+from marketlake.operators.joins import find_skew, lookup
 
 INPUT_TABLES = (
     "customers", "orders", "order_items", "products", "sellers", "payments", "reviews", "product_category_translation",
@@ -39,6 +39,12 @@ DELIVERY_METRICS = {
     "is_late_delivery": f"({_DELAY_DAYS} > 0) IS TRUE",
 }
 
+_ORDER_FIGURES = (
+    "order_id", "order_row", "order_purchase_date", "order_purchase_month",
+    "customer_row", "customer_unique_id", "customer_city", "customer_state",
+    "payment_value", "items_sold", "product_revenue", "freight_revenue", "avg_review_score",
+)
+_ITEM_TOTAL = "price + freight_value"
 _ZERO_WITHOUT_ROWS = (
     "payment_value", "payment_count", "items_sold", "product_revenue", "freight_revenue", "item_total_value",
     "review_count",
@@ -81,13 +87,19 @@ def reviews_by_order(reviews: DataFrame) -> DataFrame:
 
 
 class Facts:
-    """What a mart can build on. `silver` gives a Silver table by name; each is only asked for when needed."""
+    """What a mart can build on. `silver` gives a Silver table by name; each is only asked for when needed.
+
+    If those tables are not stored but cleaned on the fly, `stored` gives the rows behind them, in which hot
+    keys are much cheaper to find.
+    """
 
-    # The facts that several marts read, and that a job building them all should compute only once.
-    SHARED = ("orders_enriched", "order_lines")
+    # The narrow facts behind the built-in marts, which a job that builds several should compute only once.
+    SHARED = ("order_figures", "order_lines")
 
-    def __init__(self, silver: Callable[[str], DataFrame]) -> None:
+    def __init__(self, silver: Callable[[str], DataFrame], stored: Callable[[str], DataFrame] | None = None) -> None:
         self.silver = cache(silver)
+        self.stored = cache(stored) if stored else self.silver
+        self.skew = cache(lambda table, key: find_skew(self.stored(table), key, TABLES[table].telling_columns))
 
     @property
     def payments(self) -> DataFrame:
@@ -131,27 +143,34 @@ class Facts:
             .join(reviews_by_order(self.reviews), "order_id", "left")
         )
         zeros = {name: f"coalesce({name}, 0)" for name in _ZERO_WITHOUT_ROWS}
-        return derive(lookup(totals, self.customers, "customer_id"), **zeros, **DELIVERY_METRICS)
+        return derive(self.with_customers(totals), **zeros, **DELIVERY_METRICS)
+
+    @cached_property
+    def order_figures(self) -> DataFrame:
+        """The half of the columns of `orders_enriched` that the built-in marts read."""
+        return project(self.orders_enriched, *_ORDER_FIGURES, *DELIVERY_METRICS)
 
     @cached_property
     def order_lines(self) -> DataFrame:
-        """Each item with its order and customer. Marts sum these before they join products or sellers."""
-        orders = project(
-            self.orders,
-            "order_id",
+        """Each item with its month and buyer: the narrow fact that marts sum before they join products or sellers."""
+        items = self._items_with("order_purchase_month", "customer_unique_id").drop("shipping_limit_date")
+        return derive(items, item_total_value=_ITEM_TOTAL)
+
+    @cached_property
+    def order_items_enriched(self) -> DataFrame:
+        """Each item with its order, customer, product category and seller."""
+        items = self._items_with(
             "customer_id",
             "order_status",
             "order_purchase_timestamp",
             *PURCHASE_DATE_PARTS,
             "order_delivered_customer_date",
             "order_estimated_delivery_date",
+            "customer_unique_id",
+            "customer_zip_code_prefix",
+            "customer_city",
+            "customer_state",
         )
-        buyers = lookup(orders, self.customers.drop("customer_row"), "customer_id")
-        return derive(lookup(self.silver("order_items"), buyers, "order_id"), item_total_value="price + freight_value")
-
-    @cached_property
-    def order_items_enriched(self) -> DataFrame:
-        """Each item with its order, customer, product category and seller."""
         products = project(
             self.product_dim,
             "product_id",
@@ -160,20 +179,21 @@ class Facts:
             "product_weight_g",
             "product_photos_qty",
         )
-        items = lookup(lookup(self.order_lines, products, "product_id"), self.sellers, "seller_id")
-        return project(items, *(name for name in items.columns if name != "item_total_value"), "item_total_value")
+        for dimension, key in ((products, "product_id"), (self.sellers, "seller_id")):
+            items = self.lookup_for_items(items, dimension, key)
+        return derive(items, item_total_value=_ITEM_TOTAL)
 
     @cached_property
     def payments_with_order(self) -> DataFrame:
         """Each payment with the month, state and review score of its order. Orphans are kept."""
-        orders = project(self.orders_enriched, "order_id", "order_purchase_month", "customer_state", "avg_review_score")
-        return lookup(self.payments, orders, "order_id")
+        orders = project(self.order_figures, "order_id", "order_purchase_month", "customer_state", "avg_review_score")
+        return lookup(self.payments, orders, "order_id", skew=self.skew("payments", "order_id"))
 
     @cached_property
     def reviews_with_order(self) -> DataFrame:
         """Each review with the month, state, value and delivery of its order. Orphans are kept."""
         orders = project(
-            self.orders_enriched,
+            self.order_figures,
             "order_id",
             "order_purchase_month",
             "customer_state",
@@ -182,4 +202,17 @@ class Facts:
             "delivery_delay_days",
             "is_late_delivery",
         )
-        return lookup(derive(self.reviews, has_comment="review_comment_message IS NOT NULL"), orders, "order_id")
+        reviews = derive(self.reviews, has_comment="review_comment_message IS NOT NULL")
+        return lookup(reviews, orders, "order_id", skew=self.skew("reviews", "order_id"))
+
+    def lookup_for_items(self, items: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+        """Join a dimension to item rows, spreading out a dominant order, product or seller."""
+        return lookup(items, dimension, key, skew=self.skew("order_items", key))
+
+    def with_customers(self, orders: DataFrame) -> DataFrame:
+        return lookup(orders, self.customers, "customer_id", skew=self.skew("orders", "customer_id"))
+
+    def _items_with(self, *order_columns: str) -> DataFrame:
+        """Orders meet their customers first, so the items, the largest table, are shuffled once for both."""
+        buyers = project(self.with_customers(self.orders), "order_id", *order_columns)
+        return self.lookup_for_items(self.silver("order_items"), buyers, "order_id")

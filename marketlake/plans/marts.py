@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from marketlake.functions.buckets import Buckets
 from marketlake.functions.money import mean, percentage, ratio, round_half_even, total
 from marketlake.operators.frames import aggregate, derive, project
-from marketlake.operators.joins import lookup
 from marketlake.plans.facts import CATEGORY, Facts
 from marketlake.registry import Registry
 
@@ -64,11 +63,11 @@ def _per_known(frame: DataFrame, keys: Sequence[str], /, **measures: str) -> Dat
 
 
 def daily_sales(facts: Facts) -> DataFrame:
-    return aggregate(facts.orders_enriched, ["order_purchase_date"], **_PERIOD_SALES)
+    return aggregate(facts.order_figures, ["order_purchase_date"], **_PERIOD_SALES)
 
 
 def monthly_revenue(facts: Facts) -> DataFrame:
-    months = aggregate(facts.orders_enriched, ["order_purchase_month"], **_PERIOD_SALES, avg_review_score=_REVIEW_SCORE)
+    months = aggregate(facts.order_figures, ["order_purchase_month"], **_PERIOD_SALES, avg_review_score=_REVIEW_SCORE)
     return derive(months, revenue_per_customer=round_half_even(ratio("total_payment_value", "unique_customers")))
 
 
@@ -79,7 +78,7 @@ def customer_lifetime_value(facts: Facts) -> DataFrame:
         return f"min_by({column}, CASE WHEN {column} IS NOT NULL THEN struct(order_row, customer_row) END)"
 
     persons = _per_known(
-        facts.orders_enriched,
+        facts.order_figures,
         ["customer_unique_id"],
         customer_state=first_known("customer_state"),
         customer_city=first_known("customer_city"),
@@ -115,9 +114,13 @@ def product_performance(facts: Facts) -> DataFrame:
 
 
 def seller_performance(facts: Facts) -> DataFrame:
-    """Sales are summed per seller before addresses are joined, so a dominant seller is one row in that join."""
+    """Sales are summed per seller before addresses are joined, so a dominant seller is one row in that join.
+
+    Of the products, only those that the translation repeats matter here, because their items count repeatedly.
+    """
     measures = {**_ITEM_SALES, "unique_products": "count(DISTINCT product_id)", "unique_customers": _CUSTOMERS}
-    lines = lookup(facts.order_lines, facts.product_dim.select("product_id"), "product_id")
+    products = project(facts.product_dim, "product_id", copies="count(*) OVER (PARTITION BY product_id)")
+    lines = facts.lookup_for_items(facts.order_lines, products.where("copies > 1"), "product_id")
     located = facts.sellers.where("seller_city IS NOT NULL AND seller_state IS NOT NULL")
     sales = aggregate(lines, ["seller_id"], **measures).join(located, "seller_id")
     return project(sales, "seller_id", "seller_city", "seller_state", *measures)
@@ -125,7 +128,7 @@ def seller_performance(facts: Facts) -> DataFrame:
 
 def delivery_delay_analysis(facts: Facts) -> DataFrame:
     groups = _per_known(
-        derive(facts.orders_enriched, delay_status=DELAY_BUCKETS.label("delivery_delay_days")),
+        derive(facts.order_figures, delay_status=DELAY_BUCKETS.label("delivery_delay_days")),
         ["customer_state", "delay_status"],
         total_orders=_ORDERS,
         late_orders=_LATE,
@@ -167,7 +170,7 @@ def review_score_analysis(facts: Facts) -> DataFrame:
 
 def regional_sales(facts: Facts) -> DataFrame:
     cities = _per_known(
-        facts.orders_enriched,
+        facts.order_figures,
         ["customer_state", "customer_city"],
         total_orders=_ORDERS,
         delivered_orders=_DELIVERED,
@@ -196,6 +199,11 @@ MARTS = Registry(
 )
 
 
+def lazy_marts(facts: Facts) -> Callable[[str], DataFrame]:
+    """The marts by name as plans, from which Spark drops the columns and joins that a reader does not use."""
+    return lambda name: MARTS[name].build(facts)
+
+
 def category_monthly_sales(facts: Facts) -> DataFrame:
     return _per_known(
         derive(facts.order_items_enriched, product_category_name_english=CATEGORY),

@@ -38,8 +38,7 @@ class Slicer:
 
     @classmethod
     def among(cls, mart: str, column: str, *values: Value) -> Slicer:
-        blank = f" OR {quoted(column)} IS NULL" if None in values else ""
-        return cls(mart, column, f"({one_of(quoted(column), values)}{blank}) IS TRUE")
+        return cls(mart, column, f"({one_of(quoted(column), values)}) IS TRUE")
 
     @classmethod
     def other_than(cls, mart: str, column: str, *values: Value) -> Slicer:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.cleaning.tables import CUSTOMERS, ORDERS
+from marketlake.cleaning.tables import CUSTOMERS, ORDERS, TABLES
 from marketlake.operators.frames import project
 from marketlake.plans import facts
 from marketlake.sources.extracts import Extracts
@@ -12,7 +12,8 @@ from marketlake.sources.extracts import Extracts
 
 def facts_of(spark: SparkSession, data_dir: str) -> facts.Facts:
     """The fact tables as lazy plans over the raw extracts."""
-    return facts.Facts(Extracts(spark, data_dir).silver)
+    extracts = Extracts(spark, data_dir)
+    return facts.Facts(extracts.silver, lambda name: extracts.raw(TABLES[name]))
 
 
 def product_dim(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ from marketlake.functions.sql import one_of
 from marketlake.jobs import incremental
 from marketlake.jobs.bronze import ingest_deliveries
 from marketlake.operators.frames import derive
-from marketlake.plans.facts import Facts
 from marketlake.plans.marts import daily_sales
+from marketlake.queries.facts import facts_of
 from marketlake.sources.deliveries import file_records, parse_files
 from marketlake.sources.extracts import Extracts
 from marketlake.sources.scratch import scratch_lake
@@ -49,10 +49,9 @@ def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily sales after that merge, with the recomputed days marked as `refreshed`."""
-    lake, extracts = scratch_lake(spark), Extracts(spark, data_dir)
-    facts = Facts(extracts.silver)
+    lake, facts = scratch_lake(spark), facts_of(spark, data_dir)
     incremental.orders_table(spark, lake).write(facts.silver("orders"))
     incremental.daily_sales_table(spark, lake).write(daily_sales(facts))
-    days = incremental.merge_orders(extracts.order_extracts(), lake)
-    mart = incremental.refresh_daily_sales(spark, lake, days, facts.silver)
+    days = incremental.merge_orders(Extracts(spark, data_dir).order_extracts(), lake)
+    mart = incremental.refresh_daily_sales(spark, lake, days, facts)
     return derive(mart, refreshed=one_of("string(order_purchase_date)", days))

@@ -14,6 +14,9 @@ from marketlake.sources.lake import Lake, folder
 from marketlake.sources.scratch import scratch_lake
 from marketlake.sources.tables import write_table
 
+# Views over a scratch lake must not replace those of a real one.
+SCRATCH_NAMESPACE = "scratch_gold"
+
 
 def _lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
     lake, extracts = scratch_lake(spark), Extracts(spark, data_dir)
@@ -40,7 +43,8 @@ def publish_gold_views(spark: SparkSession, data_dir: str) -> DataFrame:
         filled = ", ".join(f"{literal(column)}, count({quoted(column)})" for column in view.columns)
         return aggregate(view, view_name=literal(name), row_count="count(*)", filled=f"map({filled})")
 
-    views = union_all(counts(name, spark.table(view)) for name, view in gold.publish_views(spark, lake).items())
+    published = gold.publish_views(spark, lake, namespace=SCRATCH_NAMESPACE)
+    views = union_all(counts(name, spark.table(view)) for name, view in published.items())
     columns = views.selectExpr("*", "explode(filled) AS (column_name, filled_rows)")
     return project(columns, "view_name", "column_name", "row_count", "filled_rows")
 

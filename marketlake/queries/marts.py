@@ -7,17 +7,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.jobs.gold import load_mart, run_gold
-from marketlake.plans.marts import CATEGORY_MONTHLY_SALES, MARTS, Mart
+from marketlake.plans.marts import CATEGORY_MONTHLY_SALES, MARTS, Mart, lazy_marts
 from marketlake.queries.facts import facts_of
 from marketlake.registry import Registry
-from marketlake.sources.extracts import Extracts
 from marketlake.sources.scratch import scratch_lake
 
 
 def marts_of(spark: SparkSession, data_dir: str) -> Callable[[str], DataFrame]:
-    """The marts by name as lazy plans, from which Spark drops the columns and joins that a reader does not use."""
-    facts = facts_of(spark, data_dir)
-    return lambda name: MARTS[name].build(facts)
+    return lazy_marts(facts_of(spark, data_dir))
 
 
 def mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,7 +23,7 @@ def mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def _stored(spark: SparkSession, data_dir: str, name: str, marts: Registry[Mart] = MARTS) -> DataFrame:
     lake = scratch_lake(spark)
-    run_gold(spark, lake, marts.only(name), silver=Extracts(spark, data_dir).silver)
+    run_gold(spark, lake, marts.only(name), facts=facts_of(spark, data_dir))
     return load_mart(spark, lake, name, marts)
 
 

@@ -7,12 +7,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlake.jobs.gold import sharing
 from marketlake.plans import measures, reports
 from marketlake.plans.facts import UNKNOWN_CATEGORY
+from marketlake.plans.marts import lazy_marts
 from marketlake.plans.measures import Slicer
 from marketlake.plans.reconciliation import reconcile
+from marketlake.queries.facts import facts_of
 from marketlake.queries.marts import mart, marts_of
-from marketlake.sources.extracts import Extracts
+from marketlake.sources.scratch import checkpoint
 
 # A saved view of the report: the first half of 2024, the three largest states, installment buyers and poor reviews.
 SAVED_SLICERS = (
@@ -66,7 +69,8 @@ def sliced_measures(
     names: Iterable[str] = measures.MEASURES,
 ) -> DataFrame:
     """One row per measure, and per group of `by`, with each slicer filtering its own mart."""
-    return measures.as_rows(measures.evaluate(marts_of(spark, data_dir), names, slicers, by), by)
+    with sharing(spark, facts := facts_of(spark, data_dir)):
+        return checkpoint(measures.as_rows(measures.evaluate(lazy_marts(facts), names, slicers, by), by))
 
 
 def customer_measures_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,4 +126,5 @@ def revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mart's grand total beside the Silver total that it should match."""
-    return reconcile(marts_of(spark, data_dir), Extracts(spark, data_dir).silver)
+    with sharing(spark, facts := facts_of(spark, data_dir)):
+        return checkpoint(reconcile(lazy_marts(facts), facts.silver))

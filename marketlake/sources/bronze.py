@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlake.cleaning.specs import FILE_ROW
 from marketlake.functions.cells import null_if_missing
 from marketlake.functions.sql import literal, quoted
-from marketlake.operators.frames import aggregate, derive, project
+from marketlake.operators.frames import aggregate, derive, from_rows, project
 from marketlake.operators.joins import broadcast_if_small, lookup
 from marketlake.operators.ordering import over
 from marketlake.sources import files
@@ -108,6 +108,12 @@ def read_latest(spark: SparkSession, table_path: str, schema: str | None = None)
     raise FileNotFoundError(f"no Bronze data at {table_path}")
 
 
+def read_history(spark: SparkSession, table_path: str, schema: str) -> DataFrame:
+    """All batches of all dates; no rows if nothing has been loaded yet."""
+    dates = ingestion_dates(spark, table_path)
+    return read_dates(spark, table_path, dates, schema) if dates else from_rows(spark, [], f"{schema}, {AUDIT_SCHEMA}")
+
+
 def in_arrival_order(batches: DataFrame) -> DataFrame:
     """Renumber `file_row` so that it runs on through the parts of a source and from each batch to the next.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,10 +15,11 @@ from marketlake.sources.deliveries import DELIVERY_SCHEMA
 from marketlake.sources.lake import folder
 
 
-@dataclass(frozen=True)
 class Extracts:
-    spark: SparkSession
-    path: str
+    """The tables of one such folder. Each is listed once, however many plans read it."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._read = cache(lambda name, schema: spark.read.schema(schema).parquet(folder(path, f"{name}.parquet")))
 
     def raw(self, spec: TableSpec) -> DataFrame:
         return self._read(f"raw_{spec.source_name}", spec.raw_schema)
@@ -34,6 +35,3 @@ class Extracts:
     def review_files(self) -> DataFrame:
         """Delivered CSV files of reviews, one per row."""
         return self._read("review_files", DELIVERY_SCHEMA)
-
-    def _read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(folder(self.path, f"{name}.parquet"))

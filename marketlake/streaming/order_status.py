@@ -13,6 +13,7 @@ from marketlake.cleaning.cleaner import check, typed
 from marketlake.cleaning.specs import FILE_ROW
 from marketlake.cleaning.tables import ORDERS
 from marketlake.operators.frames import aggregate, derive, project
+from marketlake.operators.joins import find_skew, lookup
 from marketlake.operators.ordering import over
 from marketlake.operators.rules import passing
 from marketlake.sources.keyed import KeyedTable
@@ -43,7 +44,8 @@ def stream_order_status(
     def upsert(sightings: DataFrame, micro_batch: int) -> None:
         spark = sightings.sparkSession
         named = write_table(sightings, f"{path}/micro_batch={micro_batch}").select("order_id").distinct()
-        history = read_table(spark, path, _SIGHTINGS_SCHEMA).join(named, "order_id", "left_semi")
+        stored = read_table(spark, path, _SIGHTINGS_SCHEMA)
+        history = lookup(stored, named, "order_id", skew=find_skew(stored, "order_id", [FILE_ROW]), how="left_semi")
         order_status_table(spark, lake).upsert(status_summary(history), micro_batch)
 
     arrival = ["ingestion_timestamp", FILE_ROW]

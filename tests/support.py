@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 from collections.abc import Iterable, Sequence
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from marketlake.cleaning.cleaner import clean
 from marketlake.cleaning.specs import FILE_ROW, TableSpec
-from marketlake.operators.frames import from_rows
+from marketlake.cleaning.tables import ORDERS, TABLES
+from marketlake.operators.frames import from_rows, union_all
+from marketlake.operators.rules import passing
+from marketlake.plans.facts import Facts
+from marketlake.sources.bronze import Batch, stamp
 
 
 def sample_dir(scale: str) -> str:
@@ -27,6 +35,47 @@ def raw_rows(spark: SparkSession, spec: TableSpec, records: Iterable[dict[str, o
     return from_rows(spark, [[record.get(name) for name in names] for record in filled], spec.raw_schema)
 
 
+def facts_from(spark: SparkSession, **records: list[dict[str, object]]) -> Facts:
+    """The facts over a few raw records per table; a table that is not named is empty."""
+    return Facts(lambda name: passing(clean(TABLES[name], raw_rows(spark, TABLES[name], records.get(name, [])))))
+
+
+def order(order_id: str | None, purchased: str = "2024-01-10 12:00:00", **cells: object) -> dict[str, object]:
+    """A raw order that passes every rule unless `cells` say otherwise. Its customer id is `c-<order id>`."""
+    usual = {"customer_id": f"c-{order_id}", "order_status": "delivered", "order_purchase_timestamp": purchased}
+    return {"order_id": order_id, **usual, **cells}
+
+
+def customer(order_id: str, person: str | None, state: str | None = "SP", city: str | None = "santos") -> dict:
+    return {"customer_id": f"c-{order_id}", "customer_unique_id": person, "customer_state": state, "customer_city": city}
+
+
+def payment(order_id: str | None, value: str | None, **cells: object) -> dict[str, object]:
+    usual = {"payment_sequential": "1", "payment_type": "boleto", "payment_installments": "1"}
+    return {"order_id": order_id, "payment_value": value, **usual, **cells}
+
+
+def item(order_id: str | None, price: str | None, **cells: object) -> dict[str, object]:
+    usual = {"order_item_id": "1", "product_id": "lamp", "seller_id": "shop", "freight_value": "0"}
+    return {"order_id": order_id, "price": price, **usual, **cells}
+
+
+def order_extracts(spark: SparkSession, loads: dict[datetime, list[dict[str, object]]]) -> DataFrame:
+    """Bronze orders with one batch per load time."""
+    return union_all(stamp(raw_rows(spark, ORDERS, rows), Batch.start(at), "orders.csv") for at, rows in loads.items())
+
+
+def write_file(path: str | Path, text: str) -> str:
+    Path(path).parent.mkdir(parents=True, exist_ok=True)
+    Path(path).write_bytes(text.encode())
+    return str(path)
+
+
+def file_versions(path: str) -> dict[str, int]:
+    """The data files under a folder with their modification times, to tell whether any was rewritten."""
+    return {str(file): file.stat().st_mtime_ns for file in Path(path).rglob("part-*")}
+
+
 def values(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or the named columns of them, as sorted tuples with nulls first."""
     return _sorted(tuple(row) for row in (frame.select(*columns) if columns else frame).collect())
@@ -56,6 +105,17 @@ def assert_same_rows(found: Iterable[Sequence], expected: Iterable[Sequence]) ->
         assert all(_same(a, b) for a, b in zip(row, wanted, strict=True)), f"{row}, expected {wanted}"
 
 
+def least_mean_distance(points: np.ndarray) -> float:
+    """Search ever finer grids around the best place so far; the mean distance is convex."""
+    best, reach = np.median(points, axis=0), np.ptp(points) + 1e-9
+    steps = np.array(list(itertools.product(np.linspace(-1, 1, 9), repeat=2)))
+    for _ in range(70):
+        places = best + reach * steps
+        distances = np.linalg.norm(places[:, None] - points, axis=2).mean(axis=1)
+        best, reach = places[distances.argmin()], reach * 0.7
+    return distances.min()
+
+
 def final_plan(frame: DataFrame) -> str:
     """Run a frame and return the physical plan that adaptive execution ended with."""
     frame.collect()
