@@ -6,12 +6,13 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from marketlake.cleaning.specs import FILE_ROW, TableSpec
+from marketlake.cleaning.specs import TableSpec
 from marketlake.functions.cells import null_if_missing
 from marketlake.functions.sql import quoted
 from marketlake.operators.dedup import keep_first
 from marketlake.operators.frames import derive, project
 from marketlake.operators.rules import verdict
+from marketlake.sources.bronze import FILE_ROW
 
 
 def clean(spec: TableSpec, rows: DataFrame) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.cleaning.cleaner import check, typed
-from marketlake.cleaning.specs import FILE_ROW
 from marketlake.cleaning.tables import ORDERS
 from marketlake.operators.dedup import keep_first
 from marketlake.operators.frames import derive, project
 from marketlake.operators.ordering import over
 from marketlake.operators.rules import passing
+from marketlake.sources.bronze import FILE_ROW
 
 
 def daily_snapshots(extracts: DataFrame) -> DataFrame:

@@ -9,8 +9,7 @@ from dataclasses import dataclass
 from marketlake.functions import cells
 from marketlake.functions.sql import quoted
 from marketlake.operators.rules import Rule
-
-FILE_ROW = "file_row"
+from marketlake.sources.bronze import FILE_ROW
 
 
 @dataclass(frozen=True)

@@ -11,9 +11,9 @@ from marketlake.functions.money import total
 from marketlake.functions.sql import literal
 from marketlake.operators.frames import aggregate, derive, project
 from marketlake.operators.kmeans import nearest, settled_centres
+from marketlake.operators.reuse import checkpoint
 from marketlake.plans.facts import Facts
 from marketlake.plans.reports import STATE_SLICES
-from marketlake.sources.scratch import checkpoint
 
 # A sketch has 2**14 registers: 16 kB at most, for a standard error of 0.8%.
 SKETCH_BITS = 14

@@ -12,7 +12,7 @@ from marketlake.operators.dedup import keep_first
 from marketlake.operators.frames import aggregate, derive, from_rows, project
 from marketlake.operators.joins import broadcast_if_small
 from marketlake.operators.least_squares import fit_linear
-from marketlake.sources.scratch import checkpoint
+from marketlake.operators.reuse import checkpoint
 
 REVIEW_FEATURES = ("delivery_days", "is_late_delivery", "items_sold", "payment_value", "freight_revenue")
 
@@ -22,9 +22,14 @@ _RISK_FEATURES = {
     "freight_per_item": "log1p(freight_revenue / greatest(items_sold, 1))",
     "promised_days": "double(least(greatest(coalesce(estimated_delivery_days, 20), 0), 60))",
 }
-_USUAL_VOLUME_DAYS = 28
+
+# A day is a rush if it has this many times the orders that were usual over this many days before it.
 _RUSH_FACTOR = 2
+_USUAL_VOLUME_DAYS = 28
+
+# How strongly a state's duration is drawn to the overall one, and the share of its plain late rate in the score.
 _PRIOR_ORDERS = 5
+_RATE_WEIGHT = 0.25
 
 
 def review_score_drivers(orders_enriched: DataFrame) -> DataFrame:
@@ -44,23 +49,25 @@ def late_delivery_risk(orders_enriched: DataFrame, cutoff: date) -> DataFrame:
 
     Few orders are late, so the model learns from something that every delivery shows: the logarithm of its
     duration, fitted on the state, the basket, the freight, the promise and the rush on the purchase day. The
-    risk is the chance that the fit's error exceeds the slack between that forecast and the promise.
+    risk is the chance that the fit's error exceeds the slack between that forecast and the promise. It is
+    blended with the state's plain late rate, which also stands in where there is no promise.
     """
     orders = checkpoint(_risk_inputs(orders_enriched))
     described = orders.join(broadcast_if_small(_rush_by_day(orders)), "order_purchase_date")
     is_past = f"order_purchase_date < {literal(cutoff)}"
-    training = described.where(f"{is_past} AND was_late IS NOT NULL")
-    fit = fit_linear(training, "log_days_taken", [*_RISK_FEATURES, "rush"], "customer_state")
-    late_rate = aggregate(training, rate="coalesce(avg(double(was_late)), 0)").first().rate
+    is_training = f"{is_past} AND was_late IS NOT NULL"
+    fit = fit_linear(described.where(is_training), "log_days_taken", [*_RISK_FEATURES, "rush"], "customer_state")
+    late_rates = fit_linear(orders.where(is_training), "was_late", [], "customer_state")
 
     # A logistic error with the variance of the residuals.
     scale = max(math.sqrt(3 * fit.residual_squares / max(fit.rows, 1)) / math.pi, 1e-9)
-    slack = f"log_days_allowed - ({fit.shrunk_prediction('customer_state', _PRIOR_ORDERS)})"
-    risk = f"1 / (1 + exp(({slack}) / {literal(scale)}))" if 0 < late_rate < 1 else "NULL"
+    slack = f"log_days_allowed - ({fit.prediction('customer_state', _PRIOR_ORDERS)})"
+    risk = f"1 / (1 + exp(({slack}) / {literal(scale)}))" if late_rates.total_squares else "NULL"
+    state_rate = f"({late_rates.prediction('customer_state')})"
     return project(
         described.where(f"NOT {is_past}"),
         "order_id",
-        late_probability=f"coalesce({risk}, {literal(late_rate)})",
+        late_probability=f"coalesce({1 - _RATE_WEIGHT} * {risk} + {_RATE_WEIGHT} * {state_rate}, {state_rate})",
         was_late="was_late",
     )
 

@@ -7,13 +7,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.cleaning.specs import FILE_ROW, TableSpec
+from marketlake.cleaning.specs import TableSpec
 from marketlake.cleaning.tables import TABLES
 from marketlake.functions.sql import literal, one_of, quoted
 from marketlake.jobs.stages import FAILED, SKIPPED, SUCCESS, Outcome, attempt_all, conclude
-from marketlake.operators.frames import aggregate, cached, derive, project, union_all
+from marketlake.operators.frames import aggregate, derive, project, union_all
+from marketlake.operators.reuse import cached, checkpoint
 from marketlake.sources.bronze import (
     AUDIT_COLUMNS,
+    FILE_ROW,
     Batch,
     append_batch,
     ingestion_dates,
@@ -24,7 +26,6 @@ from marketlake.sources.csv_files import PART_ROW, SOURCE_PART, read_csv
 from marketlake.sources.deliveries import file_records, parse_files
 from marketlake.sources.lake import Lake, folder
 from marketlake.sources.logs import INGESTION_LOG, log_ingestion
-from marketlake.sources.scratch import checkpoint
 
 NO_RECORDS = "no record follows the header"
 
@@ -135,7 +136,7 @@ def _file_statuses(parsed: DataFrame) -> DataFrame:
         parsed,
         "file_id",
         "file_name",
-        status=f"CASE WHEN defect IS NOT NULL THEN '{FAILED}' WHEN size(body) = 0 THEN '{SKIPPED}' ELSE '{SUCCESS}' END",
+        status=f"if(defect IS NULL, if(size(body) > 0, '{SUCCESS}', '{SKIPPED}'), '{FAILED}')",
         rows_ingested="bigint(if(defect IS NULL, size(body), 0))",
         error_message=f"coalesce(defect, CASE WHEN size(body) = 0 THEN '{NO_RECORDS}' END)",
     )

@@ -12,8 +12,9 @@ from marketlake.cleaning.tables import TABLES
 from marketlake.functions.sql import literal, quoted
 from marketlake.jobs.silver import read_silver
 from marketlake.jobs.stages import FAILED, SUCCESS, Outcome, StageFailed, attempt_all, cause_of, conclude, concurrently
-from marketlake.operators.frames import aggregate, cached
+from marketlake.operators.frames import aggregate
 from marketlake.operators.ordering import sort_by
+from marketlake.operators.reuse import cached
 from marketlake.plans.facts import INPUT_TABLES, Facts
 from marketlake.plans.marts import MARTS, Mart
 from marketlake.sources.bronze import utc_now

@@ -11,26 +11,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.cleaning.history import daily_snapshots
-from marketlake.cleaning.specs import FILE_ROW
 from marketlake.cleaning.tables import ORDERS
 from marketlake.functions.sql import one_of
 from marketlake.jobs.gold import load_mart, stored_facts
 from marketlake.jobs.silver import quarantined, read_silver
 from marketlake.operators.dedup import keep_first
-from marketlake.operators.frames import cached, derive, project, union_all
+from marketlake.operators.frames import derive, project, union_all
 from marketlake.operators.joins import broadcast_if_small, lookup
+from marketlake.operators.reuse import cached, checkpoint
 from marketlake.operators.rules import passing
 from marketlake.plans.facts import Facts
 from marketlake.plans.marts import daily_sales
 from marketlake.sources import files
-from marketlake.sources.bronze import utc_now
+from marketlake.sources.bronze import FILE_ROW, utc_now
 from marketlake.sources.lake import Lake, folder
 from marketlake.sources.monthly import MonthlyTable
-from marketlake.sources.scratch import checkpoint
 from marketlake.sources.tables import calendar_values, replace_partitions
 
 SNAPSHOTS = "order_snapshots"
 
+_LAST_PLACE = 2**63 - 1
 _DAILY_SALES_SCHEMA = (
     "order_purchase_date DATE, total_orders BIGINT, delivered_orders BIGINT, unique_customers BIGINT,"
     " items_sold BIGINT, product_revenue DOUBLE, freight_revenue DOUBLE, total_payment_value DOUBLE,"
@@ -102,11 +102,15 @@ def merge_orders(extracts: DataFrame, lake: Lake) -> list[str]:
 def _newest_versions(known: DataFrame, offered: DataFrame) -> DataFrame:
     """The winning row of each order, which has one version per ingestion date at most.
 
-    It keeps the stored order's place in the source; a new order has none and so counts as the latest.
+    It keeps the stored order's place in the source, and a new order comes after all of those.
     """
     versions = union_all([derive(known, _stored_purchase="order_purchase_timestamp"), offered])
-    inherited = {name: f"max({name}) OVER (PARTITION BY order_id)" for name in (FILE_ROW, "_stored_purchase")}
-    marked = derive(versions, _is_stored="_stored_purchase IS NOT NULL", **inherited)
+    marked = derive(
+        versions,
+        file_row=f"coalesce(max({FILE_ROW}) OVER (PARTITION BY order_id), {_LAST_PLACE})",
+        _is_stored="_stored_purchase IS NOT NULL",
+        _stored_purchase="max(_stored_purchase) OVER (PARTITION BY order_id)",
+    )
     return keep_first(marked, ["order_id"], ["last_ingestion_date DESC", "_is_stored"]).drop("_is_stored")
 
 

@@ -14,9 +14,10 @@ from marketlake.cleaning.foreign_keys import check_foreign_keys
 from marketlake.cleaning.quality import RuleResult, count_verdicts, rule_results
 from marketlake.cleaning.specs import ForeignKey, TableSpec
 from marketlake.cleaning.tables import TABLES
-from marketlake.functions.sql import literal
+from marketlake.functions.sql import literal, quoted
 from marketlake.jobs.stages import FAILED, SUCCESS, Outcome, attempt_all, conclude
-from marketlake.operators.frames import cached, derive, union_all
+from marketlake.operators.frames import derive, project, union_all
+from marketlake.operators.reuse import cached
 from marketlake.operators.rules import failing, passing
 from marketlake.sources.bronze import in_arrival_order, read_latest, utc_now
 from marketlake.sources.lake import Lake, folder
@@ -112,6 +113,20 @@ def read_rejected(spark: SparkSession, lake: Lake, spec: TableSpec) -> DataFrame
     return read_table(spark, folder(lake.rejected, spec.name), f"{spec.silver_schema}, {REJECTION_SCHEMA}")
 
 
+def read_quarantine(spark: SparkSession, lake: Lake, tables: Mapping[str, TableSpec] = TABLES) -> DataFrame:
+    """The Rejected tables as one list for triage, with each row's cleaned, non-null cells as JSON in `record`."""
+    return union_all(
+        project(
+            read_rejected(spark, lake, spec),
+            table_name=literal(name),
+            dq_rule_id="dq_rule_id",
+            dq_failure_reason="dq_failure_reason",
+            record=f"to_json(struct({', '.join(map(quoted, spec.columns))}))",
+        )
+        for name, spec in tables.items()
+    )
+
+
 def read_checked(spark: SparkSession, lake: Lake, spec: TableSpec) -> DataFrame:
     """A table's stored Silver and Rejected rows together, in the shape that `clean` gives them."""
     return union_all([read_silver(spark, lake, spec), read_rejected(spark, lake, spec).drop("rejection_timestamp")])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from marketlake.operators.frames import aggregate, derive, project
 from marketlake.operators.joins import broadcast_if_small, lookup
-from marketlake.sources.scratch import checkpoint
+from marketlake.operators.reuse import checkpoint
 
 # The width of a grid cell as a share of its distance from the anchor, and the radius of the innermost ring.
 _CELL_WIDTH = 0.01

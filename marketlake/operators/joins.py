@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.sql import Value, one_of
 from marketlake.operators.frames import aggregate, derive
-from marketlake.sources.scratch import checkpoint
+from marketlake.operators.reuse import checkpoint
 
 BROADCAST_ROW_LIMIT = 500_000
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -35,20 +35,19 @@ class LinearFit:
         """The share of the variation within groups that the slopes explain."""
         return 1 - self.residual_squares / self.total_squares if self.unique and self.total_squares else None
 
-    def prediction(self, group: str, other_level: float | None = None) -> str:
-        """The fitted value as an expression over the feature columns; unseen groups get `other_level`."""
-        cases = " ".join(f"WHEN {group} <=> {literal(key)} THEN {literal(at)}" for key, at in self.levels.items())
-        level = f"CASE {cases} ELSE {literal(other_level)} END" if cases else f"double({literal(other_level)})"
-        return " + ".join([level, *(f"{literal(slope)} * double({name})" for name, slope in self.slopes.items())])
+    def prediction(self, group: str, prior_rows: int = 0) -> str:
+        """The fitted value as an expression over the feature columns.
 
-    def shrunk_prediction(self, group: str, prior_rows: int) -> str:
-        """Like `prediction`, with every level drawn towards their mean as if by `prior_rows` further rows."""
+        Each level is drawn towards the overall one as if by `prior_rows` further rows. Unseen groups get that one.
+        """
         overall = sum(self.group_rows[key] * level for key, level in self.levels.items()) / max(self.rows, 1)
-        levels = {
-            key: overall + (self.levels[key] - overall) * rows / (rows + prior_rows)
+        cases = [
+            f"WHEN {group} <=> {literal(key)} THEN "
+            + literal((rows * self.levels[key] + prior_rows * overall) / (rows + prior_rows))
             for key, rows in self.group_rows.items()
-        }
-        return replace(self, levels=levels).prediction(group, overall)
+        ]
+        level = f"CASE {' '.join(cases)} ELSE {literal(overall)} END" if cases else literal(overall)
+        return " + ".join([level, *(f"{literal(slope)} * double({name})" for name, slope in self.slopes.items())])
 
 
 def fit_linear(frame: DataFrame, target: str, features: Sequence[str], group: str = "NULL") -> LinearFit:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.sql import quoted
 from marketlake.operators.frames import aggregate, derive, project
-from marketlake.sources.scratch import checkpoint
+from marketlake.operators.reuse import checkpoint
 
 _PIECE = ["_group", "_range"]
 _ALONG_PIECES = "OVER (PARTITION BY _group ORDER BY _range)"

@@ -11,12 +11,12 @@ from functools import cache, cached_property
 
 from pyspark.sql import DataFrame
 
-from marketlake.cleaning.specs import FILE_ROW
 from marketlake.cleaning.tables import PAYMENT_TYPES, TABLES
 from marketlake.functions.dates import elapsed_days, month_of
 from marketlake.functions.money import total
 from marketlake.operators.frames import aggregate, derive, project
 from marketlake.operators.joins import find_skew, lookup
+from marketlake.sources.bronze import FILE_ROW
 
 INPUT_TABLES = (
     "customers", "orders", "order_items", "products", "sellers", "payments", "reviews", "product_category_translation",

@@ -15,8 +15,8 @@ from marketlake.functions.money import exact_sum, ratio
 from marketlake.functions.sql import Value, literal, one_of, quoted
 from marketlake.operators.frames import aggregate, project, side_by_side
 from marketlake.operators.ordering import exact_median
+from marketlake.operators.reuse import checkpoint
 from marketlake.registry import Registry
-from marketlake.sources.scratch import checkpoint
 
 _AGGREGATES = {
     "money": exact_sum,

@@ -13,8 +13,8 @@ from marketlake.functions.sql import literal
 from marketlake.operators.frames import aggregate, derive, project, side_by_side, union_all
 from marketlake.operators.joins import lookup
 from marketlake.operators.ordering import dense_rank, exact_median, over
+from marketlake.operators.reuse import checkpoint
 from marketlake.plans.marts import DELAY_BUCKETS, INSTALLMENT_BUCKETS
-from marketlake.sources.scratch import checkpoint
 
 STATE_SLICES = "array(coalesce(customer_state, 'unknown'), 'all')"
 

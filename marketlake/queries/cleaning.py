@@ -9,13 +9,13 @@ from marketlake.cleaning.cleaner import clean
 from marketlake.cleaning.foreign_keys import missing_parents
 from marketlake.cleaning.specs import TableSpec
 from marketlake.cleaning.tables import TABLES
-from marketlake.jobs.silver import read_checked, read_rejected, run_silver, store, write_quality_report
+from marketlake.jobs.silver import read_checked, read_quarantine, read_rejected, run_silver, store, write_quality_report
 from marketlake.jobs.stages import concurrently
 from marketlake.operators.frames import union_all
 from marketlake.operators.rules import passing
+from marketlake.queries.extracts import Extracts
 from marketlake.registry import Registry
 from marketlake.sources.bronze import utc_now
-from marketlake.sources.extracts import Extracts
 from marketlake.sources.logs import QUALITY_REPORT
 from marketlake.sources.scratch import scratch_lake
 
@@ -100,6 +100,13 @@ def dq_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(missing_parents(spec, read_rejected(spark, lake, spec)) for spec in children)
 
 
+def union_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row that a Silver run quarantines, from all tables, with its rule and its cells."""
+    lake = scratch_lake(spark)
+    run_silver(spark, lake, source=Extracts(spark, data_dir).raw)
+    return read_quarantine(spark, lake)
+
+
 def cell_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, readable and unreadable raw cells in every number and timestamp column."""
     extracts = Extracts(spark, data_dir)

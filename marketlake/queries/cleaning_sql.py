@@ -61,7 +61,11 @@ _RULES = {
     "product_category_translation": [("DQ-CAT-001", "All records valid", "false")],
     "geo_points": [
         ("DQ-PNT-001", "geolocation_zip_code_prefix must not be null", "geolocation_zip_code_prefix IS NULL"),
-        ("DQ-PNT-002", "geolocation_lat must be between -90 and 90", "(geolocation_lat BETWEEN -90 AND 90) IS NOT TRUE"),
+        (
+            "DQ-PNT-002",
+            "geolocation_lat must be between -90 and 90",
+            "(geolocation_lat BETWEEN -90 AND 90) IS NOT TRUE",
+        ),
         (
             "DQ-PNT-003",
             "geolocation_lng must be between -180 and 180",
@@ -200,7 +204,8 @@ MISSING_PARENTS = on_silver("""
     with_product AS (FROM with_order SEMI JOIN silver_products USING (product_id)),
     orphans(table_name, dq_rule_id, missing_key) AS (
         SELECT 'orders', 'DQ-ORD-006', customer_id FROM silver_orders ANTI JOIN silver_customers USING (customer_id)
-        UNION ALL SELECT 'order_items', 'DQ-ITM-006', order_id FROM silver_order_items ANTI JOIN parents USING (order_id)
+        UNION ALL
+        SELECT 'order_items', 'DQ-ITM-006', order_id FROM silver_order_items ANTI JOIN parents USING (order_id)
         UNION ALL
         SELECT 'order_items', 'DQ-ITM-007', product_id FROM with_order ANTI JOIN silver_products USING (product_id)
         UNION ALL

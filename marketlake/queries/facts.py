@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlake.cleaning.tables import CUSTOMERS, ORDERS, TABLES
 from marketlake.operators.frames import project
 from marketlake.plans import facts
-from marketlake.sources.extracts import Extracts
+from marketlake.queries.extracts import Extracts
 
 
 def facts_of(spark: SparkSession, data_dir: str) -> facts.Facts:

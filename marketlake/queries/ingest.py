@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.cleaning.history import snapshot_changes
-from marketlake.cleaning.specs import FILE_ROW
 from marketlake.cleaning.tables import REVIEWS
 from marketlake.functions.sql import one_of
 from marketlake.jobs import incremental
 from marketlake.jobs.bronze import ingest_deliveries
 from marketlake.operators.frames import derive
 from marketlake.plans.marts import daily_sales
+from marketlake.queries.extracts import Extracts
 from marketlake.queries.facts import facts_of
+from marketlake.sources.bronze import FILE_ROW
 from marketlake.sources.deliveries import file_records, parse_files
-from marketlake.sources.extracts import Extracts
 from marketlake.sources.scratch import scratch_lake
 
 

@@ -10,9 +10,9 @@ from marketlake.cleaning.cleaner import clean
 from marketlake.cleaning.tables import GEO_POINTS
 from marketlake.insights import customers, delivery, geography, revenue
 from marketlake.operators.rules import passing
+from marketlake.queries.extracts import Extracts
 from marketlake.queries.facts import facts_of
 from marketlake.queries.marts import mart
-from marketlake.sources.extracts import Extracts
 from marketlake.sources.lake import folder
 from marketlake.sources.scratch import scratch_lake
 from marketlake.sources.tables import write_table

@@ -9,7 +9,7 @@ from marketlake.jobs import gold, report
 from marketlake.jobs.stages import concurrently
 from marketlake.operators.frames import aggregate, from_rows, project, union_all
 from marketlake.plans.facts import INPUT_TABLES
-from marketlake.sources.extracts import Extracts
+from marketlake.queries.extracts import Extracts
 from marketlake.sources.lake import Lake, folder
 from marketlake.sources.scratch import scratch_lake
 from marketlake.sources.tables import write_table

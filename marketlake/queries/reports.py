@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.jobs.gold import sharing
+from marketlake.operators.reuse import checkpoint
 from marketlake.plans import measures, reports
 from marketlake.plans.facts import UNKNOWN_CATEGORY
 from marketlake.plans.marts import lazy_marts
@@ -15,7 +16,6 @@ from marketlake.plans.measures import Slicer
 from marketlake.plans.reconciliation import reconcile
 from marketlake.queries.facts import facts_of
 from marketlake.queries.marts import mart, marts_of
-from marketlake.sources.scratch import checkpoint
 
 # A saved view of the report: the first half of 2024, the three largest states, installment buyers and poor reviews.
 SAVED_SLICERS = (

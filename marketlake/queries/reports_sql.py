@@ -20,7 +20,8 @@ def _sales(days: str = "true") -> str:
 
 def _customers(days: str = "true", states: str = "true", flag: str = "true") -> str:
     return f"""
-        SELECT unique_customers, (SELECT total_revenue FROM ({_sales(days)})) / unique_customers AS revenue_per_customer,
+        SELECT unique_customers,
+            (SELECT total_revenue FROM ({_sales(days)})) / unique_customers AS revenue_per_customer,
             repeat_customers, repeat_customers / unique_customers AS repeat_customer_rate,
             top_customer_clv, median_customer_clv
         FROM (
@@ -106,7 +107,8 @@ RANK_STATES = f"""
     FROM ({marts.REGIONAL_SALES}) GROUP BY 1"""
 
 RANK_SELLERS = f"""
-    SELECT seller_id, seller_state, product_revenue AS revenue, dense_rank() OVER (ORDER BY revenue DESC) AS revenue_rank,
+    SELECT seller_id, seller_state, product_revenue AS revenue,
+        dense_rank() OVER (ORDER BY revenue DESC) AS revenue_rank,
         dense_rank() OVER (PARTITION BY seller_state ORDER BY revenue DESC) AS rank_in_state
     FROM ({marts.SELLER_PERFORMANCE})"""
 
@@ -136,7 +138,8 @@ REVENUE_SHARE = f"""
         SELECT 'category' AS dimension, product_category_name_english AS member, {money("product_revenue")} AS revenue
         FROM ({marts.PRODUCT_PERFORMANCE}) GROUP BY 2
         UNION ALL
-        SELECT 'payment_type', payment_type, {money("total_payment_value")} FROM ({marts.PAYMENT_BEHAVIOR}) GROUP BY 2)"""
+        SELECT 'payment_type', payment_type, {money("total_payment_value")}
+        FROM ({marts.PAYMENT_BEHAVIOR}) GROUP BY 2)"""
 
 
 def _orders_where(column: str, values: str) -> str:

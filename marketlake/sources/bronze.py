@@ -9,7 +9,6 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.cleaning.specs import FILE_ROW
 from marketlake.functions.cells import null_if_missing
 from marketlake.functions.sql import literal, quoted
 from marketlake.operators.frames import aggregate, derive, from_rows, project
@@ -19,6 +18,9 @@ from marketlake.sources import files
 from marketlake.sources.csv_files import SOURCE_PART
 from marketlake.sources.lake import checked_name
 
+# A record's place in its source: lower is earlier, and there may be gaps.
+FILE_ROW = "file_row"
+
 AUDIT_COLUMNS = ("ingestion_timestamp", "source_file_name", "batch_id", "ingestion_date")
 AUDIT_SCHEMA = "ingestion_timestamp TIMESTAMP_NTZ, source_file_name STRING, batch_id STRING, ingestion_date DATE"
 

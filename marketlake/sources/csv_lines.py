@@ -10,7 +10,7 @@ from marketlake.functions.csv_text import ends_inside_quotes, fields, unquoted,
 from marketlake.operators.frames import aggregate, derive, project
 from marketlake.operators.joins import lookup
 from marketlake.operators.ordering import over
-from marketlake.sources.scratch import checkpoint
+from marketlake.operators.reuse import checkpoint
 
 _BLOCK = ["file", "block"]
 _IS_FILLED = r"text NOT IN ('', '\r')"

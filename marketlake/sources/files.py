@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -76,10 +78,10 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that is removed when the application ends. An existing one is refused."""
-    system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
+def new_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a new name. It, and nothing else in `parent`, is removed when the application ends."""
+    created = f"{parent.rstrip('/')}/marketlake-{uuid.uuid4().hex}"
+    system, location = _locate(spark, created)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    return created

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators.dedup import keep_first
 from marketlake.operators.frames import from_rows
+from marketlake.operators.joins import find_skew, lookup
 from marketlake.sources import files
 from marketlake.sources.tables import write_table
 
@@ -16,7 +18,7 @@ _VERSION = "micro_batch"
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One folder of changed rows per micro-batch; the newest row of each non-null `key` counts.
+    """One folder of changed rows per micro-batch; the newest row for the same `keys` counts.
 
     An upsert writes only what changed, and a replayed micro-batch overwrites only its own folder. Every
     `full_every` micro-batches the whole table is written too, so that readers never go back further than that.
@@ -25,7 +27,7 @@ class KeyedTable:
     spark: SparkSession
     path: str
     schema: str
-    key: str
+    keys: Sequence[str]
     full_every: int = 20
 
     def read(self) -> DataFrame:
@@ -33,8 +35,8 @@ class KeyedTable:
         finished = files.partition_values(self.spark, f"{self.path}/finished", _VERSION)
         return self.before(max(map(int, finished), default=-1) + 1)
 
-    def before(self, micro_batch: int, keys: DataFrame | None = None) -> DataFrame:
-        """The table as a micro-batch finds it, also on a replay, optionally only the rows of some keys."""
+    def before(self, micro_batch: int, named: DataFrame | None = None) -> DataFrame:
+        """The table as a micro-batch finds it, also on a replay; with `named`, only rows whose first key is in it."""
         if micro_batch == 0:
             return from_rows(self.spark, [], self.schema)
         covered = micro_batch // self.full_every * self.full_every
@@ -42,14 +44,17 @@ class KeyedTable:
         folders += [self._folder("changes", number) for number in range(covered, micro_batch)]
         reader = self.spark.read.schema(f"{self.schema}, {_VERSION} BIGINT").option("basePath", self.path)
         versions = reader.parquet(*folders).drop("kind")
-        wanted = versions if keys is None else versions.join(keys, self.key, "left_semi")
-        return keep_first(wanted, [self.key], [f"{_VERSION} DESC"]).drop(_VERSION)
+        if named is not None:
+            key, *rest = self.keys
+            skew = find_skew(versions, key, rest) if rest else None
+            versions = lookup(versions, named.select(key), key, skew=skew, how="left_semi")
+        return keep_first(versions, self.keys, [f"{_VERSION} DESC"]).drop(_VERSION)
 
     def upsert(self, changes: DataFrame, micro_batch: int) -> DataFrame:
         """Store a micro-batch's rows, one per key, and return them. Every micro-batch must call this."""
         stored = write_table(changes, self._folder("changes", micro_batch))
         if (micro_batch + 1) % self.full_every == 0:
-            unchanged = self.before(micro_batch).join(stored, self.key, "left_anti")
+            unchanged = self.before(micro_batch).join(stored, list(self.keys), "left_anti")
             write_table(unchanged.unionByName(stored), self._folder("full", micro_batch))
         files.write_note(self.spark, f"{self.path}/finished/{_VERSION}={micro_batch}", "")
         return stored

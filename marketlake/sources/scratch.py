@@ -1,43 +1,18 @@
-"""Intermediate results, kept in the shared folder `spark.checkpoint.dir` so that they outlive any executor."""
+"""Throwaway lakes in the cluster's shared folder."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
+from pyspark.sql import SparkSession
 
-from pyspark.sql import DataFrame, SparkSession
-
-from marketlake.sources.files import make_temporary_folder
-from marketlake.sources.lake import Lake, folder
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that the session names. Only a session on one machine may fall back to a temporary one."""
-    context = spark.sparkContext
-    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if named:
-        return named
-    if not context.master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="marketlake-"))
-    return context.getCheckpointDir()
-
-
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and continue from its stored rows."""
-    spark = frame.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
-    return frame.checkpoint()
+from marketlake.operators.reuse import shared_folder
+from marketlake.sources.files import new_temporary_folder
+from marketlake.sources.lake import Lake
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder that lasts as long as the application."""
-    path = folder(shared_folder(spark), f"marketlake-{uuid.uuid4().hex}")
-    make_temporary_folder(spark, path)
-    return path
+    return new_temporary_folder(spark, shared_folder(spark))
 
 
 def scratch_lake(spark: SparkSession) -> Lake:
-    """An empty lake that lasts as long as the application."""
     return Lake.under(scratch_folder(spark))

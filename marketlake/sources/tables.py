@@ -14,8 +14,11 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None, partit
 
     Partition folders only show as a column with `partitions`, so most readers need not know the layout.
     """
-    if not (files.is_committed(spark, path) or files.holds_data(spark, path)):
-        raise FileNotFoundError(f"no table at {path}")
+    if not files.is_committed(spark, path):
+        if files.exists(spark, f"{path}/_temporary"):
+            raise FileNotFoundError(f"the table at {path} is only half written")
+        if not files.holds_data(spark, path):
+            raise FileNotFoundError(f"no table at {path}")
     return (spark.read.schema(schema) if schema else spark.read).parquet(path, recursiveFileLookup=not partitions)
 
 

@@ -11,17 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.cleaning.cleaner import check, clean, typed
-from marketlake.cleaning.specs import FILE_ROW
 from marketlake.cleaning.tables import ORDERS, PAYMENTS
 from marketlake.functions.money import total
-from marketlake.operators.frames import aggregate, cached, derive, project, union_all
+from marketlake.operators.frames import aggregate, derive, project, union_all
+from marketlake.operators.reuse import cached
 from marketlake.operators.rules import passing
+from marketlake.sources.bronze import FILE_ROW
 from marketlake.sources.keyed import KeyedTable
 from marketlake.sources.lake import Lake, folder
 from marketlake.streaming.runner import start
 
 _DAY = "order_purchase_date"
-_DAYS_SCHEMA = f"{_DAY} DATE, total_orders BIGINT, delivered_orders BIGINT, paid_orders BIGINT, total_payment_value DOUBLE"
+_DAYS_SCHEMA = (
+    f"{_DAY} DATE, total_orders BIGINT, delivered_orders BIGINT, paid_orders BIGINT, total_payment_value DOUBLE"
+)
 _LEDGER_SCHEMA = (
     f"order_id STRING, {FILE_ROW} BIGINT, {_DAY} DATE, is_delivered BOOLEAN, is_paid BOOLEAN, payment_value DOUBLE"
 )
@@ -47,7 +50,7 @@ def stream_daily_revenue(
 
     def apply(events: DataFrame, micro_batch: int) -> None:
         spark = events.sparkSession
-        ledger = KeyedTable(spark, folder(lake.silver, "order_ledger"), _LEDGER_SCHEMA, "order_id")
+        ledger = KeyedTable(spark, folder(lake.silver, "order_ledger"), _LEDGER_SCHEMA, ["order_id"])
         days = _days_table(spark, lake)
         with cached(_fold(events)) as arrived, cached(ledger.before(micro_batch, arrived)) as before:
             after = ledger.upsert(_fold(before.unionByName(arrived)), micro_batch)
@@ -58,7 +61,7 @@ def stream_daily_revenue(
 
 
 def _days_table(spark: SparkSession, lake: Lake) -> KeyedTable:
-    return KeyedTable(spark, folder(lake.gold, "live_daily_revenue"), _DAYS_SCHEMA, _DAY)
+    return KeyedTable(spark, folder(lake.gold, "live_daily_revenue"), _DAYS_SCHEMA, [_DAY])
 
 
 def _fold(entries: DataFrame) -> DataFrame:

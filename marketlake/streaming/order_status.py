@@ -10,15 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.cleaning.cleaner import check, typed
-from marketlake.cleaning.specs import FILE_ROW
 from marketlake.cleaning.tables import ORDERS
 from marketlake.operators.frames import aggregate, derive, project
-from marketlake.operators.joins import find_skew, lookup
 from marketlake.operators.ordering import over
 from marketlake.operators.rules import passing
+from marketlake.sources.bronze import FILE_ROW
 from marketlake.sources.keyed import KeyedTable
 from marketlake.sources.lake import Lake, folder
-from marketlake.sources.tables import read_table, write_table
 from marketlake.streaming.runner import start
 
 # The most sightings of one order that a single task compares with each other.
@@ -32,25 +30,24 @@ _SCHEMA = (
 
 
 def order_status_table(spark: SparkSession, lake: Lake) -> KeyedTable:
-    return KeyedTable(spark, folder(lake.gold, "live_order_status"), _SCHEMA, "order_id")
+    return KeyedTable(spark, folder(lake.gold, "live_order_status"), _SCHEMA, ["order_id"])
 
 
 def stream_order_status(
     extracts: DataFrame, lake: Lake, checkpoint_path: str, every: str | None = None
 ) -> StreamingQuery:
     """Upsert the orders that each micro-batch names. Rows that fail the order rules are ignored."""
-    path = folder(lake.silver, "order_sightings")
+    arrival = ["ingestion_timestamp", FILE_ROW]
+    sighting = ["order_id", "order_status", *arrival]
 
-    def upsert(sightings: DataFrame, micro_batch: int) -> None:
-        spark = sightings.sparkSession
-        named = write_table(sightings, f"{path}/micro_batch={micro_batch}").select("order_id").distinct()
-        stored = read_table(spark, path, _SIGHTINGS_SCHEMA)
-        history = lookup(stored, named, "order_id", skew=find_skew(stored, "order_id", [FILE_ROW]), how="left_semi")
-        order_status_table(spark, lake).upsert(status_summary(history), micro_batch)
+    def upsert(arrived: DataFrame, micro_batch: int) -> None:
+        spark = arrived.sparkSession
+        sightings = KeyedTable(spark, folder(lake.silver, "order_sightings"), _SIGHTINGS_SCHEMA, sighting)
+        named = sightings.upsert(arrived, micro_batch).select("order_id").distinct()
+        order_status_table(spark, lake).upsert(status_summary(sightings.before(micro_batch + 1, named)), micro_batch)
 
-    arrival = ["ingestion_timestamp", FILE_ROW]
     valid = passing(check(ORDERS, typed(ORDERS, extracts, arrival)))
-    return start(project(valid, "order_id", "order_status", *arrival), upsert, checkpoint_path, every)
+    return start(project(valid, *sighting), upsert, checkpoint_path, every)
 
 
 def status_summary(sightings: DataFrame, stretch_rows: int = STRETCH_ROWS) -> DataFrame:

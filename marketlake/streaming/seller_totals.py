@@ -26,7 +26,7 @@ _TOTALS = {
 
 
 def seller_totals_table(spark: SparkSession, lake: Lake) -> KeyedTable:
-    return KeyedTable(spark, folder(lake.gold, "live_seller_totals"), _SCHEMA, "seller_id")
+    return KeyedTable(spark, folder(lake.gold, "live_seller_totals"), _SCHEMA, ["seller_id"])
 
 
 def stream_seller_totals(

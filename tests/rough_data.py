@@ -8,11 +8,14 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from marketlake.cleaning.specs import FILE_ROW, TableSpec
+from marketlake.cleaning.specs import TableSpec
 from marketlake.cleaning.tables import ORDERS, TABLES
+from marketlake.sources.bronze import FILE_ROW
 
 _ANY_COLUMN = [None, "", "NA", "null", " NA ", " ", "\t", "\xa0", "a,b", 'say "hi"', "back\\", "two\nlines", "cr\r\nlf"]
-_NUMBERS = ["0", "-0.0", "3.0", "3.5", "3.50", "+2", "1e1", "2E-1", ".125", "7.", "\u20034\xa0", "1e999", "inf", "2d", "٣"]
+_NUMBERS = [
+    "0", "-0.0", "3.0", "3.5", "3.50", "+2", "1e1", "2E-1", ".125", "7.", "\u20034\xa0", "1e999", "inf", "2d", "٣",
+]
 _TEXTS = [" sp", "RJ\u3000", "São Paulo", "SA\u0303O PAULO", "ÉVORA", "\U0001f600", "\uff5e", "Delivered ", "VOUCHER"]
 _BY_TYPE = {
     "id": ["shared-id", "SHARED-ID", " shared-id"],

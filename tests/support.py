@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from marketlake.cleaning.cleaner import clean
-from marketlake.cleaning.specs import FILE_ROW, TableSpec
+from marketlake.cleaning.specs import TableSpec
 from marketlake.cleaning.tables import ORDERS, TABLES
 from marketlake.operators.frames import from_rows, union_all
 from marketlake.operators.rules import passing
 from marketlake.plans.facts import Facts
-from marketlake.sources.bronze import Batch, stamp
+from marketlake.sources.bronze import FILE_ROW, Batch, stamp
 
 
 def sample_dir(scale: str) -> str:
@@ -47,7 +47,8 @@ def order(order_id: str | None, purchased: str = "2024-01-10 12:00:00", **cells:
 
 
 def customer(order_id: str, person: str | None, state: str | None = "SP", city: str | None = "santos") -> dict:
-    return {"customer_id": f"c-{order_id}", "customer_unique_id": person, "customer_state": state, "customer_city": city}
+    address = {"customer_state": state, "customer_city": city}
+    return {"customer_id": f"c-{order_id}", "customer_unique_id": person, **address}
 
 
 def payment(order_id: str | None, value: str | None, **cells: object) -> dict[str, object]:

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import json
 from collections import Counter
 from datetime import date, datetime
 
@@ -12,7 +13,9 @@ from marketlake.cleaning.specs import ID, TableSpec
 from marketlake.cleaning.tables import TABLES
 from marketlake.operators.frames import from_rows
 from marketlake.operators.rules import Rule
-from tests.support import customer, item, order, order_extracts, payment, raw_rows, values
+from marketlake.queries.cleaning import union_rejects
+from marketlake.queries.cleaning_sql import CHECKED
+from tests.support import assert_same_rows, customer, item, order, order_extracts, payment, raw_rows, run_sql, values
 
 # For each table, a record that passes, and the rule that each single change to it breaks, if any.
 VERDICTS = {
@@ -23,8 +26,8 @@ VERDICTS = {
     ]),
     "orders": (order("a"), [
         ("order_id", None, "DQ-ORD-001"), ("customer_id", "", "DQ-ORD-002"),
-        ("order_status", "lost", "DQ-ORD-003"), ("order_status", None, "DQ-ORD-003"), ("order_status", " Shipped", None),
-        ("order_purchase_timestamp", "soon", "DQ-ORD-004"),
+        ("order_status", "lost", "DQ-ORD-003"), ("order_status", None, "DQ-ORD-003"),
+        ("order_status", " Shipped", None), ("order_purchase_timestamp", "soon", "DQ-ORD-004"),
         ("order_delivered_customer_date", "2024-01-10 11:59:59", "DQ-ORD-005"),
         ("order_delivered_customer_date", "2024-01-10 12:00", None), ("order_delivered_customer_date", "soon", None),
     ]),
@@ -67,7 +70,8 @@ def test_each_rule_rejects_just_what_it_names(spark, table):
 
 
 def test_a_row_is_rejected_by_its_first_failing_rule(spark):
-    assert cleaned(spark, tables.PAYMENTS, [payment("a", "-1", payment_type="shells")], "dq_rule_id") == [("DQ-PAY-002",)]
+    doubly_wrong = payment("a", "-1", payment_type="shells")
+    assert cleaned(spark, tables.PAYMENTS, [doubly_wrong], "dq_rule_id") == [("DQ-PAY-002",)]
 
 
 def test_a_bad_first_record_hides_a_good_later_one_and_null_keys_collapse(spark):
@@ -96,7 +100,8 @@ def test_geolocation_pads_before_it_picks_the_first_point(spark):
 
 
 def test_input_may_be_typed_and_lack_its_order_and_unchecked_columns(spark):
-    rows = from_rows(spark, [("p", 0.0, "x"), ("p", 5.0, "y")], "product_id STRING, product_weight_g DOUBLE, batch_id STRING")
+    schema = "product_id STRING, product_weight_g DOUBLE, batch_id STRING"
+    rows = from_rows(spark, [("p", 0.0, "x"), ("p", 5.0, "y")], schema)
     checked = clean(tables.PRODUCTS, rows)
     assert checked.columns == ["file_row", *tables.PRODUCTS.columns, "dq_rule_id", "dq_failure_reason"]
     assert values(checked, "product_weight_g", "product_photos_qty", "dq_rule_id") == [(0, None, "DQ-PRD-002")]
@@ -147,3 +152,12 @@ def test_changes_compare_cleaned_values_with_the_closest_earlier_date(spark):
         (fourth, "new", "added", None, "delivered", None),
         *((fifth, name, "removed", "delivered", None, None) for name in ("moved", "new", "same")),
     ]
+
+
+def test_the_quarantine_lists_the_rejects_of_all_tables(spark, rough_dir):
+    found = values(union_rejects(spark, rough_dir))
+    for name, spec in TABLES.items():
+        key = next(iter(spec.columns))
+        expected = run_sql(rough_dir, f"SELECT dq_rule_id, {key} FROM ({CHECKED[name]}) WHERE dq_rule_id IS NOT NULL")
+        listed = [(rule, json.loads(record).get(key)) for table, rule, _, record in found if table == name]
+        assert_same_rows(listed, [tuple(row.values()) for row in expected.to_pylist()])

@@ -56,8 +56,8 @@ def expected_records(contents, columns):
     for file_id, content in contents.items():
         _, header, body = judge(content)
         for number, record in enumerate(body, 1):
-            cells = dict(reversed(list(zip(header, record))))
-            yield file_id, number, *(None if cells.get(name) in MISSING_MARKERS else cells.get(name) for name in columns)
+            cells = map(dict(reversed(list(zip(header, record)))).get, columns)
+            yield file_id, number, *(None if cell in MISSING_MARKERS else cell for cell in cells)
 
 
 def deliveries(spark, contents):
@@ -88,8 +88,8 @@ def test_only_sound_files_reach_bronze_and_a_restart_adds_nothing(spark, lake, r
     verdicts = [(file_id, judge(content)[0], len(judge(content)[2])) for file_id, content in random_files.items()]
     assert values(statuses, "file_id", "status", "rows_ingested") == verdicts
     assert statuses.where("(status = 'SUCCESS') != (error_message IS NULL)").isEmpty()
-    stored = read_latest(spark, f"{lake.bronze}/reviews_deliveries")
-    assert_same_rows(values(stored, "file_id", "record_number", "order_id"), expected_records(random_files, ["order_id"]))
+    stored = values(read_latest(spark, f"{lake.bronze}/reviews_deliveries"), "file_id", "record_number", "order_id")
+    assert_same_rows(stored, expected_records(random_files, ["order_id"]))
     assert_same_rows(values(INGESTION_LOG.read(spark, lake), "status", "rows_ingested"), [row[1:] for row in verdicts])
 
 

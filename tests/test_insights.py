@@ -9,10 +9,10 @@ import pytest
 
 from marketlake.insights import customers, delivery, revenue
 from marketlake.operators.frames import derive, from_rows
+from marketlake.operators.reuse import checkpoint
 from marketlake.plans.marts import customer_lifetime_value
 from marketlake.queries import cleaning_sql, facts_sql, insights, insights_sql, marts_sql
 from marketlake.queries.facts import facts_of
-from marketlake.sources.scratch import checkpoint
 from tests.support import (
     assert_same_rows,
     customer,
@@ -107,7 +107,8 @@ def test_too_few_reviews_give_no_weights(spark):
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "rough"])
 def test_late_risk_beats_the_state_rate_on_held_out_orders(spark, rough_dir, scale):
     data_dir = rough_dir if scale == "rough" else sample_dir(scale)
-    orders = run_sql(data_dir, facts_sql.ORDER_FACTS).to_pandas().sort_values("customer_row").drop_duplicates("order_id")
+    orders = run_sql(data_dir, facts_sql.ORDER_FACTS).to_pandas()
+    orders = orders.sort_values("customer_row").drop_duplicates("order_id")
     is_past = orders.order_purchase_date < insights.RISK_CUTOFF
     training = orders[is_past].dropna(subset="delivery_delay_days")
     scored = orders[~is_past].merge(insights.late_delivery_risk(spark, data_dir).toArrow().to_pandas(), how="outer")
@@ -138,7 +139,8 @@ def test_seasonality_matches_numpy_and_needs_two_weeks(spark, length):
     amounts = np.random.default_rng(length).uniform(10, 99, length)
     amounts[3:6] = 0
     days = [(date(2024, 1, 1) + timedelta(day), amount) for day, amount in enumerate(amounts) if amount]
-    found = values(revenue.revenue_seasonality(from_rows(spark, days, "order_purchase_date DATE, total_payment_value DOUBLE")))
+    mart = from_rows(spark, days, "order_purchase_date DATE, total_payment_value DOUBLE")
+    found = values(revenue.revenue_seasonality(mart))
     time = np.arange(length + 28)
     design = np.column_stack([time, np.eye(7)[time % 7]])
     fitted = design @ np.linalg.lstsq(design[:length], amounts)[0]

@@ -136,6 +136,24 @@ def test_the_earlier_batch_of_a_day_wins_and_a_new_day_replaces_everything(spark
     assert values(QUALITY_REPORT.read(spark, lake), "status") == [("PASS",)] * 5
 
 
+def test_unreadable_bronze_leaves_the_previous_silver_table_in_place(spark, lake):
+    lay_down(lake)
+    run_all_layers(spark, lake, tables=TABLES.only("payments"), last_stage="silver")
+    [bronze_file], before = map(Path, file_versions(lake.bronze)), file_versions(lake.silver)
+    content = bronze_file.read_bytes()
+    bronze_file.write_bytes(content[:4] + bytes(40) + content[44:])
+    bronze_file.with_name(f".{bronze_file.name}.crc").unlink()
+    failure_of(run_silver, spark, lake, TABLES.only("payments"))
+    assert file_versions(lake.silver) == before
+
+
+def test_a_half_written_table_is_not_read(spark, lake):
+    write_file(f"{lake.silver}/orders/part-0.parquet", "one task finished")
+    write_file(f"{lake.silver}/orders/_temporary/0/part-1.parquet", "another did not")
+    with pytest.raises(FileNotFoundError, match="half written"):
+        read_silver(spark, lake, ORDERS)
+
+
 def test_foreign_keys_and_a_registered_table_extend_the_silver_run(spark, lake):
     lay_down(lake)
     tables = TABLES.register(GEO_POINTS)
@@ -192,7 +210,8 @@ def test_views_follow_later_gold_runs_and_a_failed_mart_stops_no_other(spark, la
 
     failure_of(run_gold, spark, lake, Registry(broken, ids), facts=facts_from(spark, orders=[order("b")]))
     assert values(spark.sql("SELECT * FROM trial.order_ids")) == [("b",)]
-    assert values(GOLD_LOG.read(spark, lake), "table_name", "status") == [("broken", "FAILED"), ("order_ids", "SUCCESS")]
+    logged = values(GOLD_LOG.read(spark, lake), "table_name", "status")
+    assert logged == [("broken", "FAILED"), ("order_ids", "SUCCESS")]
 
 
 def test_the_command_line_runs_a_full_load_and_then_a_merge(spark, lake):

@@ -100,13 +100,17 @@ def test_growth_bridges_neither_a_gap_nor_a_zero(spark):
         "order_purchase_month STRING, total_payment_value DOUBLE, unique_customers BIGINT, avg_order_value DOUBLE",
     )
     found = values(reports.monthly_growth(months), "order_purchase_month", "revenue_growth", "is_strongest_month")
-    assert found == [("2023-11", None, False), ("2023-12", None, False), ("2024-01", 0.5, True), ("2024-03", None, True)]
+    assert found == [
+        ("2023-11", None, False), ("2023-12", None, False), ("2024-01", 0.5, True), ("2024-03", None, True),
+    ]
 
 
 @pytest.fixture
 def stored_marts(spark):
     persons = [("a", "SP", True, 50.0), ("b", "SP", True, 70.0), ("c", "SP", False, 9.0), ("d", None, False, 4.0)]
-    schema = "customer_unique_id STRING, customer_state STRING, repeat_customer_flag BOOLEAN, total_payment_value DOUBLE"
+    schema = (
+        "customer_unique_id STRING, customer_state STRING, repeat_customer_flag BOOLEAN, total_payment_value DOUBLE"
+    )
     days = from_rows(spark, [(200.0,)], "total_payment_value DOUBLE")
     return {"customer_lifetime_value": from_rows(spark, persons, schema), "daily_sales": days}.get
 

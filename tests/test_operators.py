@@ -109,7 +109,8 @@ def test_least_squares_matches_numpy_despite_a_large_offset(spark):
     weights, (squares,), *_ = np.linalg.lstsq(design, y)
     assert fit.unique and fit.rows == 300
     assert [*fit.slopes.values(), fit.residual_squares] == pytest.approx([*weights[:2], squares], rel=1e-6)
-    assert [row[0] for row in frame.selectExpr(fit.prediction("g")).collect()] == pytest.approx(design @ weights, abs=1e-5)
+    fitted = [row[0] for row in frame.selectExpr(fit.prediction("g")).collect()]
+    assert fitted == pytest.approx(design @ weights, abs=1e-5)
 
 
 @pytest.mark.parametrize("second", ["0.1D", "3 * a + 1"], ids=["constant", "collinear"])

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -112,7 +112,7 @@ STATEMENTS = {
 
 
 @pytest.fixture(scope="module")
-def comparisons(spark: SparkSession, rough_dir: str, request: pytest.FixtureRequest) -> Iterator[dict[Callable, Future]]:
+def comparisons(spark, rough_dir, request):
     """Start the selected comparisons together, since one small query leaves most cores idle."""
     selected = [test.callspec.params["query"] for test in request.session.items if "comparisons" in test.fixturenames]
 

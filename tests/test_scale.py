@@ -9,9 +9,10 @@ import pytest
 
 from marketlake.operators import joins
 from marketlake.operators.frames import aggregate, derive
+from marketlake.operators.reuse import shared_folder
 from marketlake.queries import analyses, facts, ingest, insights, reports
 from marketlake.queries.facts import facts_of
-from marketlake.sources.scratch import scratch_folder, shared_folder
+from marketlake.sources.scratch import scratch_folder
 from tests.support import assert_same_rows, final_plan, sample_dir
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}

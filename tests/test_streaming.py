@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 
 from marketlake.cleaning.cleaner import clean
-from marketlake.cleaning.tables import ORDER_ITEMS, ORDERS, PAYMENTS
+from marketlake.cleaning.tables import ORDERS, ORDER_ITEMS, PAYMENTS
 from marketlake.jobs.bronze import audit_bronze
 from marketlake.jobs.silver import read_checked
 from marketlake.operators.frames import from_rows
@@ -63,7 +63,9 @@ def test_bronze_holds_each_arriving_row_exactly_once(spark, lake, checkpoint_pat
     catch_up()
     catch_up()
     stored = read_history(spark, f"{lake.bronze}/things", "a STRING, b STRING")
-    assert values(stored, "a", "b", "source_file_name") == [(" 2", None, "second.csv"), *[("1", "x\ny", "first.csv")] * 2]
+    assert values(stored, "a", "b", "source_file_name") == [
+        (" 2", None, "second.csv"), ("1", "x\ny", "first.csv"), ("1", "x\ny", "first.csv"),
+    ]
     for loaded_at, day in values(stored, "ingestion_timestamp", "ingestion_date"):
         assert loaded_at.date() == day and abs(utc_now() - loaded_at) < timedelta(minutes=30)
     assert values(audit_bronze(spark, lake, ["things"])) == [("things", 2, 3, 2, 3)]
@@ -87,7 +89,8 @@ def test_a_table_in_which_the_first_record_wins_cannot_be_appended_to(lake, chec
 
 def test_daily_revenue_follows_late_payments_and_earlier_records(spark, lake, checkpoint_path, deliver):
     def days_after(orders, payments):
-        stream_daily_revenue(deliver(ORDERS, orders), deliver(PAYMENTS, payments), lake, checkpoint_path).awaitTermination()
+        streams = deliver(ORDERS, orders), deliver(PAYMENTS, payments)
+        stream_daily_revenue(*streams, lake, checkpoint_path).awaitTermination()
         return values(read_daily_revenue(spark, lake))
 
     first = [order("moves", "2024-01-01", file_row=10), order("spoilt", "2024-01-02", file_row=11)]
@@ -108,7 +111,8 @@ def test_daily_revenue_follows_late_payments_and_earlier_records(spark, lake, ch
 
 def test_seller_totals_ignore_late_repeats_and_keep_unknown_sellers(spark, lake, checkpoint_path, deliver):
     sellers = facts_from(spark, sellers=[{"seller_id": "shop", "seller_city": "Rio", "seller_state": "rj"}]).sellers
-    for records in ([item("a", "0.1"), item("a", None, seller_id="stranger")], [item("a", "0.10"), item("b", "0.2")], []):
+    early, late = [item("a", "0.1"), item("a", None, seller_id="stranger")], [item("a", "0.10"), item("b", "0.2")]
+    for records in (early, late, []):
         stream_seller_totals(deliver(ORDER_ITEMS, records), sellers, lake, checkpoint_path).awaitTermination()
         forget_last_commit(checkpoint_path)
     found = values(seller_totals_table(spark, lake).read())
@@ -147,7 +151,7 @@ def test_status_changes_are_counted_across_stretches(spark):
 
 
 def test_a_keyed_table_keeps_the_newest_rows_across_full_copies(spark, lake):
-    table, expected = KeyedTable(spark, f"{lake.gold}/live", "name STRING, value INT", "name", full_every=2), {}
+    table, expected = KeyedTable(spark, f"{lake.gold}/live", "name STRING, value INT", ["name"], full_every=2), {}
     assert table.read().isEmpty()
     for number, changes in enumerate([{"a": 1, "b": 1}, {"a": 2}, {}, {"c": None}, {"b": 5}]):
         table.upsert(from_rows(spark, changes.items(), table.schema), number)
