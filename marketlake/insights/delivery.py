@@ -6,11 +6,11 @@ import math
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketlake.functions.sql import literal
 from marketlake.operators.dedup import keep_first
 from marketlake.operators.frames import aggregate, derive, from_rows, project
-from marketlake.operators.joins import broadcast_if_small
 from marketlake.operators.least_squares import fit_linear
 from marketlake.operators.reuse import checkpoint
 
@@ -53,7 +53,7 @@ def late_delivery_risk(orders_enriched: DataFrame, cutoff: date) -> DataFrame:
     blended with the state's plain late rate, which also stands in where there is no promise.
     """
     orders = checkpoint(_risk_inputs(orders_enriched))
-    described = orders.join(broadcast_if_small(_rush_by_day(orders)), "order_purchase_date")
+    described = orders.join(F.broadcast(_rush_by_day(orders)), "order_purchase_date")
     is_past = f"order_purchase_date < {literal(cutoff)}"
     is_training = f"{is_past} AND was_late IS NOT NULL"
     fit = fit_linear(described.where(is_training), "log_days_taken", [*_RISK_FEATURES, "rush"], "customer_state")
@@ -92,7 +92,7 @@ def _risk_inputs(orders_enriched: DataFrame) -> DataFrame:
 
 
 def _rush_by_day(orders: DataFrame) -> DataFrame:
-    """Whether a day had far more orders than the weeks before it, beyond what chance explains."""
+    """One row per calendar day: whether it had far more orders than the weeks before, beyond what chance explains."""
     days = aggregate(orders, ["order_purchase_date"], orders="count(*)")
     before = f"OVER (ORDER BY order_purchase_date ROWS BETWEEN {_USUAL_VOLUME_DAYS} PRECEDING AND 1 PRECEDING)"
     compared = derive(days, usual=f"avg(orders) {before}")

@@ -9,6 +9,7 @@ from marketlake.functions.money import mean
 from marketlake.operators.frames import aggregate, derive, project
 from marketlake.operators.geometric_median import geometric_medians
 from marketlake.operators.joins import broadcast_if_small, lookup
+from marketlake.operators.reuse import checkpoint
 from marketlake.plans.facts import DELIVERY_METRICS
 
 UNKNOWN_DISTANCE = -1
@@ -18,7 +19,7 @@ def delivery_by_distance(order_items_enriched: DataFrame, geolocation: DataFrame
     """Freight, delivery time and lateness of delivered items, per band of distance from seller to customer."""
     parts = ("zip_code_prefix", "lat", "lng")
     points = project(geolocation, **{part: f"geolocation_{part}" for part in parts})
-    located = broadcast_if_small(points.where(f"zip_code_prefix IS NOT NULL AND {on_globe('lat', 'lng')}"))
+    located = broadcast_if_small(checkpoint(points.where(f"zip_code_prefix IS NOT NULL AND {on_globe('lat', 'lng')}")))
     items = order_items_enriched.where("order_delivered_customer_date IS NOT NULL")
     for party in ("seller", "customer"):
         items = lookup(items, located.toDF(*(f"{party}_{part}" for part in parts)), f"{party}_zip_code_prefix")

@@ -87,7 +87,7 @@ def merge_orders(extracts: DataFrame, lake: Lake) -> list[str]:
     _quarantine(checked, lake, dates)
 
     offered = passing(checked).withColumnRenamed("ingestion_date", "last_ingestion_date")
-    listed = broadcast_if_small(offered.select("order_id").distinct())
+    listed = broadcast_if_small(offered.select("order_id"))
     known = table.read().join(listed, "order_id", "left_semi")
     merged = checkpoint(_newest_versions(known, offered))
 
@@ -141,15 +141,15 @@ def refresh_daily_sales(spark: SparkSession, lake: Lake, days: Sequence[str], fa
 
 def _narrowed_to(orders: DataFrame, facts: Facts) -> Facts:
     """The facts of just these orders, so that the rest of the history is neither summed nor joined."""
+    links = {"customers": "customer_id", "order_items": "order_id", "payments": "order_id"}
     keys = broadcast_if_small(project(orders, "order_id", "customer_id"))
 
     def table(name: str) -> DataFrame:
-        if name == ORDERS.name:
-            return orders
-        key = "customer_id" if name == "customers" else "order_id"
-        return lookup(facts.silver(name), keys.select(key), key, how="left_semi")
+        if name in links:
+            return lookup(facts.stored(name), keys.select(links[name]), links[name], how="left_semi")
+        return orders if name == ORDERS.name else facts.stored(name)
 
-    return Facts(table, facts.stored)
+    return Facts(table, raw=set(facts.raw) - {ORDERS.name})
 
 
 def _quarantine(checked: DataFrame, lake: Lake, dates: Sequence[str]) -> None:

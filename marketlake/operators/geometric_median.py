@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from marketlake.operators.frames import aggregate, derive, project
 from marketlake.operators.joins import broadcast_if_small, lookup
 from marketlake.operators.reuse import checkpoint
+from marketlake.session import shuffle_partitions
 
 # The width of a grid cell as a share of its distance from the anchor, and the radius of the innermost ring.
 _CELL_WIDTH = 0.01
@@ -29,23 +30,25 @@ def geometric_medians(points: DataFrame, key: str, x: str, y: str) -> DataFrame:
     anchors = aggregate(
         stored, [key], anchor_x="percentile_approx(x, 0.5, 1000)", anchor_y="percentile_approx(y, 0.5, 1000)"
     )
-    around = derive(lookup(stored, broadcast_if_small(anchors), key), radius=_length("x - anchor_x", "y - anchor_y"))
+    around = lookup(stored, broadcast_if_small(checkpoint(anchors)), key)
     gridded = derive(
-        around,
+        derive(around, radius=_length("x - anchor_x", "y - anchor_y")),
         ring=f"floor(ln(greatest(radius, {_RESOLUTION})) / {_CELL_WIDTH})",
         sector=f"floor(atan2(y - anchor_y, x - anchor_x) / {_CELL_WIDTH})",
     )
     cells = aggregate(gridded, [key, "ring", "sector"], x="avg(x)", y="avg(y)", size="count(*)", radius="avg(radius)")
+    # The search costs far more than the cells' bytes suggest, so their partitions must not be coalesced.
     groups = aggregate(
-        cells,
+        cells.repartition(shuffle_partitions(points.sparkSession), key),
         [key],
         cells="collect_list(struct(x, y, double(size) AS size))",
         points="sum(size)",
         start="min_by(struct(x, y, false AS settled), struct(ring, sector))",
         softening=f"{_SETTLED_PULL} * sum(size * radius) / sum(size) + {_RESOLUTION}",
     )
+    medians = checkpoint(project(groups, key, median=_weiszfeld()))
     return aggregate(
-        lookup(stored, broadcast_if_small(project(groups, key, median=_weiszfeld())), key),
+        lookup(stored, broadcast_if_small(medians), key),
         [key],
         points="count(*)",
         median_x="max(median.x)",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.sql import Value, one_of
 from marketlake.operators.frames import aggregate, derive
-from marketlake.operators.reuse import checkpoint
+from marketlake.session import shuffle_partitions
 
 BROADCAST_ROW_LIMIT = 500_000
 
@@ -60,7 +60,7 @@ def lookup(rows: DataFrame, dimension: DataFrame, *keys: str, skew: Skew | None
     deduplication or aggregation shares.
     """
     if skew:
-        salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
         is_hot = one_of(keys[0], skew.hot)
         salted = derive(rows, _salt=f"if({is_hot}, pmod(hash({', '.join(skew.spread_by)}), {salts}), 0)")
         repeated = derive(dimension, _salt=f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))")
@@ -70,11 +70,10 @@ def lookup(rows: DataFrame, dimension: DataFrame, *keys: str, skew: Skew | None
     return rows.join(dimension.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
-def broadcast_if_small(keys: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Compute a narrow frame once and mark it for broadcast if it is within the limit; otherwise joins shuffle.
+def broadcast_if_small(stored: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Count a narrow frame that is stored or cached, and mark it for broadcast if it is within the limit.
 
     This spares the other side of a join its shuffle, which adaptive execution would already have started
-    by the time it learns the size.
+    by the time it learns the size. Beyond the limit, joins with the frame shuffle as usual.
     """
-    stored = checkpoint(keys)
     return F.broadcast(stored) if stored.count() <= row_limit else stored

@@ -8,11 +8,17 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlake.session import unless_set
+
+# Without this a cached frame keeps every shuffle partition, and a small table is written as thousands of files.
+_SIZE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame for the actions of one block. Its lineage stays, so lost partitions are recomputed."""
-    frame.persist()
+    with unless_set(frame.sparkSession, _SIZE_CACHED_PARTITIONS):
+        frame.persist()
     try:
         yield frame
     finally:

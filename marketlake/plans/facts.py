@@ -6,16 +6,18 @@ multiply the rows joined to them. Marts therefore count distinct orders and neve
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import cache, cached_property
 
 from pyspark.sql import DataFrame
 
+from marketlake.cleaning.cleaner import clean
 from marketlake.cleaning.tables import PAYMENT_TYPES, TABLES
 from marketlake.functions.dates import elapsed_days, month_of
 from marketlake.functions.money import total
 from marketlake.operators.frames import aggregate, derive, project
 from marketlake.operators.joins import find_skew, lookup
+from marketlake.operators.rules import passing
 from marketlake.sources.bronze import FILE_ROW
 
 INPUT_TABLES = (
@@ -87,19 +89,22 @@ def reviews_by_order(reviews: DataFrame) -> DataFrame:
 
 
 class Facts:
-    """What a mart can build on. `silver` gives a Silver table by name; each is only asked for when needed.
+    """What a mart can build on. `stored` gives a table by name, and is only asked for those that are needed.
 
-    If those tables are not stored but cleaned on the fly, `stored` gives the rows behind them, in which hot
-    keys are much cheaper to find.
+    The tables are taken to be Silver, except for those named in `raw`, which are cleaned on the fly.
     """
 
     # The narrow facts behind the built-in marts, which a job that builds several should compute only once.
     SHARED = ("order_figures", "order_lines")
 
-    def __init__(self, silver: Callable[[str], DataFrame], stored: Callable[[str], DataFrame] | None = None) -> None:
-        self.silver = cache(silver)
-        self.stored = cache(stored) if stored else self.silver
-        self.skew = cache(lambda table, key: find_skew(self.stored(table), key, TABLES[table].telling_columns))
+    def __init__(self, stored: Callable[[str], DataFrame], raw: Collection[str] = ()) -> None:
+        self.stored = cache(stored)
+        self.raw = raw
+        self._cleaned = cache(lambda name: passing(clean(TABLES[name], self.stored(name))))
+        self._skew = cache(lambda name, key: find_skew(self.stored(name), key, TABLES[name].telling_columns))
+
+    def silver(self, name: str) -> DataFrame:
+        return self._cleaned(name) if name in self.raw else self.stored(name)
 
     @property
     def payments(self) -> DataFrame:
@@ -187,7 +192,7 @@ class Facts:
     def payments_with_order(self) -> DataFrame:
         """Each payment with the month, state and review score of its order. Orphans are kept."""
         orders = project(self.order_figures, "order_id", "order_purchase_month", "customer_state", "avg_review_score")
-        return lookup(self.payments, orders, "order_id", skew=self.skew("payments", "order_id"))
+        return lookup(self.payments, orders, "order_id", skew=self._skew("payments", "order_id"))
 
     @cached_property
     def reviews_with_order(self) -> DataFrame:
@@ -203,14 +208,14 @@ class Facts:
             "is_late_delivery",
         )
         reviews = derive(self.reviews, has_comment="review_comment_message IS NOT NULL")
-        return lookup(reviews, orders, "order_id", skew=self.skew("reviews", "order_id"))
+        return lookup(reviews, orders, "order_id", skew=self._skew("reviews", "order_id"))
 
     def lookup_for_items(self, items: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
         """Join a dimension to item rows, spreading out a dominant order, product or seller."""
-        return lookup(items, dimension, key, skew=self.skew("order_items", key))
+        return lookup(items, dimension, key, skew=self._skew("order_items", key))
 
     def with_customers(self, orders: DataFrame) -> DataFrame:
-        return lookup(orders, self.customers, "customer_id", skew=self.skew("orders", "customer_id"))
+        return lookup(orders, self.customers, "customer_id", skew=self._skew("orders", "customer_id"))
 
     def _items_with(self, *order_columns: str) -> DataFrame:
         """Orders meet their customers first, so the items, the largest table, are shuffled once for both."""

@@ -13,7 +13,7 @@ from marketlake.queries.extracts import Extracts
 def facts_of(spark: SparkSession, data_dir: str) -> facts.Facts:
     """The fact tables as lazy plans over the raw extracts."""
     extracts = Extracts(spark, data_dir)
-    return facts.Facts(extracts.silver, lambda name: extracts.raw(TABLES[name]))
+    return facts.Facts(lambda name: extracts.raw(TABLES[name]), raw=TABLES)
 
 
 def product_dim(spark: SparkSession, data_dir: str) -> DataFrame:

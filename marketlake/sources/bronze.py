@@ -14,6 +14,7 @@ from marketlake.functions.sql import literal, quoted
 from marketlake.operators.frames import aggregate, derive, from_rows, project
 from marketlake.operators.joins import broadcast_if_small, lookup
 from marketlake.operators.ordering import over
+from marketlake.operators.reuse import checkpoint
 from marketlake.sources import files
 from marketlake.sources.csv_files import SOURCE_PART
 from marketlake.sources.lake import checked_name
@@ -126,5 +127,5 @@ def in_arrival_order(batches: DataFrame) -> DataFrame:
     piece = [name for name in ("ingestion_timestamp", "batch_id", SOURCE_PART) if name in batches.columns]
     extents = aggregate(batches, piece, low=f"min({FILE_ROW})", high=f"max({FILE_ROW})")
     shifts = project(extents, *piece, _shift=f"sum(high - low + 1) {over((), piece)} - high")
-    shifted = lookup(batches, broadcast_if_small(shifts), *piece)
+    shifted = lookup(batches, broadcast_if_small(checkpoint(shifts)), *piece)
     return derive(shifted, **{FILE_ROW: f"{FILE_ROW} + _shift"}).drop("_shift")

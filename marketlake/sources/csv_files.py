@@ -30,11 +30,11 @@ def read_csv(
     """Read a source as text: the `declared` columns that it has, any further ones, and each record's position.
 
     No type is inferred and no cell is trimmed. A short record is filled with nulls. A record with too many
-    fields, a cut-off record and a part with another header fail the job that consumes the rows.
+    fields, one cut short inside quotes and a part with another header fail the job that consumes the rows.
 
-    Spark cannot split a file whose cells may hold line breaks. Large files are therefore checked for them
-    first, and either split as usual or read as lines and put together again. No task reads more than
-    `whole_file_bytes`.
+    Spark can only keep line breaks in cells by giving a whole file to one task, and in a file with CRLF line
+    ends it then turns them into LF. Files above `whole_file_bytes` or with such line ends are therefore checked
+    for line breaks in cells first, and either split as usual or read as lines and put together again.
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"source not found: {path}")
@@ -43,9 +43,10 @@ def read_csv(
         raise ValueError(f"source has no header: {path}")
     schema = ", ".join(f"{quoted(name)} STRING" for name in [*header, _IRREGULAR])
 
-    if not _has_file_above(spark, path, whole_file_bytes):
+    lines = read_lines(spark, path)
+    if not (_has_file_above(spark, path, whole_file_bytes) or lines.select("text").first().text.endswith("\r")):
         rows = _scan(spark, path, schema, whole_files=True)
-    elif lines_are_records(lines := read_lines(spark, path)):
+    elif lines_are_records(lines):
         rows = _scan(spark, path, schema, whole_files=False)
     else:
         parsed = rejoin_records(lines).withColumn("cells", F.from_csv("text", schema, _DIALECT))

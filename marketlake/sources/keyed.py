@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators.dedup import keep_first
 from marketlake.operators.frames import from_rows
-from marketlake.operators.joins import find_skew, lookup
+from marketlake.operators.joins import broadcast_if_small, find_skew, lookup
 from marketlake.sources import files
 from marketlake.sources.tables import write_table
 
@@ -47,7 +47,7 @@ class KeyedTable:
         if named is not None:
             key, *rest = self.keys
             skew = find_skew(versions, key, rest) if rest else None
-            versions = lookup(versions, named.select(key), key, skew=skew, how="left_semi")
+            versions = lookup(versions, broadcast_if_small(named.select(key)), key, skew=skew, how="left_semi")
         return keep_first(versions, self.keys, [f"{_VERSION} DESC"]).drop(_VERSION)
 
     def upsert(self, changes: DataFrame, micro_batch: int) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from marketlake.session import unless_set
+
 # A repeat must be removed however late it comes, so state has no watermark and has to live on disk.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -43,14 +45,7 @@ def start(
     arrived and ends. After a stop Spark replays the last micro-batch, so `process` must be idempotent. State
     settings that the session does not make itself are applied to this query alone.
     """
-    settings = stream.sparkSession.conf
-    unset = [key for key in STATE_SETTINGS if settings.get(key, None) is None]
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    try:
-        for key in unset:
-            settings.set(key, STATE_SETTINGS[key])
+    with unless_set(stream.sparkSession, STATE_SETTINGS):
         return writer.foreachBatch(process).start()
-    finally:
-        for key in unset:
-            settings.unset(key)

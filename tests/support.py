@@ -15,11 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from marketlake.cleaning.cleaner import clean
 from marketlake.cleaning.specs import TableSpec
 from marketlake.cleaning.tables import ORDERS, TABLES
 from marketlake.operators.frames import from_rows, union_all
-from marketlake.operators.rules import passing
 from marketlake.plans.facts import Facts
 from marketlake.sources.bronze import FILE_ROW, Batch, stamp
 
@@ -37,7 +35,7 @@ def raw_rows(spark: SparkSession, spec: TableSpec, records: Iterable[dict[str, o
 
 def facts_from(spark: SparkSession, **records: list[dict[str, object]]) -> Facts:
     """The facts over a few raw records per table; a table that is not named is empty."""
-    return Facts(lambda name: passing(clean(TABLES[name], raw_rows(spark, TABLES[name], records.get(name, [])))))
+    return Facts(lambda name: raw_rows(spark, TABLES[name], records.get(name, [])), raw=TABLES)
 
 
 def order(order_id: str | None, purchased: str = "2024-01-10 12:00:00", **cells: object) -> dict[str, object]:

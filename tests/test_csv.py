@@ -122,9 +122,9 @@ def test_a_written_source_reads_back_exactly_and_in_order(spark, tmp_path, read,
 
 
 def test_an_untidy_source_is_read_by_header_name(tmp_path, read):
-    text = '\ufeffextra,"b",a\r\n1,5" disk,"x\ny"\r\n\r\n2,short\r\n3,"",last'
+    text = '\ufeffextra,"b",a\r\n1,5" disk,"x\r\ny"\r\n\r\n2,short\r\n3,"",last'
     assert read(write_file(tmp_path / "source.csv", text), ["a", "b", "absent"]) == [
-        ["x\ny", '5" disk', "1"], [None, "short", "2"], ["last", None, "3"],
+        ["x\r\ny", '5" disk', "1"], [None, "short", "2"], ["last", None, "3"],
     ]
 
 
