@@ -1,4 +1,4 @@
-"""Daily snapshots of the orders in Bronze, and what changes between them."""
+"""Looking along the history in Bronze: daily snapshots of the orders, and what changes from load to load."""
 
 from __future__ import annotations
 
@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.cleaning.cleaner import check, typed
+from marketlake.cleaning.specs import TableSpec
 from marketlake.cleaning.tables import ORDERS
+from marketlake.functions.cells import null_if_missing
+from marketlake.functions.sql import literal, quoted
 from marketlake.operators.dedup import keep_first
-from marketlake.operators.frames import derive, project
+from marketlake.operators.frames import aggregate, derive, project
 from marketlake.operators.ordering import over
 from marketlake.operators.rules import passing
 from marketlake.sources.bronze import FILE_ROW
@@ -49,3 +52,25 @@ def snapshot_changes(extracts: DataFrame) -> DataFrame:
         new_status="newer.order_status",
         changed_columns=f"CASE WHEN older IS NOT NULL AND newer IS NOT NULL THEN concat_ws(',', {differing}) END",
     )
+
+
+def batch_profile(spec: TableSpec, batches: DataFrame) -> DataFrame:
+    """How well each Bronze batch fills each source column, beside the batch before it.
+
+    A column that a source stops sending turns null without failing any rule; `went_missing` shows when.
+    """
+    batch = ["ingestion_timestamp", "batch_id"]
+    counts = ", ".join(f"{literal(name)}, count({null_if_missing(quoted(name))})" for name in spec.columns)
+    filled = aggregate(batches, batch, total_rows="count(*)", filled=f"map({counts})")
+    columns = filled.selectExpr(*batch, "total_rows", "explode(filled) AS (column_name, filled_rows)")
+    previous = f"lag(filled_rows / total_rows) {over(['column_name'], batch)}"
+    return project(
+        columns,
+        *batch,
+        "column_name",
+        "total_rows",
+        "filled_rows",
+        fill_rate="filled_rows / total_rows",
+        previous_fill_rate=previous,
+        went_missing=f"(filled_rows = 0 AND {previous} > 0) IS TRUE",
+    )

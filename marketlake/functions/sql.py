@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from datetime import date, datetime
 
@@ -24,7 +25,8 @@ def literal(value: Value) -> str:
         return f"double('{value}')"
     if isinstance(value, int):
         return str(value)
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    # An unescaped brace could complete a `${name}`, which Spark would replace by a setting.
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"
 
 
 def one_of(expression: str, values: Iterable[Value]) -> str:

@@ -1,4 +1,4 @@
-"""Which deliveries will be late, and what a slow one costs in review score."""
+"""Why deliveries were late, which will be, and what a slow one costs in review score."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from marketlake.operators.dedup import keep_first
 from marketlake.operators.frames import aggregate, derive, from_rows, project
 from marketlake.operators.least_squares import fit_linear
 from marketlake.operators.reuse import checkpoint
+from marketlake.plans.facts import DELIVERY_METRICS, Facts
 
 REVIEW_FEATURES = ("delivery_days", "is_late_delivery", "items_sold", "payment_value", "freight_revenue")
 
@@ -32,6 +33,26 @@ _PRIOR_ORDERS = 5
 _RATE_WEIGHT = 0.25
 
 
+def late_delivery_causes(facts: Facts) -> DataFrame:
+    """Each purchase month's late orders, by who ran late.
+
+    It is the seller if the parcel reached the carrier after the last of its items' shipping limits, and
+    otherwise the carrier. Without one of those two times the cause is unknown.
+    """
+    limits = aggregate(facts.silver("order_items"), ["order_id"], shipping_limit="max(shipping_limit_date)")
+    arrived = derive(facts.orders, **DELIVERY_METRICS).where("delivery_delay_days IS NOT NULL")
+    shipped_late = "(order_delivered_carrier_date > shipping_limit)"
+    return aggregate(
+        arrived.join(limits, "order_id", "left"),
+        ["order_purchase_month"],
+        arrived_orders="count(*)",
+        late_orders="count_if(is_late_delivery)",
+        late_by_seller=f"count_if(is_late_delivery AND {shipped_late})",
+        late_by_carrier=f"count_if(is_late_delivery AND NOT {shipped_late})",
+        late_by_unknown=f"count_if(is_late_delivery AND {shipped_late} IS NULL)",
+    )
+
+
 def review_score_drivers(orders_enriched: DataFrame) -> DataFrame:
     """The least-squares weight of delivery time, lateness, basket size and price in an order's review score."""
     reviewed = orders_enriched.where("avg_review_score IS NOT NULL AND delivery_days IS NOT NULL")

@@ -22,7 +22,7 @@ from marketlake.sources.bronze import (
     read_dates,
     without_missing_markers,
 )
-from marketlake.sources.csv_files import PART_ROW, SOURCE_PART, read_csv
+from marketlake.sources.csv_files import PART_ROW, SOURCE_PART, has_records, read_csv
 from marketlake.sources.deliveries import file_records, parse_files
 from marketlake.sources.lake import Lake, folder
 from marketlake.sources.logs import INGESTION_LOG, log_ingestion
@@ -60,8 +60,8 @@ def run_bronze(
 
     def ingest(name: str) -> BronzeOutcome:
         file = source_file(name, source_files)
-        rows = read_csv(spark, f"{lake.raw}/{file}", list(sources[name].columns))
-        if rows.first() is None:
+        rows = read_csv(spark, path := f"{lake.raw}/{file}", list(sources[name].columns))
+        if not has_records(spark, path):
             return BronzeOutcome(name, SKIPPED, error=NO_RECORDS)
         records = without_missing_markers(_with_file_row(rows) if name in ordered else rows.drop(SOURCE_PART, PART_ROW))
         return _read_back(name, append_batch(records, folder(lake.bronze, name), batch, file))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.sql import Value, one_of
-from marketlake.operators.frames import aggregate, derive
+from marketlake.operators.frames import aggregate, derive, union_all
 from marketlake.session import shuffle_partitions
 
 BROADCAST_ROW_LIMIT = 500_000
@@ -49,7 +49,7 @@ def find_skew(rows: DataFrame, key: str, spread_by: Sequence[str]) -> Skew | Non
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, *keys: str, skew: Skew | None = None, how: str = "left") -> DataFrame:
-    """Left, semi or anti join in which one key may cover a large share of `rows`. A null key matches a null key.
+    """A join, left by default, in which one key may cover a large share of `rows`. Null keys match each other.
 
     Rows whose first key `skew` names as hot are salted over all shuffle partitions, and only their dimension
     rows are repeated to meet them.
@@ -70,6 +70,16 @@ def lookup(rows: DataFrame, dimension: DataFrame, *keys: str, skew: Skew | None
     return rows.join(dimension.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
+def lookup_crowded(rows: DataFrame, dimension: DataFrame, key: str, skew: Skew | None = None) -> DataFrame:
+    """A left `lookup` for when one key also covers a large share of the dimension.
+
+    Adaptive execution cannot split the right side of a left join, but splits both sides of an inner one. The
+    unmatched rows then take a second join.
+    """
+    matched = lookup(rows, dimension, key, skew=skew, how="inner")
+    return union_all([matched, lookup(rows, dimension.select(key).distinct(), key, skew=skew, how="left_anti")])
+
+
 def broadcast_if_small(stored: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Count a narrow frame that is stored or cached, and mark it for broadcast if it is within the limit.
 

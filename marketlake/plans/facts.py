@@ -16,7 +16,7 @@ from marketlake.cleaning.tables import PAYMENT_TYPES, TABLES
 from marketlake.functions.dates import elapsed_days, month_of
 from marketlake.functions.money import total
 from marketlake.operators.frames import aggregate, derive, project
-from marketlake.operators.joins import find_skew, lookup
+from marketlake.operators.joins import find_skew, lookup, lookup_crowded
 from marketlake.operators.rules import passing
 from marketlake.sources.bronze import FILE_ROW
 
@@ -136,19 +136,23 @@ class Facts:
         return derive(lookup(products, names, "product_category_name"), product_category_name_english=english)
 
     @cached_property
-    def orders_enriched(self) -> DataFrame:
-        """Each order with its payment, item and review totals, its customer and its delivery metrics.
+    def order_totals(self) -> DataFrame:
+        """Each order once, with its payment, item and review totals.
 
         Orders and totals have one row per order and leave their own shuffles partitioned by it, so these
-        joins come first: they need no further shuffle and cannot be skewed.
+        joins need no further shuffle and cannot be skewed.
         """
         totals = (
             self.orders.join(payments_by_order(self.payments), "order_id", "left")
             .join(items_by_order(self.silver("order_items")), "order_id", "left")
             .join(reviews_by_order(self.reviews), "order_id", "left")
         )
-        zeros = {name: f"coalesce({name}, 0)" for name in _ZERO_WITHOUT_ROWS}
-        return derive(self.with_customers(totals), **zeros, **DELIVERY_METRICS)
+        return derive(totals, **{name: f"coalesce({name}, 0)" for name in _ZERO_WITHOUT_ROWS})
+
+    @cached_property
+    def orders_enriched(self) -> DataFrame:
+        """Each order with its totals, its customer and its delivery metrics."""
+        return derive(self.with_customers(self.order_totals), **DELIVERY_METRICS)
 
     @cached_property
     def order_figures(self) -> DataFrame:
@@ -192,7 +196,7 @@ class Facts:
     def payments_with_order(self) -> DataFrame:
         """Each payment with the month, state and review score of its order. Orphans are kept."""
         orders = project(self.order_figures, "order_id", "order_purchase_month", "customer_state", "avg_review_score")
-        return lookup(self.payments, orders, "order_id", skew=self._skew("payments", "order_id"))
+        return self._lookup_buyers("payments", self.payments, orders, "order_id")
 
     @cached_property
     def reviews_with_order(self) -> DataFrame:
@@ -208,16 +212,22 @@ class Facts:
             "is_late_delivery",
         )
         reviews = derive(self.reviews, has_comment="review_comment_message IS NOT NULL")
-        return lookup(reviews, orders, "order_id", skew=self._skew("reviews", "order_id"))
+        return self._lookup_buyers("reviews", reviews, orders, "order_id")
 
     def lookup_for_items(self, items: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-        """Join a dimension to item rows, spreading out a dominant order, product or seller."""
+        """Join a dimension to item rows, spreading out a dominant product or seller."""
         return lookup(items, dimension, key, skew=self._skew("order_items", key))
 
     def with_customers(self, orders: DataFrame) -> DataFrame:
-        return lookup(orders, self.customers, "customer_id", skew=self._skew("orders", "customer_id"))
+        """Join the customers to order rows, spreading out a customer id that many orders share."""
+        return self._lookup_buyers("orders", orders, self.customers, "customer_id")
 
     def _items_with(self, *order_columns: str) -> DataFrame:
         """Orders meet their customers first, so the items, the largest table, are shuffled once for both."""
         buyers = project(self.with_customers(self.orders), "order_id", *order_columns)
-        return self.lookup_for_items(self.silver("order_items"), buyers, "order_id")
+        return self._lookup_buyers("order_items", self.silver("order_items"), buyers, "order_id")
+
+    def _lookup_buyers(self, table: str, rows: DataFrame, buyers: DataFrame, key: str) -> DataFrame:
+        """Join rows of `table` to a frame with one row per customer record, of which a single id may have many."""
+        join = lookup_crowded if self._skew("customers", "customer_id") else lookup
+        return join(rows, buyers, key, skew=self._skew(table, key))

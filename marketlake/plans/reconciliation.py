@@ -1,4 +1,4 @@
-"""Checking the marts' grand totals against Silver."""
+"""Totals that should agree: the marts with Silver, and an order's payments with its items."""
 
 from __future__ import annotations
 
@@ -6,9 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from marketlake.functions.money import ratio, total
+from marketlake.functions.money import ratio, round_half_up, total
 from marketlake.functions.sql import literal
 from marketlake.operators.frames import aggregate, project, union_all
+from marketlake.plans.facts import Facts
 
 # For each checked mart column, the Silver table and aggregate that it should add up to.
 SILVER_TOTALS = {
@@ -41,3 +42,17 @@ def reconcile(marts: Callable[[str], DataFrame], silver: Callable[[str], DataFra
     )
     both = mart_totals.join(silver_totals, "measure")
     return project(both, "mart", "measure", "mart_total", "silver_total", coverage=ratio("mart_total", "silver_total"))
+
+
+def payment_gaps(facts: Facts) -> DataFrame:
+    """The orders whose payments differ from their items plus freight by a cent or more, each order once."""
+    gaps = project(
+        facts.order_totals,
+        "order_id",
+        "order_status",
+        "order_purchase_date",
+        "item_total_value",
+        "payment_value",
+        gap=round_half_up("payment_value - item_total_value"),
+    )
+    return gaps.where("gap != 0")

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.cleaning.history import snapshot_changes
-from marketlake.cleaning.tables import REVIEWS
+from marketlake.cleaning import history
+from marketlake.cleaning.tables import ORDERS, REVIEWS
 from marketlake.functions.sql import one_of
 from marketlake.jobs import incremental
 from marketlake.jobs.bronze import ingest_deliveries
@@ -35,7 +35,12 @@ def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders added, removed or changed from each daily snapshot to the next."""
-    return snapshot_changes(Extracts(spark, data_dir).order_extracts())
+    return history.snapshot_changes(Extracts(spark, data_dir).order_extracts())
+
+
+def batch_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each batch of orders fills each column, and which columns went missing."""
+    return history.batch_profile(ORDERS, Extracts(spark, data_dir).order_extracts())
 
 
 def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

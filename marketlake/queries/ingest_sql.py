@@ -34,6 +34,15 @@ SNAPSHOT_CHANGES = using(f"""
     WHERE changed_columns IS DISTINCT FROM ''
 """, snapshots=ORDER_SNAPSHOTS)
 
+BATCH_PROFILE = f"""
+    SELECT ingestion_timestamp, batch_id, column_name, total_rows, filled_rows, filled_rows / total_rows AS fill_rate,
+        lag(fill_rate) OVER (PARTITION BY column_name ORDER BY ingestion_timestamp, batch_id) AS previous_fill_rate,
+        filled_rows = 0 AND coalesce(previous_fill_rate, 0) > 0 AS went_missing
+    FROM (
+        SELECT ingestion_timestamp, batch_id, count(*) AS total_rows, count(COLUMNS('^(order|customer)_'))
+        FROM {cells("order_extracts")} GROUP BY 1, 2)
+    UNPIVOT (filled_rows FOR column_name IN (COLUMNS('^(order|customer)_')))"""
+
 MERGED_ORDERS = on_silver("""
     SELECT DISTINCT ON (order_id) * EXCLUDE (file_row, ingestion_date), ingestion_date AS last_ingestion_date
     FROM (FROM silver_orders UNION ALL BY NAME FROM snapshots) ORDER BY ingestion_date DESC NULLS LAST

@@ -58,6 +58,11 @@ def review_score_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.review_score_drivers(facts_of(spark, data_dir).orders_enriched)
 
 
+def late_delivery_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's late orders, put down to the seller or the carrier."""
+    return delivery.late_delivery_causes(facts_of(spark, data_dir))
+
+
 def late_delivery_risk(spark: SparkSession, data_dir: str, cutoff: date = RISK_CUTOFF) -> DataFrame:
     """The risk of arriving late for each order from `cutoff` on, learned from the orders before."""
     return delivery.late_delivery_risk(facts_of(spark, data_dir).orders_enriched, cutoff)

@@ -38,6 +38,19 @@ DELIVERY_BY_DISTANCE = on_silver(f"""
     FROM trips GROUP BY 1
 """, "geolocation", items=ORDER_ITEMS_ENRICHED)
 
+LATE_DELIVERY_CAUSES = on_silver("""
+    WITH arrived AS (
+        SELECT strftime(order_purchase_timestamp, '%Y-%m') AS order_purchase_month,
+            order_delivered_customer_date >= order_estimated_delivery_date + INTERVAL 1 DAY AS is_late,
+            bool_and(order_delivered_carrier_date > shipping_limit_date) AS shipped_late
+        FROM silver_orders LEFT JOIN silver_order_items USING (order_id) GROUP BY order_id, 1, 2)
+    SELECT order_purchase_month, count(*) AS arrived_orders, count(*) FILTER (is_late) AS late_orders,
+        count(*) FILTER (is_late AND shipped_late) AS late_by_seller,
+        count(*) FILTER (is_late AND NOT shipped_late) AS late_by_carrier,
+        late_orders - late_by_seller - late_by_carrier AS late_by_unknown
+    FROM arrived WHERE is_late IS NOT NULL GROUP BY 1
+""", "orders", "order_items")
+
 REVENUE_SEASONALITY = using("""
     WITH calendar AS (
         SELECT unnest(generate_series(min(order_purchase_date), max(order_purchase_date) + 28, INTERVAL 1 DAY))::DATE

@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.jobs.gold import sharing
 from marketlake.operators.reuse import checkpoint
-from marketlake.plans import measures, reports
+from marketlake.plans import measures, reconciliation, reports
 from marketlake.plans.facts import UNKNOWN_CATEGORY
 from marketlake.plans.marts import lazy_marts
 from marketlake.plans.measures import Slicer
-from marketlake.plans.reconciliation import reconcile
 from marketlake.queries.facts import facts_of
 from marketlake.queries.marts import mart, marts_of
 
@@ -127,4 +126,9 @@ def revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mart's grand total beside the Silver total that it should match."""
     with sharing(spark, facts := facts_of(spark, data_dir)):
-        return checkpoint(reconcile(lazy_marts(facts), facts.silver))
+        return checkpoint(reconciliation.reconcile(lazy_marts(facts), facts.silver))
+
+
+def payment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that were paid more or less than their items and freight."""
+    return reconciliation.payment_gaps(facts_of(spark, data_dir))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from marketlake.queries import marts_sql as marts
 from marketlake.queries.cleaning_sql import SILVER
-from marketlake.queries.common_sql import money, union, using
+from marketlake.queries.common_sql import half_up, money, union, using
+from marketlake.queries.facts_sql import ORDER_FACTS
 
 
 def _sales(days: str = "true") -> str:
@@ -192,3 +193,8 @@ MART_RECONCILIATION = using(
         for mart, column in _RECONCILED.items()
     )),
 )
+
+PAYMENT_GAPS = f"""
+    SELECT DISTINCT order_id, order_status, order_purchase_date, item_total_value, payment_value,
+        {half_up("payment_value - item_total_value")} AS gap
+    FROM ({ORDER_FACTS}) WHERE gap != 0"""

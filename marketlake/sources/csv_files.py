@@ -56,6 +56,11 @@ def read_csv(
     return rows.where(_is_sound(len(header))).selectExpr(*map(quoted, columns), SOURCE_PART, PART_ROW)
 
 
+def has_records(spark: SparkSession, path: str) -> bool:
+    """Whether anything follows the header. Reading stops at the first record."""
+    return not spark.read.csv(path, "first_cell STRING", header=True, multiLine=True, **_DIALECT).isEmpty()
+
+
 def write_csv(frame: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a folder of headed parts from which `read_csv` restores every character."""
     frame.write.csv(path, mode, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.functions.csv_text import ends_inside_quotes, fields, unquoted, without_byte_order_mark
 from marketlake.operators.frames import aggregate, derive, project
-from marketlake.operators.joins import lookup
+from marketlake.operators.joins import broadcast_if_small, lookup
 from marketlake.operators.ordering import over
 from marketlake.operators.reuse import checkpoint
 
 _BLOCK = ["file", "block"]
+_ENDS = "if(inside, ends_from_inside, ends_from_outside)"
 _IS_FILLED = r"text NOT IN ('', '\r')"
 
 
@@ -40,13 +41,12 @@ def rejoin_records(lines: DataFrame) -> DataFrame:
     Whether a block starts inside a quoted field depends on all blocks before it. Each block is therefore
     followed for both cases, and a second pass over one summary row per block finds out which case holds.
     """
-    marked = derive(lines, from_outside=ends_inside_quotes("text"), from_inside=ends_inside_quotes("""('"' || text)"""))
-    followed = checkpoint(_follow_quotes(marked, _BLOCK, "line"))
-    placed = derive(lookup(followed, _block_starts(followed), *_BLOCK), open="if(inside, from_inside, from_outside)")
-    counted = derive(
-        placed.where(f"open OR {_IS_FILLED}"),
-        record=f"earlier_records + count_if(NOT open) {over(_BLOCK, ['line'])} - int(NOT open)",
+    followed = checkpoint(_follow_blocks(lines))
+    placed = derive(
+        lookup(followed, broadcast_if_small(_block_starts(followed)), *_BLOCK),
+        open="if(inside, from_inside, from_outside)",
     )
+    counted = derive(placed.where(f"open OR {_IS_FILLED}"), record=f"earlier_records + {_ENDS} - int(NOT open)")
     joined = r"array_join(array_sort(collect_list(struct(block, line, text))).text, '\n')"
     records = aggregate(counted, ["file", "record"], text=rf"regexp_replace({joined}, r'\r\z', '')")
 
@@ -56,6 +56,17 @@ def rejoin_records(lines: DataFrame) -> DataFrame:
     return records.where("record > 0")
 
 
+def _follow_blocks(lines: DataFrame) -> DataFrame:
+    """For both ways of entering a line's block: whether the line ends in quotes, and the records ended so far."""
+    marked = derive(lines, from_outside=ends_inside_quotes("text"), from_inside=ends_inside_quotes("""('"' || text)"""))
+    so_far = over(_BLOCK, ["line"])
+    return derive(
+        _follow_quotes(marked, _BLOCK, "line"),
+        ends_from_outside=f"count_if(NOT from_outside AND {_IS_FILLED}) {so_far}",
+        ends_from_inside=f"count_if(NOT from_inside AND {_IS_FILLED}) {so_far}",
+    )
+
+
 def _follow_quotes(steps: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Chain steps that say whether they end inside quotes if entered `from_outside` and `from_inside`.
 
@@ -78,8 +89,8 @@ def _block_starts(followed: DataFrame) -> DataFrame:
     summaries = aggregate(
         followed,
         _BLOCK,
-        ends_from_outside=f"count_if(NOT from_outside AND {_IS_FILLED})",
-        ends_from_inside=f"count_if(NOT from_inside AND {_IS_FILLED})",
+        ends_from_outside="max(ends_from_outside)",
+        ends_from_inside="max(ends_from_inside)",
         from_outside="max_by(from_outside, line)",
         from_inside="max_by(from_inside, line)",
     )
@@ -88,5 +99,4 @@ def _block_starts(followed: DataFrame) -> DataFrame:
         raise ValueError("the source ends inside a quoted field")
     in_file = over(["file"], ["block"])
     entered = derive(blocks, inside=f"lag(from_outside, 1, false) {in_file}")
-    ends = "if(inside, ends_from_inside, ends_from_outside)"
-    return project(entered, *_BLOCK, "inside", earlier_records=f"sum({ends}) {in_file} - {ends}")
+    return project(entered, *_BLOCK, "inside", earlier_records=f"sum({_ENDS}) {in_file} - {_ENDS}")

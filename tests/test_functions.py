@@ -124,7 +124,7 @@ def test_great_circle_distances(spark):
 
 
 def test_awkward_names_and_values_survive_as_sql(spark):
-    for value in ["it's \\ a ` test\n", 1e-7, -3, True, date(2024, 1, 2), datetime(2024, 3, 10, 2, 30, 0, 5), None]:
+    for value in ["it's \\ ${env:HOME}\n", 1e-7, -3, True, date(2024, 1, 2), datetime(2024, 3, 10, 2, 30, 0, 5), None]:
         assert spark.range(1).selectExpr(f"{literal(value)} AS {quoted('a `b`.c')}").first()["a `b`.c"] == value
     listed = {"a": True, "b": False, None: True}
     assert applied(spark, lambda cell: one_of(cell, ["a", None]), listed) == listed

@@ -108,6 +108,9 @@ STATEMENTS = {
     insights.revenue_seasonality: insights_sql.REVENUE_SEASONALITY,
     facts.payments_with_order: facts_sql.PAYMENTS_WITH_ORDER,
     facts.reviews_with_order: facts_sql.REVIEWS_WITH_ORDER,
+    ingest.batch_profile: ingest_sql.BATCH_PROFILE,
+    reports.payment_gaps: reports_sql.PAYMENT_GAPS,
+    insights.late_delivery_causes: insights_sql.LATE_DELIVERY_CAUSES,
 }
 
 

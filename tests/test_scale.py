@@ -10,20 +10,24 @@ import pytest
 from marketlake.operators import joins
 from marketlake.operators.frames import aggregate, derive
 from marketlake.operators.reuse import shared_folder
-from marketlake.queries import analyses, facts, ingest, insights, reports
+from marketlake.queries import analyses, facts, facts_sql, ingest, insights, reports
 from marketlake.queries.facts import facts_of
 from marketlake.sources.scratch import scratch_folder
-from tests.support import assert_same_rows, final_plan, sample_dir
+from tests.support import assert_matches_sql, assert_same_rows, final_plan, sample_dir
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
-
-
-@pytest.fixture(scope="module")
-def skewed_dir(spark, tmp_path_factory):
-    """The sample extracts, in which one customer, order, product and seller each get a third of the rows."""
-    hot = {"orders": ["customer_id"], "order_items": ["order_id", "product_id", "seller_id"]}
-    target = tmp_path_factory.mktemp("skewed")
-    for table in (*hot, "customers", "products", "sellers", "product_category_translation"):
+SKEW_AT_SAMPLE_SIZE = {
+    **NO_BROADCAST,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
+
+
+def write_skewed_copy(spark, target, **hot):
+    """The sample extracts, in which one value of each of the `hot` columns gets a third of the rows."""
+    for table in ("orders", "order_items", "customers", "products", "sellers", "product_category_translation"):
         rows = spark.read.parquet(f"{sample_dir('sf0.01')}/raw_{table}.parquet")
         for key in hot.get(table, []):
             rows = derive(rows, **{key: f"if(pmod(hash('{key}', *), 3) = 0, '{rows.first()[key]}', {key})"})
@@ -31,6 +35,12 @@ def skewed_dir(spark, tmp_path_factory):
     return str(target)
 
 
+@pytest.fixture(scope="module")
+def skewed_dir(spark, tmp_path_factory):
+    target = tmp_path_factory.mktemp("skewed")
+    return write_skewed_copy(spark, target, orders=["customer_id"], order_items=["order_id", "product_id", "seller_id"])
+
+
 @pytest.mark.parametrize(
     "query",
     [analyses.top_sellers, reports.kpi_reviews, ingest.csv_scan, insights.order_value_change_drivers],
@@ -76,18 +86,23 @@ def test_hot_keys_are_found_and_spread_evenly(spark, configure, monkeypatch, ske
 
 
 def test_adaptive_execution_can_split_every_fact_join(spark, configure, skewed_dir):
-    configure({
-        **NO_BROADCAST,
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    })
+    configure(SKEW_AT_SAMPLE_SIZE)
     plan = final_plan(facts.order_items_enriched(spark, skewed_dir))
     split = set(re.findall(r"Join\(skew=true\) \[coalesce\((\w+)#", plan))
     assert split >= {"customer_id", "order_id", "product_id", "seller_id"}
 
 
+def test_a_customer_id_with_very_many_records_is_split_too(spark, configure, monkeypatch, tmp_path):
+    """The copies of one order compress so well that they only stand out among more than eight partitions."""
+    data_dir = write_skewed_copy(spark, tmp_path, customers=["customer_id"])
+    configure({**SKEW_AT_SAMPLE_SIZE, "spark.sql.shuffle.partitions": "32"})
+    monkeypatch.setattr(joins, "HARMLESS_BYTES", 0)
+    items = facts.order_items_enriched(spark, data_dir)
+    split = re.findall(r"Join\(skew=true\) \[coalesce\((\w+)#.*Inner", final_plan(items))
+    assert set(split) == {"customer_id", "order_id"}
+    assert_matches_sql(items, data_dir, facts_sql.ORDER_ITEMS_ENRICHED)
+
+
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark), scratch_folder(spark)
     assert first != second and first.startswith(shared_folder(spark).rstrip("/"))

@@ -82,6 +82,17 @@ def test_streamed_payments_equal_the_batch_cleaner(spark, lake, checkpoint_path,
     assert not any(spark.conf.get(key, None) for key in STATE_SETTINGS)
 
 
+def test_a_stream_with_an_interval_keeps_running(spark, lake, checkpoint_path, deliver):
+    query = stream_to_silver(deliver(PAYMENTS, [payment("a", "1")]), lake, PAYMENTS, checkpoint_path, every="1 second")
+    try:
+        query.processAllAvailable()
+        deliver(PAYMENTS, [payment("a", "1"), payment("b", "2")])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(read_checked(spark, lake, PAYMENTS), "order_id") == [("a",), ("b",)]
+
+
 def test_a_table_in_which_the_first_record_wins_cannot_be_appended_to(lake, checkpoint_path, deliver):
     with pytest.raises(ValueError, match="order of its records"):
         stream_to_silver(deliver(ORDERS, [order("a")]), lake, ORDERS, checkpoint_path)
