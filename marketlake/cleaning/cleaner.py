@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -10,8 +10,8 @@ from marketlake.cleaning.specs import TableSpec
 from marketlake.functions.cells import null_if_missing
 from marketlake.functions.sql import quoted
 from marketlake.operators.dedup import keep_first
-from marketlake.operators.frames import derive, project
-from marketlake.operators.rules import verdict
+from marketlake.operators.frames import project
+from marketlake.operators.rules import with_verdict, without_failures
 from marketlake.sources.bronze import FILE_ROW
 
 
@@ -23,50 +23,56 @@ def clean(spec: TableSpec, rows: DataFrame) -> DataFrame:
     audit columns, are dropped. Rows without `file_row` count as arriving in the order of the frame. For a
     table whose order does not matter, `rows` may be a stream.
     """
-    position = [FILE_ROW] if spec.ordered else []
-    if spec.ordered and FILE_ROW not in rows.columns:
-        rows = derive(rows, **{FILE_ROW: "monotonically_increasing_id()"})
-    if spec.first_per:
-        records = keep_first(typed(spec, rows, position), spec.first_per, position)
-    else:
-        records = _distinct_records(spec, _raw_cells(spec, rows, position), position)
-    return check(spec, records)
+    return with_verdict(_records(spec, rows), spec.rules)
 
 
-def typed(spec: TableSpec, rows: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
-    """Every row with the `carried` columns as they are and the declared columns as clean values."""
-    return project(_raw_cells(spec, rows, carried), *carried, **_clean_values(spec, spec.columns))
+def silver_rows(spec: TableSpec, rows: DataFrame) -> DataFrame:
+    """Only the passing rows of `clean`."""
+    return without_failures(_records(spec, rows), spec.rules)
 
 
-def check(spec: TableSpec, records: DataFrame) -> DataFrame:
-    """Add the first failing rule to typed rows."""
-    return derive(records, **verdict(spec.rules))
+def typed(spec: TableSpec, rows: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Every row with the `carried` columns as they are and the declared columns as clean values."""
+    cells = _cells(spec, rows)
+    return project(rows, *carried, **{name: kind.value(cells[name]) for name, kind in spec.columns.items()})
 
 
-def _raw_cells(spec: TableSpec, rows: DataFrame, carried: Sequence[str]) -> DataFrame:
+def _cells(spec: TableSpec, rows: DataFrame) -> dict[str, str]:
+    """The text of each declared column, null for an optional one that the rows lack."""
     present = set(rows.columns)
     if absent := [name for name in spec.required_columns if name not in present]:
         raise ValueError(f"{spec.name} lacks the columns {', '.join(absent)}")
-    text = {name: f"string({quoted(name) if name in present else 'NULL'})" for name in spec.columns}
-    return project(rows, *carried, **{name: null_if_missing(cell) for name, cell in text.items()})
+    return {name: f"CAST({quoted(name) if name in present else 'NULL'} AS STRING)" for name in spec.columns}
 
 
-def _clean_values(spec: TableSpec, names: Iterable[str]) -> dict[str, str]:
-    return {name: spec.columns[name].read(quoted(name)) for name in names}
+def _records(spec: TableSpec, rows: DataFrame) -> DataFrame:
+    position = [FILE_ROW] if spec.ordered else []
+    if spec.ordered and FILE_ROW not in rows.columns:
+        rows = rows.selectExpr("*", f"monotonically_increasing_id() AS {FILE_ROW}")
+    if spec.first_per:
+        return keep_first(typed(spec, rows, position), spec.first_per, position)
+    return _distinct_records(spec, rows, position)
 
 
-def _distinct_records(spec: TableSpec, cells: DataFrame, position: Sequence[str]) -> DataFrame:
+def _distinct_records(spec: TableSpec, rows: DataFrame, position: Sequence[str]) -> DataFrame:
     """Collapse records whose numbers have the same value and whose other cells have the same raw text.
 
     Only the numbers are read ahead of the shuffle. The rest is read after it, and only if a later step uses it.
     """
-    values = {name: f"_value_{place}" for place, (name, kind) in enumerate(spec.columns.items()) if kind.identity}
-    texts = [name for name in spec.columns if name not in values]
-    parts = [part for name, value in values.items() for part in spec.columns[name].identity(quoted(name), value)]
-    identity = {f"_identity_{place}": part for place, part in enumerate(parts)}
-
-    valued = derive(cells, **{values[name]: value for name, value in _clean_values(spec, values).items()})
-    keyed = project(valued, *position, *texts, *values.values(), **identity)
+    cells = _cells(spec, rows)
+    texts, values, identity, cleaned = [], {}, {}, {}
+    for name, kind in spec.columns.items():
+        if kind.identity:
+            cleaned[name] = value = f"_value_{len(values)}"
+            values[value] = kind.value(cells[name])
+            for part in kind.identity(quoted(name), value):
+                identity[f"_identity_{len(identity)}"] = part
+        else:
+            texts.append(name)
+            cleaned[name] = kind.read(quoted(name))
+
+    valued = project(rows, *position, **{name: null_if_missing(cell) for name, cell in cells.items()}, **values)
+    keyed = project(valued, *position, *texts, *values, **identity)
     keys = [*texts, *identity]
     distinct = keep_first(keyed, keys, position) if position else keyed.dropDuplicates(keys)
-    return project(distinct, *position, **{**_clean_values(spec, spec.columns), **values})
+    return project(distinct, *position, **cleaned)

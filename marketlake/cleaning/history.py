@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.cleaning.cleaner import check, typed
+from marketlake.cleaning.cleaner import typed
 from marketlake.cleaning.specs import TableSpec
 from marketlake.cleaning.tables import ORDERS
 from marketlake.functions.cells import null_if_missing
@@ -13,7 +13,7 @@ from marketlake.functions.sql import literal, quoted
 from marketlake.operators.dedup import keep_first
 from marketlake.operators.frames import aggregate, derive, project
 from marketlake.operators.ordering import over
-from marketlake.operators.rules import passing
+from marketlake.operators.rules import passing, with_verdict
 from marketlake.sources.bronze import FILE_ROW
 
 
@@ -21,7 +21,8 @@ def daily_snapshots(extracts: DataFrame) -> DataFrame:
     """Clean each ingestion date of Bronze orders on its own, all dates in one job. The earlier batch wins."""
     arrival = ["ingestion_timestamp", FILE_ROW]
     records = typed(ORDERS, extracts, ["ingestion_date", *arrival])
-    return check(ORDERS, keep_first(records, ["ingestion_date", *ORDERS.first_per], arrival).drop(*arrival))
+    first = keep_first(records, ["ingestion_date", *ORDERS.first_per], arrival)
+    return with_verdict(first.drop(*arrival), ORDERS.rules)
 
 
 def snapshot_changes(extracts: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def rule_results(table: str, rules: Iterable[Rule | ForeignKey], verdicts: Count
 
 def parsed_columns(spec: TableSpec) -> list[str]:
     """The columns in which cleaning can turn a cell into null."""
-    return [name for name, kind in spec.columns.items() if kind.sql_type != "STRING"]
+    return [name for name, kind in spec.columns.items() if kind.is_parsed]
 
 
 def cell_profile(spec: TableSpec, rows: DataFrame) -> DataFrame:

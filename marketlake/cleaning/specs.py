@@ -25,6 +25,14 @@ class CellType:
     read: Callable[[str], str]
     identity: Callable[[str, str], list[str]] | None = None
 
+    @property
+    def is_parsed(self) -> bool:
+        return self.sql_type != "STRING"
+
+    def value(self, cell: str) -> str:
+        """Like `read`, but null for a missing marker. No marker parses, so only text is checked for them."""
+        return self.read(cell if self.is_parsed else cells.null_if_missing(cell))
+
 
 def _value_or_text(cell: str, value: str) -> list[str]:
     return [value, f"CASE WHEN {value} IS NULL THEN {cell} END"]

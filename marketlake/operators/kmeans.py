@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from marketlake.functions.sql import literal
 from marketlake.operators.frames import aggregate, project
@@ -38,39 +38,47 @@ def settled_centres(
 
     Each pass is one aggregation over all points that returns a row per cluster, so `points` should be stored.
     """
-    centres, previous = _starting_centres(points, coordinates, clusters), None
-    point = f"array({', '.join(coordinates)})"
+    centres, candidate = _starting_centres(points, coordinates, clusters), None
+    if not centres:
+        return []
     for _ in range(MAX_PASSES):
-        if not centres:
-            return []
-        assigned = project(
-            points,
-            *coordinates,
-            cluster=nearest(coordinates, centres),
-            former=nearest(coordinates, previous or centres),
-            distance=f"array_min({_squared_distances(coordinates, centres)})",
-        )
-        found = sorted(
-            aggregate(
-                assigned,
-                ["cluster"],
-                size="count(*)",
-                moved="count_if(cluster != former)",
-                mean=f"array({', '.join(f'avg({name})' for name in coordinates)})",
-                divisible=" OR ".join(f"min({name}) < max({name})" for name in coordinates),
-                reach="max(distance)",
-                farthest=f"max_by({point}, distance)" if len(centres) < clusters else "NULL",
-            ).collect()
-        )
-        intact = len(found) == len(centres)
-        if previous and sum(each.moved for each in found) <= unsettled_share * sum(each.size for each in found):
-            return previous
-        widest = max((each for each in found if each.divisible), key=lambda each: each.reach, default=None)
-        extra = [widest.farthest] if widest and widest.farthest else []
-        centres, previous = [each.mean for each in found] + extra, centres if intact and not extra else None
+        found = _summarise(points, coordinates, centres, candidate or centres, len(centres) < clusters)
+        if candidate and sum(each.moved for each in found) <= unsettled_share * sum(each.size for each in found):
+            return candidate
+        outposts = [each.outpost for each in found if each.outpost][:1]
+        is_complete = len(found) == len(centres) and not outposts
+        candidate = centres if is_complete else None
+        centres = [each.mean for each in found] + outposts
     raise RuntimeError(f"the clusters did not settle in {MAX_PASSES} passes")
 
 
+def _summarise(
+    points: DataFrame, coordinates: Sequence[str], centres: Sequence[Centre], former: Sequence[Centre], split: bool
+) -> list[Row]:
+    """Each filled cluster's size and mean, and how many of its points belonged elsewhere under `former`.
+
+    With `split`, a cluster of unequal points also offers its farthest one as the `outpost` for a further cluster.
+    """
+    assigned = project(
+        points,
+        *coordinates,
+        cluster=nearest(coordinates, centres),
+        former=nearest(coordinates, former),
+        distance=f"array_min({_squared_distances(coordinates, centres)})",
+    )
+    unequal = " OR ".join(f"min({name}) < max({name})" for name in coordinates)
+    outpost = f"CASE WHEN {unequal} THEN max_by(array({', '.join(coordinates)}), distance) END"
+    summary = aggregate(
+        assigned,
+        ["cluster"],
+        size="count(*)",
+        moved="count_if(cluster != former)",
+        mean=f"array({', '.join(f'avg({name})' for name in coordinates)})",
+        outpost=outpost if split else "NULL",
+    )
+    return sorted(summary.collect())
+
+
 def _squared_distances(coordinates: Sequence[str], centres: Sequence[Centre]) -> str:
     sums = (" + ".join(f"pow({name} - {literal(at)}, 2)" for name, at in zip(coordinates, c)) for c in centres)
     return f"array({', '.join(sums)})"

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from marketlake.functions.sql import literal
+from marketlake.operators.frames import derive
 
 VERDICT_COLUMNS = ("dq_rule_id", "dq_failure_reason")
 
@@ -38,6 +39,15 @@ def verdict(rules: Sequence[Rule]) -> dict[str, str]:
     }
 
 
+def with_verdict(frame: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    return derive(frame, **verdict(rules))
+
+
+def without_failures(frame: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The rows that pass all rules, for readers that do not ask why the others failed."""
+    return frame.where(" AND ".join(f"({rule.passes})" for rule in rules) or "true")
+
+
 def passing(checked: DataFrame) -> DataFrame:
     return checked.where("dq_rule_id IS NULL").drop(*VERDICT_COLUMNS)
 

@@ -11,13 +11,12 @@ from functools import cache, cached_property
 
 from pyspark.sql import DataFrame
 
-from marketlake.cleaning.cleaner import clean
+from marketlake.cleaning.cleaner import silver_rows
 from marketlake.cleaning.tables import PAYMENT_TYPES, TABLES
 from marketlake.functions.dates import elapsed_days, month_of
 from marketlake.functions.money import total
 from marketlake.operators.frames import aggregate, derive, project
 from marketlake.operators.joins import find_skew, lookup, lookup_crowded
-from marketlake.operators.rules import passing
 from marketlake.sources.bronze import FILE_ROW
 
 INPUT_TABLES = (
@@ -100,7 +99,7 @@ class Facts:
     def __init__(self, stored: Callable[[str], DataFrame], raw: Collection[str] = ()) -> None:
         self.stored = cache(stored)
         self.raw = raw
-        self._cleaned = cache(lambda name: passing(clean(TABLES[name], self.stored(name))))
+        self._cleaned = cache(lambda name: silver_rows(TABLES[name], self.stored(name)))
         self._skew = cache(lambda name, key: find_skew(self.stored(name), key, TABLES[name].telling_columns))
 
     def silver(self, name: str) -> DataFrame:

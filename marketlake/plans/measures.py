@@ -1,7 +1,6 @@
 """The report's 30 business measures, and their evaluation under slicers.
 
-The marts are not related to each other, so a slicer filters only its own mart. A measure over no rows is
-null, counts included, and rates are unrounded fractions.
+A measure over no rows is null, counts included, and rates are unrounded fractions.
 """
 
 from __future__ import annotations
@@ -12,10 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from marketlake.functions.money import exact_sum, ratio
-from marketlake.functions.sql import Value, literal, one_of, quoted
+from marketlake.functions.sql import Value
 from marketlake.operators.frames import aggregate, project, side_by_side
 from marketlake.operators.ordering import exact_median
 from marketlake.operators.reuse import checkpoint
+from marketlake.plans.slicers import Slicer, selected_by
 from marketlake.registry import Registry
 
 _AGGREGATES = {
@@ -28,27 +28,6 @@ _AGGREGATES = {
 }
 
 
-@dataclass(frozen=True)
-class Slicer:
-    """A selection on one column of one mart."""
-
-    mart: str
-    column: str
-    predicate: str
-
-    @classmethod
-    def among(cls, mart: str, column: str, *values: Value) -> Slicer:
-        return cls(mart, column, f"({one_of(quoted(column), values)}) IS TRUE")
-
-    @classmethod
-    def other_than(cls, mart: str, column: str, *values: Value) -> Slicer:
-        return cls(mart, column, f"NOT ({cls.among(mart, column, *values).predicate})")
-
-    @classmethod
-    def between(cls, mart: str, column: str, low: Value, high: Value) -> Slicer:
-        return cls(mart, column, f"{quoted(column)} BETWEEN {literal(low)} AND {literal(high)}")
-
-
 @dataclass(frozen=True)
 class Measure:
     """An aggregate of one mart column. `fixed` holds a column at a value, overriding any slicer on that column."""
@@ -60,17 +39,13 @@ class Measure:
     fixed: tuple[str, Value] | None = None
 
     def selections(self, slicers: Iterable[Slicer]) -> list[Slicer]:
+        """The filters that apply to this measure."""
         own = [slicer for slicer in slicers if slicer.mart == self.mart]
         if not self.fixed:
             return own
         column, value = self.fixed
         return [*(slicer for slicer in own if slicer.column != column), Slicer.among(self.mart, column, value)]
 
-    def input(self, slicers: Iterable[Slicer]) -> str:
-        """The column's value on the rows that count, and null on the others."""
-        selected = " AND ".join(f"({slicer.predicate})" for slicer in self.selections(slicers))
-        return f"CASE WHEN {selected} THEN {self.column} END" if selected else self.column
-
 
 @dataclass(frozen=True)
 class Rate:
@@ -159,7 +134,10 @@ def _of_one_mart(
     rows: DataFrame, measures: Sequence[Measure], slicers: Sequence[Slicer], by: Sequence[str]
 ) -> list[DataFrame]:
     """All measures of a mart share one aggregation. Only a median needs further passes, over a narrow copy."""
-    inputs = project(rows, *by, **{measure.name: measure.input(slicers) for measure in measures})
+    selections = {measure: measure.selections(slicers) for measure in measures}
+    common = [slicer for slicer in slicers if all(slicer in own for own in selections.values())]
+    counted = {each.name: f"CASE WHEN {selected_by(own)} THEN {each.column} END" for each, own in selections.items()}
+    inputs = project(rows.where(selected_by(common)), *by, **counted)
     medians = [measure.name for measure in measures if measure.function == "median"]
     plain = {each.name: _AGGREGATES[each.function](each.name) for each in measures if each.name not in medians}
     if medians and plain:

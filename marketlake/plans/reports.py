@@ -15,26 +15,38 @@ from marketlake.operators.joins import lookup
 from marketlake.operators.ordering import dense_rank, exact_median, over
 from marketlake.operators.reuse import checkpoint
 from marketlake.plans.marts import DELAY_BUCKETS, INSTALLMENT_BUCKETS
+from marketlake.plans.slicers import Slicer, selected_by
 
 STATE_SLICES = "array(coalesce(customer_state, 'unknown'), 'all')"
 
 
-def rank_states(regional_sales: DataFrame) -> DataFrame:
+def _around_rank(slicers: Sequence[Slicer], mart: str, ranked: str) -> tuple[str, str]:
+    """The filters before and after ranking. Picking some of the ranked members must not change their ranks."""
+    own = [slicer for slicer in slicers if slicer.mart == mart]
+    picks = [slicer for slicer in own if slicer.column == ranked]
+    return selected_by(slicer for slicer in own if slicer not in picks), selected_by(picks)
+
+
+def rank_states(regional_sales: DataFrame, slicers: Sequence[Slicer] = ()) -> DataFrame:
     """Silver admits only 27 customer states, so one task can rank them."""
-    states = aggregate(regional_sales, ["customer_state"], revenue=total("total_payment_value"))
-    return derive(states, revenue_rank=f"bigint(dense_rank() {over((), ['revenue DESC'])})")
+    before, after = _around_rank(slicers, "regional_sales", "customer_state")
+    states = aggregate(regional_sales.where(before), ["customer_state"], revenue=total("total_payment_value"))
+    return derive(states, revenue_rank=f"bigint(dense_rank() {over((), ['revenue DESC'])})").where(after)
 
 
-def rank_categories(product_performance: DataFrame) -> DataFrame:
-    categories = aggregate(product_performance, ["product_category_name_english"], revenue=total("product_revenue"))
-    return dense_rank(categories, "revenue_rank", "revenue", "product_category_name_english")
+def rank_categories(product_performance: DataFrame, slicers: Sequence[Slicer] = ()) -> DataFrame:
+    category = "product_category_name_english"
+    before, after = _around_rank(slicers, "product_performance", category)
+    categories = aggregate(product_performance.where(before), [category], revenue=total("product_revenue"))
+    return dense_rank(categories, "revenue_rank", "revenue", category).where(after)
 
 
-def rank_sellers(seller_performance: DataFrame) -> DataFrame:
+def rank_sellers(seller_performance: DataFrame, slicers: Sequence[Slicer] = ()) -> DataFrame:
     """Every seller's rank among all sellers and among those of the same state."""
-    sellers = project(seller_performance, "seller_id", "seller_state", revenue="product_revenue")
+    before, after = _around_rank(slicers, "seller_performance", "seller_id")
+    sellers = project(seller_performance.where(before), "seller_id", "seller_state", revenue="product_revenue")
     overall = dense_rank(sellers, "revenue_rank", "revenue", "seller_id")
-    return dense_rank(overall, "rank_in_state", "revenue", "seller_id", ["seller_state"])
+    return dense_rank(overall, "rank_in_state", "revenue", "seller_id", ["seller_state"]).where(after)
 
 
 def monthly_growth(monthly_revenue: DataFrame) -> DataFrame:

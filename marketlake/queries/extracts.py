@@ -6,10 +6,9 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.cleaning.cleaner import clean
+from marketlake.cleaning.cleaner import silver_rows
 from marketlake.cleaning.specs import TableSpec
 from marketlake.cleaning.tables import ORDERS, TABLES
-from marketlake.operators.rules import passing
 from marketlake.sources.bronze import AUDIT_SCHEMA
 from marketlake.sources.deliveries import DELIVERY_SCHEMA
 from marketlake.sources.lake import folder
@@ -26,7 +25,7 @@ class Extracts:
 
     def silver(self, name: str) -> DataFrame:
         """The rows that the Silver table of this name would hold, worked out on the fly."""
-        return passing(clean(TABLES[name], self.raw(TABLES[name])))
+        return silver_rows(TABLES[name], self.raw(TABLES[name]))
 
     def order_extracts(self) -> DataFrame:
         """Later batches of orders, which already carry Bronze's audit columns."""

@@ -6,10 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.cleaning.cleaner import clean
+from marketlake.cleaning.cleaner import silver_rows
 from marketlake.cleaning.tables import GEO_POINTS
 from marketlake.insights import customers, delivery, geography, revenue
-from marketlake.operators.rules import passing
 from marketlake.queries.extracts import Extracts
 from marketlake.queries.facts import facts_of
 from marketlake.queries.marts import mart
@@ -50,7 +49,7 @@ def delivery_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zip_median_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The geometric median of the valid points of each ZIP prefix."""
-    return geography.zip_median_points(passing(clean(GEO_POINTS, Extracts(spark, data_dir).raw(GEO_POINTS))))
+    return geography.zip_median_points(silver_rows(GEO_POINTS, Extracts(spark, data_dir).raw(GEO_POINTS)))
 
 
 def review_score_drivers(spark: SparkSession, data_dir: str) -> DataFrame:

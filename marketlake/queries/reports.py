@@ -12,7 +12,7 @@ from marketlake.operators.reuse import checkpoint
 from marketlake.plans import measures, reconciliation, reports
 from marketlake.plans.facts import UNKNOWN_CATEGORY
 from marketlake.plans.marts import lazy_marts
-from marketlake.plans.measures import Slicer
+from marketlake.plans.slicers import Slicer
 from marketlake.queries.facts import facts_of
 from marketlake.queries.marts import mart, marts_of
 

@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlake.cleaning.cleaner import check, clean, typed
+from marketlake.cleaning.cleaner import silver_rows, typed
 from marketlake.cleaning.tables import ORDERS, PAYMENTS
 from marketlake.functions.money import total
 from marketlake.operators.frames import aggregate, derive, project, union_all
 from marketlake.operators.reuse import cached
-from marketlake.operators.rules import passing
+from marketlake.operators.rules import with_verdict
 from marketlake.sources.bronze import FILE_ROW
 from marketlake.sources.keyed import KeyedTable
 from marketlake.sources.lake import Lake, folder
@@ -40,13 +40,13 @@ def stream_daily_revenue(
 ) -> StreamingQuery:
     """Upsert the days that each micro-batch changes. A payment waits in the ledger until its order arrives."""
     orders = project(
-        check(ORDERS, typed(ORDERS, raw_orders, [FILE_ROW])).where("order_id IS NOT NULL"),
+        with_verdict(typed(ORDERS, raw_orders, [FILE_ROW]), ORDERS.rules).where("order_id IS NOT NULL"),
         "order_id",
         FILE_ROW,
         order_purchase_date="CASE WHEN dq_rule_id IS NULL THEN date(order_purchase_timestamp) END",
         is_delivered="order_status = 'delivered'",
     )
-    payments = project(passing(clean(PAYMENTS, raw_payments)), "order_id", "payment_value", is_paid="true")
+    payments = project(silver_rows(PAYMENTS, raw_payments), "order_id", "payment_value", is_paid="true")
 
     def apply(events: DataFrame, micro_batch: int) -> None:
         spark = events.sparkSession

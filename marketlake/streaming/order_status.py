@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlake.cleaning.cleaner import check, typed
+from marketlake.cleaning.cleaner import typed
 from marketlake.cleaning.tables import ORDERS
 from marketlake.operators.frames import aggregate, derive, project
 from marketlake.operators.ordering import over
-from marketlake.operators.rules import passing
+from marketlake.operators.rules import without_failures
 from marketlake.sources.bronze import FILE_ROW
 from marketlake.sources.keyed import KeyedTable
 from marketlake.sources.lake import Lake, folder
@@ -46,7 +46,7 @@ def stream_order_status(
         named = sightings.upsert(arrived, micro_batch).select("order_id").distinct()
         order_status_table(spark, lake).upsert(status_summary(sightings.before(micro_batch + 1, named)), micro_batch)
 
-    valid = passing(check(ORDERS, typed(ORDERS, extracts, arrival)))
+    valid = without_failures(typed(ORDERS, extracts, arrival), ORDERS.rules)
     return start(project(valid, *sighting), upsert, checkpoint_path, every)
 
 

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlake.cleaning.cleaner import clean
+from marketlake.cleaning.cleaner import silver_rows
 from marketlake.cleaning.tables import ORDER_ITEMS
 from marketlake.functions.money import total
 from marketlake.operators.frames import aggregate, project
-from marketlake.operators.rules import passing
 from marketlake.sources.keyed import KeyedTable
 from marketlake.sources.lake import Lake, folder
 from marketlake.streaming.runner import start
@@ -42,5 +41,5 @@ def stream_seller_totals(
         rows = project(located, "seller_id", "seller_city", "seller_state", *_TOTALS)
         seller_totals_table(changed.sparkSession, lake).upsert(rows, micro_batch)
 
-    totals = aggregate(passing(clean(ORDER_ITEMS, raw_items)), ["seller_id"], **_TOTALS)
+    totals = aggregate(silver_rows(ORDER_ITEMS, raw_items), ["seller_id"], **_TOTALS)
     return start(totals, upsert, checkpoint_path, every, "update")

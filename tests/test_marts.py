@@ -6,7 +6,7 @@ import pytest
 
 from marketlake.operators.frames import from_rows
 from marketlake.plans import analyses, marts, measures, reports
-from marketlake.plans.measures import Slicer
+from marketlake.plans.slicers import Slicer
 from tests.support import customer, facts_from, item, order, payment, values
 
 LATE = {"order_estimated_delivery_date": "2024-01-15", "order_delivered_customer_date": "2024-01-16"}
@@ -92,6 +92,19 @@ def test_revenues_that_are_equal_as_decimals_share_a_rank(spark):
     assert found == [("a", 1, 1), ("b", 1, 1), ("c", 1, 1), ("d", 2, 1)]
 
 
+def test_other_slicers_apply_before_ranking_and_one_on_the_ranked_column_after(spark):
+    cities = [("SP", "santos", 9.0), ("SP", "itu", 1.0), ("RJ", "rio", 5.0), ("BA", "salvador", 3.0)]
+    mart = from_rows(spark, cities, "customer_state STRING, customer_city STRING, total_payment_value DOUBLE")
+    slicers = [
+        Slicer.other_than("regional_sales", "customer_city", "santos"),
+        Slicer.among("regional_sales", "customer_state", "SP"),
+        Slicer.among("customer_lifetime_value", "customer_state", "RJ"),
+    ]
+    assert values(reports.rank_states(mart, slicers)) == [("SP", 1, 3)]
+    with pytest.raises(ValueError, match="no mart"):
+        Slicer.among("regions", "customer_state", "SP")
+
+
 def test_growth_bridges_neither_a_gap_nor_a_zero(spark):
     revenues = {"2023-11": 0.0, "2023-12": 10.0, "2024-01": 15.0, "2024-03": 15.0}
     months = from_rows(

@@ -8,12 +8,15 @@ from types import SimpleNamespace
 import pytest
 
 from marketlake.operators import joins
-from marketlake.operators.frames import aggregate, derive
+from marketlake.operators.frames import aggregate, derive, from_rows
 from marketlake.operators.reuse import shared_folder
+from marketlake.plans.measures import evaluate
+from marketlake.plans.slicers import Slicer
 from marketlake.queries import analyses, facts, facts_sql, ingest, insights, reports
 from marketlake.queries.facts import facts_of
 from marketlake.sources.scratch import scratch_folder
-from tests.support import assert_matches_sql, assert_same_rows, final_plan, sample_dir
+from marketlake.sources.tables import write_table
+from tests.support import assert_matches_sql, assert_same_rows, final_plan, sample_dir, values
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SKEW_AT_SAMPLE_SIZE = {
@@ -59,6 +62,14 @@ def test_a_question_reads_only_the_tables_and_columns_it_needs(spark, configure)
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
+def test_slicers_reach_the_scan_of_a_stored_mart(spark, tmp_path):
+    cities = from_rows(spark, [("SP", 1), ("RJ", 2)], "customer_state STRING, late_orders BIGINT")
+    stored = {"regional_sales": write_table(cities, str(tmp_path / "mart"))}
+    slicers = [Slicer.among("regional_sales", "customer_state", "SP", "MG")]
+    result = evaluate(stored.get, ["late_orders"], slicers, by=["customer_state"])
+    assert "PushedFilters: [In(customer_state" in final_plan(result) and values(result) == [("SP", 1)]
+
+
 def test_copies_are_dropped_before_the_only_shuffle_of_a_cleaner(spark):
     silver = facts_of(spark, sample_dir("sf0.001")).silver
     for table, reducer in (("orders", "WindowGroupLimit"), ("order_items", "HashAggregate")):
