@@ -45,6 +45,7 @@ def orders_table(spark: SparkSession, lake: Lake) -> MonthlyTable:
 
 
 def daily_sales_table(spark: SparkSession, lake: Lake) -> MonthlyTable:
+    """The Gold daily sales mart by month."""
     return MonthlyTable(spark, folder(lake.gold, "daily_sales"), _DAILY_SALES_SCHEMA, "order_purchase_date")
 
 

@@ -69,6 +69,7 @@ def attempt_all(
 
 
 def conclude(stage: str, outcomes: list[AnyOutcome]) -> list[AnyOutcome]:
+    """Return the outcomes, or raise `StageFailed` with them if any is FAILED."""
     if any(outcome.status == FAILED for outcome in outcomes):
         raise StageFailed(stage, outcomes)
     return outcomes

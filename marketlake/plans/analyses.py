@@ -19,6 +19,7 @@ def _rounded(*columns: str, **derived: str) -> dict[str, str]:
 
 
 def monthly_trend(monthly_revenue: DataFrame) -> DataFrame:
+    """Revenue, orders, order value and review score in calendar order."""
     months = project(
         monthly_revenue,
         "order_purchase_month",
@@ -31,6 +32,7 @@ def monthly_trend(monthly_revenue: DataFrame) -> DataFrame:
 
 
 def top_days(daily_sales: DataFrame, limit: int = 20) -> DataFrame:
+    """The days with the highest revenue."""
     days = project(
         daily_sales,
         "order_purchase_date",
@@ -42,6 +44,7 @@ def top_days(daily_sales: DataFrame, limit: int = 20) -> DataFrame:
 
 
 def top_customers(customer_lifetime_value: DataFrame, limit: int = 50) -> DataFrame:
+    """The persons who have paid the most."""
     persons = project(
         customer_lifetime_value,
         "customer_unique_id",
@@ -60,6 +63,7 @@ def top_customers(customer_lifetime_value: DataFrame, limit: int = 50) -> DataFr
 
 
 def clv_by_state(customer_lifetime_value: DataFrame) -> DataFrame:
+    """Customers, repeat buyers and lifetime value per state. Persons without a state form a row of their own."""
     states = aggregate(
         customer_lifetime_value,
         ["customer_state"],
@@ -75,6 +79,7 @@ def clv_by_state(customer_lifetime_value: DataFrame) -> DataFrame:
 
 
 def top_sellers(seller_performance: DataFrame, limit: int = 50) -> DataFrame:
+    """The sellers with the highest product revenue."""
     sellers = project(
         seller_performance,
         "seller_id",
@@ -90,7 +95,7 @@ def top_sellers(seller_performance: DataFrame, limit: int = 50) -> DataFrame:
 
 
 def sellers_by_state(seller_performance: DataFrame) -> DataFrame:
-    """A seller's state is free text that no rule checks, so the states are numbered in parallel."""
+    """Sellers, orders and revenue per seller state. No rule bounds those states, so they are numbered in parallel."""
     states = aggregate(
         seller_performance,
         ["seller_state"],
@@ -103,6 +108,7 @@ def sellers_by_state(seller_performance: DataFrame) -> DataFrame:
 
 
 def top_categories(product_performance: DataFrame, limit: int = 30) -> DataFrame:
+    """The categories with the highest revenue. An order counts once for each of its products."""
     categories = aggregate(
         product_performance,
         ["product_category_name_english"],
@@ -119,6 +125,7 @@ def top_categories(product_performance: DataFrame, limit: int = 30) -> DataFrame
 
 
 def top_products(product_performance: DataFrame, limit: int = 50) -> DataFrame:
+    """The products with the highest revenue. One with two English category names can appear twice."""
     products = project(
         product_performance,
         "product_id",
@@ -132,6 +139,7 @@ def top_products(product_performance: DataFrame, limit: int = 50) -> DataFrame:
 
 
 def review_patterns(review_score_analysis: DataFrame) -> DataFrame:
+    """Order value, delivery time and lateness from the worst score to the best."""
     scores = project(
         review_score_analysis,
         "review_score",
@@ -146,6 +154,7 @@ def review_patterns(review_score_analysis: DataFrame) -> DataFrame:
 
 
 def worst_delays(delivery_delay_analysis: DataFrame, limit: int = 50) -> DataFrame:
+    """The groups of state and delay with the highest late rate, and among those the most orders."""
     groups = project(
         delivery_delay_analysis,
         "customer_state",
@@ -160,6 +169,7 @@ def worst_delays(delivery_delay_analysis: DataFrame, limit: int = 50) -> DataFra
 
 
 def installment_mix(payment_behavior: DataFrame) -> DataFrame:
+    """Payment types and ranges of installments, by the value paid."""
     groups = project(
         payment_behavior,
         "payment_type",
@@ -173,6 +183,7 @@ def installment_mix(payment_behavior: DataFrame) -> DataFrame:
 
 
 def payment_mix(payment_behavior: DataFrame) -> DataFrame:
+    """Orders and value paid per payment type. An order counts once for each range of installments it uses."""
     types = aggregate(
         payment_behavior,
         ["payment_type"],
@@ -183,6 +194,7 @@ def payment_mix(payment_behavior: DataFrame) -> DataFrame:
 
 
 def sales_by_state(regional_sales: DataFrame) -> DataFrame:
+    """The cities summed up per state. A person who bought in two cities counts twice."""
     states = aggregate(
         regional_sales,
         ["customer_state"],
@@ -201,6 +213,7 @@ def sales_by_state(regional_sales: DataFrame) -> DataFrame:
 
 
 def top_cities(regional_sales: DataFrame, limit: int = 50) -> DataFrame:
+    """The cities with the highest revenue. One name in two states is two cities."""
     cities = project(
         regional_sales,
         "customer_state",

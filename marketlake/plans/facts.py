@@ -78,6 +78,7 @@ def items_by_order(order_items: DataFrame) -> DataFrame:
 
 
 def reviews_by_order(reviews: DataFrame) -> DataFrame:
+    """Silver reviews per order. A blank message counts as a comment; a title alone does not."""
     return aggregate(
         reviews,
         ["order_id"],

@@ -63,16 +63,21 @@ def _per_known(frame: DataFrame, keys: Sequence[str], /, **measures: str) -> Dat
 
 
 def daily_sales(facts: Facts) -> DataFrame:
+    """Orders, customers and revenue per purchase day. An order without a known customer still counts."""
     return aggregate(facts.order_figures, ["order_purchase_date"], **_PERIOD_SALES)
 
 
 def monthly_revenue(facts: Facts) -> DataFrame:
+    """The same per month, with review scores. It is built from the orders, as daily customer counts do not add up."""
     months = aggregate(facts.order_figures, ["order_purchase_month"], **_PERIOD_SALES, avg_review_score=_REVIEW_SCORE)
     return derive(months, revenue_per_customer=round_half_even(ratio("total_payment_value", "unique_customers")))
 
 
 def customer_lifetime_value(facts: Facts) -> DataFrame:
-    """A person's state and city are each the first known one in the order of the sources, not by date."""
+    """Each person's orders and what they have paid in all.
+
+    State and city are each the first known one in the order of the sources, not by date.
+    """
 
     def first_known(column: str) -> str:
         return f"min_by({column}, CASE WHEN {column} IS NOT NULL THEN struct(order_row, customer_row) END)"
@@ -94,9 +99,10 @@ def customer_lifetime_value(facts: Facts) -> DataFrame:
 
 
 def product_performance(facts: Facts) -> DataFrame:
-    """Sales are summed per product before categories are joined, so a best seller is one row in that join.
+    """Orders, units and revenue per sold product and category.
 
-    A product that the translation lists twice under one name has its units and amounts counted twice.
+    Sales are summed before categories are joined, so a best seller is one row in that join. A product that the
+    translation lists twice under one name has its units and amounts counted twice.
     """
     sales = aggregate(facts.order_lines, ["product_id"], **_ITEM_SALES, unique_sellers="count(DISTINCT seller_id)")
     named = derive(sales.join(facts.product_dim, "product_id", "left"), product_category_name_english=CATEGORY)
@@ -114,9 +120,10 @@ def product_performance(facts: Facts) -> DataFrame:
 
 
 def seller_performance(facts: Facts) -> DataFrame:
-    """Sales are summed per seller before addresses are joined, so a dominant seller is one row in that join.
+    """Orders, revenue, range and reach of each seller with a known city and state.
 
-    Of the products, only those that the translation repeats matter here, because their items count repeatedly.
+    Sales are summed before addresses are joined, so a dominant seller is one row in that join. Of the products,
+    only those that the translation repeats matter here, because their items count repeatedly.
     """
     measures = {**_ITEM_SALES, "unique_products": "count(DISTINCT product_id)", "unique_customers": _CUSTOMERS}
     products = project(facts.product_dim, "product_id", copies="count(*) OVER (PARTITION BY product_id)")
@@ -127,6 +134,7 @@ def seller_performance(facts: Facts) -> DataFrame:
 
 
 def delivery_delay_analysis(facts: Facts) -> DataFrame:
+    """The orders that have arrived, whatever their status, per state and range of delay."""
     groups = _per_known(
         derive(facts.order_figures, delay_status=DELAY_BUCKETS.label("delivery_delay_days")),
         ["customer_state", "delay_status"],
@@ -142,6 +150,7 @@ def delivery_delay_analysis(facts: Facts) -> DataFrame:
 
 
 def payment_behavior(facts: Facts) -> DataFrame:
+    """Payments per type and range of installments. Means are over payments, not orders."""
     return _per_known(
         derive(facts.payments_with_order, installment_bucket=INSTALLMENT_BUCKETS.label("payment_installments")),
         ["payment_type", "installment_bucket"],
@@ -155,6 +164,7 @@ def payment_behavior(facts: Facts) -> DataFrame:
 
 
 def review_score_analysis(facts: Facts) -> DataFrame:
+    """Order value and delivery per score. Lateness is counted per review, so its rate per order can exceed 100."""
     groups = aggregate(
         facts.reviews_with_order,
         ["review_score", "has_comment"],
@@ -169,6 +179,7 @@ def review_score_analysis(facts: Facts) -> DataFrame:
 
 
 def regional_sales(facts: Facts) -> DataFrame:
+    """Sales and delivery quality per state and city. The late rate is over the orders marked as delivered."""
     cities = _per_known(
         facts.order_figures,
         ["customer_state", "customer_city"],
@@ -205,6 +216,7 @@ def lazy_marts(facts: Facts) -> Callable[[str], DataFrame]:
 
 
 def category_monthly_sales(facts: Facts) -> DataFrame:
+    """Orders, customers, sellers and revenue per month and category, for the items of known orders."""
     return _per_known(
         derive(facts.order_items_enriched, product_category_name_english=CATEGORY),
         ["order_purchase_month", "product_category_name_english"],

@@ -28,13 +28,14 @@ def _around_rank(slicers: Sequence[Slicer], mart: str, ranked: str) -> tuple[str
 
 
 def rank_states(regional_sales: DataFrame, slicers: Sequence[Slicer] = ()) -> DataFrame:
-    """Silver admits only 27 customer states, so one task can rank them."""
+    """The customer states by revenue. Silver admits only 27, so one task can rank them."""
     before, after = _around_rank(slicers, "regional_sales", "customer_state")
     states = aggregate(regional_sales.where(before), ["customer_state"], revenue=total("total_payment_value"))
     return derive(states, revenue_rank=f"bigint(dense_rank() {over((), ['revenue DESC'])})").where(after)
 
 
 def rank_categories(product_performance: DataFrame, slicers: Sequence[Slicer] = ()) -> DataFrame:
+    """The English category names by product revenue."""
     category = "product_category_name_english"
     before, after = _around_rank(slicers, "product_performance", category)
     categories = aggregate(product_performance.where(before), [category], revenue=total("product_revenue"))
@@ -101,11 +102,13 @@ def _orders_per_value(column: str, values: Sequence[str]) -> dict[str, str]:
 
 
 def delay_crosstab(delivery_delay_analysis: DataFrame) -> DataFrame:
+    """Orders per state, with a column for every range of delay."""
     cells = _orders_per_value("delay_status", DELAY_BUCKETS.labels)
     return aggregate(delivery_delay_analysis, ["customer_state"], **cells)
 
 
 def installment_crosstab(payment_behavior: DataFrame) -> DataFrame:
+    """Orders per range of installments, with a column for every payment type."""
     return aggregate(
         payment_behavior,
         ["installment_bucket"],

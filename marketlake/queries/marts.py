@@ -14,6 +14,7 @@ from marketlake.sources.scratch import scratch_lake
 
 
 def marts_of(spark: SparkSession, data_dir: str) -> Callable[[str], DataFrame]:
+    """The marts by name, as lazy plans over the raw extracts."""
     return lazy_marts(facts_of(spark, data_dir))
 
 

@@ -16,6 +16,17 @@ from marketlake.sources.tables import write_table
 _VERSION = "micro_batch"
 
 
+def micro_batch_folder(spark: SparkSession, path: str, micro_batch: int) -> str:
+    """The name of the folder under `path` that a micro-batch may write.
+
+    Only the last micro-batch is ever replayed. If a later one is stored, the stream has lost its checkpoint and
+    started counting again, and would overwrite what it wrote before.
+    """
+    if files.exists(spark, f"{path}/{_VERSION}={micro_batch + 1}"):
+        raise ValueError(f"{path} was written from another checkpoint")
+    return f"{_VERSION}={micro_batch}"
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """One folder of changed rows per micro-batch; the newest row for the same `keys` counts.
@@ -32,7 +43,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table after the last finished upsert."""
-        finished = files.partition_values(self.spark, f"{self.path}/finished", _VERSION)
+        finished = files.partition_values(self.spark, self._finished, _VERSION)
         return self.before(max(map(int, finished), default=-1) + 1)
 
     def before(self, micro_batch: int, named: DataFrame | None = None) -> DataFrame:
@@ -52,12 +63,17 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame, micro_batch: int) -> DataFrame:
         """Store a micro-batch's rows, one per key, and return them. Every micro-batch must call this."""
+        finished = f"{self._finished}/{micro_batch_folder(self.spark, self._finished, micro_batch)}"
         stored = write_table(changes, self._folder("changes", micro_batch))
         if (micro_batch + 1) % self.full_every == 0:
             unchanged = self.before(micro_batch).join(stored, list(self.keys), "left_anti")
             write_table(unchanged.unionByName(stored), self._folder("full", micro_batch))
-        files.write_note(self.spark, f"{self.path}/finished/{_VERSION}={micro_batch}", "")
+        files.write_note(self.spark, finished, "")
         return stored
 
+    @property
+    def _finished(self) -> str:
+        return f"{self.path}/finished"
+
     def _folder(self, kind: str, micro_batch: int) -> str:
         return f"{self.path}/kind={kind}/{_VERSION}={micro_batch}"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import hashlib
+import json
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +14,8 @@ from marketlake.jobs.silver import store
 from marketlake.jobs.stages import SUCCESS
 from marketlake.operators.frames import aggregate, derive, project
 from marketlake.sources.bronze import Batch, append_batch, utc_now, without_missing_markers
+from marketlake.sources.files import read_note
+from marketlake.sources.keyed import micro_batch_folder
 from marketlake.sources.lake import Lake, folder
 from marketlake.sources.logs import log_ingestion
 from marketlake.streaming.runner import start
@@ -24,15 +26,15 @@ def stream_to_bronze(
 ) -> StreamingQuery:
     """Append each micro-batch of a file stream to a Bronze table exactly once, and log its rows per file.
 
-    The batch id comes from the checkpoint and the micro-batch's number, and the time from Spark's offset log.
-    A replay therefore finds its own folder again, even after midnight.
+    The batch id is the stream's id and the micro-batch's number, and the time is the micro-batch's own. Spark keeps
+    all three in the checkpoint, so a replay finds its own folder again, even after midnight.
     """
-    stream_id = hashlib.sha256(checkpoint_path.encode()).hexdigest()[:8]
 
     def append(rows: DataFrame, micro_batch: int) -> None:
         first = rows.select("ingestion_timestamp").first()
         if first is None:
             return
+        stream_id = json.loads(read_note(rows.sparkSession, f"{checkpoint_path}/metadata"))["id"]
         batch = Batch.start(first.ingestion_timestamp, batch_id=f"stream_{stream_id}_{micro_batch:08d}")
         stored = append_batch(rows, folder(lake.bronze, table), batch)
         lines = project(
@@ -67,6 +69,7 @@ def stream_to_silver(
         raise ValueError(f"{spec.name} depends on the order of its records and cannot be appended to")
 
     def append(checked: DataFrame, micro_batch: int) -> None:
-        store(checked, lake, spec.name, utc_now(), f"micro_batch={micro_batch}")
+        partition = micro_batch_folder(checked.sparkSession, folder(lake.silver, spec.name), micro_batch)
+        store(checked, lake, spec.name, utc_now(), partition)
 
     return start(clean(spec, rows), append, checkpoint_path, every)

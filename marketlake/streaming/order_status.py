@@ -30,6 +30,7 @@ _SCHEMA = (
 
 
 def order_status_table(spark: SparkSession, lake: Lake) -> KeyedTable:
+    """The table that `stream_order_status` keeps current."""
     return KeyedTable(spark, folder(lake.gold, "live_order_status"), _SCHEMA, ["order_id"])
 
 

@@ -25,6 +25,7 @@ _TOTALS = {
 
 
 def seller_totals_table(spark: SparkSession, lake: Lake) -> KeyedTable:
+    """The table that `stream_seller_totals` keeps current."""
     return KeyedTable(spark, folder(lake.gold, "live_seller_totals"), _SCHEMA, ["seller_id"])
 
 

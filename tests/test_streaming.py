@@ -169,3 +169,5 @@ def test_a_keyed_table_keeps_the_newest_rows_across_full_copies(spark, lake):
         assert values(table.before(number)) == sorted(expected.items())
         expected |= changes
     assert values(table.read()) == sorted(expected.items())
+    with pytest.raises(ValueError, match="another checkpoint"):
+        table.upsert(from_rows(spark, [], table.schema), 0)
