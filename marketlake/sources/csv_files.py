@@ -5,11 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from marketlake.functions import csv_text
 from marketlake.functions.sql import quoted
-from marketlake.operators.frames import aggregate, derive
+from marketlake.operators.frames import aggregate, derive, project
 from marketlake.sources import files
 from marketlake.sources.csv_lines import lines_are_records, read_lines, rejoin_records
 
@@ -21,7 +20,10 @@ PART_ROW = "part_row"
 WHOLE_FILE_BYTES = 256 * 2**20
 
 _IRREGULAR = "_irregular_record"
-_DIALECT = {"escape": '"', "columnNameOfCorruptRecord": _IRREGULAR}
+
+# Unless the escape's own escape is named, Spark takes it to be NUL and drops that character from quoted cells.
+CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+_DIALECT = {**CSV_QUOTING, "columnNameOfCorruptRecord": _IRREGULAR}
 
 
 def read_csv(
@@ -44,13 +46,13 @@ def read_csv(
     schema = ", ".join(f"{quoted(name)} STRING" for name in [*header, _IRREGULAR])
 
     lines = read_lines(spark, path)
-    if not (_has_file_above(spark, path, whole_file_bytes) or lines.select("text").first().text.endswith("\r")):
+    first_line = lines.first().text
+    if not (_has_file_above(spark, path, whole_file_bytes) or first_line.endswith("\r")):
         rows = _scan(spark, path, schema, whole_files=True)
-    elif lines_are_records(lines):
+    elif lines_are_records(lines, first_line):
         rows = _scan(spark, path, schema, whole_files=False)
     else:
-        parsed = rejoin_records(lines).withColumn("cells", F.from_csv("text", schema, _DIALECT))
-        rows = parsed.selectExpr("cells.*", f"file AS {SOURCE_PART}", f"record AS {PART_ROW}")
+        rows = _split_fields(rejoin_records(lines), header)
 
     columns = [name for name in dict.fromkeys([*declared, *header]) if name in header]
     return rows.where(_is_sound(len(header))).selectExpr(*map(quoted, columns), SOURCE_PART, PART_ROW)
@@ -79,6 +81,16 @@ def _scan(spark: SparkSession, path: str, schema: str, whole_files: bool) -> Dat
     return derive(rows, **{SOURCE_PART: split, PART_ROW: "monotonically_increasing_id()"})
 
 
+def _split_fields(records: DataFrame, header: Sequence[str]) -> DataFrame:
+    """Record texts as the rows that Spark's reader would give. `from_csv` would break them at U+FFFF."""
+    values = (csv_text.unquoted(f"get(cells, {place})") for place in range(len(header)))
+    return project(
+        derive(records, cells=csv_text.fields("text")),
+        **{name: f"nullif({value}, '')" for name, value in zip(header, values)},
+        **{_IRREGULAR: f"if(size(cells) > {len(header)}, text, NULL)", SOURCE_PART: "file", PART_ROW: "record"},
+    )
+
+
 def _is_sound(width: int) -> str:
     """True for a record that can be kept. Only those that Spark found irregular are looked at again."""
     return f"""CASE

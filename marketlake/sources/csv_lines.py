@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.functions.csv_text import ends_inside_quotes, fields, unquoted, without_byte_order_mark
+from marketlake.functions.sql import literal
 from marketlake.operators.frames import aggregate, derive, project
 from marketlake.operators.joins import broadcast_if_small, lookup
 from marketlake.operators.ordering import over
@@ -28,11 +29,19 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def lines_are_records(lines: DataFrame) -> bool:
-    """Whether Spark's line-by-line CSV reader, which also breaks at a lone CR and skips blanks, loses nothing."""
-    lone_return = r"instr(text, '\r') BETWEEN 1 AND length(text) - 1"
-    blank = rf"{_IS_FILLED} AND NOT text RLIKE r'[^\x00-\x20]'"
-    return lines.where(f"{ends_inside_quotes('text')} OR {lone_return} OR {blank}").isEmpty()
+def lines_are_records(lines: DataFrame, first_line: str) -> bool:
+    """Whether Spark's line-by-line CSV reader loses nothing.
+
+    Besides breaking cells at line ends, it breaks them at a lone CR, skips blank lines, and drops a byte-order
+    mark from the start of any line.
+    """
+    harmed = [
+        ends_inside_quotes("text"),
+        r"instr(text, '\r') BETWEEN 1 AND length(text) - 1",
+        rf"{_IS_FILLED} AND NOT text RLIKE r'[^\x00-\x20]'",
+        f"text NOT IN ({without_byte_order_mark('text')}, {literal(first_line)})",
+    ]
+    return lines.where(" OR ".join(harmed)).isEmpty()
 
 
 def rejoin_records(lines: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.session import unless_set
+from marketlake.sources.csv_files import CSV_QUOTING
 
 # A repeat must be removed however late it comes, so state has no watermark and has to live on disk.
 STATE_SETTINGS = {
@@ -20,7 +21,7 @@ STATE_SETTINGS = {
 
 _FORMAT_OPTIONS = {
     "parquet": {},
-    "csv": {"header": "true", "escape": '"', "multiLine": "true", "enforceSchema": "false"},
+    "csv": {**CSV_QUOTING, "header": "true", "multiLine": "true", "enforceSchema": "false"},
 }
 
 

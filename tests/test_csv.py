@@ -115,7 +115,8 @@ def read(spark, configure, request):
 
 @pytest.mark.parametrize("breaks", [["\n", "\r\n", "\n\n", "\r"], []], ids=["line breaks", "single lines"])
 def test_a_written_source_reads_back_exactly_and_in_order(spark, tmp_path, read, breaks):
-    chance, pieces = random.Random(6), ['"', ",", " ", "\\", "#", "é\U0001f600", "word", '","', *breaks]
+    chance = random.Random(6)
+    pieces = ['"', ",", " ", "\\", "#", "\0", "\uffff", "\ufeff", "é\U0001f600", "word", '","', *breaks]
     rows = [["".join(chance.choices(pieces, k=chance.choice([0, 1, 3, 40]))) or None for _ in "abc"] for _ in range(40)]
     write_csv(from_rows(spark, rows, "a STRING, b STRING, c STRING").coalesce(3), str(tmp_path / "source.csv"))
     assert read(tmp_path / "source.csv") == rows
