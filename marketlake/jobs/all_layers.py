@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.cleaning.specs import TableSpec
 from marketlake.cleaning.tables import TABLES
-from marketlake.functions.sql import literal
 from marketlake.jobs.bronze import run_bronze
 from marketlake.jobs.gold import load_marts, run_gold
 from marketlake.jobs.silver import run_silver
-from marketlake.jobs.stages import Outcome
-from marketlake.operators.frames import aggregate, from_rows, project, union_all
+from marketlake.jobs.stages import Outcome, concurrently
+from marketlake.operators.frames import from_rows
 from marketlake.plans.marts import MARTS, Mart
 from marketlake.sources import files
 from marketlake.sources.bronze import Batch
@@ -61,11 +60,13 @@ def zone_counts(
     spark: SparkSession, lake: Lake, tables: Mapping[str, TableSpec] = TABLES, marts: Mapping[str, Mart] = MARTS
 ) -> DataFrame:
     """How many rows each table holds in each zone, 0 where nothing is stored. Only file footers are read."""
-    places = [(zone, name) for zone in ("bronze", "silver", "rejected") for name in tables]
-    places += [("gold", name) for name in marts]
-    rows = [from_rows(spark, places, "zone_name STRING, table_name STRING")]
-    for zone, name in places:
-        if files.holds_data(spark, path := folder(getattr(lake, zone), name)):
-            stored = read_table(spark, path, "_no_column INT")
-            rows.append(project(stored, zone_name=literal(zone), table_name=literal(name), stored="true"))
-    return aggregate(union_all(rows), ["zone_name", "table_name"], row_count="count(stored)")
+    names = {"bronze": tables, "silver": tables, "rejected": tables, "gold": marts}
+    paths = {(zone, name): folder(getattr(lake, zone), name) for zone in names for name in names[zone]}
+
+    def count(path: str) -> int:
+        # Any schema will do for a count, and giving one spares Spark inferring the real one.
+        return read_table(spark, path, "unused INT").count() if files.holds_data(spark, path) else 0
+
+    counts = concurrently(spark, count, paths.values())
+    rows = [(*place, counts[path]) for place, path in paths.items()]
+    return from_rows(spark, rows, "zone_name STRING, table_name STRING, row_count BIGINT")

@@ -15,7 +15,8 @@ SUCCESS = "SUCCESS"
 SKIPPED = "SKIPPED"
 FAILED = "FAILED"
 
-CONCURRENT_TABLES = 9
+# The session setting for how many tables a job works on at once.
+CONCURRENT_TABLES = "spark.marketlake.concurrentTables"
 
 logger = logging.getLogger(__name__)
 
@@ -46,7 +47,7 @@ AnyOutcome = TypeVar("AnyOutcome", bound=Outcome)
 
 def concurrently(spark: SparkSession, work: Callable[[str], Result], names: Iterable[str]) -> dict[str, Result]:
     """Submit the Spark jobs of independent tables together, so that small ones use what large ones leave idle."""
-    with ThreadPoolExecutor(CONCURRENT_TABLES) as pool:
+    with ThreadPoolExecutor(int(spark.conf.get(CONCURRENT_TABLES, "9"))) as pool:
         futures = {name: pool.submit(inheritable_thread_target(spark)(work), name) for name in names}
         return {name: future.result() for name, future in futures.items()}
 

@@ -111,7 +111,11 @@ def evaluate(
     slicers: Sequence[Slicer] = (),
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """The named measures as columns: one row, or one per group of `by`, which all marts involved must have."""
+    """The named measures as columns, in one row or in one per group of `by`.
+
+    Like a slicer, a grouping only reaches the marts that have its columns. The measures of the other marts
+    show their overall value in every group.
+    """
     outputs, needed = {}, {}
     for name in names:
         measure = MEASURES[name]
@@ -121,13 +125,24 @@ def evaluate(
         else:
             outputs[name], needed[name] = name, measure
 
-    parts = []
+    grouped, overall = [], []
     for mart in dict.fromkeys(measure.mart for measure in needed.values()):
-        rows = marts(mart)
-        if absent := [column for column in by if column not in rows.columns]:
+        rows, own = marts(mart), [measure for measure in needed.values() if measure.mart == mart]
+        absent = [column for column in by if column not in rows.columns]
+        if not absent:
+            grouped += _of_one_mart(rows, own, slicers, by)
+        elif len(absent) == len(by):
+            overall += _of_one_mart(rows, own, slicers, ())
+        else:
             raise ValueError(f"{mart} cannot be grouped by {', '.join(absent)}")
-        parts += _of_one_mart(rows, [measure for measure in needed.values() if measure.mart == mart], slicers, by)
-    return project(side_by_side(parts, by), *by, **outputs)
+    if not grouped:
+        raise ValueError(f"none of these measures can be grouped by {', '.join(by)}")
+
+    result = side_by_side(grouped, by)
+    if overall:
+        totals = side_by_side(overall).selectExpr("struct(*)")
+        result = result.withColumn("_overall", totals.scalar()).selectExpr("*", "_overall.*")
+    return project(result, *by, **outputs)
 
 
 def _of_one_mart(

@@ -1,4 +1,4 @@
-"""Spark sessions and their settings. The library works with any session; `build_session` is a convenience."""
+"""Spark sessions and their settings. `build_session` is a convenience; the library also works with your own."""
 
 from __future__ import annotations
 

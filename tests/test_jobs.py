@@ -218,7 +218,7 @@ def test_the_command_line_runs_a_full_load_and_then_a_merge(spark, lake):
     root = str(Path(lake.raw).parent)
     assert main(["gold", root]) == 1
     lay_down(lake)
-    assert main(["all", root, "--date", "2024-09-07"]) == 0
+    assert main(["all", root, "--date", "2024-09-07"]) == main(["views", root]) == 0
     lay_down(lake, orders=ORDER_HEADER + "o1,c1,delivered,2024-03-09\n")
     run_bronze(spark, lake, Batch.start(NEXT_DAY), TABLES.only("orders"))
     assert main(["merge", root]) == main(["backfill", root]) == 0
@@ -226,3 +226,7 @@ def test_the_command_line_runs_a_full_load_and_then_a_merge(spark, lake):
         (date(2024, 2, 1), 32), (date(2024, 3, 9), 12),
     ]
     assert spark.read.parquet(f"{lake.silver}/order_snapshots").count() == 4
+
+    refreshed = values(spark.table("gold.daily_sales"))
+    run_gold(spark, lake, MARTS.only("daily_sales"))
+    assert values(spark.table("gold.daily_sales")) == refreshed != []

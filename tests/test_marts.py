@@ -151,5 +151,12 @@ def test_measures_over_no_rows_are_null(stored_marts):
 def test_measures_can_be_grouped_by_the_columns_of_their_mart(stored_marts):
     names = ["repeat_customer_rate", "median_customer_clv"]
     assert values(measures.evaluate(stored_marts, names, by=["customer_state"])) == [(None, None, 4), ("SP", 2 / 3, 50)]
-    with pytest.raises(ValueError, match="daily_sales cannot be grouped"):
-        measures.evaluate(stored_marts, ["revenue_per_customer"], by=["customer_state"])
+
+
+def test_a_grouping_does_not_reach_other_marts(stored_marts):
+    per_state = measures.evaluate(stored_marts, ["total_revenue", "revenue_per_customer"], by=["customer_state"])
+    assert values(per_state) == [(None, 200, 200), ("SP", 200, 200 / 3)]
+    with pytest.raises(ValueError, match="none of these measures"):
+        measures.evaluate(stored_marts, ["total_revenue"], by=["customer_state"])
+    with pytest.raises(ValueError, match="cannot be grouped by payment_type"):
+        measures.evaluate(stored_marts, ["unique_customers"], by=["customer_state", "payment_type"])
