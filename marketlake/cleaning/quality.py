@@ -13,6 +13,8 @@ from marketlake.cleaning.specs import ForeignKey, TableSpec
 from marketlake.functions.cells import null_if_missing
 from marketlake.functions.sql import literal, quoted
 from marketlake.operators.frames import aggregate, derive
+from marketlake.operators.joins import broadcast_if_small, lookup
+from marketlake.operators.reuse import checkpoint
 from marketlake.operators.rules import Rule
 
 # The lowest pass rates, in percent, at which a rule is reported as PASS and as WARN.
@@ -68,6 +70,17 @@ def cell_profile(spec: TableSpec, rows: DataFrame) -> DataFrame:
     return profiles.selectExpr("inline(profiles)")
 
 
+def rows_sharing_a_key(spec: TableSpec, rows: DataFrame) -> DataFrame:
+    """The raw rows whose cleaned primary key may occur more than once, which are all that `duplicate_keys` needs.
+
+    Only a hash of each key is shuffled. A collision merely lets a further row through.
+    """
+    key = ", ".join(spec.columns[name].value(quoted(name)) for name in spec.primary_key)
+    hashed = derive(rows, _key_hash=f"xxhash64({key})")
+    repeated = aggregate(hashed, ["_key_hash"], rows="count(*)").where("rows > 1").drop("rows")
+    return lookup(hashed, broadcast_if_small(checkpoint(repeated)), "_key_hash", how="left_semi").drop("_key_hash")
+
+
 def duplicate_keys(spec: TableSpec, silver: DataFrame) -> DataFrame:
     """The primary keys, an id with an optional number, that several Silver rows share and joins would multiply."""
     versions = aggregate(silver, list(spec.columns), copies="count(*)")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.cleaning import quality, tables
-from marketlake.cleaning.cleaner import clean
+from marketlake.cleaning.cleaner import clean, silver_rows
 from marketlake.cleaning.foreign_keys import missing_parents
 from marketlake.cleaning.specs import TableSpec
 from marketlake.cleaning.tables import TABLES
@@ -117,5 +117,9 @@ def cell_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The primary keys that still repeat in Silver and so inflate the marts."""
     extracts = Extracts(spark, data_dir)
-    specs = (spec for spec in TABLES.values() if spec.primary_key)
-    return union_all(quality.duplicate_keys(spec, extracts.silver(spec.name)) for spec in specs)
+
+    def repeated(name: str) -> DataFrame:
+        spec = TABLES[name]
+        return quality.duplicate_keys(spec, silver_rows(spec, quality.rows_sharing_a_key(spec, extracts.raw(spec))))
+
+    return union_all(concurrently(spark, repeated, (name for name in TABLES if TABLES[name].primary_key)).values())
