@@ -129,6 +129,15 @@ def test_an_untidy_source_is_read_by_header_name(tmp_path, read):
     ]
 
 
+def test_long_records_are_judged_by_their_whole_text(spark, tmp_path):
+    comment = 'a "long", comment\n' * 100_000
+    record = '1,"' + comment.replace('"', '""') + '"'
+    short = write_file(tmp_path / "short.csv", f"a,b,c\n{record}\n{record}\n")
+    assert values(read_csv(spark, short), "a", "b", "c") == [("1", comment, None)] * 2
+    with pytest.raises(Exception, match="more fields"):
+        read_csv(spark, write_file(tmp_path / "wide.csv", f"a,b,c\n{record},3,4\n")).collect()
+
+
 @pytest.mark.parametrize(
     ("parts", "cause"),
     [

@@ -21,7 +21,7 @@ from marketlake.streaming.ingest import stream_to_bronze, stream_to_silver
 from marketlake.streaming.order_status import order_status_table, status_summary, stream_order_status
 from marketlake.streaming.runner import STATE_SETTINGS, arriving_files
 from marketlake.streaming.seller_totals import seller_totals_table, stream_seller_totals
-from tests.support import facts_from, item, order, order_extracts, payment, raw_rows, values, write_file
+from tests.support import facts_from, file_versions, item, order, order_extracts, payment, raw_rows, values, write_file
 
 
 @pytest.fixture
@@ -71,6 +71,18 @@ def test_bronze_holds_each_arriving_row_exactly_once(spark, lake, checkpoint_pat
     assert values(audit_bronze(spark, lake, ["things"])) == [("things", 2, 3, 2, 3)]
 
 
+def test_an_interrupted_micro_batch_is_written_again_with_its_own_time(spark, lake, checkpoint_path, deliver):
+    def stored_after(records):
+        stream_to_bronze(deliver(PAYMENTS, records), lake, "payments", checkpoint_path).awaitTermination()
+        return values(read_history(spark, f"{lake.bronze}/payments", PAYMENTS.raw_schema)), file_versions(lake.bronze)
+
+    rows, files = stored_after([payment("a", "1")])
+    forget_last_commit(checkpoint_path)
+    next(Path(lake.bronze).rglob("_SUCCESS")).unlink()
+    replayed_rows, replayed_files = stored_after([])
+    assert replayed_rows == rows and replayed_files != files
+
+
 def test_streamed_payments_equal_the_batch_cleaner(spark, lake, checkpoint_path, deliver):
     early = [payment("a", "1.0"), payment("a", "0"), payment("b", "-1")]
     late = [payment("a", "1.00"), payment("a", "-0.0"), payment("a", "1", payment_type="Boleto"), payment("b", "-1")]
