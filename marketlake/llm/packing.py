@@ -19,6 +19,10 @@ from marketlake.functions.sql import quoted
 from marketlake.llm.staging import stored
 from marketlake.operators.frames import aggregate, derive, from_rows, project
 
+# Closing a gap exactly can use up short pieces that a later gap needs more. So plans are also tried in which one
+# piece that misses a gap by fewer tokens than this is preferred to an exact combination.
+_TOLERANCES = (0, 2, 16)
+
 
 @dataclass(frozen=True)
 class Pattern:
@@ -66,22 +70,28 @@ class _Stock:
         return [total - int(found[-1]), int(found[-1])] if len(found) else []
 
 
-def plan_patterns(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
-    """Pack `counts[length]` pieces of each length.
+def _patterns(counts: Mapping[int, int], capacity: int, tolerance: int) -> list[Pattern]:
+    """The longest piece opens a sequence and an exact complement closes it; while there is none, the best fit goes in.
 
-    The longest piece opens a sequence. An exact complement closes it; while there is none, the best fit goes in.
     The pattern is then repeated for as long as its pieces last, so the work depends on `capacity`, not on the counts.
     """
     stock, patterns = _Stock(counts, capacity), []
     while opening := stock.longest(capacity):
         lengths = stock.take([opening])
         while best_fit := stock.longest(gap := capacity - sum(lengths)):
-            lengths += stock.take(stock.complement(gap) or [best_fit])
+            exact = stock.complement(gap) if gap - best_fit >= tolerance else []
+            lengths += stock.take(exact or [best_fit])
         more = min(int(stock.counts[length]) // needed for length, needed in Counter(lengths).items())
         patterns.append(Pattern(tuple(stock.take(lengths, more)), 1 + more))
     return patterns
 
 
+def plan_patterns(counts: Mapping[int, int], capacity: int) -> list[Pattern]:
+    """Pack `counts[length]` pieces of each length into as few sequences as any of the tolerances gives."""
+    plans = (_patterns(counts, capacity, tolerance) for tolerance in _TOLERANCES)
+    return min(plans, key=lambda patterns: sum(pattern.repeats for pattern in patterns))
+
+
 _SLOTS = "length bigint, first_rank bigint, end_rank bigint, first_sequence bigint, first_offset bigint, width bigint"
 
 
