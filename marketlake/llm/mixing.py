@@ -52,8 +52,9 @@ def _targets(sources: DataFrame, budget: int) -> DataFrame:
     order = ["supply / weight", "source"]
     supplied = running_total(sources.where("weight > 0"), "supplied", "supply", order)
     weighed = running_total(supplied, "weighed", "weight", order)
-    level = aggregate(weighed, level=f"max(({budget} - supplied + supply) / (weighed_of - weighed + weight))").first()[0]
-    return derive(sources, target=f"least(double(supply), weight * {literal(float(level or 0))})")
+    supposed = f"({budget} - supplied + supply) / greatest(weighed_of - weighed + weight, weight)"
+    level = aggregate(weighed, level=f"coalesce(max({supposed}), 0D)").first().level
+    return derive(sources, target=f"least(double(supply), weight * {literal(level)})")
 
 
 def plan_mix(
@@ -64,9 +65,10 @@ def plan_mix(
     `weights` has `source` and `weight`; weights given twice add up. The budget is in words and defaults to the size
     of the corpus. It is never exceeded, and no document is taken more than `max_epochs` times.
 
-    Null is a source like any other. A source without a positive, finite weight gets nothing. Rows that agree in
-    source, key and size are queued together and taken equally often. Equal finish times go to the earlier source.
-    The plan depends on the rows and the seed only, not on their order or partitioning.
+    Null is a source, and a key, like any other. Texts without words are never taken, nor is a source without a
+    positive, finite weight. Rows that agree in source, key and size are queued together and taken equally often.
+    Equal finish times go to the earlier source. No rows give an empty plan. The plan depends on the rows and the seed
+    only, not on their order or partitioning.
     """
     usable = weights.where("weight > 0 AND weight < double('inf')")
     totals = aggregate(sizes, ["source"], source_size="sum(size)", supply=f"{max_epochs} * sum(size)")
@@ -75,7 +77,7 @@ def plan_mix(
     if budget is None:
         budget = aggregate(sources, words="coalesce(sum(source_size), 0)").first()[0]
 
-    entries = aggregate(sizes, ["source", "key", "size"], words="sum(size)")
+    entries = aggregate(sizes.where("size > 0"), ["source", "key", "size"], words="sum(size)")
     competing = broadcast_if_small(sources.where("weight > 0").select("source", "weight", "seed"))
     repeated = derive(lookup(entries, competing, "source", how="inner"), epoch=f"explode(sequence(1, {max_epochs}))")
     queues = project(repeated, "source", "weight", "epoch", "words", ticket=_ticket("epoch"))
@@ -96,7 +98,8 @@ def plan_mix(
 def count_copies(sizes: DataFrame, plan: DataFrame) -> DataFrame:
     """Add to each measured row its source's plan and `copies`, the times that the mix takes it, possibly 0."""
     planned = lookup(sizes, broadcast_if_small(plan), "source")
-    return derive(planned, copies=f"coalesce(last_epoch - int({_ticket('last_epoch')} > last_ticket), 0)")
+    served = f"last_epoch - int({_ticket('last_epoch')} > last_ticket)"
+    return derive(planned, copies=f"if(size > 0 AND last_epoch IS NOT NULL, {served}, 0)")
 
 
 def apply_mix(

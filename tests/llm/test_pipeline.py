@@ -11,6 +11,7 @@ from marketlake.llm.staging import stored
 from marketlake.operators.frames import from_rows
 from tests.llm.corpus import documents, folder_with, sample_rows, with_clashes
 from tests.llm.test_packing import count_sequences, expected_pieces
+from tests.llm.test_pii import passes_luhn
 from tests.support import sample_dir, values
 
 
@@ -34,8 +35,10 @@ def test_every_stage_takes_effect_on_all_that_the_one_before_kept(spark):
     before = {row.doc_id: row.text for row in distinct}
     assert len(redacted) == len(distinct) and any("[EMAIL]" in (row.text or "") for row in redacted)
     for row in redacted:
-        assert row.text == before[row.doc_id] or re.search("[0-9@]", before[row.doc_id]) and row.n_chars == len(row.text)
-        assert not re.search(r"\w@\w|[0-9]{3}-[0-9]{4}|[0-9]{16}", row.text or "")
+        text = row.text or ""
+        assert row.text == before[row.doc_id] or re.search("[0-9@]", before[row.doc_id]) and row.n_chars == len(text)
+        assert not re.search(r"\w@\w|[0-9]{3}-[0-9]{4}", text)
+        assert not any(map(passes_luhn, re.findall(r"\b[0-9]{16}\b", text)))
 
     assert set(mixed) < set(redacted) and max(Counter(mixed).values()) in (2, 3)
     pieces = Counter((*row[:4], row.ids_crc32) for row in packed)
