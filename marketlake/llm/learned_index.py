@@ -12,38 +12,37 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.router import Router, fit_router
 from marketlake.llm.staging import stored
 from marketlake.llm.vectors import matrix, sample_of, search_tiles
+from marketlake.llm.words import offsets_of
 from marketlake.operators.frames import aggregate, derive, from_rows
 
 _SAMPLES_PER_PARTITION = 16
+_GRID = "part bigint, blocks bigint, base bigint, shards bigint"
 
 
 @dataclass(frozen=True)
 class Index:
-    """The router, and every vector as a stored row of `id`, `vector` and `part`."""
+    """The router, every vector as a stored row of `id`, `vector` and `part`, and the size of each part."""
 
     router: Router
     rows: DataFrame
-
-
-def _routed(router: Router, count: int) -> Column:
-    @F.arrow_udf("array<bigint>")
-    def most_probable(vectors: pa.Array) -> pa.Array:
-        parts = router.most_probable(matrix(vectors, router.width), count)
-        return pa.ListArray.from_arrays(np.arange(len(parts) + 1) * parts.shape[1], parts.ravel())
-
-    return most_probable("vector")
+    sizes: np.ndarray
 
 
 def _nonzero(vectors: DataFrame) -> DataFrame:
     return vectors.where("exists(vector, x -> x != 0)")
 
 
+def _count_by_part(rows: DataFrame, parts: int) -> np.ndarray:
+    counts = dict(aggregate(rows, ["part"], size="count(*)").collect())
+    return np.array([counts.get(part, 0) for part in range(parts)])
+
+
 def build_index(vectors: DataFrame, sample_rows: int = 16384, partitions: int | None = None) -> Index:
     """Index every row of `usable_vectors` except zero vectors, which have no direction.
 
@@ -55,32 +54,47 @@ def build_index(vectors: DataFrame, sample_rows: int = 16384, partitions: int |
     sample = np.unique(matrix(sample_of(rows, sample_rows).toArrow()["vector"], width), axis=0)
     parts = min(partitions or math.isqrt(total) // 2, len(sample) // _SAMPLES_PER_PARTITION)
     router = fit_router(sample, max(parts, 1))
-    return Index(router, stored(rows.withColumn("part", _routed(router, 1)[0])))
+
+    @F.arrow_udf("bigint")
+    def file(batch: pa.Array) -> pa.Array:
+        return pa.array(router.most_probable(matrix(batch, width)))
+
+    filed = stored(rows.withColumn("part", file("vector")))
+    return Index(router, filed, _count_by_part(filed, router.parts))
 
 
 def search(index: Index, queries: DataFrame, k: int, probes: int, tile_rows: int = 32768) -> DataFrame:
     """Each query's `k` best in its `probes` most probable partitions: `query_id`, `rank` from 1, `vec_id`, `score`.
 
-    Scores are exact, ties go to the smaller id, and a query never finds its own id. Zero queries get no rows, and so
-    do all if the index is empty. A partition with over `tile_rows` vectors or queries is split over several tasks.
+    A query probes further if that is needed to see `k` candidates. Scores are exact, ties go to the smaller id, and
+    a query never finds its own id. Zero queries get no rows, and so do all if the index is empty. A partition with
+    over `tile_rows` vectors or queries is split over several tasks.
     """
-    asked = stored(_nonzero(queries).withColumn("parts", _routed(index.router, probes)))
-    visits = asked.selectExpr("id", "vector", "explode(parts) AS part")
-    needed = f"ceil(count(*) / {tile_rows})"
-    blocks = dict(aggregate(visits, ["part"], blocks=needed).collect())
-    layout, shards = [], 0
-    for part, count in sorted(aggregate(index.rows, ["part"], shards=needed).collect()):
-        if part in blocks:
-            layout.append((part, blocks[part], shards, count))
-            shards += count
-    grid = F.broadcast(from_rows(queries.sparkSession, layout, "part bigint, blocks bigint, base bigint, shards bigint"))
+    router, sizes = index.router, index.sizes
+
+    @F.arrow_udf("array<bigint>")
+    def to_probe(batch: pa.Array) -> pa.Array:
+        ranking = router.ranking(matrix(batch, router.width))
+        held = sizes[ranking]
+        probed = (held > 0) & ((np.arange(router.parts) < probes) | (held.cumsum(axis=1) - held <= k))
+        return pa.ListArray.from_arrays(offsets_of(probed.sum(axis=1)), ranking[probed])
+
+    routed = stored(_nonzero(queries).withColumn("parts", to_probe("vector")))
+    visits = routed.selectExpr("id", "vector", "explode(parts) AS part")
+    blocks, shards = -(-_count_by_part(visits, router.parts) // tile_rows), -(-sizes // tile_rows)
+    layout = np.column_stack([np.arange(router.parts), blocks, offsets_of(shards)[:-1], shards])
+    grid = F.broadcast(from_rows(queries.sparkSession, layout[blocks > 0].tolist(), _GRID))
     sent = derive(
-        visits.join(grid, "part"), block="pmod(xxhash64(id), blocks)", shard="explode(sequence(base, base + shards - 1))"
+        visits.join(grid, "part"),
+        block="pmod(xxhash64(id), blocks)",
+        shard="explode(sequence(base, base + shards - 1))",
     )
-    held = derive(
-        index.rows.join(grid, "part"), block="explode(sequence(0, blocks - 1))", shard="base + pmod(xxhash64(id), shards)"
+    filed = derive(
+        index.rows.join(grid, "part"),
+        block="explode(sequence(0, blocks - 1))",
+        shard="base + pmod(xxhash64(id), shards)",
     )
-    return search_tiles(sent, held, k, index.router.width, shards)
+    return search_tiles(sent, filed, k, router.width, int(shards.sum()))
 
 
 def recall_by_probes(index: Index, queries: DataFrame, k: int, sample_queries: int = 512) -> np.ndarray:
@@ -91,13 +105,11 @@ def recall_by_probes(index: Index, queries: DataFrame, k: int, sample_queries: i
     if not len(found):
         return np.ones(index.router.parts)
     asked = sample.toArrow().sort_by("id")
-    turns = np.argsort(index.router.most_probable(matrix(asked["vector"], index.router.width), index.router.parts))
+    turns = np.argsort(index.router.ranking(matrix(asked["vector"], index.router.width)))
     needed = turns[np.searchsorted(asked["id"].to_numpy(), found["query_id"].to_numpy()), found["part"].to_numpy()]
     return np.cumsum(np.bincount(needed, minlength=index.router.parts)) / len(needed)
 
 
 def probes_for_recall(index: Index, queries: DataFrame, k: int, recall: float) -> int:
-    """The fewest probes that reach `recall` and that hold `k` candidates even in the emptiest partitions."""
-    sizes = [size for _, size in aggregate(index.rows, ["part"], size="count(*)").collect()]
-    to_fill = index.router.parts - len(sizes) + np.searchsorted(np.cumsum(sorted(sizes)), k + 1)
-    return int(min(1 + max(np.searchsorted(recall_by_probes(index, queries, k), recall), to_fill), index.router.parts))
+    """The fewest probes whose measured recall reaches the wanted one."""
+    return 1 + int(np.searchsorted(recall_by_probes(index, queries, k), recall))

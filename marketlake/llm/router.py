@@ -96,10 +96,12 @@ class Router:
         hidden = np.maximum(inputs @ self.weights["in"] + self.weights["in_bias"], 0)
         return inputs, hidden, hidden @ self.weights["out"] + self.weights["out_bias"]
 
-    def most_probable(self, vectors: np.ndarray, count: int) -> np.ndarray:
-        """The `count` most probable parts of each vector, best first."""
-        logits = self._layers(vectors)[2]
-        return logits.argmax(axis=1)[:, None] if count == 1 else np.argsort(-logits, axis=1, kind="stable")[:, :count]
+    def most_probable(self, vectors: np.ndarray) -> np.ndarray:
+        return self._layers(vectors)[2].argmax(axis=1)
+
+    def ranking(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector all parts, the most probable first."""
+        return np.argsort(-self._layers(vectors)[2], axis=1, kind="stable")
 
     def _gradients(self, vectors: np.ndarray, targets: np.ndarray) -> Weights:
         inputs, hidden, logits = self._layers(vectors)
