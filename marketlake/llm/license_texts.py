@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -116,6 +117,7 @@ _LOOKALIKES = (
     "The text is available in the project's documentation files.", "BSD runs on this machine.", "Copy the code.",
     "Alle haben Rechte.", "Tous les droits de la défense.", "Todos los derechos humanos.", "It rose from 3.0 to 4.0.",
 )
+_NOTICE_WORDS = re.findall("[A-Za-z]{4,}", " ".join([*_NOTICES, *_VERSIONS, *_OTHER_TITLES, *_LOOKALIKES]))
 
 # Words too common, in English, German, French or Spanish, to be evidence by themselves.
 STOP_WORDS = frozenset(
@@ -130,10 +132,12 @@ def _word(draw: random.Random) -> str:
 
 
 def _prose(draw: random.Random) -> str:
-    if draw.random() < 0.5:
+    """A lookalike, or gibberish with stray words from notices, so that no such word is evidence alone."""
+    if draw.random() < 0.3:
         return draw.choice(_LOOKALIKES)
-    common = sorted(STOP_WORDS)
-    return " ".join(draw.choice(common) if draw.random() < 0.5 else _word(draw) for _ in range(draw.randint(3, 20))) + "."
+    words = [_word(draw) for _ in range(draw.randint(2, 9))] + draw.sample(sorted(STOP_WORDS), draw.randint(1, 9))
+    words += draw.sample(_NOTICE_WORDS, draw.randint(0, 3)) + ["license"] * (draw.random() < 0.2)
+    return " ".join(draw.sample(words, len(words))) + "."
 
 
 def _notice(label: str, draw: random.Random) -> str:
@@ -152,7 +156,7 @@ def examples(count: int, seed: int = 0) -> Iterator[tuple[str, str | None]]:
     """Generated paragraphs with their family, `UNKNOWN` for a made-up licence, or None for ordinary prose."""
     draw = random.Random(seed)
     for _ in range(count):
-        label = draw.choice([*FAMILIES, *[UNKNOWN] * 3, *[None] * 7])
+        label = draw.choice([*FAMILIES, *[UNKNOWN] * 3, *[None] * 10])
         sentences = [_prose(draw) for _ in range(draw.choice([0, 0, 1, 2]) + (label is None))]
         if label:
             sentences.insert(draw.randint(0, len(sentences)), _notice(label, draw))

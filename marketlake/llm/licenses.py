@@ -1,8 +1,8 @@
 """Licence scans with a trained paragraph classifier.
 
-Sparse logistic regressions on word unigrams and bigrams tell whether a paragraph states licence terms, and of which
-families. A family counts only if its calibrated probability clears what licences outside the catalogue reach, and
-if one of its templates is found in the paragraph. Terms of no such family are `unknown`.
+Sparse logistic regressions on n-grams of up to three words tell whether a paragraph states licence terms, and of
+which families. A family counts only if its calibrated probability clears what licences outside the catalogue reach,
+and if one of its templates is found in the paragraph. Terms of no such family are `unknown`.
 
 The weights are compiled into SQL, so a corpus is scanned in one pass of built-in expressions, without a shuffle and
 without Python on the executors.
@@ -11,9 +11,8 @@ without Python on the executors.
 from __future__ import annotations
 
 import functools
-import json
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,14 +29,17 @@ from marketlake.operators.frames import derive, from_rows, project
 # A paragraph ends at a blank line or with a line that ends a sentence, so wrapped notices stay whole.
 _PARAGRAPH_END = r"\n(?:(?<=[.!?]\n|[.!?]\r\n)|[ \t\r]*+\n)\s*+"
 _WORDS = f"regexp_extract_all(lower(paragraph), {literal(r'[\p{L}\p{N}]+')}, 0)"
-_BIGRAMS = "transform(slice(words, 2, size(words)), (word, nth) -> concat(words[nth], ' ', word))"
-_GRAMS = f"array_distinct(concat(words, {_BIGRAMS}))"
+_GRAMS = """array_distinct(concat(
+    words,
+    transform(slice(words, 2, size(words)), (word, nth) -> concat_ws(' ', words[nth], word)),
+    transform(slice(words, 3, size(words)), (word, nth) -> concat_ws(' ', words[nth], words[nth + 1], word))))"""
 
-_DEFAULT_EXAMPLES = 6000
+_DEFAULT_EXAMPLES = 8000
 _MAX_FEATURES = 4096
 _STEPS = 1500
 _BATCH = 128
-_L1 = 1e-4
+_L1 = 3e-5
+_LEAST_WEIGHT = 0.05
 
 
 @dataclass(frozen=True)
@@ -68,10 +70,11 @@ def _sparse_regressions(present: np.ndarray, targets: np.ndarray) -> tuple[np.nd
         rows = design[batch].astype(np.float32)
         gradient = rows.T @ (sigmoid(rows @ weights) - targets[batch]) / _BATCH
         squares += gradient**2
-        rates = 0.5 / np.sqrt(squares)
+        rates = 1 / np.sqrt(squares)
         weights -= rates * gradient
         weights[:-1] -= np.clip(weights[:-1], -_L1 * rates[:-1], _L1 * rates[:-1])
-    return weights[:-1], weights[-1]
+    # The last batches leave small weights that the penalty has not yet had time to remove.
+    return weights[:-1] * (np.abs(weights[:-1]) >= _LEAST_WEIGHT), weights[-1]
 
 
 def _with_grams(paragraphs: DataFrame) -> DataFrame:
@@ -121,23 +124,27 @@ def default_license_model(spark: SparkSession) -> LicenseModel:
     return fit_licenses(examples, {name: family.names + family.wording for name, family in FAMILIES.items()})
 
 
-def _constant(value: object, schema: str) -> str:
-    return f"from_json({literal(json.dumps(value))}, '{schema}')"
+def _array(items: Iterable[str]) -> str:
+    return f"array({', '.join(items)})"
 
 
 def _findings(model: LicenseModel, min_overlap: float) -> str:
     """The findings for the `words` of the paragraph numbered `place`."""
-    weights = _constant(model.weights, "map<string, array<double>>")
+    # As one literal, the weights add a single node to the plan instead of thousands.
+    table = literal(",".join(f"{gram}:{' '.join(map(repr, row))}" for gram, row in model.weights.items()))
     odds = f"""aggregate(
-        filter(grams, gram -> {one_of("gram", model.weights)}), {_constant(model.bias, "array<double>")},
-        (sums, gram) -> zip_with(sums, {weights}[gram], (so_far, weight) -> so_far + weight))"""
+        filter(grams, gram -> {one_of("gram", model.weights)}), {_array(map(literal, model.bias))},
+        (sums, gram) -> zip_with(sums, split(str_to_map({table})[gram], ' '), (sum, term) -> sum + double(term)))"""
+    templates = _array(
+        _array(_array(map(literal, grams)) for grams in model.templates[family]) for family in model.families
+    )
     overlap = f"""array_max(transform(
-        {_constant(model.templates, "map<string, array<array<string>>>")}[family],
-        template -> try_divide(size(array_intersect(grams, template)), size(template))))"""
-    judged = f"""transform({_constant(model.families, "array<string>")}, (family, nth) -> struct(
+        {templates}[nth], template -> try_divide(size(array_intersect(grams, template)), size(template))))"""
+    judged = f"""transform({_array(map(literal, model.families))}, (family, nth) -> struct(
         place AS paragraph, family AS family, chances[nth + 1] AS chance,
         if(chances[nth + 1] >= {model.threshold!r}D, {overlap}, NULL) AS template_overlap))"""
-    unknown = f"struct(place AS paragraph, '{UNKNOWN}' AS family, chances[0] AS chance, double(NULL) AS template_overlap)"
+    unknown = f"""struct(
+        place AS paragraph, '{UNKNOWN}' AS family, chances[0] AS chance, double(NULL) AS template_overlap)"""
     return let(
         f"CASE WHEN size(confirmed) > 0 THEN confirmed WHEN chances[0] >= 0.5 THEN array({unknown}) ELSE array() END",
         grams=_GRAMS,
@@ -149,7 +156,7 @@ def _findings(model: LicenseModel, min_overlap: float) -> str:
 def scan_licenses(
     docs: DataFrame,
     model: LicenseModel | None = None,
-    min_overlap: float = 0.7,
+    min_overlap: float = 0.6,
     text: str = "text",
     output: str = "licenses",
 ) -> DataFrame:
@@ -161,7 +168,8 @@ def scan_licenses(
     """
     model = model or default_license_model(docs.sparkSession)
     # Every weighted n-gram holds one of these words. Without any, a paragraph scores the bias, which means prose.
-    anchors = sorted({max(set(gram.split()) - STOP_WORDS, key=lambda word: (len(word), word)) for gram in model.weights})
-    findings = f"if(exists(words, word -> {one_of('word', anchors)}), {_findings(model, min_overlap)}, array())"
+    anchors = sorted({max(sorted(set(gram.split()) - STOP_WORDS), key=len) for gram in model.weights})
+    has_anchor = f"exists(words, word -> {one_of('word', anchors)})"
+    findings = let(f"if({has_anchor}, {_findings(model, min_overlap)}, array())", words=_WORDS)
     paragraphs = f"split({whole_text(text)}, {literal(_PARAGRAPH_END)})"
-    return derive(docs, **{output: f"flatten(transform({paragraphs}, (paragraph, place) -> {let(findings, words=_WORDS)}))"})
+    return derive(docs, **{output: f"flatten(transform({paragraphs}, (paragraph, place) -> {findings}))"})

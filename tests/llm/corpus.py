@@ -17,9 +17,7 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 EMBEDDINGS = "vec_id bigint, embedding array<double>"
 
 # Names that the operators use for their own columns and variables.
-CLASHING = (
-    "key row doc size epoch copy copies weight seed score part rank id vector words hit span label draw shift place".split()
-)
+CLASHING = "key row doc size epoch copy copies weight seed score part rank id vector words hit span label draw".split()
 
 
 def prose(draw: random.Random, words: int) -> str:
@@ -27,9 +25,9 @@ def prose(draw: random.Random, words: int) -> str:
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
-    """Documents from `(doc_id, text)` or `(doc_id, text, source)`."""
-    filled = [(key, text, "en", [*source, "web"][0], None if text is None else len(text)) for key, text, *source in rows]
-    return from_rows(spark, filled, DOCUMENTS)
+    """Documents from `(doc_id, text)` or `(doc_id, text, source)`, which Spark cannot fold away while it plans."""
+    filled = [(key, text, "en", [*source, "web"][0], len(text or "")) for key, text, *source in rows]
+    return from_rows(spark, filled, DOCUMENTS).coalesce(4)
 
 
 def with_clashes(frame: DataFrame) -> DataFrame:
