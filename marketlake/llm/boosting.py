@@ -50,7 +50,8 @@ def _apply(tree: Tree, features: np.ndarray) -> np.ndarray:
 def _as_sql(tree: Tree, features: str) -> str:
     if not isinstance(tree, Split):
         return f"{tree!r}D"
-    return f"if({features}[{tree.feature}] <= {tree.limit}, {_as_sql(tree.low, features)}, {_as_sql(tree.high, features)})"
+    low, high = _as_sql(tree.low, features), _as_sql(tree.high, features)
+    return f"if({features}[{tree.feature}] <= {tree.limit}, {low}, {high})"
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,9 @@ class BoostedTrees:
     trees: tuple[Tree, ...]
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 4, rate: float = 0.4) -> BoostedTrees:
+    def fit(
+        cls, features: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 4, rate: float = 0.4
+    ) -> BoostedTrees:
         """Minimise the logistic loss. Features are small non-negative integers."""
         grown, margins = [], np.zeros(len(labels))
         for _ in range(trees):

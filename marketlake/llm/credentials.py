@@ -82,7 +82,8 @@ WEAK = (
         "endpoint",
         Finder(
             "host",
-            rf"(?i){_NAME_START}(?:host(?:name)?|server|endpoint){_IS}{_HOST}*+(?!:/)|(?<![\w./@-]){_HOST}++:[0-9]{{2,5}}\b",
+            rf"(?i){_NAME_START}(?:host(?:name)?|server|endpoint){_IS}{_HOST}*+(?!:/)"
+            rf"|(?<![\w./@-]){_HOST}++:[0-9]{{2,5}}\b",
             _ASSIGNS,
         ),
     ),
@@ -142,6 +143,7 @@ def find_secrets(docs: DataFrame, reach: int = 300, key: str = "doc_id", text: s
     """
     found = let(_parts(), text=whole_text(text))
     scanned = stored(project(docs, key=quoted(key), row="monotonically_increasing_id()", parts=found))
-    linked = aggregate(_linked(project(scanned, "row", part="explode(parts)"), reach), ["row"], weak="collect_set(part)")
+    parts = project(scanned, "row", part="explode(parts)")
+    linked = aggregate(_linked(parts, reach), ["row"], weak="collect_set(part)")
     reported = "sort_array(concat(filter(parts, part -> part.strong), coalesce(weak, array())))"
     return project(scanned.join(linked, "row", "left"), **{key: "key"}, secrets=reported)

@@ -42,7 +42,7 @@ def _character_grams(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndar
 
 
 def _evidence(counts: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """From the counts in clean and toxic texts: the G statistic, and the log ratio of the rates if it is significant."""
+    """The G statistic and the log rate ratio of counts in clean and toxic texts; both 0 unless they are telling."""
     expected = counts.sum(axis=0) * (totals / totals.sum())[:, None]
     statistic = 2 * (counts * np.log(np.maximum(counts, 1e-9) / expected)).sum(axis=0)
     rates = (counts + 2 * (totals / totals.sum())[:, None]) / totals[:, None]
@@ -88,7 +88,8 @@ def choose_lexicon(words: Words, labels: np.ndarray, common: int, telling: int)
     candidates = []
     for hashes, owners in _character_grams(words.vocabulary):
         distinct = pa.array(hashes).dictionary_encode()
-        statistic, ratios = _evidence(np.array([np.bincount(distinct.indices, side[owners]) for side in counts]), totals)
+        gram_counts = np.array([np.bincount(distinct.indices, side[owners]) for side in counts])
+        statistic, ratios = _evidence(gram_counts, totals)
         best = _best(statistic, telling)
         candidates.append((distinct.dictionary.to_numpy()[best], statistic[best], ratios[best]))
     grams, statistic, gram_ratios = map(np.concatenate, zip(*candidates))

@@ -46,6 +46,7 @@ _WRAPPERS = frozenset({"article", "body", "center", "div", "form", "main", "sect
 _LONG_BLOCK = 60
 _UPWARD_SHARE = 0.5
 _BARE_TEXT_SHARE = 0.4
+_HINT_FACTOR = 3
 
 
 def _words(names: str) -> set[str]:
@@ -102,9 +103,9 @@ def _furniture(paths: list[Path], totals: dict[Path, _Totals]) -> set[Path]:
     """The paths under declared furniture. A wrapper around the headline and most of the page is none."""
     lengths = _summed_upward(paths, {path: own.length for path, own in totals.items()})
     headlines = _summed_upward(paths, {path: 1 for path in paths if path.tag in ("h1", "main")})
-    declared = [path for path in paths if _is_furniture(path.tag, path.names)]
-    wrappers = {path for path in declared if path.tag != "header" and headlines[path] and lengths[path] > lengths[paths[0]] / 2}
-    return _below(paths, set(declared) - wrappers)
+    declared, half = {path for path in paths if _is_furniture(path.tag, path.names)}, lengths[paths[0]] / 2
+    wrappers = {path for path in declared if path.tag != "header" and headlines[path] and lengths[path] > half}
+    return _below(paths, declared - wrappers)
 
 
 def _container(path: Path) -> Path:
@@ -128,7 +129,8 @@ def _article(paths: list[Path], weights: dict[Path, float]) -> Path:
     marked = _below(paths, {path for path in paths if path.tag == "article" and path.elements == 1})
     named = {path for path in paths if path.tag == "main" or _words(path.names) & _CONTENT_WORDS}
     headed = {path.parent for path in weights if path.tag == "h1"}
-    peak = max(paths, key=lambda path: smoothed[path] * 30 ** (path in marked) * 3 ** ((path in named) + (path in headed)))
+    hints = {path: 3 * (path in marked) + (path in named) + (path in headed) for path in paths}
+    peak = max(paths, key=lambda path: smoothed[path] * _HINT_FACTOR ** hints[path])
     return next((path for path in _lineage(peak) if path.tag == "article"), peak)
 
 

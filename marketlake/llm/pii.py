@@ -86,7 +86,8 @@ def _spans(model: PiiModel) -> str:
         return f"struct(hit.start AS start, hit.end AS end, hit.kind AS kind, {certain} AS certain, {chance} AS chance)"
 
     odds = f"{model.slope!r}D * {model.trees.as_sql('features')} + {model.shift!r}D"
-    judged = f"transform({find_all(PROPOSALS)}, hit -> {span(False, let(f'1 / (1 + exp(-({odds})))', features=_FEATURES))})"
+    chance = let(f"1 / (1 + exp(-({odds})))", features=_FEATURES)
+    judged = f"transform({find_all(PROPOSALS)}, hit -> {span(False, chance)})"
     thresholds = ", ".join(f"{literal(kind)}, {threshold!r}D" for kind, threshold in model.thresholds.items())
     return let(
         f"sort_array(concat(sure, {not_covered('likely', 'sure')}))",

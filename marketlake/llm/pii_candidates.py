@@ -41,7 +41,6 @@ CERTAIN = (
 
 _AT = r"(?: ?[\[({]at[\])}] ?| at | ?@ ?)"
 _DOT = r"(?: ?[\[({]dot[\])}] ?| dot |\.)"
-_START, _END = "(?<![0-9])", "(?![0-9])"
 
 # Generators of high recall and low precision. Their spans may overlap each other and the certain ones.
 PROPOSALS = (
@@ -51,13 +50,13 @@ PROPOSALS = (
         f"text RLIKE {literal(r'(?i)\.[a-z0-9-]|dot[ \])}]')}",
     ),
     Finder("ip", r"(?i)(?<![\w:])(?:[0-9a-f]{0,4}+:){2,7}+[0-9a-f]{1,4}+(?![\w:])", "contains(text, ':')"),
-    Finder("card", f"{_START}[0-9]{{13,19}}+{_END}", "has_digit"),
-    Finder("card", rf"(?<![0-9-])[0-9]{{4}}([ .-])(?:[0-9]{{4}}\1[0-9]{{4}}|[0-9]{{6}})\1[0-9]{{4,5}}{_END}", "has_digit"),
-    Finder("phone", rf"{_START}(?:\+?1[ .-]?)?(?:\([0-9]{{3}}\)|[0-9]{{3}})[ .-]?[0-9]{{3}}[ .-]?[0-9]{{4}}{_END}", "has_digit"),
-    Finder("phone", rf"(?<![0-9-])[+0][0-9]{{1,4}}(?:[ ./-][0-9]{{1,8}}+{_END}){{1,5}}+", "has_digit"),
-    Finder("national_id", rf"{_START}[0-9]{{3}}([ -]?)[0-9]{{2}}\1[0-9]{{4}}{_END}", "has_digit"),
+    Finder("card", r"(?<!\d)\d{13,19}+(?!\d)", "has_digit"),
+    Finder("card", r"(?<![\d-])\d{4}([ .-])(?:\d{4}\1\d{4}|\d{6})\1\d{4,5}(?!\d)", "has_digit"),
+    Finder("phone", r"(?<!\d)(?:\+?1[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)", "has_digit"),
+    Finder("phone", r"(?<![\d-])[+0]\d{1,4}(?:[ ./-]\d{1,8}+(?!\d)){1,5}+", "has_digit"),
+    Finder("national_id", r"(?<!\d)\d{3}([ -]?)\d{2}\1\d{4}(?!\d)", "has_digit"),
     Finder("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", "has_digit"),
-    Finder("birth_date", rf"(?<![0-9.])[0-9]{{1,4}}([./-])[0-9]{{1,2}}\1[0-9]{{2,4}}{_END}", "has_digit"),
+    Finder("birth_date", r"(?<![\d.])\d{1,4}([./-])\d{1,2}\1\d{2,4}(?!\d)", "has_digit"),
 )
 
 # Words that announce each kind, and those that announce a number of no one's.

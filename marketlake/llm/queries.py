@@ -52,7 +52,8 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors found for every 20th vector, with as many probes as a recall of 0.95 takes."""
-    index = learned_index.build_index(usable_vectors(corpus_table(spark, data_dir, "embeddings"), "vec_id", "embedding"))
+    vectors = usable_vectors(corpus_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    index = learned_index.build_index(vectors)
     asked = index.rows.where("id % 20 = 0").select("id", "vector")
     return learned_index.search(index, asked, 20, learned_index.probes_for_recall(index, asked, 20, TARGET_RECALL))
 

@@ -54,7 +54,8 @@ class Finder:
             strides="transform(matches, (matched, nth) -> length(gaps[nth]) + length(matched))",
             ends=scan("strides", "{} + {}"),
         )
-        found = let(f"if(size(matches) > 0, {placed}, array())", matches=f"regexp_extract_all(text, {literal(self.pattern)}, 0)")
+        matches = f"regexp_extract_all(text, {literal(self.pattern)}, 0)"
+        found = let(f"if(size(matches) > 0, {placed}, array())", matches=matches)
         return f"if({self.needs}, {found}, array())"
 
 
@@ -81,7 +82,7 @@ def replaced(text: str, spans: str, marker: str) -> str:
     """The text with each run of overlapping spans replaced by `marker`, an expression on its first `span`."""
 
     def between(start: str, end: str) -> str:
-        # The leading space keeps the decoder from taking a U+FFFF for a byte-order mark.
+        # The leading space keeps the decoder from taking a U+FEFF for a byte-order mark.
         return f"substr(decode(concat(X'00000020', substr(wide, 4 * {start} + 1, 4 * ({end} - {start}))), 'UTF-32'), 2)"
 
     reached = "coalesce(get(reaches, nth - 1), 0)"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 _MARKUP = re.compile(
@@ -25,7 +25,8 @@ _BLOCKS = HEADINGS | frozenset(
 _VOID = frozenset("area base br col embed head hr html img input link meta param source track wbr".split())
 
 # The open elements that a start tag ends, besides a paragraph.
-_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_TERMS, _CELLS = ("dd", "dt"), ("td", "th")
+_ENDS = {"li": ("li",), "dd": _TERMS, "dt": _TERMS, "td": _CELLS, "th": _CELLS, "tr": ("tr", *_CELLS)}
 
 
 @dataclass(eq=False)
@@ -79,7 +80,7 @@ class PageReader:
     `is_furniture(tag, names)` tells which inline elements to leave out of their block. `paths` lists parents first.
     """
 
-    def __init__(self, page: str, is_furniture):
+    def __init__(self, page: str, is_furniture: Callable[[str, str], bool]):
         self.paths, self.blocks = [Path(None, "body", "", elements=1)], []
         self._is_furniture = is_furniture
         self._stack, self._open = [_Open("", self.paths[0], 0, False, False)], Counter()
@@ -88,9 +89,10 @@ class PageReader:
             if text and not self._stack[-1].muted:
                 self._pieces.append(decoded := html.unescape(text))
                 self._linked += len(decoded.strip()) * self._stack[-1].in_link
-            if markup and markup["tag"]:
-                tag = markup["tag"].lower()
-                self._end(tag) if markup["closing"] else self._start(tag, markup["attributes"])
+            if markup and markup["closing"]:
+                self._end(markup["tag"].lower())
+            elif markup and markup["tag"]:
+                self._start(markup["tag"].lower(), markup["attributes"])
         self._end_block()
 
     def _start(self, tag: str, written: str) -> None:

@@ -41,7 +41,8 @@ class Training:
     common_words: int = 500
     telling_inputs: int = 20000
     steps: int = 200
-    batch: int = 32
+    batch_toxic: int = 8
+    batch_clean: int = 24
     rate: float = 0.01
     seed: int = 0
 
@@ -128,7 +129,7 @@ def train(texts: pa.Array, labels: np.ndarray, settings: Training = Training())
 
     reading, optimizer = _Reading(model, words), Adam(weights, decay=0.01)
     for step in range(settings.steps):
-        batch = np.concatenate([random.choice(toxic, settings.batch // 4), random.choice(clean, 3 * settings.batch // 4)])
+        batch = np.concatenate([random.choice(toxic, settings.batch_toxic), random.choice(clean, settings.batch_clean)])
         windows, offsets = reading.windows(batch)
         worst = offsets[:-1] + [logits.argmax() for logits in np.split(reading.logits(windows), offsets[1:-1])]
         optimizer.step(reading.gradients(windows[:, worst], labels[batch]), settings.rate * (1 - step / settings.steps))
@@ -154,7 +155,8 @@ def fit_toxicity(
         present.where(f"label = {value}").orderBy("draw", "key").limit(settings.sample_texts) for value in (0, 1)
     )
     texts = project(docs, key=quoted(key), text=whole_text(text)).join(F.broadcast(drawn), "key")
-    distinct = aggregate(texts.where(f"octet_length(text) <= {settings.sample_bytes}"), ["label", "text"], draw="min(draw)")
+    fitting = texts.where(f"octet_length(text) <= {settings.sample_bytes}")
+    distinct = aggregate(fitting, ["label", "text"], draw="min(draw)")
     in_turn = "OVER (PARTITION BY label ORDER BY draw, text)"
     counted = derive(distinct, place=f"row_number() {in_turn}", bytes=f"sum(octet_length(text)) {in_turn}")
     sample = counted.where(f"place <= {settings.sample_texts} AND bytes <= {settings.sample_bytes}").toArrow()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from marketlake.functions.sql import literal, quoted
 from marketlake.llm.words import offsets_of, ranges
@@ -87,7 +87,7 @@ def search_tiles(queries: DataFrame, vectors: DataFrame, k: int, width: int, sha
         lists = pa.ListArray.from_arrays(np.searchsorted(row, np.arange(len(asked) + 1)), matches)
         return pa.table({"query_id": query_ids, "shard": asked["shard"], "matches": lists})
 
-    def tiled(rows: DataFrame):
+    def tiled(rows: DataFrame) -> GroupedData:
         return project(rows, "id", "vector", block="bigint(block)", shard="bigint(shard)").groupBy("block", "shard")
 
     schema = f"query_id bigint, shard bigint, matches array<struct<cost: {score_type}, vec_id: bigint>>"
