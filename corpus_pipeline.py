@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage takes `(spark, docs, data_dir)` and works on all that the stage before it kept. All but the last return
-the columns of `docs`, whatever they are. Null and empty texts pass through like any other; they count as copies of
-each other and have no words to mix. No documents give no rows.
+the columns of `docs`, whatever they are. Null and empty texts count as copies of each other, and the mix
+leaves out the one that remains. No documents give no rows.
 """
 
 from __future__ import annotations
