@@ -2,37 +2,49 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.sql import Value, one_of
-from marketlake.operators.frames import aggregate, derive, union_all
+from marketlake.operators.bloom import probably_among
+from marketlake.operators.frames import aggregate, derive, project, union_all
 from marketlake.session import shuffle_partitions
 
 BROADCAST_ROW_LIMIT = 500_000
 
-# A key is hot from this share of the rows, so a column has at most 50 hot keys.
+# A key is hot from this share of the rows, or from the share of two shuffle partitions if that is less. A column
+# therefore has at most 50 hot keys, or one for every two partitions.
 HOT_SHARE = 0.02
-_SALTS_PER_PARTITION = 8
+_HOT_PARTITIONS = 2
+_SALTS_PER_PARTITION = 16
 
-# Hot keys are sought in a sample of about this size, and not at all in a table that one task handles with ease.
+# At `HOT_SHARE`, hot keys are sought in a sample of about this size, and in a larger one for a smaller share. They
+# are not sought in a table that one task handles with ease.
 SAMPLE_BYTES = 2**18
 HARMLESS_BYTES = 2**22
 
 
 @dataclass(frozen=True)
 class Skew:
-    """The hot values of a join key, and the columns whose hash spreads their rows over many tasks.
+    """The hot values of a join key with their shares of the rows, and the columns whose hash spreads those rows.
 
     A salt made from the row's own values is the same in a retried task, which a random one is not.
     """
 
-    hot: Sequence[Value]
+    hot: Mapping[Value, float]
     spread_by: Sequence[str]
 
+    def salts(self, key: str, partitions: int) -> str:
+        """How many ways a key is split: 1, or a power of two that grows with its share."""
+        tiers = defaultdict(list)
+        for value, share in self.hot.items():
+            tiers[2 ** int(_SALTS_PER_PARTITION * partitions * share).bit_length()].append(value)
+        return f"CASE {' '.join(f'WHEN {one_of(key, tiers[ways])} THEN {ways}' for ways in tiers)} ELSE 1 END"
+
 
 def find_skew(rows: DataFrame, key: str, spread_by: Sequence[str]) -> Skew | None:
     """Look for hot values of `key` in a stored table.
@@ -42,17 +54,17 @@ def find_skew(rows: DataFrame, key: str, spread_by: Sequence[str]) -> Skew | Non
     size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     if size <= HARMLESS_BYTES:
         return None
-    counts = aggregate(rows.select(key).sample(min(1.0, SAMPLE_BYTES / size), seed=0), [key], rows="count(*)")
-    shares = derive(counts, share="rows / sum(rows) OVER ()")
-    hot = [row[key] for row in shares.where(f"share >= {HOT_SHARE}").collect()]
+    least = min(HOT_SHARE, _HOT_PARTITIONS / shuffle_partitions(rows.sparkSession))
+    sample = rows.select(key).sample(min(1.0, SAMPLE_BYTES * HOT_SHARE / least / size), seed=0)
+    shares = project(aggregate(sample, [key], rows="count(*)"), key, share="rows / sum(rows) OVER ()")
+    hot = dict(shares.where(f"share >= {least}").collect())
     return Skew(hot, spread_by) if hot else None
 
 
 def lookup(rows: DataFrame, dimension: DataFrame, *keys: str, skew: Skew | None = None, how: str = "left") -> DataFrame:
     """A join, left by default, in which one key may cover a large share of `rows`. Null keys match each other.
 
-    Rows whose first key `skew` names as hot are salted over all shuffle partitions, and only their dimension
-    rows are repeated to meet them.
+    Rows whose first key `skew` names as hot are salted, and only their dimension rows are repeated to meet them.
 
     Lesser skew is left to adaptive execution, which also broadcasts a dimension that it measures to be small.
     It only splits a join whose sides come straight from a shuffle and whose partitioning nothing later relies
@@ -60,10 +72,9 @@ def lookup(rows: DataFrame, dimension: DataFrame, *keys: str, skew: Skew | None
     deduplication or aggregation shares.
     """
     if skew:
-        salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-        is_hot = one_of(keys[0], skew.hot)
-        salted = derive(rows, _salt=f"if({is_hot}, pmod(hash({', '.join(skew.spread_by)}), {salts}), 0)")
-        repeated = derive(dimension, _salt=f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))")
+        salts = skew.salts(keys[0], shuffle_partitions(rows.sparkSession))
+        salted = derive(rows, _salt=f"pmod(hash({', '.join(skew.spread_by)}), {salts})")
+        repeated = derive(dimension, _salt=f"explode(sequence(0, {salts} - 1))")
         return lookup(salted, repeated, *keys, "_salt", how=how).drop("_salt")
     renamed = {key: f"_matched_{key}" for key in keys}
     condition = " AND ".join(f"{key} <=> {matched}" for key, matched in renamed.items())
@@ -87,3 +98,14 @@ def broadcast_if_small(stored: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT)
     by the time it learns the size. Beyond the limit, joins with the frame shuffle as usual.
     """
     return F.broadcast(stored) if stored.count() <= row_limit else stored
+
+
+def among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key` is in the stored frame `keys`, without shuffling the others.
+
+    Few keys are broadcast. Many are joined, after a Bloom filter has dropped nearly all other rows at the scan.
+    """
+    wanted = keys.select(key)
+    if (count := wanted.count()) <= BROADCAST_ROW_LIMIT:
+        return lookup(rows, F.broadcast(wanted), key, how="left_semi")
+    return lookup(rows.where(probably_among(wanted, key, count)), wanted.distinct(), key, how="left_semi")

@@ -48,6 +48,10 @@ def top_k(frame: DataFrame, order: Sequence[str], limit: int) -> DataFrame:
     return numbered(sort_by(frame, order).limit(limit), order)
 
 
+def _group(keys: Sequence[str]) -> str:
+    return f"struct({', '.join(['0', *keys])})"
+
+
 def _in_pieces(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Cut the sorted rows into numbered ranges of similar size. A piece is one group's share of a range.
 
@@ -55,7 +59,7 @@ def _in_pieces(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     sees the same ranges.
     """
     ranged = frame.repartitionByRange(*_sort_columns([*keys, *order]))
-    return checkpoint(derive(ranged, _group=f"struct({', '.join(['0', *keys])})", _range="spark_partition_id()"))
+    return checkpoint(derive(ranged, _group=_group(keys), _range="spark_partition_id()"))
 
 
 def running_total(
@@ -76,18 +80,27 @@ def running_total(
     return project(rows.join(shifts, _PIECE), *frame.columns, **sums)
 
 
-def dense_rank(frame: DataFrame, name: str, value: str, identity: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Add each row's rank in its group by descending non-null `value`; ties share a rank and leave no gap.
+def dense_ranks(frame: DataFrame, value: str, identity: str, /, **scopes: Sequence[str]) -> DataFrame:
+    """Add, for each scope, a row's rank by descending non-null `value` among the rows with the same scope keys.
 
-    Works piece by piece like `running_total`. The unique column `identity` lets a long run of ties spread
-    over several pieces, in which case the later piece continues the earlier one's last rank.
+    Ties share a rank and leave no gap. One range sort serves all scopes, each of which works piece by piece like
+    `running_total`. The unique column `identity` lets a long run of ties spread over several pieces, in which case
+    the later piece continues the earlier one's last rank.
     """
-    rows = _in_pieces(frame, keys, [f"{value} DESC", identity])
-    extents = aggregate(rows, _PIECE, _values=f"count(DISTINCT {value})", _top=f"max({value})", _end=f"min({value})")
-    seams = derive(extents, _continues=f"int(_top <=> lag(_end) {_ALONG_PIECES})")
-    shifts = project(seams, *_PIECE, _shift=f"sum(_values - _continues) {_ALONG_PIECES} - _values")
-    rank = f"_shift + dense_rank() {over(_PIECE, [f'{value} DESC'])}"
-    return project(rows.join(shifts, _PIECE), *frame.columns, **{name: rank})
+    ranked = ranges = _in_pieces(frame, (), [f"{value} DESC", identity])
+    for name, keys in scopes.items():
+        extents = aggregate(
+            derive(ranges, _group=_group(keys)),
+            _PIECE,
+            _values=f"count(DISTINCT {value})",
+            _top=f"max({value})",
+            _end=f"min({value})",
+        )
+        seams = derive(extents, _continues=f"int(_top <=> lag(_end) {_ALONG_PIECES})")
+        shifts = project(seams, *_PIECE, _shift=f"sum(_values - _continues) {_ALONG_PIECES} - _values")
+        rank = f"_shift + dense_rank() {over(_PIECE, [f'{value} DESC'])}"
+        ranked = derive(derive(ranked, _group=_group(keys)).join(shifts, _PIECE), **{name: rank}).drop("_shift")
+    return ranked.select(*map(quoted, [*frame.columns, *scopes]))
 
 
 def exact_median(frame: DataFrame, name: str, value: str, keys: Sequence[str] = ()) -> DataFrame:

@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.session import unless_set
+from marketlake.sources.files import new_temporary_folder
 
 # Without this a cached frame keeps every shuffle partition, and a small table is written as thousands of files.
 _SIZE_CACHED_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
@@ -41,5 +42,5 @@ def shared_folder(spark: SparkSession) -> str:
         return named
     if not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="marketlake-"))
+    context.setCheckpointDir(new_temporary_folder(spark, f"file://{tempfile.gettempdir()}"))
     return context.getCheckpointDir()

@@ -20,6 +20,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "4g",
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.includeTaskMetricsAccumulators": "false",
+            "spark.eventLog.excludedPatterns": ",".join(
+                f"org.apache.spark.sql.execution.ui.SparkListenerSQL{event}"
+                for event in ("ExecutionStart", "AdaptiveExecutionUpdate")
+            ),
             # A zone with daylight saving time, to show that no result depends on it.
             "spark.sql.session.timeZone": "America/New_York",
         },

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import itertools
+import json
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -121,6 +124,24 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, what its tasks read from files and wrote to shuffles, according to the event log."""
+    bus, totals = spark._jsc.sc().listenerBus(), Counter()
+    [log] = Path(spark.conf.get("spark.eventLog.dir")).glob("[!.]*")
+    bus.waitUntilEmpty()
+    with log.open("rb") as events:
+        events.seek(0, os.SEEK_END)
+        yield totals
+        bus.waitUntilEmpty()
+        for line in events:
+            if line.startswith(b'{"Event":"SparkListenerTaskEnd"') and line.endswith(b"\n"):
+                task = json.loads(line)["Task Metrics"]
+                totals["read_records"] += task["Input Metrics"]["Records Read"]
+                totals["shuffled_records"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+                totals["shuffled_bytes"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+
+
 def _tuples(table: pa.Table) -> Iterable[tuple]:
     return zip(*(column.to_pylist() for column in table.columns))
 
