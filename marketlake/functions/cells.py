@@ -73,13 +73,16 @@ def number(cell: str) -> str:
 
 def whole_number(cell: str) -> str:
     """A number without a fraction that fits 64 bits: `3.0` is 3 and `3.5` is null."""
-    size = f"abs(try_cast({strip(cell)} AS DOUBLE))"
-    exact = f"try_cast({strip(cell)} AS DECIMAL(38, 19))"
+    mantissa = f"regexp_extract({cell}, '[0-9.]+', 0)"
+    digits = f"length(trim(TRAILING '0' FROM replace({mantissa}, '.', '')))"
+    exponent = f"coalesce(try_cast(regexp_extract({cell}, '[eE]([+-]?[0-9]+)', 1) AS DOUBLE), 0)"
+    is_whole = f"{digits} <= length(substring_index({mantissa}, '.', 1)) + {exponent}"
+    fits = f"abs(try_cast({strip(cell)} AS DOUBLE)) < 1e19"
     return f"""CASE
         WHEN {_is_exactly(cell, _PLAIN_WHOLE_NUMBER)} THEN try_cast({cell} AS BIGINT)
         WHEN {_is_once_stripped(cell, _ZERO)} THEN 0
-        WHEN {_is_once_stripped(cell, _NUMBER)} AND {size} >= 1 AND {exact} % 1 = 0
-            THEN try_cast({exact} AS BIGINT)
+        WHEN {_is_once_stripped(cell, _NUMBER)} AND {is_whole} AND {fits}
+            THEN try_cast(try_cast({strip(cell)} AS DECIMAL(38, 0)) AS BIGINT)
     END"""
 
 

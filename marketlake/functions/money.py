@@ -4,6 +4,8 @@ from __future__ import annotations
 
 # Digits of a double beyond this many decimal places are taken to be binary noise.
 _SIGNIFICANT_PLACES = 9
+_LAST_BITS = "1e-15D"
+_LARGEST_IN_CENTS = "9e13D"
 
 
 def exact_sum(amount: str) -> str:
@@ -11,11 +13,14 @@ def exact_sum(amount: str) -> str:
 
     A plain `sum` changes with the order of addition, so equal revenues would not tie. Whole cents add up
     without error in a double up to 2**53 and cannot overflow, at half the cost of Spark's wide decimals.
-    Fractions of a cent are added separately.
+    Fractions of a cent, and amounts too large to have cents, are added separately. Their sum is only moved to a
+    short decimal if that is within the last bits of a double, so no digit is lost.
     """
-    cents = f"rint(({amount}) * 100)"
+    cents = f"if(abs({amount}) < {_LARGEST_IN_CENTS}, rint(({amount}) * 100), ({amount}) * 0)"
     whole, rest = f"sum({cents}) / 100", f"sum(({amount}) - {cents} / 100)"
-    return f"if({rest} = 0, {whole}, round({whole} + {rest}, {_SIGNIFICANT_PLACES}))"
+    both = f"({whole} + {rest})"
+    short = f"round({both}, {_SIGNIFICANT_PLACES})"
+    return f"if({rest} != 0 AND abs({short} - {both}) <= {_LAST_BITS} * abs({both}), {short}, {both})"
 
 
 def total(amount: str) -> str:

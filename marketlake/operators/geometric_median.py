@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
 from marketlake.operators.frames import aggregate, derive, project
@@ -16,15 +18,15 @@ _RESOLUTION = 2e-7
 # The search ends when the unit vectors to the points nearly cancel. A mean pull of g leaves the mean distance
 # within a factor (1 + g) / (1 - g) of the least possible.
 _SETTLED_PULL = 0.001
-_MAX_STEPS = 500
 
 
-def geometric_medians(points: DataFrame, key: str, x: str, y: str) -> DataFrame:
+def geometric_medians(points: DataFrame, key: str, x: str, y: str, max_steps: int = 40_000) -> DataFrame:
     """One row per key with `points`, `median_x`, `median_y` and a `mean_distance` within 1% of the least.
 
     No task gathers a group's points. They are summed into the cells of a polar grid around the group's
     coordinate-wise median, where cells grow with their distance. The grid, not the data, then bounds the
-    number of cells on which a task searches. The mean distance is measured on the points themselves.
+    number of cells on which a task searches. The mean distance is measured on the points themselves. A search
+    that has not settled after about `max_steps` fails the job; it is never returned as an answer.
     """
     stored = checkpoint(project(points, key, x=x, y=y))
     anchors = aggregate(
@@ -46,7 +48,7 @@ def geometric_medians(points: DataFrame, key: str, x: str, y: str) -> DataFrame:
         start="min_by(struct(x, y, false AS settled), struct(ring, sector))",
         softening=f"{_SETTLED_PULL} * sum(size * radius) / sum(size) + {_RESOLUTION}",
     )
-    medians = checkpoint(project(groups, key, median=_weiszfeld()))
+    medians = checkpoint(project(groups, key, median=_weiszfeld(max_steps)))
     return aggregate(
         lookup(stored, broadcast_if_small(medians), key),
         [key],
@@ -61,7 +63,7 @@ def _length(dx: str, dy: str) -> str:
     return f"sqrt(({dx}) * ({dx}) + ({dy}) * ({dy}))"
 
 
-def _weiszfeld() -> str:
+def _weiszfeld(max_steps: int) -> str:
     """Weiszfeld's iteration over `cells`: move to their mean, weighted by inverse distance, until settled.
 
     Distances are floored at `softening`, so that the search can both leave a cell and come to rest on one.
@@ -78,4 +80,8 @@ def _weiszfeld() -> str:
             place.x + pull.x / pull.weight AS x,
             place.y + pull.y / pull.weight AS y,
             {_length('pull.x', 'pull.y')} <= {_SETTLED_PULL}D * points AS settled))"""
-    return f"aggregate(sequence(1, {_MAX_STEPS}), start, (place, step) -> if(place.settled, place, {step}))"
+    # A fold cannot stop early, so steps come in laps, and a settled search skips whole laps.
+    lap = f"sequence(1, {math.isqrt(max_steps)})"
+    walked = f"aggregate({lap}, so_far, (place, step) -> if(place.settled, place, {step}))"
+    checked = f"if(found.settled, found, raise_error('a geometric median did not settle in {max_steps} steps'))"
+    return f"aggregate({lap}, start, (so_far, lap) -> if(so_far.settled, so_far, {walked}), found -> {checked})"

@@ -33,7 +33,8 @@ READINGS = {
         "3": 3, "3.0": 3, "-4": -4, "1e2": 100, "250e-1": 25, " 7\n": 7, "-0.00": 0, "0e999999999": 0,
         "9007199254740993": 2**53 + 1, "9223372036854775807": 2**63 - 1, "-9223372036854775808.0": -(2**63),
         **dict.fromkeys(["3.5", "3x", "9223372036854775808", "1e-999999999", "1e999999999", "1.0000000000000001"]),
-        None: None,
+        **dict.fromkeys(["0.99999999999999999999", f"1.{'0' * 60}1", "12e-1", f"1e-{'9' * 400}", None]),
+        f"7.{'0' * 60}": 7, f"0.{'0' * 60}25e62": 25, "100.": 100, ".5E+1": 5,
     },
     cells.timestamp: {
         "2024-02-29": datetime(2024, 2, 29),
@@ -76,6 +77,12 @@ def test_exact_sum_equals_the_decimal_sum_in_any_partitioning(spark, places):
         assert aggregate(frame.repartition(partitions), sum=money.exact_sum("amount")).first()[0] == float(sum(amounts))
 
 
+@pytest.mark.parametrize("amount", [0.1234567891234, 1e-10, 1e20, 1e307])
+def test_exact_sum_cuts_no_digit_and_does_not_overflow(spark, amount):
+    frame = from_rows(spark, [(amount,), (amount,)], "amount DOUBLE")
+    assert aggregate(frame, sum=money.exact_sum("amount")).first()[0] == 2 * amount
+
+
 def test_sums_and_means_of_nothing(spark):
     frame = from_rows(spark, [(None,)], "amount DOUBLE")
     found = aggregate(frame, a=money.exact_sum("amount"), b=money.total("amount"), c=money.mean("amount")).first()

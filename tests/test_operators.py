@@ -9,13 +9,14 @@ import statistics
 import numpy as np
 import pytest
 
+from marketlake.operators.bloom import probably_among
 from marketlake.operators.dedup import keep_first
 from marketlake.operators.frames import from_rows, side_by_side
 from marketlake.operators.geometric_median import geometric_medians
 from marketlake.operators.joins import Skew, broadcast_if_small, lookup
 from marketlake.operators.kmeans import nearest, settled_centres
 from marketlake.operators.least_squares import fit_linear
-from marketlake.operators.ordering import dense_rank, exact_median, running_total, top_k
+from marketlake.operators.ordering import dense_ranks, exact_median, running_total, top_k
 from tests.support import final_plan, least_mean_distance, values
 
 
@@ -50,13 +51,13 @@ def test_top_k_breaks_ties_at_the_limit_by_key_and_puts_nulls_last(spark):
     assert values(top_k(frame, ["amount", "name"], 9))[-1] == (4, "d", None)
 
 
-@pytest.mark.parametrize("keys", [[], ["shop"]])
-def test_dense_rank_continues_ties_across_ranges(sales, sales_frame, keys):
-    def rank(shop, amount):
-        return 1 + len({other for _, rival, other in sales if other > amount and (not keys or rival == shop)})
+def test_dense_ranks_continue_ties_across_ranges(sales, sales_frame):
+    def rank(amount, shops):
+        return 1 + len({other for _, shop, other in sales if other > amount and shop in shops})
 
-    found = values(dense_rank(sales_frame, "rank", "amount", "id", keys), "id", "rank")
-    assert found == [(number, rank(shop, amount)) for number, shop, amount in sales]
+    ranked = dense_ranks(sales_frame, "amount", "id", overall=(), in_shop=["shop"])
+    expected = [(number, rank(amount, ["a", "b", None]), rank(amount, [shop])) for number, shop, amount in sales]
+    assert values(ranked, "id", "overall", "in_shop") == expected
 
 
 def test_running_total_per_group(sales, sales_frame):
@@ -83,7 +84,7 @@ def test_exact_median_of_even_odd_and_tied_groups(spark):
 @pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
 def test_salting_changes_no_result(spark, sales_frame, how):
     owners = from_rows(spark, [("a", "x"), ("a", "y"), (None, "z"), ("unused", "w")], "shop STRING, owner STRING")
-    salted = lookup(sales_frame, owners, "shop", skew=Skew(["a", "b", None], ["id"]), how=how)
+    salted = lookup(sales_frame, owners, "shop", skew=Skew({"a": 0.6, "b": 0.01, None: 0.2}, ["id"]), how=how)
     assert values(salted) == values(lookup(sales_frame, owners, "shop", how=how)) != []
 
 
@@ -93,6 +94,12 @@ def test_a_frame_is_only_broadcast_within_the_limit(sales_frame):
     assert "Broadcast" not in final_plan(sales_frame.join(broadcast_if_small(ids, row_limit=399), "id"))
 
 
+@pytest.mark.parametrize("count", [0, 1, 5000])
+def test_a_bloom_filter_keeps_every_key_and_few_others(spark, count):
+    passed = spark.range(100_000).where(probably_among(spark.range(count), "id", count))
+    assert passed.where(f"id < {count}").count() == count and passed.count() <= count + 1000
+
+
 def test_side_by_side_matches_null_keys_and_keeps_unmatched_ones(spark):
     left = from_rows(spark, [(None, 1), ("a", 2)], "key STRING, x INT")
     right = from_rows(spark, [(None, 3), ("b", 4)], "key STRING, y INT")
@@ -159,3 +166,9 @@ def test_geometric_medians_are_within_one_percent_of_the_best_place(spark):
         assert size == len(points)
         assert distance == pytest.approx(np.linalg.norm(points - [x, y], axis=1).mean())
         assert distance <= 1.01 * least_mean_distance(points) + 1e-6
+
+
+def test_a_geometric_median_that_has_not_settled_is_never_returned(spark):
+    corners = from_rows(spark, [(0, 0.0, 0.0), (0, 0.0, 1.0), (0, 1.0, 0.0)], "key INT, x DOUBLE, y DOUBLE")
+    with pytest.raises(Exception, match="did not settle in 4 steps"):
+        geometric_medians(corners, "key", "x", "y", max_steps=4).collect()
