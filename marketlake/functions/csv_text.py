@@ -12,6 +12,10 @@ _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+{_UNQUOTED}'
 _CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!")){_UNQUOTED}'
 
+NO_HEADER = "the file has no header"
+UNCLOSED_QUOTE = "the file ends inside a quoted field"
+TOO_MANY_FIELDS = "a record has more fields than the header"
+
 
 def without_byte_order_mark(text: str) -> str:
     return f"if(startswith({text}, '\ufeff'), substring({text}, 2), {text})"
@@ -37,6 +41,11 @@ def unquoted(field: str) -> str:
         {field})"""
 
 
+def values(record: str) -> str:
+    """The values of all fields of one record."""
+    return f"transform({fields(record)}, field -> {unquoted('field')})"
+
+
 def ends_inside_quotes(record: str) -> str:
     """Whether a record, or the first lines of one, stops in the middle of a quoted field."""
     return rf"""(contains({record}, '"') AND NOT {record} RLIKE r'\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z')"""

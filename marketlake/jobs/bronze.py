@@ -20,9 +20,10 @@ from marketlake.sources.bronze import (
     append_batch,
     ingestion_dates,
     read_dates,
+    with_file_row,
     without_missing_markers,
 )
-from marketlake.sources.csv_files import PART_ROW, SOURCE_PART, has_records, read_csv
+from marketlake.sources.csv_files import PART_ROW, SOURCE_PART, read_csv
 from marketlake.sources.deliveries import file_records, parse_files
 from marketlake.sources.lake import Lake, folder
 from marketlake.sources.logs import INGESTION_LOG, log_ingestion
@@ -60,11 +61,11 @@ def run_bronze(
 
     def ingest(name: str) -> BronzeOutcome:
         file = source_file(name, source_files)
-        rows = read_csv(spark, path := f"{lake.raw}/{file}", list(sources[name].columns))
-        if not has_records(spark, path):
+        source = read_csv(spark, f"{lake.raw}/{file}", list(sources[name].columns))
+        if not source.records:
             return BronzeOutcome(name, SKIPPED, error=NO_RECORDS)
-        records = without_missing_markers(_with_file_row(rows) if name in ordered else rows.drop(SOURCE_PART, PART_ROW))
-        return _read_back(name, append_batch(records, folder(lake.bronze, name), batch, file))
+        rows = with_file_row(source.rows) if name in ordered else source.rows.drop(SOURCE_PART, PART_ROW)
+        return _read_back(name, append_batch(without_missing_markers(rows), folder(lake.bronze, name), batch, file))
 
     outcomes = attempt_all(spark, ingest, sources, BronzeOutcome)
     lines = [
@@ -75,13 +76,6 @@ def run_bronze(
     return conclude("bronze", outcomes)
 
 
-def _with_file_row(rows: DataFrame) -> DataFrame:
-    """Keep the order of the source: by its own `file_row` if it has one, else by where each record was read."""
-    if FILE_ROW in rows.columns:
-        return derive(rows, **{FILE_ROW: f"try_cast({FILE_ROW} AS BIGINT)"}).drop(SOURCE_PART, PART_ROW)
-    return rows.withColumnRenamed(PART_ROW, FILE_ROW)
-
-
 def _read_back(name: str, stored: DataFrame) -> BronzeOutcome:
     cells = [column for column in stored.columns if column not in (FILE_ROW, SOURCE_PART, *AUDIT_COLUMNS)]
     counts = aggregate(stored, rows="count(*)", cells=" + ".join(f"count({quoted(cell)})" for cell in cells)).first()
@@ -116,7 +110,25 @@ def ingest_deliveries(deliveries: DataFrame, lake: Lake, spec: TableSpec, batch:
     with cached(parse_files(deliveries)) as parsed:
         records = file_records(parsed, list(spec.columns), ["file_id", "file_name"])
         append_batch(records.withColumnRenamed("file_name", "source_file_name"), folder(lake.bronze, table), batch)
-        statuses = checkpoint(_file_statuses(parsed))
+        statuses = checkpoint(file_statuses(derive(parsed, records="size(body)"), "file_id", "file_name"))
+    log_files(statuses, lake, table, batch)
+    return statuses
+
+
+def file_statuses(verdicts: DataFrame, *kept: str, **derived: str) -> DataFrame:
+    """The `status`, `rows_ingested` and `error_message` of files, from their `defect` and number of `records`."""
+    return project(
+        verdicts,
+        *kept,
+        **derived,
+        status=f"if(defect IS NULL, if(records > 0, '{SUCCESS}', '{SKIPPED}'), '{FAILED}')",
+        rows_ingested="bigint(if(defect IS NULL, records, 0))",
+        error_message=f"coalesce(defect, CASE WHEN records = 0 THEN '{NO_RECORDS}' END)",
+    )
+
+
+def log_files(statuses: DataFrame, lake: Lake, table: str, batch: Batch) -> None:
+    """Add a line to the ingestion log for each `file_name` and its status."""
     lines = project(
         statuses,
         table_name=literal(table),
@@ -128,15 +140,3 @@ def ingest_deliveries(deliveries: DataFrame, lake: Lake, spec: TableSpec, batch:
         ingestion_timestamp=literal(batch.loaded_at),
     )
     log_ingestion(lines, lake, batch.id)
-    return statuses
-
-
-def _file_statuses(parsed: DataFrame) -> DataFrame:
-    return project(
-        parsed,
-        "file_id",
-        "file_name",
-        status=f"if(defect IS NULL, if(size(body) > 0, '{SUCCESS}', '{SKIPPED}'), '{FAILED}')",
-        rows_ingested="bigint(if(defect IS NULL, size(body), 0))",
-        error_message=f"coalesce(defect, CASE WHEN size(body) = 0 THEN '{NO_RECORDS}' END)",
-    )

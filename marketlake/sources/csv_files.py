@@ -1,101 +1,143 @@
-"""Headed CSV sources, each a single file or a folder of parts."""
+"""Headed CSV files of any size, read in parallel by the one grammar of `functions.csv_text`.
+
+Spark's own CSV reader is not used: it needs one task per file to keep line breaks in cells, rewrites them, and lets
+an unclosed quote swallow the records after it.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.functions import csv_text
-from marketlake.functions.sql import quoted
+from marketlake.functions.sql import literal
 from marketlake.operators.frames import aggregate, derive, project
+from marketlake.operators.joins import broadcast_if_small, lookup
+from marketlake.operators.reuse import checkpoint
 from marketlake.sources import files
-from marketlake.sources.csv_lines import lines_are_records, read_lines, rejoin_records
+from marketlake.sources.csv_lines import read_lines, rejoin_records
 
 # Where a record was read. Ordering by these two columns restores the order of the source.
 SOURCE_PART = "source_part"
 PART_ROW = "part_row"
 
-# The size up to which one task reads a whole file.
-WHOLE_FILE_BYTES = 256 * 2**20
-
-_IRREGULAR = "_irregular_record"
+_IS_RECORD = r"text NOT IN ('', '\r')"
+_RECORD = r"if(endswith(text, '\r'), left(text, length(text) - 1), text)"
+_LINE_FACTS = {
+    "first": "min(line)",
+    "last": "max(line)",
+    "last_cr": r"max(CASE WHEN endswith(text, '\r') THEN line END)",
+    "bytes": "sum(octet_length(text) + 1)",
+    "file_size": "max(file_size)",
+}
 
-# Unless the escape's own escape is named, Spark takes it to be NUL and drops that character from quoted cells.
-CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-_DIALECT = {**CSV_QUOTING, "columnNameOfCorruptRecord": _IRREGULAR}
 
+@dataclass(frozen=True)
+class Inspection:
+    """CSV files that have been read through once.
 
-def read_csv(
-    spark: SparkSession, path: str, declared: Sequence[str] = (), whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """Read a source as text: the `declared` columns that it has, any further ones, and each record's position.
+    `verdicts` has each `file` that is not blank, with its `header`, its number of further `records`, and its
+    `defect`, if any.
+    """
 
-    No type is inferred and no cell is trimmed. A short record is filled with nulls. A record with too many
-    fields, one cut short inside quotes and a part with another header fail the job that consumes the rows.
+    texts: DataFrame
+    verdicts: DataFrame
+
+    def rows(self, columns: Sequence[str], *carried: str) -> DataFrame:
+        """The records of the sound files as text, with their position and the `carried` columns of `verdicts`.
+
+        `columns` are matched by each file's own header, the first if a name repeats. Absent columns, empty fields
+        and those that a short record lacks are null. No cell is trimmed.
+        """
+        places = ", ".join(f"int(array_position(header, {literal(name)})) - 1" for name in columns)
+        sound = derive(self.verdicts.where("defect IS NULL"), places=f"array({places})").drop("header")
+        body = lookup(self.texts, broadcast_if_small(sound), "file", how="inner")
+        split = derive(body.where(f"{_IS_RECORD} AND line != header_line"), cells=csv_text.fields(_RECORD))
+        cells = {name: csv_text.unquoted(f"get(cells, places[{place}])") for place, name in enumerate(columns)}
+        position = {SOURCE_PART: "substring_index(file, '/', -1) || ' ' || lpad(block, 19, '0')", PART_ROW: "line"}
+        return project(split, *carried, **{name: f"nullif({cell}, '')" for name, cell in cells.items()}, **position)
+
+
+def inspect_csv(spark: SparkSession, paths: Sequence[str]) -> Inspection:
+    """Find the records of the files and judge each file by all of them. Without multi-line records it is one scan."""
+    lines = read_lines(spark, paths)
+    blocks = _block_summaries(lines, **_LINE_FACTS)
+    if (texts := _as_records(lines, blocks)) is not lines:
+        blocks = _block_summaries(texts)
+    whole = aggregate(
+        blocks.where("records > 0"),
+        ["file"],
+        header=csv_text.values("min_by(head, block)"),
+        header_line="min_by(head_line, block)",
+        records="sum(records) - 1",
+        unclosed="bool_or(unclosed)",
+        widest="max(widest)",
+    )
+    defect = f"""CASE
+        WHEN unclosed THEN '{csv_text.UNCLOSED_QUOTE}' WHEN widest > size(header) THEN '{csv_text.TOO_MANY_FIELDS}'
+    END"""
+    return Inspection(texts, checkpoint(project(whole, "file", "header", "header_line", "records", defect=defect)))
+
+
+def _as_records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """One text per record, with at most one CR of a line end behind it. Mostly these are the lines themselves."""
+    # Lines and their LFs add up to one byte more than a file without a final LF, or to two less if it has a BOM.
+    endings = aggregate(
+        blocks,
+        ["file"],
+        line="max_by(last, block)",
+        bare_cr="max_by(last_cr <=> last, block) AND sum(bytes) - max(file_size) IN (1, -2)",
+        unclosed="bool_or(unclosed)",
+    )
+    found = aggregate(endings, bare_cr="bool_or(bare_cr)", unclosed="bool_or(unclosed)").first()
+    if found.bare_cr:
+        marked = lookup(lines, broadcast_if_small(endings.where("bare_cr").select("line", "bare_cr")), "line")
+        lines = derive(marked, text=r"if(bare_cr, text || '\r', text)")
+    return rejoin_records(lines, blocks) if found.unclosed else lines
+
+
+def _block_summaries(texts: DataFrame, **more: str) -> DataFrame:
+    summaries = aggregate(
+        derive(texts, place=f"CASE WHEN {_IS_RECORD} THEN line END"),
+        ["file", "block"],
+        **more,
+        text="min_by(text, place)",
+        head_line="min(place)",
+        records="count(place)",
+        unclosed=f"bool_or({csv_text.ends_inside_quotes('text')})",
+        widest=f"max(size({csv_text.fields('text')}))",
+    )
+    return checkpoint(derive(summaries, head=_RECORD).drop("text"))
 
-    Spark can only keep line breaks in cells by giving a whole file to one task, and in a file with CRLF line
-    ends it then turns them into LF. Files above `whole_file_bytes` or with such line ends are therefore checked
-    for line breaks in cells first, and either split as usual or read as lines and put together again.
-    """
-    if not files.exists(spark, path):
-        raise FileNotFoundError(f"source not found: {path}")
-    header = spark.read.csv(path, header=True, multiLine=True, **_DIALECT).columns
-    if not header:
-        raise ValueError(f"source has no header: {path}")
-    schema = ", ".join(f"{quoted(name)} STRING" for name in [*header, _IRREGULAR])
 
-    lines = read_lines(spark, path)
-    first_line = lines.first().text
-    if not (_has_file_above(spark, path, whole_file_bytes) or first_line.endswith("\r")):
-        rows = _scan(spark, path, schema, whole_files=True)
-    elif lines_are_records(lines, first_line):
-        rows = _scan(spark, path, schema, whole_files=False)
-    else:
-        rows = _split_fields(rejoin_records(lines), header)
+@dataclass(frozen=True)
+class Source:
+    rows: DataFrame
+    records: int
 
-    columns = [name for name in dict.fromkeys([*declared, *header]) if name in header]
-    return rows.where(_is_sound(len(header))).selectExpr(*map(quoted, columns), SOURCE_PART, PART_ROW)
 
+def read_csv(spark: SparkSession, path: str, declared: Sequence[str] = ()) -> Source:
+    """Read a file or a folder of parts: the `declared` columns that it has, any further named ones, and positions.
 
-def has_records(spark: SparkSession, path: str) -> bool:
-    """Whether anything follows the header. Reading stops at the first record."""
-    return not spark.read.csv(path, "first_cell STRING", header=True, multiLine=True, **_DIALECT).isEmpty()
+    Raises `ValueError`, before any row is handed on, if there is no header, if parts have different headers, if a
+    record has too many fields, or if a file ends inside quotes.
+    """
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"source not found: {path}")
+    inspection = inspect_csv(spark, [path])
+    found = aggregate(
+        inspection.verdicts, header="min(header)", other="max(header)", records="sum(records)", defect="min(defect)"
+    ).first()
+    if found.header is None or found.defect:
+        raise ValueError(f"{found.defect or csv_text.NO_HEADER}: {path}")
+    if found.header != found.other:
+        raise ValueError(f"the parts of the source have different headers: {path}")
+    columns = [name for name in dict.fromkeys([*declared, *found.header]) if name and name in found.header]
+    return Source(inspection.rows(columns), found.records)
 
 
 def write_csv(frame: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write a folder of headed parts from which `read_csv` restores every character."""
     frame.write.csv(path, mode, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-
-
-def _has_file_above(spark: SparkSession, path: str, size: int) -> bool:
-    if files.total_bytes(spark, path) <= size:
-        return False
-    return aggregate(spark.read.format("binaryFile").load(path), largest="max(length)").first().largest > size
-
-
-def _scan(spark: SparkSession, path: str, schema: str, whole_files: bool) -> DataFrame:
-    single_header = not files.is_folder(spark, path)
-    rows = spark.read.csv(path, schema, header=True, multiLine=whole_files, enforceSchema=single_header, **_DIALECT)
-    split = "concat(_metadata.file_name, ' ', lpad(string(_metadata.file_block_start), 19, '0'))"
-    return derive(rows, **{SOURCE_PART: split, PART_ROW: "monotonically_increasing_id()"})
-
-
-def _split_fields(records: DataFrame, header: Sequence[str]) -> DataFrame:
-    """Record texts as the rows that Spark's reader would give. `from_csv` would break them at U+FFFF."""
-    values = (csv_text.unquoted(f"get(cells, {place})") for place in range(len(header)))
-    return project(
-        derive(records, cells=csv_text.fields("text")),
-        **{name: f"nullif({value}, '')" for name, value in zip(header, values)},
-        **{_IRREGULAR: f"if(size(cells) > {len(header)}, text, NULL)", SOURCE_PART: "file", PART_ROW: "record"},
-    )
-
-
-def _is_sound(width: int) -> str:
-    """True for a record that can be kept. Only those that Spark found irregular are looked at again."""
-    return f"""CASE
-        WHEN {_IRREGULAR} IS NULL THEN true
-        WHEN {csv_text.ends_inside_quotes(_IRREGULAR)} THEN raise_error('the source ends inside a quoted field')
-        WHEN size({csv_text.fields(_IRREGULAR)}) > {width} THEN raise_error('a record has more fields than the header')
-        ELSE true
-    END"""

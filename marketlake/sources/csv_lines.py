@@ -1,4 +1,7 @@
-"""Finding the records of CSV files that are too large for one task and have line breaks inside cells."""
+"""The lines of CSV files, read block by block in parallel, and the records that span several of them.
+
+A line's `file`, `block` and `line` give its place, and `line` alone identifies it.
+"""
 
 from __future__ import annotations
 
@@ -6,73 +9,84 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlake.functions.csv_text import ends_inside_quotes, fields, unquoted, without_byte_order_mark
-from marketlake.functions.sql import literal
+from marketlake.functions.csv_text import ends_inside_quotes
+from marketlake.operators.bloom import probably_among
 from marketlake.operators.frames import aggregate, derive, project
 from marketlake.operators.joins import broadcast_if_small, lookup
 from marketlake.operators.ordering import over
 from marketlake.operators.reuse import checkpoint
 
 _BLOCK = ["file", "block"]
-_ENDS = "if(inside, ends_from_inside, ends_from_outside)"
-_IS_FILLED = r"text NOT IN ('', '\r')"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The physical lines of a source, read block by block in parallel."""
-    return project(
-        spark.read.text(path, lineSep="\n"),
-        file="_metadata.file_name",
+def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The `text` of every line, up to its LF, with its place and `file_size`.
+
+    Spark would cut the files into blocks anew for each job, by the number of executors at that time. Continuing from
+    the planned scan fixes the blocks, so that all passes number the lines alike. Nothing is stored.
+    """
+    lines = project(
+        spark.read.text(list(paths), lineSep="\n"),
+        file="_metadata.file_path",
         block="_metadata.file_block_start",
         line="monotonically_increasing_id()",
         text="value",
-    )
+        file_size="_metadata.file_size",
+    )._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(lines.rdd(), lines.schema()), spark)
 
 
-def lines_are_records(lines: DataFrame, first_line: str) -> bool:
-    """Whether Spark's line-by-line CSV reader loses nothing.
+def rejoin_records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The lines, with those of each multi-line record merged into its first. `blocks` has their `first` and `last`.
 
-    Besides breaking cells at line ends, it breaks them at a lone CR, skips blank lines, and drops a byte-order
-    mark from the start of any line.
+    Only the text of such records is shuffled, and that of the few other lines that a Bloom filter mistakes for them.
     """
-    harmed = [
-        ends_inside_quotes("text"),
-        r"instr(text, '\r') BETWEEN 1 AND length(text) - 1",
-        rf"{_IS_FILLED} AND NOT text RLIKE r'[^\x00-\x20]'",
-        f"text NOT IN ({without_byte_order_mark('text')}, {literal(first_line)})",
-    ]
-    return lines.where(" OR ".join(harmed)).isEmpty()
+    members = checkpoint(_members(lines, blocks))
+    suspect = probably_among(members, "line", members.count())
+    pieces = derive(lines.where(suspect).join(members, "line", "left"), record="coalesce(record, struct(block, line))")
+    text = r"array_join(array_sort(collect_list(struct(block, line, text))).text, '\n')"
+    records = aggregate(pieces, ["file", "record"], text=text).select("file", "record.*", "text")
+    return lines.where(~suspect).select(*records.columns).union(checkpoint(records))
 
 
-def rejoin_records(lines: DataFrame) -> DataFrame:
-    """The `text` of every record after the header, with its `file` and its number there as `record`.
+def _members(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Every `line` of a multi-line record, with the place of that `record`. No text is shuffled to find them.
 
-    Whether a block starts inside a quoted field depends on all blocks before it. Each block is therefore
-    followed for both cases, and a second pass over one summary row per block finds out which case holds.
+    Whether a block starts inside a quoted field depends on all blocks before it. The lines that can change that
+    state are therefore followed for both cases, and a pass over one row per block finds out which case holds.
     """
-    followed = checkpoint(_follow_blocks(lines))
-    placed = derive(
-        lookup(followed, broadcast_if_small(_block_starts(followed)), *_BLOCK),
-        open="if(inside, from_inside, from_outside)",
+    quoting = project(
+        lines.where("""contains(text, '"')"""),
+        *_BLOCK,
+        "line",
+        from_outside=ends_inside_quotes("text"),
+        from_inside=ends_inside_quotes("""('"' || text)"""),
+    ).where("from_outside OR NOT from_inside")
+    # Two steps that change nothing stand before and after each block's lines.
+    edges = project(
+        blocks, *_BLOCK, line="explode(array(first - 1, last + 1))", from_outside="false", from_inside="true", edge="1"
     )
-    counted = derive(placed.where(f"open OR {_IS_FILLED}"), record=f"earlier_records + {_ENDS} - int(NOT open)")
-    joined = r"array_join(array_sort(collect_list(struct(block, line, text))).text, '\n')"
-    records = aggregate(counted, ["file", "record"], text=rf"regexp_replace({joined}, r'\r\z', '')")
-
-    names = f"transform({fields(without_byte_order_mark('text'))}, name -> {unquoted('name')})"
-    if project(records.where("record = 0"), names=names).distinct().count() > 1:
-        raise ValueError("the parts of the source have different headers")
-    return records.where("record > 0")
-
+    followed = _follow_quotes(derive(quoting, edge="0").unionByName(edges), _BLOCK, "line")
+    in_block, state = over(_BLOCK, ["line"]), "struct(from_outside, from_inside)"
+    steps = checkpoint(derive(followed, turns=f"{state} != lag({state}) {in_block}").where("edge = 1 OR turns"))
+
+    exits = aggregate(steps, _BLOCK, from_outside="max_by(from_outside, line)", from_inside="max_by(from_inside, line)")
+    entered_inside = f"lag(from_outside, 1, false) {over(['file'], ['block'])}"
+    entries = checkpoint(project(_follow_quotes(exits, ["file"], "block"), *_BLOCK, inside=entered_inside))
+
+    states = derive(lookup(steps, broadcast_if_small(entries), *_BLOCK), open="if(inside, from_inside, from_outside)")
+    opened = derive(
+        states,
+        record=f"CASE WHEN open AND NOT lag(open) {in_block} THEN struct(block, line) END",
+        reach=f"lead(line - int(edge = 1 OR open)) {in_block}",
+    )
+    runs = derive(opened, record=f"last(record, true) {in_block}").where("open AND reach >= line + edge")
 
-def _follow_blocks(lines: DataFrame) -> DataFrame:
-    """For both ways of entering a line's block: whether the line ends in quotes, and the records ended so far."""
-    marked = derive(lines, from_outside=ends_inside_quotes("text"), from_inside=ends_inside_quotes("""('"' || text)"""))
-    so_far = over(_BLOCK, ["line"])
-    return derive(
-        _follow_quotes(marked, _BLOCK, "line"),
-        ends_from_outside=f"count_if(NOT from_outside AND {_IS_FILLED}) {so_far}",
-        ends_from_inside=f"count_if(NOT from_inside AND {_IS_FILLED}) {so_far}",
+    # A run at the start of a block continues the last record that was opened before it in the file.
+    before = "OVER (PARTITION BY file ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    carried = project(aggregate(runs, _BLOCK, record="max(record)"), *_BLOCK, carried=f"max(record) {before}")
+    return project(
+        runs.join(carried, _BLOCK), line="explode(sequence(line + edge, reach))", record="coalesce(record, carried)"
     )
 
 
@@ -91,21 +105,3 @@ def _follow_quotes(steps: DataFrame, keys: Sequence[str], order: str) -> DataFra
         from_outside="(coalesce(anchor, 0) + flips) % 2 = 1",
         from_inside="(coalesce(anchor, 1) + flips) % 2 = 1",
     ).drop("flips", "anchor")
-
-
-def _block_starts(followed: DataFrame) -> DataFrame:
-    """For each block, whether it starts inside quotes and how many records end before it."""
-    summaries = aggregate(
-        followed,
-        _BLOCK,
-        ends_from_outside="max(ends_from_outside)",
-        ends_from_inside="max(ends_from_inside)",
-        from_outside="max_by(from_outside, line)",
-        from_inside="max_by(from_inside, line)",
-    )
-    blocks = checkpoint(_follow_quotes(summaries, ["file"], "block"))
-    if not aggregate(blocks, ["file"], open="max_by(from_outside, block)").where("open").isEmpty():
-        raise ValueError("the source ends inside a quoted field")
-    in_file = over(["file"], ["block"])
-    entered = derive(blocks, inside=f"lag(from_outside, 1, false) {in_file}")
-    return project(entered, *_BLOCK, "inside", earlier_records=f"sum({_ENDS}) {in_file} - {_ENDS}")

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from marketlake.functions import csv_text
 from marketlake.functions.cells import null_if_missing
 from marketlake.functions.csv_text import ends_inside_quotes, fields, records, unquoted, without_byte_order_mark
 from marketlake.functions.sql import literal, quoted
@@ -23,14 +24,14 @@ def parse_files(deliveries: DataFrame) -> DataFrame:
     cut = derive(deliveries, records=records(without_byte_order_mark("content")))
     split = derive(
         cut,
-        header=f"transform({fields('get(records, 0)')}, name -> {unquoted('name')})",
+        header=csv_text.values("get(records, 0)"),
         body=f"transform(slice(records, 2, array_size(records)), record -> {fields('record')})",
     )
     defect = f"""CASE
         WHEN content IS NULL THEN 'the file is missing'
-        WHEN header IS NULL THEN 'the file has no header'
-        WHEN {ends_inside_quotes('try_element_at(records, -1)')} THEN 'the file ends inside a quoted field'
-        WHEN exists(body, record -> size(record) > size(header)) THEN 'a record has more fields than the header'
+        WHEN header IS NULL THEN '{csv_text.NO_HEADER}'
+        WHEN {ends_inside_quotes('try_element_at(records, -1)')} THEN '{csv_text.UNCLOSED_QUOTE}'
+        WHEN exists(body, record -> size(record) > size(header)) THEN '{csv_text.TOO_MANY_FIELDS}'
     END"""
     return derive(split, defect=defect).drop("content", "records")
 

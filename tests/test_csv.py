@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
 import pyarrow.parquet as pq
@@ -12,11 +13,11 @@ from marketlake.functions.cells import MISSING_MARKERS
 from marketlake.jobs.bronze import ingest_deliveries
 from marketlake.operators.frames import from_rows
 from marketlake.queries.ingest import csv_scan, guarded_ingest
-from marketlake.sources.bronze import Batch, read_latest
-from marketlake.sources.csv_files import PART_ROW, SOURCE_PART, WHOLE_FILE_BYTES, read_csv, write_csv
+from marketlake.sources.bronze import Batch, read_latest, without_missing_markers
+from marketlake.sources.csv_files import PART_ROW, SOURCE_PART, inspect_csv, read_csv, write_csv
 from marketlake.sources.deliveries import file_records, parse_files
 from marketlake.sources.logs import INGESTION_LOG
-from tests.support import assert_same_rows, sample_dir, values, write_file
+from tests.support import assert_same_rows, sample_dir, values, work_done, write_file
 
 
 def parse(text):
@@ -101,13 +102,32 @@ def test_the_sample_review_files_are_read_like_the_simple_parser(spark):
     assert statuses == {file_id: judge(content)[0] for file_id, content in contents.items()}
 
 
-@pytest.fixture(params=[WHOLE_FILE_BYTES, 0], ids=["whole files", "split files"])
+def test_random_files_on_disk_are_judged_and_read_like_the_simple_parser(spark, configure, tmp_path, random_files):
+    """The files are cut every 16 bytes, so most records and cells straddle blocks."""
+    configure({"spark.sql.files.maxPartitionBytes": "16", "spark.sql.files.maxPartitionNum": "16"})
+    contents = dict(itertools.islice(random_files.items(), 4, 1200))
+    for file_id, content in contents.items():
+        write_file(tmp_path / str(file_id), content)
+    found = inspect_csv(spark, [str(tmp_path)])
+    sound = found.verdicts.where("defect IS NULL")
+    judged = [(file_id, *judge(content)) for file_id, content in contents.items()]
+    assert values(sound.selectExpr("int(substring_index(file, '/', -1))", "header", "records")) == [
+        (file_id, header, len(body)) for file_id, status, header, body in judged if status != "FAILED"
+    ]
+
+    columns, file_id = ["review_id", "order_id", "absent"], f"int(substring_index({SOURCE_PART}, ' ', 1))"
+    number = f"row_number() OVER (PARTITION BY {file_id} ORDER BY {SOURCE_PART}, {PART_ROW})"
+    rows = without_missing_markers(found.rows(columns)).selectExpr(file_id, number, *columns)
+    assert_same_rows(rows.collect(), expected_records(contents, columns))
+
+
+@pytest.fixture(params=["128m", "64"], ids=["whole files", "split files"])
 def read(spark, configure, request):
     """Read a source in its own order. Split files are cut every 64 bytes, often inside a cell."""
-    configure({"spark.sql.files.maxPartitionBytes": "64", "spark.sql.files.openCostInBytes": "0"})
+    configure({"spark.sql.files.maxPartitionBytes": request.param})
 
     def records(path, declared=()):
-        rows = read_csv(spark, str(path), declared, request.param).orderBy(SOURCE_PART, PART_ROW)
+        rows = read_csv(spark, str(path), declared).rows.orderBy(SOURCE_PART, PART_ROW)
         return [list(row) for row in rows.drop(SOURCE_PART, PART_ROW).collect()]
 
     return records
@@ -129,13 +149,40 @@ def test_an_untidy_source_is_read_by_header_name(tmp_path, read):
     ]
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ('a,b\n1,"ab"cd\n', [["1", "abcd"]]),
+        ('a,b\n"1\n","ab"cd\n', [["1\n", "abcd"]]),
+        ("a,b\n1,x\r\n2,y\r\n", [["1", "x"], ["2", "y"]]),
+        ("a,b,a\n1,2,3\n", [["1", "2"]]),
+        ('\n"x\ny",b,a\n1,2,3\n"x\ny",b,a\n', [["3", "2", "1"], ["a", "b", "x\ny"]]),
+        ('a,b\n1,"looks like\n2,a record\n"\n', [["1", "looks like\n2,a record\n"]]),
+    ],
+)
+def test_one_grammar_holds_for_every_size_and_line_end(tmp_path, read, text, expected):
+    assert read(write_file(tmp_path / "source.csv", text), ["a", "b"]) == expected
+
+
+def test_only_multi_line_records_are_shuffled_and_blocks_stay_fixed(spark, configure, tmp_path):
+    chance = random.Random(1)
+    rows = [(str(key), chance.randbytes(100).hex() + "\n" * (key % 100 == 0)) for key in range(20_000)]
+    text = "a,b\n" + "".join(f'{key},"{cell}"\n' for key, cell in rows)
+    configure({"spark.sql.files.maxPartitionBytes": "256k"})
+    with work_done(spark) as work:
+        source = read_csv(spark, write_file(tmp_path / "large.csv", text))
+        configure({"spark.sql.files.maxPartitionBytes": "100k"})
+        assert values(source.rows, "a", "b") == sorted(rows)
+    assert 0 < work["shuffled_bytes"] < len(text) / 10 and source.rows.select(SOURCE_PART).distinct().count() > 10
+
+
 def test_long_records_are_judged_by_their_whole_text(spark, tmp_path):
     comment = 'a "long", comment\n' * 100_000
     record = '1,"' + comment.replace('"', '""') + '"'
     short = write_file(tmp_path / "short.csv", f"a,b,c\n{record}\n{record}\n")
-    assert values(read_csv(spark, short), "a", "b", "c") == [("1", comment, None)] * 2
+    assert values(read_csv(spark, short).rows, "a", "b", "c") == [("1", comment, None)] * 2
     with pytest.raises(Exception, match="more fields"):
-        read_csv(spark, write_file(tmp_path / "wide.csv", f"a,b,c\n{record},3,4\n")).collect()
+        read_csv(spark, write_file(tmp_path / "wide.csv", f"a,b,c\n{record},3,4\n"))
 
 
 @pytest.mark.parametrize(
@@ -145,6 +192,7 @@ def test_long_records_are_judged_by_their_whole_text(spark, tmp_path):
         (["a,b\n1,2\n1,2,3\n"], "more fields"),
         (['a,b\n"1\n",2,3\n'], "more fields"),
         (['a,b\n1,2\n"cut off\nhere'], "inside a quoted field"),
+        (['a,b\n1,"never closed\n2,x\n3,y\n'], "inside a quoted field"),
         (["a,b\n1,2\n", "b,a\n1,2\n"], "header"),
         (['a,b\n"1\n",2\n', "b,a\n1,2\n"], "header"),
     ],
