@@ -22,7 +22,7 @@ from marketlake.operators.rules import failing, passing
 from marketlake.sources.bronze import in_arrival_order, read_latest, utc_now
 from marketlake.sources.lake import Lake, folder
 from marketlake.sources.logs import QUALITY_REPORT
-from marketlake.sources.tables import read_table, write_table
+from marketlake.sources.tables import read_table, write_tables
 
 REJECTION_SCHEMA = "dq_rule_id STRING, dq_failure_reason STRING, rejection_timestamp TIMESTAMP_NTZ"
 
@@ -64,7 +64,7 @@ def run_silver(
     def process(name: str) -> SilverOutcome:
         spec = tables[name]
         rows = source(spec) if source else read_latest(spark, folder(lake.bronze, spec.source_name))
-        checked = clean(spec, rows if source else in_arrival_order(rows))
+        checked = clean(spec, in_arrival_order(rows) if spec.ordered and not source else rows)
         if enforced(name):
             checked = check_foreign_keys(spec, checked, parent, rows)
         store(checked, lake, name, started_at)
@@ -95,10 +95,10 @@ def quarantined(checked: DataFrame, rejected_at: datetime) -> DataFrame:
 
 
 def store(checked: DataFrame, lake: Lake, name: str, rejected_at: datetime, partition: str = "") -> None:
-    """Replace a table, or one partition of it, in Silver and in the quarantine, even if one side is empty."""
+    """Replace a table, or one partition of it, in Silver and in the quarantine together, even if one is empty."""
     with cached(checked):
-        write_table(passing(checked), f"{folder(lake.silver, name)}/{partition}")
-        write_table(quarantined(checked, rejected_at), f"{folder(lake.rejected, name)}/{partition}")
+        sides = {lake.silver: passing(checked), lake.rejected: quarantined(checked, rejected_at)}
+        write_tables({f"{folder(zone, name)}/{partition}": rows for zone, rows in sides.items()})
 
 
 def write_quality_report(spark: SparkSession, lake: Lake, results: Iterable[RuleResult], at: datetime) -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -70,8 +71,11 @@ def attempt_all(
 
 
 def conclude(stage: str, outcomes: list[AnyOutcome]) -> list[AnyOutcome]:
-    """Return the outcomes, or raise `StageFailed` with them if any is FAILED."""
-    if any(outcome.status == FAILED for outcome in outcomes):
+    """Log the run's totals and return the outcomes, or raise `StageFailed` with them if any is FAILED."""
+    tables = Counter(outcome.status for outcome in outcomes)
+    counts = ", ".join(f"{tables[status]} {status}" for status in (SUCCESS, SKIPPED, FAILED))
+    logger.info("%s: %s; %d rows in all", stage, counts, sum(outcome.rows for outcome in outcomes))
+    if tables[FAILED]:
         raise StageFailed(stage, outcomes)
     return outcomes
 

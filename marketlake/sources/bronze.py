@@ -16,7 +16,7 @@ from marketlake.operators.joins import broadcast_if_small, lookup
 from marketlake.operators.ordering import over
 from marketlake.operators.reuse import checkpoint
 from marketlake.sources import files
-from marketlake.sources.csv_files import SOURCE_PART
+from marketlake.sources.csv_files import PART_ROW, SOURCE_PART
 from marketlake.sources.lake import checked_name
 
 # A record's place in its source: lower is earlier, and there may be gaps.
@@ -60,6 +60,13 @@ def without_missing_markers(rows: DataFrame) -> DataFrame:
     return derive(rows, **{name: null_if_missing(quoted(name)) for name, kind in rows.dtypes if kind == "string"})
 
 
+def with_file_row(rows: DataFrame) -> DataFrame:
+    """Keep the order of a source: by its own `file_row` if it has one, else by where each record was read."""
+    if FILE_ROW in rows.columns:
+        return derive(rows, **{FILE_ROW: f"try_cast({FILE_ROW} AS BIGINT)"}).drop(SOURCE_PART, PART_ROW)
+    return rows.withColumnRenamed(PART_ROW, FILE_ROW)
+
+
 def stamp(rows: DataFrame, batch: Batch, source_file: str | None = None) -> DataFrame:
     """Put the audit columns last. Without `source_file`, the rows bring their own `source_file_name`."""
     return project(
@@ -90,12 +97,23 @@ def ingestion_dates(spark: SparkSession, table_path: str) -> list[date]:
     return [date.fromisoformat(day) for day in files.partition_values(spark, table_path, "ingestion_date")]
 
 
+def _finished_batches(spark: SparkSession, table_path: str, day: date) -> list[str]:
+    """The folders of a date's committed batches. One that was stopped during its commit is an error."""
+    partition, finished = f"{table_path}/ingestion_date={day}", []
+    for batch_id in files.partition_values(spark, partition, "batch_id"):
+        if files.is_committed(spark, path := f"{partition}/batch_id={batch_id}"):
+            finished.append(path)
+        elif files.holds_data(spark, path):
+            raise FileNotFoundError(f"the batch at {path} is only half written; run that batch again")
+    return finished
+
+
 def read_dates(spark: SparkSession, table_path: str, dates: Iterable[date], schema: str | None = None) -> DataFrame:
-    """All batches of the given dates, united by column name. No other partition is even listed.
+    """All finished batches of the given dates, united by column name. No other partition is even listed.
 
     The source columns are those of `schema`, or else all that any of the batches has.
     """
-    paths = [f"{table_path}/ingestion_date={day}" for day in dates]
+    paths = [path for day in dates for path in _finished_batches(spark, table_path, day)]
     if not paths:
         raise FileNotFoundError(f"no Bronze data at {table_path}")
     reader = spark.read.options(basePath=table_path, mergeSchema=True)
@@ -106,26 +124,31 @@ def read_dates(spark: SparkSession, table_path: str, dates: Iterable[date], sche
 def read_latest(spark: SparkSession, table_path: str, schema: str | None = None) -> DataFrame:
     """All batches of the newest date. A folder that a failed load left empty does not count."""
     for day in reversed(ingestion_dates(spark, table_path)):
-        if files.holds_data(spark, f"{table_path}/ingestion_date={day}"):
+        if _finished_batches(spark, table_path, day):
             return read_dates(spark, table_path, [day], schema)
     raise FileNotFoundError(f"no Bronze data at {table_path}")
 
 
 def read_history(spark: SparkSession, table_path: str, schema: str) -> DataFrame:
     """All batches of all dates; no rows if nothing has been loaded yet."""
-    dates = ingestion_dates(spark, table_path)
+    dates = [day for day in ingestion_dates(spark, table_path) if _finished_batches(spark, table_path, day)]
     return read_dates(spark, table_path, dates, schema) if dates else from_rows(spark, [], f"{schema}, {AUDIT_SCHEMA}")
 
 
 def in_arrival_order(batches: DataFrame) -> DataFrame:
-    """Renumber `file_row` so that it runs on through the parts of a source and from each batch to the next.
+    """Renumber `file_row` of stored batches so that it runs on through a source's parts and from batch to batch.
 
-    Only one summary row per part is sorted; the rows themselves are shifted where they are.
+    Rows that were stored without a position follow the others of their batch, in the order of their files. Only one
+    summary row per part is sorted; the rows themselves are shifted where they are.
     """
-    if FILE_ROW not in batches.columns:
-        return batches
-    piece = [name for name in ("ingestion_timestamp", "batch_id", SOURCE_PART) if name in batches.columns]
-    extents = aggregate(batches, piece, low=f"min({FILE_ROW})", high=f"max({FILE_ROW})")
+    own = FILE_ROW if FILE_ROW in batches.columns else "bigint(NULL)"
+    placed = derive(
+        batches,
+        _file=f"if({own} IS NULL, _metadata.file_name, '')",
+        **{FILE_ROW: f"coalesce({own}, _metadata.row_index)"},
+    )
+    piece = [name for name in ("ingestion_timestamp", "batch_id", "_file", SOURCE_PART) if name in placed.columns]
+    extents = aggregate(placed, piece, low=f"min({FILE_ROW})", high=f"max({FILE_ROW})")
     shifts = project(extents, *piece, _shift=f"sum(high - low + 1) {over((), piece)} - high")
-    shifted = lookup(batches, broadcast_if_small(checkpoint(shifts)), *piece)
-    return derive(shifted, **{FILE_ROW: f"{FILE_ROW} + _shift"}).drop("_shift")
+    shifted = lookup(placed, broadcast_if_small(checkpoint(shifts)), *piece)
+    return derive(shifted, **{FILE_ROW: f"{FILE_ROW} + _shift"}).drop("_shift", "_file")

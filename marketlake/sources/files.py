@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # Jobs rely on the marker that Spark leaves in a finished folder, so they ask for it whatever the cluster's default.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+OMIT_SUCCESS = dict.fromkeys(MARK_SUCCESS, "false")
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -51,9 +54,18 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     return sorted(name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}="))
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
+def literal_path(uri: str) -> str:
+    """A file's URI as a path that Spark's readers take for that one file and not for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
+def move_table(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data of a finished folder into another, and its success marker last."""
+    system, location = _locate(spark, source)
+    names = [entry.getPath().getName() for entry in system.listStatus(location)]
+    for name in [*(name for name in names if name[0] not in "_."), "_SUCCESS"]:
+        if not system.rename(_locate(spark, f"{source}/{name}")[1], _locate(spark, f"{target}/{name}")[1]):
+            raise OSError(f"cannot move {name} from {source} to {target}")
 
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:

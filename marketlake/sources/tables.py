@@ -1,33 +1,98 @@
-"""Parquet tables that are replaced whole or partition by partition."""
+"""Parquet tables that are replaced whole or partition by partition.
+
+Spark empties a folder before it writes there, so a failed write would take the last good table with it. A table's
+successor is therefore written beside it, and takes its place only once it is complete.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlake.operators.frames import union_all
 from marketlake.sources import files
 
+_REPLACE = {"partitionOverwriteMode": "static"}
+
+
+@dataclass(frozen=True)
+class _Successor:
+    """The next content of the table at `table`. It is the table from the moment it is marked ready."""
+
+    spark: SparkSession
+    table: str
+
+    @property
+    def path(self) -> str:
+        parent, _, name = self.table.rstrip("/").rpartition("/")
+        return f"{parent or '.'}/_next/{name}"
+
+    def mark(self, step: str) -> None:
+        files.write_note(self.spark, f"{self.path}/_{step}", "")
+
+    def has_reached(self, step: str) -> bool:
+        return files.is_committed(self.spark, self.path) and files.exists(self.spark, f"{self.path}/_{step}")
+
+    def take_over(self) -> None:
+        """Move a ready successor into place. This can be stopped anywhere and be called again."""
+        if not self.has_reached("ready"):
+            return
+        if not self.has_reached("moving"):
+            nothing = self.spark.sql("SELECT 0 AS cell, 0 AS part LIMIT 0")
+            nothing.write.options(**_REPLACE, **files.OMIT_SUCCESS).parquet(self.table, "overwrite", "part")
+            self.mark("moving")
+        files.move_table(self.spark, self.path, self.table)
+
 
 def read_table(spark: SparkSession, path: str, schema: str | None = None, partitions: bool = False) -> DataFrame:
-    """A stored table. One that is absent or whose write never finished is an error, not an empty table.
+    """A stored table. One that is absent or whose first write never finished is an error, not an empty table.
 
     Partition folders only show as a column with `partitions`, so most readers need not know the layout.
     """
+    reader = (spark.read.schema(schema) if schema else spark.read).option("recursiveFileLookup", not partitions)
+    if (successor := _Successor(spark, path)).has_reached("ready"):
+        places = [successor.path, path] if successor.has_reached("moving") else [successor.path]
+        filled = [place for place in places if files.holds_data(spark, place)]
+        return union_all(map(reader.parquet, filled or places))
     if not files.is_committed(spark, path):
         if files.exists(spark, f"{path}/_temporary"):
             raise FileNotFoundError(f"the table at {path} is only half written")
         if not files.holds_data(spark, path):
             raise FileNotFoundError(f"no table at {path}")
-    return (spark.read.schema(schema) if schema else spark.read).parquet(path, recursiveFileLookup=not partitions)
+    return reader.parquet(path)
+
+
+def write_tables(frames: Mapping[str, DataFrame], partition_by: str | None = None) -> None:
+    """Replace the tables at these paths. No existing one changes until all frames have been written."""
+    written = []
+    for path, frame in frames.items():
+        successor = _Successor(frame.sparkSession, path)
+        successor.take_over()
+        writer = frame.write.options(**_REPLACE, **files.MARK_SUCCESS)
+        if files.exists(frame.sparkSession, path):
+            writer.parquet(successor.path, "overwrite", partition_by)
+            written.append(successor)
+        else:
+            writer.parquet(path, "overwrite", partition_by)
+    for successor in written:
+        successor.mark("ready")
+    for successor in written:
+        successor.take_over()
 
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Replace a table and return its stored rows. An empty frame leaves a readable, empty table."""
-    frame.write.options(**files.MARK_SUCCESS).parquet(path, mode="overwrite")
+    write_tables({path: frame})
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def finish_replacing(spark: SparkSession, path: str) -> None:
+    """Complete a replacement of the whole table that was stopped midway, before changing parts of it."""
+    _Successor(spark, path).take_over()
+
+
 def replace_partitions(frame: DataFrame, path: str, column: str, values: Iterable[str]) -> None:
     """Make `frame` the content of the date or month partitions `values`, leaving all others untouched.
 

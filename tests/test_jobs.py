@@ -19,10 +19,12 @@ from marketlake.jobs.stages import StageFailed
 from marketlake.operators.frames import from_rows
 from marketlake.plans.marts import MARTS, Mart
 from marketlake.registry import Registry
+from marketlake.sources import files
 from marketlake.sources.bronze import AUDIT_COLUMNS, Batch, append_batch, read_latest
 from marketlake.sources.lake import Lake
 from marketlake.sources.logs import GOLD_LOG, INGESTION_LOG, QUALITY_REPORT
-from tests.support import facts_from, file_versions, order, values, write_file
+from marketlake.sources.tables import read_table, write_table, write_tables
+from tests.support import facts_from, file_versions, order, raw_rows, values, write_file
 
 MORNING, EVENING, NEXT_DAY = datetime(2024, 9, 7, 2), datetime(2024, 9, 7, 20), datetime(2024, 9, 8, 2)
 ORDER_HEADER = "order_id,customer_id,order_status,order_purchase_timestamp,order_delivered_customer_date\n"
@@ -92,6 +94,15 @@ def test_every_table_is_attempted_before_a_stage_fails(spark, lake):
     assert not Path(lake.gold).exists()
 
 
+def test_an_unclosed_quote_fails_its_table_and_shows_in_the_totals(spark, lake, caplog):
+    later = "".join(f"s{number},1,rio,RJ\n" for number in range(999))
+    lay_down(lake, sellers=f'seller_id,seller_zip_code_prefix,seller_city,seller_state\ns,1,santos,"SP\n{later}')
+    with caplog.at_level("INFO", "marketlake"):
+        outcomes = failure_of(run_bronze, spark, lake, tables=TABLES.only("sellers", "orders", "payments"))
+    assert "inside a quoted field" in outcomes["sellers"].error and not Path(lake.bronze, "sellers").exists()
+    assert "bronze: 2 SUCCESS, 0 SKIPPED, 1 FAILED; 7 rows in all" in caplog.messages
+
+
 def test_a_restarted_batch_mends_what_failed_and_repeats_nothing(spark, lake):
     batch, tables = Batch.start(MORNING), TABLES.only("orders", "sellers")
     lay_down(lake, sellers=None)
@@ -147,6 +158,53 @@ def test_unreadable_bronze_leaves_the_previous_silver_table_in_place(spark, lake
     assert file_versions(lake.silver) == before
 
 
+def test_a_half_committed_batch_cannot_replace_silver(spark, lake):
+    tables = TABLES.only("payments")
+    lay_down(lake)
+    run_all_layers(spark, lake, Batch.start(MORNING), tables, last_stage="silver")
+    before, stopped = file_versions(lake.silver), Batch.start(NEXT_DAY)
+    run_bronze(spark, lake, stopped, tables)
+    Path(stopped.folder(f"{lake.bronze}/payments"), "_SUCCESS").unlink()
+    assert "half written" in failure_of(run_silver, spark, lake, tables)["payments"].error
+    assert file_versions(lake.silver) == before
+    run_bronze(spark, lake, stopped, tables)
+    assert [outcome.rows for outcome in run_silver(spark, lake, tables)] == [2]
+
+
+def test_batches_without_positions_still_count_in_the_order_of_their_loads(spark, lake):
+    for loaded_at, status, size in ((MORNING, "created", 1), (EVENING, "shipped", 500)):
+        rows = raw_rows(spark, ORDERS, [order(f"o{number}", order_status=status) for number in range(size)])
+        append_batch(rows.drop("file_row").coalesce(1), f"{lake.bronze}/orders", Batch.start(loaded_at), "orders.csv")
+    run_silver(spark, lake, TABLES.only("orders"))
+    assert values(read_silver(spark, lake, ORDERS).where("order_id = 'o0'"), "order_status") == [("created",)]
+
+
+def test_a_failure_in_the_write_stage_leaves_all_previous_tables(spark, lake):
+    first, second = f"{lake.gold}/first", f"{lake.gold}/second"
+    write_tables({first: spark.range(1), second: spark.range(1)})
+    with pytest.raises(Exception, match="no space"):
+        write_tables({first: spark.range(5), second: spark.range(5).where("id < 4 OR raise_error('no space')")})
+    assert values(read_table(spark, first)) == values(read_table(spark, second)) == [(0,)]
+    assert values(write_table(read_table(spark, first).selectExpr("id + 1 AS id"), first)) == [(1,)]
+
+
+def test_a_stop_while_a_table_is_swapped_loses_no_row(spark, lake, monkeypatch):
+    def stop_after_one_file(spark, source, target):
+        part = next(Path(source).glob("part-*"))
+        part.rename(Path(target, part.name))
+        raise OSError("stopped")
+
+    path, newer = f"{lake.gold}/table", spark.range(10, 20, numPartitions=3)
+    write_table(spark.range(1), path)
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
+        patched.setattr(files, "move_table", stop_after_one_file)
+        write_table(newer, path)
+    assert values(read_table(spark, path)) == values(newer)
+    with pytest.raises(Exception, match="no space"):
+        write_table(spark.range(5).where("id < 4 OR raise_error('no space')"), path)
+    assert values(spark.read.parquet(path)) == values(newer)
+
+
 def test_a_half_written_table_is_not_read(spark, lake):
     write_file(f"{lake.silver}/orders/part-0.parquet", "one task finished")
     write_file(f"{lake.silver}/orders/_temporary/0/part-1.parquet", "another did not")
