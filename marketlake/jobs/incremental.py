@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlake.cleaning.history import daily_snapshots
 from marketlake.cleaning.tables import ORDERS
 from marketlake.functions.sql import one_of
-from marketlake.jobs.gold import load_mart, stored_facts
-from marketlake.jobs.silver import quarantined, read_silver
+from marketlake.jobs.gold import stored_facts
+from marketlake.jobs.silver import quarantined
 from marketlake.operators.dedup import keep_first
 from marketlake.operators.frames import derive, project, union_all
-from marketlake.operators.joins import broadcast_if_small, lookup
+from marketlake.operators.joins import among, broadcast_if_small
 from marketlake.operators.reuse import cached, checkpoint
 from marketlake.operators.rules import passing
 from marketlake.plans.facts import Facts
@@ -51,10 +51,10 @@ def daily_sales_table(spark: SparkSession, lake: Lake) -> MonthlyTable:
 
 def start_incremental(spark: SparkSession, lake: Lake) -> None:
     """File the orders and the daily sales that a full run has stored by month. Their rows stay the same."""
-    if (orders := orders_table(spark, lake)).is_unpartitioned():
-        orders.write(checkpoint(read_silver(spark, lake, ORDERS)))
-    if (mart := daily_sales_table(spark, lake)).is_unpartitioned():
-        mart.write(checkpoint(load_mart(spark, lake, "daily_sales")))
+    for table in (orders_table(spark, lake), daily_sales_table(spark, lake)):
+        table.recover()
+        if table.is_unpartitioned():
+            table.write(table.read())
 
 
 def backfill_orders(extracts: DataFrame, lake: Lake) -> DataFrame:
@@ -77,6 +77,8 @@ def merge_orders(extracts: DataFrame, lake: Lake) -> list[str]:
     An order's passing row from the latest ingestion date replaces the stored one, unless that is from a later
     date still, so extracts may be merged twice or out of order. Nothing is deleted. The days are noted before
     the table changes, since afterwards nothing tells which day a moved order has left.
+
+    Whole rows are read only from the months that are rewritten. Of all others, only the order ids are scanned.
     """
     spark = extracts.sparkSession
     table = orders_table(spark, lake)
@@ -88,14 +90,14 @@ def merge_orders(extracts: DataFrame, lake: Lake) -> list[str]:
     _quarantine(checked, lake, dates)
 
     offered = passing(checked).withColumnRenamed("ingestion_date", "last_ingestion_date")
-    listed = broadcast_if_small(offered.select("order_id"))
-    known = table.read().join(listed, "order_id", "left_semi")
+    listed = checkpoint(offered.select("order_id").distinct())
+    known = among(table.read(table.months_holding(listed, "order_id")), listed, "order_id")
     merged = checkpoint(_newest_versions(known, offered))
 
     moments = merged.selectExpr("explode(array(order_purchase_timestamp, _stored_purchase)) AS moment").dropna()
     days = _note_days(spark, lake, dates, calendar_values(moments, "date(moment)"))
     months = _months_of(days)
-    untouched = table.read(months).join(listed, "order_id", "left_anti")
+    untouched = table.read(months).join(broadcast_if_small(listed), "order_id", "left_anti")
     table.replace_months(untouched.unionByName(merged.drop("_stored_purchase")), months)
     return days
 
@@ -128,7 +130,8 @@ def refresh_daily_sales(spark: SparkSession, lake: Lake, days: Sequence[str], fa
     """Recompute the given `yyyy-MM-dd` days of the stored daily sales mart, and return the whole mart.
 
     A day that is left without orders disappears. Orders come from the merged table, and their customers,
-    payments and items from the stored Silver tables or from other `facts`.
+    payments and items from the stored Silver tables or from other `facts`. The other days of a touched month are
+    written again with the values that they had.
     """
     mart, months = daily_sales_table(spark, lake), _months_of(days)
     mart.recover()
@@ -141,13 +144,12 @@ def refresh_daily_sales(spark: SparkSession, lake: Lake, days: Sequence[str], fa
 
 
 def _narrowed_to(orders: DataFrame, facts: Facts) -> Facts:
-    """The facts of just these orders, so that the rest of the history is neither summed nor joined."""
+    """The facts of just these orders, so that the rest of the history is dropped at the scan and never shuffled."""
     links = {"customers": "customer_id", "order_items": "order_id", "payments": "order_id"}
-    keys = broadcast_if_small(project(orders, "order_id", "customer_id"))
 
     def table(name: str) -> DataFrame:
         if name in links:
-            return lookup(facts.stored(name), keys.select(links[name]), links[name], how="left_semi")
+            return among(facts.stored(name), orders, links[name])
         return orders if name == ORDERS.name else facts.stored(name)
 
     return Facts(table, raw=set(facts.raw) - {ORDERS.name})

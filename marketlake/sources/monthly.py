@@ -10,8 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlake.functions.dates import month_of
 from marketlake.functions.sql import one_of
 from marketlake.operators.frames import derive
+from marketlake.operators.joins import among
 from marketlake.sources import files
-from marketlake.sources.tables import read_table, replace_partitions, write_table
+from marketlake.sources.tables import (
+    calendar_values,
+    finish_replacing,
+    read_table,
+    replace_partitions,
+    write_table,
+    write_tables,
+)
 
 _MONTH = "month"
 
@@ -30,14 +38,17 @@ class MonthlyTable:
     dated_by: str
 
     def write(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        writer = self._by_month(rows).write.options(**files.MARK_SUCCESS, partitionOverwriteMode="static")
-        writer.parquet(self.path, "overwrite", partitionBy=_MONTH)
+        """Replace the whole table by `rows`, which may derive from it."""
+        write_tables({self.path: self._by_month(rows)}, _MONTH)
 
     def read(self, months: Sequence[str] | None = None) -> DataFrame:
-        rows = read_table(self.spark, self.path, f"{self.schema}, {_MONTH} STRING", partitions=True)
+        rows = self._filed()
         return (rows if months is None else rows.where(one_of(_MONTH, months))).drop(_MONTH)
 
+    def months_holding(self, keys: DataFrame, key: str) -> list[str]:
+        """The months with a row whose `key` is among `keys`. The key column serves as the index; no other is read."""
+        return calendar_values(among(self._filed().select(key, _MONTH), keys, key), _MONTH)
+
     def replace_months(self, rows: DataFrame, months: Sequence[str]) -> None:
         """Make `rows`, which may derive from this table, the whole content of the given months."""
         if self.is_unpartitioned():
@@ -47,7 +58,8 @@ class MonthlyTable:
         self.recover()
 
     def recover(self) -> None:
-        """Move pending months, if there are any, into place."""
+        """Move a pending table or pending months, if there are any, into place."""
+        finish_replacing(self.spark, self.path)
         if months := files.read_note(self.spark, self._pending_months).split():
             staged = read_table(self.spark, self._staged_rows, f"{self.schema}, {_MONTH} STRING")
             replace_partitions(staged, self.path, _MONTH, months)
@@ -65,6 +77,9 @@ class MonthlyTable:
     def _pending_months(self) -> str:
         return f"{self.path}/_pending/months"
 
+    def _filed(self) -> DataFrame:
+        return read_table(self.spark, self.path, f"{self.schema}, {_MONTH} STRING", partitions=True)
+
     def _by_month(self, rows: DataFrame) -> DataFrame:
         """Rebalancing avoids a file per task and month, and still spreads a large month over many tasks."""
         return derive(rows, **{_MONTH: month_of(self.dated_by)}).hint("rebalance", _MONTH)

@@ -6,10 +6,12 @@ from datetime import date, datetime
 import pytest
 
 from marketlake.jobs import incremental
+from marketlake.operators import joins
+from marketlake.operators.frames import from_rows
 from marketlake.plans.marts import daily_sales
 from marketlake.sources import monthly
 from marketlake.sources.tables import write_table
-from tests.support import facts_from, file_versions, order, order_extracts, payment, values
+from tests.support import customer, facts_from, file_versions, item, order, order_extracts, payment, values, work_done
 
 MONDAY, TUESDAY = datetime(2024, 9, 2), datetime(2024, 9, 3)
 LOADS = {
@@ -71,6 +73,32 @@ def test_a_refresh_rewrites_only_touched_months_and_drops_emptied_days(spark, la
     assert all(before) and list(map(file_versions, january)) == before
 
 
+def test_untouched_months_are_not_read_whole_or_shuffled_even_without_broadcasts(spark, lake, configure, monkeypatch):
+    """January's files lose their other columns' types, so reading whole rows there would fail."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 0)
+    names = [f"old-{number}" for number in range(5000)]
+    facts = facts_from(
+        spark,
+        orders=[order("moves", "2024-02-10"), *(order(name, "2024-01-05") for name in names)],
+        payments=[payment(name, "2") for name in ["moves", *names]],
+        order_items=[item(name, "1") for name in names],
+        customers=[customer(name, name) for name in names],
+    )
+    incremental.orders_table(spark, lake).write(facts.silver("orders"))
+    incremental.daily_sales_table(spark, lake).write(daily_sales(facts))
+    spoilt = from_rows(spark, [(name, [0]) for name in names], "order_id STRING, order_status ARRAY<INT>")
+    spoilt.write.parquet(f"{lake.silver}/orders/month=2024-01", "overwrite")
+    with pytest.raises(Exception, match="month=2024-01"):
+        incremental.orders_table(spark, lake).read().collect()
+
+    with work_done(spark) as work:
+        mart = incremental.refresh_daily_sales(spark, lake, merge(spark, lake, TUESDAY), facts)
+    assert 0 < work["shuffled_records"] < 200
+    days = values(mart, "order_purchase_date", "total_payment_value")
+    assert days == [(date(2024, 1, 5), 10_000), (date(2024, 3, 2), 2)]
+
+
 def test_a_merge_that_stops_while_swapping_partitions_loses_nothing(spark, lake, facts, monkeypatch):
     def stop_midway(frame, path, column, months):
         for month in months:
