@@ -8,10 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators.dedup import keep_first
-from marketlake.operators.frames import from_rows
-from marketlake.operators.joins import broadcast_if_small, find_skew, lookup
+from marketlake.operators.frames import derive
 from marketlake.sources import files
-from marketlake.sources.tables import write_table
 
 _VERSION = "micro_batch"
 
@@ -29,51 +27,57 @@ def micro_batch_folder(spark: SparkSession, path: str, micro_batch: int) -> str:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One folder of changed rows per micro-batch; the newest row for the same `keys` counts.
+    """Folders of changed rows, in which the newest row for the same `keys` counts.
 
-    An upsert writes only what changed, and a replayed micro-batch overwrites only its own folder. Every
-    `full_every` micro-batches the whole table is written too, so that readers never go back further than that.
+    An upsert writes only what changed. Whenever `fan_in` folders of one tier are complete they are merged into one
+    of the next, so a row is rewritten, and a reader opens folders, only logarithmically often. Each tier cycles
+    through twice that many folder names, so superseded folders are overwritten and the table does not pile up.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
-    full_every: int = 20
+    fan_in: int = 8
 
     def read(self) -> DataFrame:
         """The table after the last finished upsert."""
         finished = files.partition_values(self.spark, self._finished, _VERSION)
         return self.before(max(map(int, finished), default=-1) + 1)
 
-    def before(self, micro_batch: int, named: DataFrame | None = None) -> DataFrame:
-        """The table as a micro-batch finds it, also on a replay; with `named`, only rows whose first key is in it."""
-        if micro_batch == 0:
-            return from_rows(self.spark, [], self.schema)
-        covered = micro_batch // self.full_every * self.full_every
-        folders = [self._folder("full", covered - 1)] if covered else []
-        folders += [self._folder("changes", number) for number in range(covered, micro_batch)]
-        reader = self.spark.read.schema(f"{self.schema}, {_VERSION} BIGINT").option("basePath", self.path)
-        versions = reader.parquet(*folders).drop("kind")
-        if named is not None:
-            key, *rest = self.keys
-            skew = find_skew(versions, key, rest) if rest else None
-            versions = lookup(versions, broadcast_if_small(named.select(key)), key, skew=skew, how="left_semi")
-        return keep_first(versions, self.keys, [f"{_VERSION} DESC"]).drop(_VERSION)
-
-    def upsert(self, changes: DataFrame, micro_batch: int) -> DataFrame:
-        """Store a micro-batch's rows, one per key, and return them. Every micro-batch must call this."""
+    def before(self, micro_batch: int) -> DataFrame:
+        """The table as a micro-batch finds it, also on a replay."""
+        folders, tier, written = [], 0, micro_batch
+        while written:
+            folders += self._folders(tier, written - written % self.fan_in, written)
+            tier, written = tier + 1, written // self.fan_in
+        return self._newest(folders).drop(_VERSION)
+
+    def upsert(self, changes: DataFrame, micro_batch: int) -> None:
+        """Store a micro-batch's rows, one per key. Every micro-batch must call this; a finished one is left alone."""
         finished = f"{self._finished}/{micro_batch_folder(self.spark, self._finished, micro_batch)}"
-        stored = write_table(changes, self._folder("changes", micro_batch))
-        if (micro_batch + 1) % self.full_every == 0:
-            unchanged = self.before(micro_batch).join(stored, list(self.keys), "left_anti")
-            write_table(unchanged.unionByName(stored), self._folder("full", micro_batch))
+        if files.exists(self.spark, finished):
+            # A stream commits its state only once all its rows have been computed.
+            changes.write.format("noop").mode("append").save()
+            return
+        tier, written = 0, micro_batch + 1
+        self._write(derive(changes, **{_VERSION: f"{micro_batch}L"}), tier, written)
+        while written % self.fan_in == 0:
+            merged = self._newest(self._folders(tier, written - self.fan_in, written))
+            tier, written = tier + 1, written // self.fan_in
+            self._write(merged, tier, written)
         files.write_note(self.spark, finished, "")
-        return stored
 
     @property
     def _finished(self) -> str:
         return f"{self.path}/finished"
 
-    def _folder(self, kind: str, micro_batch: int) -> str:
-        return f"{self.path}/kind={kind}/{_VERSION}={micro_batch}"
+    def _folders(self, tier: int, first: int, end: int) -> list[str]:
+        return [f"{self.path}/tier-{tier}/{number % (2 * self.fan_in)}" for number in range(first, end)]
+
+    def _write(self, rows: DataFrame, tier: int, written: int) -> None:
+        rows.write.parquet(self._folders(tier, written - 1, written)[0], "overwrite")
+
+    def _newest(self, folders: Sequence[str]) -> DataFrame:
+        versions = self.spark.read.schema(f"{self.schema}, {_VERSION} BIGINT").parquet(*folders)
+        return keep_first(versions, self.keys, [f"{_VERSION} DESC"])

@@ -1,8 +1,8 @@
 """Daily orders and revenue, kept current from separate streams of orders and payments.
 
-A stream-to-stream join would buffer every payment and could not take an order back when an earlier record of
-it arrives late. Instead a ledger holds one fixed-size row per order. Each micro-batch folds its events into
-the rows of the orders it names, and moves those orders' contributions from their old day to their new one.
+Joining payments to orders could not take an order back when an earlier record of it arrives late. Instead each
+micro-batch recalls the events of the orders that it names from the state store, folds them without and with the
+new ones, and moves those orders' contributions from their old day to their new one.
 """
 
 from __future__ import annotations
@@ -14,20 +14,17 @@ from marketlake.cleaning.cleaner import silver_rows, typed
 from marketlake.cleaning.tables import ORDERS, PAYMENTS
 from marketlake.functions.money import total
 from marketlake.operators.frames import aggregate, derive, project, union_all
-from marketlake.operators.reuse import cached
 from marketlake.operators.rules import with_verdict
 from marketlake.sources.bronze import FILE_ROW
 from marketlake.sources.keyed import KeyedTable
 from marketlake.sources.lake import Lake, folder
+from marketlake.streaming.history import with_history
 from marketlake.streaming.runner import start
 
 _DAY = "order_purchase_date"
 _DAYS_SCHEMA = (
     f"{_DAY} DATE, total_orders BIGINT, delivered_orders BIGINT, paid_orders BIGINT, total_payment_value DOUBLE"
 )
-_LEDGER_SCHEMA = (
-    f"order_id STRING, {FILE_ROW} BIGINT, {_DAY} DATE, is_delivered BOOLEAN, is_paid BOOLEAN, payment_value DOUBLE"
-)
 
 
 def read_daily_revenue(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -36,9 +33,17 @@ def read_daily_revenue(spark: SparkSession, lake: Lake) -> DataFrame:
 
 
 def stream_daily_revenue(
-    raw_orders: DataFrame, raw_payments: DataFrame, lake: Lake, checkpoint_path: str, every: str | None = None
+    raw_orders: DataFrame,
+    raw_payments: DataFrame,
+    lake: Lake,
+    checkpoint_path: str,
+    every: str | None = None,
+    salts: int = 4,
 ) -> StreamingQuery:
-    """Upsert the days that each micro-batch changes. A payment waits in the ledger until its order arrives."""
+    """Upsert the days that each micro-batch changes. A payment waits in the state until its order arrives.
+
+    Raise `salts` if single order ids flood the streams.
+    """
     orders = project(
         with_verdict(typed(ORDERS, raw_orders, [FILE_ROW]), ORDERS.rules).where("order_id IS NOT NULL"),
         "order_id",
@@ -49,42 +54,36 @@ def stream_daily_revenue(
     payments = project(silver_rows(PAYMENTS, raw_payments), "order_id", "payment_value", is_paid="true")
 
     def apply(events: DataFrame, micro_batch: int) -> None:
-        spark = events.sparkSession
-        ledger = KeyedTable(spark, folder(lake.silver, "order_ledger"), _LEDGER_SCHEMA, ["order_id"])
-        days = _days_table(spark, lake)
-        with cached(_fold(events)) as arrived, cached(ledger.before(micro_batch, arrived)) as before:
-            after = ledger.upsert(_fold(before.unionByName(arrived)), micro_batch)
-            moves = derive(_contributions(after, 1).unionByName(_contributions(before, -1)), changed="true")
-            days.upsert(_changed_days(union_all([days.before(micro_batch), moves])), micro_batch)
+        days = _days_table(events.sparkSession, lake)
+        signed = derive(events, sign="explode(if(is_new, array(1), array(1, -1)))")
+        days.upsert(_changed_days(union_all([days.before(micro_batch), _moves(signed)])), micro_batch)
 
-    return start(union_all([orders, payments]), apply, checkpoint_path, every)
+    named = raw_orders.select("order_id").union(raw_payments.select("order_id"))
+    return start(with_history(union_all([orders, payments]), named, "order_id", salts), apply, checkpoint_path, every)
 
 
 def _days_table(spark: SparkSession, lake: Lake) -> KeyedTable:
     return KeyedTable(spark, folder(lake.gold, "live_daily_revenue"), _DAYS_SCHEMA, [_DAY])
 
 
-def _fold(entries: DataFrame) -> DataFrame:
-    """Events or ledger rows as one ledger row per order. It has no day unless its earliest record passes."""
-    return aggregate(
-        entries,
-        ["order_id"],
-        file_row=f"min({FILE_ROW})",
+def _moves(signed: DataFrame) -> DataFrame:
+    """What each order adds to its day now, and takes back from before. It has none unless its first record passes."""
+    folded = aggregate(
+        signed,
+        ["order_id", "sign"],
         order_purchase_date=f"min_by({_DAY}, {FILE_ROW})",
         is_delivered=f"min_by(is_delivered, {FILE_ROW})",
         is_paid="bool_or(is_paid) IS TRUE",
         payment_value=total("payment_value"),
     )
-
-
-def _contributions(ledger_rows: DataFrame, sign: int) -> DataFrame:
     return project(
-        ledger_rows.where(f"{_DAY} IS NOT NULL"),
+        folded.where(f"{_DAY} IS NOT NULL"),
         _DAY,
-        total_orders=f"bigint({sign})",
-        delivered_orders=f"{sign} * bigint(is_delivered)",
-        paid_orders=f"{sign} * bigint(is_paid)",
-        total_payment_value=f"{sign} * payment_value",
+        total_orders="bigint(sign)",
+        delivered_orders="sign * bigint(is_delivered)",
+        paid_orders="sign * bigint(is_paid)",
+        total_payment_value="sign * payment_value",
+        changed="true",
     )
 
 

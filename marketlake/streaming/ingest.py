@@ -3,58 +3,99 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.cleaning.cleaner import clean
 from marketlake.cleaning.specs import TableSpec
-from marketlake.functions.sql import literal
+from marketlake.functions.csv_text import NO_HEADER
+from marketlake.jobs.bronze import file_statuses, log_files
 from marketlake.jobs.silver import store
-from marketlake.jobs.stages import SUCCESS
-from marketlake.operators.frames import aggregate, derive, project
-from marketlake.sources.bronze import Batch, append_batch, utc_now, without_missing_markers
-from marketlake.sources.files import read_note
+from marketlake.operators.frames import aggregate, derive, from_rows, project
+from marketlake.sources.bronze import Batch, append_batch, utc_now, with_file_row, without_missing_markers
+from marketlake.sources.csv_files import PART_ROW, SOURCE_PART, Inspection, inspect_csv
+from marketlake.sources.files import literal_path, read_note
 from marketlake.sources.keyed import micro_batch_folder
 from marketlake.sources.lake import Lake, folder
-from marketlake.sources.logs import log_ingestion
 from marketlake.streaming.runner import start
 
+# What a file stream knows of each file. `_arrival` sorts files by their modification time.
+_ARRIVAL = {
+    "source_file_name": "url_decode(replace(_metadata.file_name, '+', '%2B'))",
+    "ingestion_timestamp": "convert_timezone('UTC', localtimestamp())",
+    "_arrival": "lpad(unix_millis(_metadata.file_modification_time), 19, '0')",
+}
+
+# If one path of a micro-batch looks like a pattern, Spark's file source reads all the others twice.
+_READ_ONCE = """NOT _metadata.file_path RLIKE '[*]|%(3F|5B|5C|5D|7B|7D)'
+    OR raise_error('a streamed path must not hold wildcards or brackets: ' || _metadata.file_path)"""
+
 
 def stream_to_bronze(
     files: DataFrame, lake: Lake, table: str, checkpoint_path: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each micro-batch of a file stream to a Bronze table exactly once, and log its rows per file.
+    """Append each micro-batch of `arriving_files` to a Bronze table exactly once, and log its rows per file.
 
-    The batch id is the stream's id and the micro-batch's number, and the time is the micro-batch's own. Spark keeps
-    all three in the checkpoint, so a replay finds its own folder again, even after midnight.
+    Rows keep their own `file_row`, or else get their place: by the time and name of their file, then within it.
     """
 
     def append(rows: DataFrame, micro_batch: int) -> None:
-        first = rows.select("ingestion_timestamp").first()
-        if first is None:
-            return
-        stream_id = json.loads(read_note(rows.sparkSession, f"{checkpoint_path}/metadata"))["id"]
-        batch = Batch.start(first.ingestion_timestamp, batch_id=f"stream_{stream_id}_{micro_batch:08d}")
-        stored = append_batch(rows, folder(lake.bronze, table), batch)
-        lines = project(
-            aggregate(stored, ["source_file_name"], records="count(*)"),
-            table_name=literal(table),
-            source_file="source_file_name",
-            rows_ingested="records",
-            status=literal(SUCCESS),
-            error_message="string(NULL)",
-            batch_id=literal(batch.id),
-            ingestion_timestamp=literal(batch.loaded_at),
-        )
-        log_ingestion(lines, lake, batch.id)
-
-    stamped = derive(
-        without_missing_markers(files),
-        source_file_name="_metadata.file_name",
-        ingestion_timestamp="convert_timezone('UTC', localtimestamp())",
-    )
-    return start(stamped, append, checkpoint_path, every)
+        if batch := _batch_of(rows, checkpoint_path, micro_batch):
+            stored = append_batch(rows, folder(lake.bronze, table), batch)
+            counts = aggregate(stored, ["source_file_name"], records="count(*)", defect="string(NULL)")
+            log_files(file_statuses(counts, file_name="source_file_name"), lake, table, batch)
+
+    arrived = derive(files.where(_READ_ONCE), **_ARRIVAL, **{PART_ROW: "_metadata.row_index"})
+    placed = derive(arrived, **{SOURCE_PART: "_arrival || source_file_name"}).drop("_arrival")
+    return start(without_missing_markers(with_file_row(placed)), append, checkpoint_path, every)
+
+
+def stream_csv_to_bronze(
+    spark: SparkSession,
+    inbox: str,
+    columns: Sequence[str],
+    lake: Lake,
+    table: str,
+    checkpoint_path: str,
+    every: str | None = None,
+    files_per_batch: int = 1000,
+) -> StreamingQuery:
+    """Like `stream_to_bronze`, for the `columns` of the headed CSV files that appear in a folder.
+
+    The stream only lists the files; they are read like any CSV source, each by its own header. A broken file is
+    logged as FAILED, contributes none of its records and blocks no other.
+    """
+
+    def append(listing: DataFrame, micro_batch: int) -> None:
+        if batch := _batch_of(listing, checkpoint_path, micro_batch):
+            arrived = listing.select("file", "source_file_name", "_arrival").distinct().collect()
+            found = inspect_csv(spark, [literal_path(row.file) for row in arrived])
+            listed = from_rows(spark, arrived, "file STRING, source_file_name STRING, _arrival STRING")
+            defect = f"if(header IS NULL, '{NO_HEADER}', defect)"
+            verdicts = derive(listed.join(found.verdicts, "file", "left"), defect=defect)
+            if not verdicts.where("defect IS NULL AND records > 0").isEmpty():
+                rows = Inspection(found.texts, verdicts).rows(columns, "source_file_name", "_arrival")
+                placed = derive(rows, **{SOURCE_PART: f"_arrival || {SOURCE_PART}"}).drop("_arrival")
+                append_batch(without_missing_markers(with_file_row(placed)), folder(lake.bronze, table), batch)
+            log_files(file_statuses(verdicts, file_name="source_file_name"), lake, table, batch)
+
+    reader = spark.readStream.format("binaryFile").option("maxFilesPerTrigger", files_per_batch)
+    files = reader.schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY").load(inbox)
+    return start(project(files, file="_metadata.file_path", **_ARRIVAL), append, checkpoint_path, every)
+
+
+def _batch_of(rows: DataFrame, checkpoint_path: str, micro_batch: int) -> Batch | None:
+    """The Bronze batch of a micro-batch with rows.
+
+    Its id is the stream's id and the micro-batch's number, and its time is the micro-batch's own. Spark keeps all
+    three in the checkpoint, so a replay finds its own folder again, even after midnight.
+    """
+    if (first := rows.select("ingestion_timestamp").first()) is None:
+        return None
+    stream_id = json.loads(read_note(rows.sparkSession, f"{checkpoint_path}/metadata"))["id"]
+    return Batch.start(first.ingestion_timestamp, batch_id=f"stream_{stream_id}_{micro_batch:08d}")
 
 
 def stream_to_silver(

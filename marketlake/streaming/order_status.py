@@ -1,7 +1,7 @@
 """Each order's current status and its changes, kept current from a stream of repeated order extracts.
 
 A late extract can fall between two earlier ones and change the count of changes, so no running summary is
-enough. Every sighting is kept in a narrow table, and the orders named by a micro-batch are summarised again.
+enough. Every sighting is kept in the state store, and the orders named by a micro-batch are summarised again.
 """
 
 from __future__ import annotations
@@ -17,12 +17,12 @@ from marketlake.operators.rules import without_failures
 from marketlake.sources.bronze import FILE_ROW
 from marketlake.sources.keyed import KeyedTable
 from marketlake.sources.lake import Lake, folder
+from marketlake.streaming.history import with_history
 from marketlake.streaming.runner import start
 
 # The most sightings of one order that a single task compares with each other.
 STRETCH_ROWS = 10_000
 
-_SIGHTINGS_SCHEMA = f"order_id STRING, order_status STRING, ingestion_timestamp TIMESTAMP_NTZ, {FILE_ROW} BIGINT"
 _SCHEMA = (
     "order_id STRING, first_status STRING, current_status STRING, status_changes BIGINT,"
     " status_since TIMESTAMP_NTZ, last_seen TIMESTAMP_NTZ"
@@ -35,20 +35,20 @@ def order_status_table(spark: SparkSession, lake: Lake) -> KeyedTable:
 
 
 def stream_order_status(
-    extracts: DataFrame, lake: Lake, checkpoint_path: str, every: str | None = None
+    extracts: DataFrame, lake: Lake, checkpoint_path: str, every: str | None = None, salts: int = 4
 ) -> StreamingQuery:
-    """Upsert the orders that each micro-batch names. Rows that fail the order rules are ignored."""
-    arrival = ["ingestion_timestamp", FILE_ROW]
-    sighting = ["order_id", "order_status", *arrival]
+    """Upsert the orders that each micro-batch names. Rows that fail the order rules are ignored.
+
+    Raise `salts` if single order ids flood the extracts.
+    """
 
-    def upsert(arrived: DataFrame, micro_batch: int) -> None:
-        spark = arrived.sparkSession
-        sightings = KeyedTable(spark, folder(lake.silver, "order_sightings"), _SIGHTINGS_SCHEMA, sighting)
-        named = sightings.upsert(arrived, micro_batch).select("order_id").distinct()
-        order_status_table(spark, lake).upsert(status_summary(sightings.before(micro_batch + 1, named)), micro_batch)
+    def upsert(sightings: DataFrame, micro_batch: int) -> None:
+        order_status_table(sightings.sparkSession, lake).upsert(status_summary(sightings), micro_batch)
 
+    arrival = ["ingestion_timestamp", FILE_ROW]
     valid = without_failures(typed(ORDERS, extracts, arrival), ORDERS.rules)
-    return start(project(valid, *sighting), upsert, checkpoint_path, every)
+    arrived = project(valid, "order_id", "order_status", *arrival)
+    return start(with_history(arrived, arrived, "order_id", salts), upsert, checkpoint_path, every)
 
 
 def status_summary(sightings: DataFrame, stretch_rows: int = STRETCH_ROWS) -> DataFrame:

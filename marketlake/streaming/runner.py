@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.session import unless_set
-from marketlake.sources.csv_files import CSV_QUOTING
 
 # A repeat must be removed however late it comes, so state has no watermark and has to live on disk.
 STATE_SETTINGS = {
@@ -19,18 +18,11 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_FORMAT_OPTIONS = {
-    "parquet": {},
-    "csv": {**CSV_QUOTING, "header": "true", "multiLine": "true", "enforceSchema": "false"},
-}
-
 
-def arriving_files(
-    spark: SparkSession, path: str, schema: str, file_format: str = "parquet", files_per_batch: int | None = None
-) -> DataFrame:
-    """The rows of the Parquet or headed CSV files that appear in a folder, as a stream with a declared schema."""
-    reader = spark.readStream.format(file_format).schema(schema).options(**_FORMAT_OPTIONS[file_format])
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).load(path)
+def arriving_files(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """The rows of the Parquet files that appear in a folder, as a stream with a declared schema."""
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
 
 def start(

@@ -3,25 +3,40 @@
 from __future__ import annotations
 
 import itertools
+import os
 import random
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
+import pyarrow.csv
+import pyarrow.parquet
 import pytest
 
 from marketlake.cleaning.cleaner import clean
-from marketlake.cleaning.tables import ORDERS, ORDER_ITEMS, PAYMENTS
+from marketlake.cleaning.tables import ORDERS, ORDER_ITEMS, PAYMENTS, TABLES
 from marketlake.jobs.bronze import audit_bronze
-from marketlake.jobs.silver import read_checked
+from marketlake.jobs.silver import read_checked, read_silver, run_silver
 from marketlake.operators.frames import from_rows
 from marketlake.sources.bronze import AUDIT_SCHEMA, read_history, utc_now
 from marketlake.sources.keyed import KeyedTable
+from marketlake.sources.logs import INGESTION_LOG
 from marketlake.streaming.daily_revenue import read_daily_revenue, stream_daily_revenue
-from marketlake.streaming.ingest import stream_to_bronze, stream_to_silver
+from marketlake.streaming.ingest import stream_csv_to_bronze, stream_to_bronze, stream_to_silver
 from marketlake.streaming.order_status import order_status_table, status_summary, stream_order_status
 from marketlake.streaming.runner import STATE_SETTINGS, arriving_files
 from marketlake.streaming.seller_totals import seller_totals_table, stream_seller_totals
-from tests.support import facts_from, file_versions, item, order, order_extracts, payment, raw_rows, values, write_file
+from tests.support import (
+    facts_from,
+    file_versions,
+    item,
+    order,
+    order_extracts,
+    payment,
+    raw_rows,
+    values,
+    work_done,
+    write_file,
+)
 
 
 @pytest.fixture
@@ -52,8 +67,8 @@ def forget_last_commit(checkpoint_path):
 
 def test_bronze_holds_each_arriving_row_exactly_once(spark, lake, checkpoint_path):
     def catch_up():
-        files = arriving_files(spark, lake.raw, "a STRING, b STRING", "csv", files_per_batch=1)
-        stream_to_bronze(files, lake, "things", checkpoint_path).awaitTermination()
+        query = stream_csv_to_bronze(spark, lake.raw, ["a", "b"], lake, "things", checkpoint_path, files_per_batch=1)
+        query.awaitTermination()
 
     write_file(f"{lake.raw}/first.csv", 'a,b\n1,"x\ny"\n1,"x\ny"\n')
     catch_up()
@@ -68,7 +83,53 @@ def test_bronze_holds_each_arriving_row_exactly_once(spark, lake, checkpoint_pat
     ]
     for loaded_at, day in values(stored, "ingestion_timestamp", "ingestion_date"):
         assert loaded_at.date() == day and abs(utc_now() - loaded_at) < timedelta(minutes=30)
-    assert values(audit_bronze(spark, lake, ["things"])) == [("things", 2, 3, 2, 3)]
+    assert values(audit_bronze(spark, lake, ["things"])) == [("things", 2, 3, 3, 3)]
+
+
+def test_streamed_csv_is_stored_unchanged_and_a_broken_file_is_logged(spark, lake, checkpoint_path):
+    texts = {"sound [1]+%.csv": 'b,a\r\n"x\r\ny",1\r\n', "wide.csv": "a,b\n1,2,3\n", "open.csv": 'a,b\n1,"x\n2,y\n'}
+    for name, text in {**texts, "blank.csv": "\n"}.items():
+        write_file(f"{lake.raw}/{name}", text)
+    stream_csv_to_bronze(spark, lake.raw, ["a", "b"], lake, "things", checkpoint_path).awaitTermination()
+    assert values(read_history(spark, f"{lake.bronze}/things", "a STRING, b STRING"), "a", "b") == [("1", "x\r\ny")]
+    assert values(INGESTION_LOG.read(spark, lake), "status", "source_file", "rows_ingested") == [
+        *(("FAILED", name, 0) for name in ("blank.csv", "open.csv", "wide.csv")), ("SUCCESS", "sound [1]+%.csv", 1),
+    ]
+
+
+@pytest.mark.parametrize("file_format", ["csv", "parquet"])
+def test_silver_keeps_the_first_streamed_record(spark, lake, checkpoint_path, file_format):
+    """The first record of o0 is in the smallest file, whose name sorts last."""
+
+    def arrive(name, status, size, second):
+        rows = [order(f"o{number}", order_status=status) for number in range(size)] + [order("o0")]
+        table, path = raw_rows(spark, ORDERS, rows).drop("file_row").toArrow(), write_file(f"{lake.raw}/{name}", "")
+        (pyarrow.csv.write_csv if file_format == "csv" else pyarrow.parquet.write_table)(table, path)
+        os.utime(path, (second, second))
+
+    def catch_up():
+        target = lake, "orders", checkpoint_path
+        if file_format == "csv":
+            return stream_csv_to_bronze(spark, lake.raw, list(ORDERS.columns), *target).awaitTermination()
+        schema = ", ".join(f"{name} STRING" for name in ORDERS.columns)
+        return stream_to_bronze(arriving_files(spark, lake.raw, schema), *target).awaitTermination()
+
+    arrive("z", "created", 1, 1000)
+    arrive("y", "approved", 300, 2000)
+    catch_up()
+    arrive("x", "shipped", 900, 3000)
+    catch_up()
+    run_silver(spark, lake, TABLES.only("orders"))
+    kept = read_silver(spark, lake, ORDERS).where("order_id IN ('o0', 'o1')")
+    assert values(kept, "order_id", "order_status") == [("o0", "created"), ("o1", "approved")]
+
+
+def test_a_path_that_would_be_read_twice_stops_the_stream(spark, lake, checkpoint_path, deliver):
+    stream = deliver(PAYMENTS, [payment("a", "1")])
+    part = next(Path(lake.raw, "payments").glob("part-*"))
+    part.with_name("copy[1].parquet").write_bytes(part.read_bytes())
+    with pytest.raises(Exception, match="brackets: file"):
+        stream_to_bronze(stream, lake, "payments", checkpoint_path).awaitTermination()
 
 
 def test_an_interrupted_micro_batch_is_written_again_with_its_own_time(spark, lake, checkpoint_path, deliver):
@@ -159,6 +220,52 @@ def test_a_late_extract_takes_its_place_in_an_orders_history(spark, lake, checkp
     ]
 
 
+def cost_of_a_small_batch(spark, inboxes, start):
+    """Run 25 micro-batches of 200 new orders each, and measure a 26th that names one old order."""
+
+    def deliver(ids, number):
+        for inbox, rows in inboxes.items():
+            pyarrow.parquet.write_table(rows(ids, number).toArrow(), write_file(f"{inbox}/{number}.parquet", ""))
+
+    for number in range(25):
+        deliver([f"o{number}-{place}" for place in range(200)], number)
+    assert (query := start()).awaitTermination(600) and query.lastProgress.batchId == 24
+    deliver(["o3-3"], 25)
+    with work_done(spark) as work:
+        start().awaitTermination()
+    return work["read_records"] + work["shuffled_records"]
+
+
+def test_a_small_batch_of_payments_does_not_read_the_history(spark, lake, checkpoint_path, configure):
+    def start():
+        streams = (arriving_files(spark, f"{lake.raw}/{spec.name}", spec.raw_schema, 1) for spec in (ORDERS, PAYMENTS))
+        return stream_daily_revenue(*streams, lake, checkpoint_path)
+
+    configure({"spark.sql.shuffle.partitions": "1"})
+    inboxes = {
+        f"{lake.raw}/orders": lambda ids, _: raw_rows(spark, ORDERS, map(order, ids)),
+        f"{lake.raw}/payments": lambda ids, value: raw_rows(spark, PAYMENTS, [payment(key, str(value)) for key in ids]),
+    }
+    assert 0 < cost_of_a_small_batch(spark, inboxes, start) < 100
+    assert values(read_daily_revenue(spark, lake)) == [(date(2024, 1, 10), 5000, 5000, 5000, 200 * sum(range(25)) + 25)]
+
+
+def test_a_small_extract_does_not_read_the_history(spark, lake, checkpoint_path, configure):
+    def extract(ids, number):
+        status = "delivered" if number == 25 else "shipped"
+        return order_extracts(spark, {datetime(2024, 9, number + 1): [order(key, order_status=status) for key in ids]})
+
+    def start():
+        extracts = arriving_files(spark, lake.raw, f"{ORDERS.raw_schema}, {AUDIT_SCHEMA}", 1)
+        return stream_order_status(extracts, lake, checkpoint_path)
+
+    configure({"spark.sql.shuffle.partitions": "1"})
+    assert 0 < cost_of_a_small_batch(spark, {lake.raw: extract}, start) < 100
+    stored = order_status_table(spark, lake).read()
+    assert stored.count() == 5000
+    assert values(stored.where("status_changes > 0"), "order_id", "first_status") == [("o3-3", "shipped")]
+
+
 def test_status_changes_are_counted_across_stretches(spark):
     chance = random.Random(2)
     rows = [
@@ -173,13 +280,14 @@ def test_status_changes_are_counted_across_stretches(spark):
     assert values(status_summary(from_rows(spark, rows, schema), stretch_rows=9)) == expected
 
 
-def test_a_keyed_table_keeps_the_newest_rows_across_full_copies(spark, lake):
-    table, expected = KeyedTable(spark, f"{lake.gold}/live", "name STRING, value INT", ["name"], full_every=2), {}
+def test_a_keyed_table_keeps_the_newest_rows_across_merges_and_reuses_its_folders(spark, lake):
+    table, expected = KeyedTable(spark, f"{lake.gold}/live", "name STRING, value INT", ["name"], fan_in=2), {}
     assert table.read().isEmpty()
-    for number, changes in enumerate([{"a": 1, "b": 1}, {"a": 2}, {}, {"c": None}, {"b": 5}]):
+    for number, changes in enumerate([{"a": 1, "b": 1, "old": 0}, {"a": 2}, {}, {"c": None}, {"b": 5}, {}, {"a": 7}]):
         table.upsert(from_rows(spark, changes.items(), table.schema), number)
         assert values(table.before(number)) == sorted(expected.items())
         expected |= changes
     assert values(table.read()) == sorted(expected.items())
+    assert len(list(Path(table.path, "tier-0").iterdir())) == 4
     with pytest.raises(ValueError, match="another checkpoint"):
         table.upsert(from_rows(spark, [], table.schema), 0)
