@@ -2,44 +2,60 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.jobs.gold import load_marts
 from marketlake.jobs.stages import SUCCESS, Outcome, attempt_all, conclude
 from marketlake.plans import analyses, measures, reports
+from marketlake.plans.slicers import Slicer, sliced
 from marketlake.sources.lake import Lake, folder
 from marketlake.sources.tables import write_table
 
-DATASETS: dict[str, Callable[[Callable[[str], DataFrame]], DataFrame]] = {
-    "kpi_sales": lambda mart: measures.evaluate(mart, measures.SALES),
-    "kpi_customers": lambda mart: measures.evaluate(mart, measures.CUSTOMERS),
-    "kpi_delivery": lambda mart: measures.evaluate(mart, measures.DELIVERY),
-    "kpi_catalog": lambda mart: measures.evaluate(mart, measures.CATALOG),
-    "kpi_payments": lambda mart: measures.evaluate(mart, measures.PAYMENTS),
-    "kpi_reviews": lambda mart: measures.evaluate(mart, measures.REVIEWS),
-    "rank_states": lambda mart: reports.rank_states(mart("regional_sales")),
-    "rank_sellers": lambda mart: reports.rank_sellers(mart("seller_performance")),
-    "rank_categories": lambda mart: reports.rank_categories(mart("product_performance")),
-    "monthly_growth": lambda mart: reports.monthly_growth(mart("monthly_revenue")),
-    "clv_histogram": lambda mart: reports.clv_histogram(mart("customer_lifetime_value")),
-    "revenue_share": lambda mart: reports.revenue_share(mart("product_performance"), mart("payment_behavior")),
-    "delay_crosstab": lambda mart: reports.delay_crosstab(mart("delivery_delay_analysis")),
-    "installment_crosstab": lambda mart: reports.installment_crosstab(mart("payment_behavior")),
-    "regional_drilldown": lambda mart: reports.regional_drilldown(mart("regional_sales")),
-    "top_customers": lambda mart: analyses.top_customers(mart("customer_lifetime_value")),
-    "top_sellers": lambda mart: analyses.top_sellers(mart("seller_performance")),
-    "top_cities": lambda mart: analyses.top_cities(mart("regional_sales")),
+Dataset = Callable[[Callable[[str], DataFrame], Sequence[Slicer]], DataFrame]
+
+
+def _cards(topic: Mapping[str, object]) -> Dataset:
+    return lambda mart, slicers: measures.evaluate(mart, topic, slicers)
+
+
+def _table(build: Callable[..., DataFrame], *marts: str) -> Dataset:
+    return lambda mart, slicers: build(*map(mart, marts), slicers)
+
+
+def _of_sliced(build: Callable[[DataFrame], DataFrame], name: str) -> Dataset:
+    return lambda mart, slicers: build(sliced(mart(name), name, slicers))
+
+
+DATASETS: dict[str, Dataset] = {
+    "kpi_sales": _cards(measures.SALES),
+    "kpi_customers": _cards(measures.CUSTOMERS),
+    "kpi_delivery": _cards(measures.DELIVERY),
+    "kpi_catalog": _cards(measures.CATALOG),
+    "kpi_payments": _cards(measures.PAYMENTS),
+    "kpi_reviews": _cards(measures.REVIEWS),
+    "rank_states": _table(reports.rank_states, "regional_sales"),
+    "rank_sellers": _table(reports.rank_sellers, "seller_performance"),
+    "rank_categories": _table(reports.rank_categories, "product_performance"),
+    "monthly_growth": _of_sliced(reports.monthly_growth, "monthly_revenue"),
+    "clv_histogram": _table(reports.clv_histogram, "customer_lifetime_value"),
+    "revenue_share": _table(reports.revenue_share, "product_performance", "payment_behavior"),
+    "delay_crosstab": _table(reports.delay_crosstab, "delivery_delay_analysis"),
+    "installment_crosstab": _table(reports.installment_crosstab, "payment_behavior"),
+    "regional_drilldown": _table(reports.regional_drilldown, "regional_sales"),
+    "top_customers": _of_sliced(analyses.top_customers, "customer_lifetime_value"),
+    "top_sellers": _of_sliced(analyses.top_sellers, "seller_performance"),
+    "top_cities": _of_sliced(analyses.top_cities, "regional_sales"),
 }
 
 
-def refresh_report(spark: SparkSession, lake: Lake) -> list[Outcome]:
-    """Replace every report dataset from the stored marts, with no slicer set. A missing mart stops all of them."""
+def refresh_report(spark: SparkSession, lake: Lake, slicers: Sequence[Slicer] = ()) -> list[Outcome]:
+    """Replace every report dataset from the stored marts, under the slicers. A missing mart stops all of them."""
     marts = load_marts(spark, lake)
 
     def refresh(name: str) -> Outcome:
-        stored = write_table(DATASETS[name](marts.__getitem__), folder(lake.reports, name))
+        stored = write_table(DATASETS[name](marts.__getitem__, slicers), folder(lake.reports, name))
         return Outcome(name, SUCCESS, stored.count())
 
     return conclude("report", attempt_all(spark, refresh, DATASETS, Outcome))

@@ -17,6 +17,7 @@ from marketlake.functions.dates import elapsed_days, month_of
 from marketlake.functions.money import total
 from marketlake.operators.frames import aggregate, derive, project
 from marketlake.operators.joins import find_skew, lookup, lookup_crowded
+from marketlake.operators.reuse import checkpoint
 from marketlake.sources.bronze import FILE_ROW
 
 INPUT_TABLES = (
@@ -214,6 +215,18 @@ class Facts:
         reviews = derive(self.reviews, has_comment="review_comment_message IS NOT NULL")
         return self._lookup_buyers("reviews", reviews, orders, "order_id")
 
+    def compute_once(self, fact: str, *columns: str) -> Facts:
+        """Compute a fact now for all its readers: all of it, or just `columns`, and reading another is an error."""
+        rows = getattr(self, fact)
+        kept = columns or rows.columns
+        left_out = {
+            name: f"CAST(raise_error('{name} was left out of {fact}') AS {kind})"
+            for name, kind in rows.dtypes
+            if name not in kept
+        }
+        setattr(self, fact, derive(checkpoint(rows.select(*kept)), **left_out))
+        return self
+
     def lookup_for_items(self, items: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
         """Join a dimension to item rows, spreading out a dominant product or seller."""
         return lookup(items, dimension, key, skew=self._skew("order_items", key))

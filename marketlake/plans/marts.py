@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from marketlake.functions.buckets import Buckets
-from marketlake.functions.money import mean, percentage, ratio, round_half_even, total
+from marketlake.functions.money import exact_sum, mean, percentage, ratio, round_half_even, total
 from marketlake.operators.frames import aggregate, derive, project
+from marketlake.operators.joins import lookup
 from marketlake.plans.facts import CATEGORY, Facts
 from marketlake.registry import Registry
 
@@ -31,7 +32,6 @@ _REVIEW_SCORE = "avg(avg_review_score)"
 
 _ORDER_VALUES = {"total_payment_value": total("payment_value"), "avg_order_value": mean("payment_value")}
 _PERIOD_SALES = {
-    "total_orders": _ORDERS,
     "delivered_orders": _DELIVERED,
     "unique_customers": _CUSTOMERS,
     "items_sold": "sum(items_sold)",
@@ -62,14 +62,21 @@ def _per_known(frame: DataFrame, keys: Sequence[str], /, **measures: str) -> Dat
     return aggregate(frame.where(" AND ".join(f"{key} IS NOT NULL" for key in keys)), keys, **measures)
 
 
+def _per_period(facts: Facts, period: str, /, **measures: str) -> DataFrame:
+    """Orders are counted before customers can repeat them. A second distinct count would triple the shuffled rows."""
+    orders = aggregate(facts.orders, [period], total_orders="count(*)")
+    sales = aggregate(facts.order_figures, [period], **measures)
+    return project(sales.join(orders, period, "left"), period, "total_orders", *measures)
+
+
 def daily_sales(facts: Facts) -> DataFrame:
     """Orders, customers and revenue per purchase day. An order without a known customer still counts."""
-    return aggregate(facts.order_figures, ["order_purchase_date"], **_PERIOD_SALES)
+    return _per_period(facts, "order_purchase_date", **_PERIOD_SALES)
 
 
 def monthly_revenue(facts: Facts) -> DataFrame:
     """The same per month, with review scores. It is built from the orders, as daily customer counts do not add up."""
-    months = aggregate(facts.order_figures, ["order_purchase_month"], **_PERIOD_SALES, avg_review_score=_REVIEW_SCORE)
+    months = _per_period(facts, "order_purchase_month", **_PERIOD_SALES, avg_review_score=_REVIEW_SCORE)
     return derive(months, revenue_per_customer=round_half_even(ratio("total_payment_value", "unique_customers")))
 
 
@@ -122,15 +129,33 @@ def product_performance(facts: Facts) -> DataFrame:
 def seller_performance(facts: Facts) -> DataFrame:
     """Orders, revenue, range and reach of each seller with a known city and state.
 
-    Sales are summed before addresses are joined, so a dominant seller is one row in that join. Of the products,
-    only those that the translation repeats matter here, because their items count repeatedly.
+    Sales are summed before products and addresses are joined, so no item is shuffled on a best seller or a dominant
+    seller. The items of a product that the translation repeats count repeatedly, which no distinct count notices.
     """
-    measures = {**_ITEM_SALES, "unique_products": "count(DISTINCT product_id)", "unique_customers": _CUSTOMERS}
-    products = project(facts.product_dim, "product_id", copies="count(*) OVER (PARTITION BY product_id)")
-    lines = facts.lookup_for_items(facts.order_lines, products.where("copies > 1"), "product_id")
+    sold = aggregate(
+        facts.order_lines,
+        ["seller_id", "product_id"],
+        units="count(order_item_id)",
+        priced="count(price)",
+        price=exact_sum("price"),
+        freight=total("freight_value"),
+        value=total("item_total_value"),
+    )
+    repeated = aggregate(facts.product_dim, ["product_id"], copies="count(*)").where("copies > 1")
+    sales = aggregate(
+        derive(lookup(sold, repeated, "product_id"), copies="coalesce(copies, 1)"),
+        ["seller_id"],
+        total_items_sold="sum(units * copies)",
+        product_revenue=total("price * copies"),
+        freight_revenue=total("freight * copies"),
+        total_value=total("value * copies"),
+        avg_item_price=ratio(exact_sum("price * copies"), "sum(priced * copies)"),
+        unique_products="count(product_id)",
+    )
+    reach = aggregate(facts.order_lines, ["seller_id"], total_orders=_ORDERS, unique_customers=_CUSTOMERS)
     located = facts.sellers.where("seller_city IS NOT NULL AND seller_state IS NOT NULL")
-    sales = aggregate(lines, ["seller_id"], **measures).join(located, "seller_id")
-    return project(sales, "seller_id", "seller_city", "seller_state", *measures)
+    columns = ["seller_id", "seller_city", "seller_state", "total_orders", *sales.columns[1:], "unique_customers"]
+    return project(sales.join(reach, "seller_id", "left").join(located, "seller_id"), *columns)
 
 
 def delivery_delay_analysis(facts: Facts) -> DataFrame:

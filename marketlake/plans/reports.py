@@ -12,10 +12,10 @@ from marketlake.functions.money import ratio, total
 from marketlake.functions.sql import literal
 from marketlake.operators.frames import aggregate, derive, project, side_by_side, union_all
 from marketlake.operators.joins import lookup
-from marketlake.operators.ordering import dense_rank, exact_median, over
+from marketlake.operators.ordering import dense_ranks, exact_median, over
 from marketlake.operators.reuse import checkpoint
 from marketlake.plans.marts import DELAY_BUCKETS, INSTALLMENT_BUCKETS
-from marketlake.plans.slicers import Slicer, selected_by
+from marketlake.plans.slicers import Slicer, selected_by, sliced
 
 STATE_SLICES = "array(coalesce(customer_state, 'unknown'), 'all')"
 
@@ -39,15 +39,14 @@ def rank_categories(product_performance: DataFrame, slicers: Sequence[Slicer] =
     category = "product_category_name_english"
     before, after = _around_rank(slicers, "product_performance", category)
     categories = aggregate(product_performance.where(before), [category], revenue=total("product_revenue"))
-    return dense_rank(categories, "revenue_rank", "revenue", category).where(after)
+    return dense_ranks(categories, "revenue", category, revenue_rank=()).where(after)
 
 
 def rank_sellers(seller_performance: DataFrame, slicers: Sequence[Slicer] = ()) -> DataFrame:
     """Every seller's rank among all sellers and among those of the same state."""
     before, after = _around_rank(slicers, "seller_performance", "seller_id")
     sellers = project(seller_performance.where(before), "seller_id", "seller_state", revenue="product_revenue")
-    overall = dense_rank(sellers, "revenue_rank", "revenue", "seller_id")
-    return dense_rank(overall, "rank_in_state", "revenue", "seller_id", ["seller_state"]).where(after)
+    return dense_ranks(sellers, "revenue", "seller_id", revenue_rank=(), rank_in_state=["seller_state"]).where(after)
 
 
 def monthly_growth(monthly_revenue: DataFrame) -> DataFrame:
@@ -71,24 +70,33 @@ def monthly_growth(monthly_revenue: DataFrame) -> DataFrame:
     )
 
 
-def clv_histogram(customer_lifetime_value: DataFrame, bin_width: int = 50) -> DataFrame:
-    """Customers per bin of lifetime value. A bin includes its start; empty bins have no row."""
-    start = f"floor(total_payment_value / {bin_width}) * {bin_width}"
+def clv_histogram(customer_lifetime_value: DataFrame, slicers: Sequence[Slicer] = (), bin_width: int = 50) -> DataFrame:
+    """Customers per bin of lifetime value. A bin includes its start; empty bins have no row.
+
+    Bin edges are 64-bit integers, so a lifetime value of 9e18 or more is an error that names the customer.
+    """
+    too_large = "raise_error('the lifetime value of ' || customer_unique_id || ' is too large for a histogram bin')"
+    start = f"if(total_payment_value < 9e18, floor(total_payment_value / {bin_width}) * {bin_width}, {too_large})"
+    persons = sliced(customer_lifetime_value, "customer_lifetime_value", slicers)
     return aggregate(
-        derive(customer_lifetime_value, bin_start=start, bin_end=f"{start} + {bin_width}"),
+        derive(derive(persons, bin_start=start), bin_end=f"bin_start + {bin_width}"),
         ["bin_start", "bin_end"],
         customers="count(*)",
         total_payment_value=total("total_payment_value"),
     )
 
 
-def revenue_share(product_performance: DataFrame, payment_behavior: DataFrame) -> DataFrame:
+def revenue_share(
+    product_performance: DataFrame, payment_behavior: DataFrame, slicers: Sequence[Slicer] = ()
+) -> DataFrame:
     """Each category's share of product revenue and each payment type's share of the value paid."""
+    products = sliced(product_performance, "product_performance", slicers)
+    payments = sliced(payment_behavior, "payment_behavior", slicers)
     amounts = union_all(
         project(mart, dimension=literal(dimension), member=member, amount=amount)
         for dimension, mart, member, amount in (
-            ("category", product_performance, "product_category_name_english", "product_revenue"),
-            ("payment_type", payment_behavior, "payment_type", "total_payment_value"),
+            ("category", products, "product_category_name_english", "product_revenue"),
+            ("payment_type", payments, "payment_type", "total_payment_value"),
         )
     )
     members = checkpoint(aggregate(amounts, ["dimension", "member"], revenue=total("amount")))
@@ -101,25 +109,26 @@ def _orders_per_value(column: str, values: Sequence[str]) -> dict[str, str]:
     return {**cells, "total_orders": "sum(total_orders)"}
 
 
-def delay_crosstab(delivery_delay_analysis: DataFrame) -> DataFrame:
+def delay_crosstab(delivery_delay_analysis: DataFrame, slicers: Sequence[Slicer] = ()) -> DataFrame:
     """Orders per state, with a column for every range of delay."""
     cells = _orders_per_value("delay_status", DELAY_BUCKETS.labels)
-    return aggregate(delivery_delay_analysis, ["customer_state"], **cells)
+    return aggregate(sliced(delivery_delay_analysis, "delivery_delay_analysis", slicers), ["customer_state"], **cells)
 
 
-def installment_crosstab(payment_behavior: DataFrame) -> DataFrame:
+def installment_crosstab(payment_behavior: DataFrame, slicers: Sequence[Slicer] = ()) -> DataFrame:
     """Orders per range of installments, with a column for every payment type."""
     return aggregate(
-        payment_behavior,
+        sliced(payment_behavior, "payment_behavior", slicers),
         ["installment_bucket"],
         bucket_order=INSTALLMENT_BUCKETS.position("installment_bucket"),
         **_orders_per_value("payment_type", PAYMENT_TYPES),
     )
 
 
-def regional_drilldown(regional_sales: DataFrame) -> DataFrame:
+def regional_drilldown(regional_sales: DataFrame, slicers: Sequence[Slicer] = ()) -> DataFrame:
     """Cities with state subtotals and a grand total. Ratios are recomputed from the sums at every level."""
-    cities = regional_sales.selectExpr("*", "explode(array('city', 'state', 'total')) AS drill_level")
+    chosen = sliced(regional_sales, "regional_sales", slicers)
+    cities = derive(chosen, drill_level="explode(array('city', 'state', 'total'))")
     levels = aggregate(
         derive(
             cities,
@@ -144,20 +153,20 @@ def customer_measures_by_slice(customer_lifetime_value: DataFrame) -> DataFrame:
     `repeat_customers` ignores the repeat slicer, so it is taken from the at most three rows of a state.
     """
     persons = project(customer_lifetime_value, "customer_state", "repeat_customer_flag", "total_payment_value")
-    sliced = (
+    spread = (
         checkpoint(persons)
         .selectExpr("*", f"explode({STATE_SLICES}) AS state_slice")
         .selectExpr("*", "explode(array(string(repeat_customer_flag), 'all')) AS repeat_slice")
     )
     keys = ["state_slice", "repeat_slice"]
     counts = aggregate(
-        sliced,
+        spread,
         keys,
         unique_customers="count(*)",
         flagged="count_if(repeat_customer_flag)",
         top_customer_clv="max(total_payment_value)",
     )
-    slices = side_by_side([counts, exact_median(sliced, "median_customer_clv", "total_payment_value", keys)], keys)
+    slices = side_by_side([counts, exact_median(spread, "median_customer_clv", "total_payment_value", keys)], keys)
     repeaters = "nullif(max(flagged) OVER (PARTITION BY state_slice), 0)"
     return project(
         slices,

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+
 from marketlake.functions.sql import Value, literal, one_of, quoted
 from marketlake.plans.marts import MARTS
 
@@ -37,3 +39,8 @@ class Slicer:
 def selected_by(slicers: Iterable[Slicer]) -> str:
     """Whether a row passes all the slicers."""
     return " AND ".join(f"({slicer.predicate})" for slicer in slicers) or "true"
+
+
+def sliced(rows: DataFrame, mart: str, slicers: Iterable[Slicer]) -> DataFrame:
+    """The rows of a mart that pass its own slicers."""
+    return rows.where(selected_by(slicer for slicer in slicers if slicer.mart == mart))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.plans import analyses
-from marketlake.queries.marts import mart
+from marketlake.plans.marts import seller_performance
+from marketlake.queries.marts import item_facts, mart
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,12 +31,12 @@ def clv_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 sellers with the highest product revenue."""
-    return analyses.top_sellers(mart(spark, data_dir, "seller_performance"))
+    return analyses.top_sellers(seller_performance(item_facts(spark, data_dir)))
 
 
 def sellers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sellers, their orders and their revenue per seller state."""
-    return analyses.sellers_by_state(mart(spark, data_dir, "seller_performance"))
+    return analyses.sellers_by_state(seller_performance(item_facts(spark, data_dir)))
 
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.jobs.gold import load_mart, run_gold
+from marketlake.plans.facts import Facts
 from marketlake.plans.marts import CATEGORY_MONTHLY_SALES, MARTS, Mart, lazy_marts
 from marketlake.queries.facts import facts_of
 from marketlake.registry import Registry
@@ -22,9 +23,16 @@ def mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return marts_of(spark, data_dir)(name)
 
 
-def _stored(spark: SparkSession, data_dir: str, name: str, marts: Registry[Mart] = MARTS) -> DataFrame:
+def item_facts(spark: SparkSession, data_dir: str) -> Facts:
+    """Facts for the seller mart, whose sums and distinct counts would otherwise each clean and join all items."""
+    return facts_of(spark, data_dir).compute_once("order_lines")
+
+
+def _stored(
+    spark: SparkSession, data_dir: str, name: str, marts: Registry[Mart] = MARTS, facts: Facts | None = None
+) -> DataFrame:
     lake = scratch_lake(spark)
-    run_gold(spark, lake, marts.only(name), facts=facts_of(spark, data_dir))
+    run_gold(spark, lake, marts.only(name), facts=facts or facts_of(spark, data_dir))
     return load_mart(spark, lake, name, marts)
 
 
@@ -50,7 +58,7 @@ def product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, revenue, range and customer reach per seller."""
-    return _stored(spark, data_dir, "seller_performance")
+    return _stored(spark, data_dir, "seller_performance", facts=item_facts(spark, data_dir))
 
 
 def delivery_delay_analysis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,9 @@ def kpi_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reach, repeat rate, and the top and median lifetime value."""
-    return measures.evaluate(marts_of(spark, data_dir), measures.CUSTOMERS)
+    facts = facts_of(spark, data_dir)
+    facts.compute_once("order_figures", "order_id", "order_purchase_date", "customer_unique_id", "payment_value")
+    return measures.evaluate(lazy_marts(facts), measures.CUSTOMERS)
 
 
 def kpi_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -160,3 +160,9 @@ def test_a_grouping_does_not_reach_other_marts(stored_marts):
         measures.evaluate(stored_marts, ["total_revenue"], by=["customer_state"])
     with pytest.raises(ValueError, match="cannot be grouped by payment_type"):
         measures.evaluate(stored_marts, ["unique_customers"], by=["customer_state", "payment_type"])
+
+
+def test_a_lifetime_value_beyond_the_last_bin_is_a_clear_error(spark):
+    persons = from_rows(spark, [("ana", 1e20)], "customer_unique_id STRING, total_payment_value DOUBLE")
+    with pytest.raises(Exception, match="value of ana is too large"):
+        reports.clv_histogram(persons).collect()

@@ -10,13 +10,23 @@ import pytest
 from marketlake.operators import joins
 from marketlake.operators.frames import aggregate, derive, from_rows
 from marketlake.operators.reuse import shared_folder
+from marketlake.plans.marts import seller_performance
 from marketlake.plans.measures import evaluate
 from marketlake.plans.slicers import Slicer
 from marketlake.queries import analyses, facts, facts_sql, ingest, insights, reports
 from marketlake.queries.facts import facts_of
 from marketlake.sources.scratch import scratch_folder
 from marketlake.sources.tables import write_table
-from tests.support import assert_matches_sql, assert_same_rows, final_plan, sample_dir, values
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    customer,
+    facts_from,
+    final_plan,
+    order,
+    sample_dir,
+    values,
+)
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 SKEW_AT_SAMPLE_SIZE = {
@@ -58,7 +68,7 @@ def test_a_question_reads_only_the_tables_and_columns_it_needs(spark, configure)
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(analyses.top_days(spark, sample_dir("sf0.001")))
     assert sorted(re.findall(r"raw_(\w+)\.parquet", plan)) == ["customers", "orders", "payments"]
-    assert "order_approved_at" not in plan
+    assert "order_approved_at" not in plan and "Expand" not in plan
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
@@ -83,6 +93,33 @@ def test_order_totals_join_without_further_shuffles(spark, configure):
     assert final_plan(facts.orders_enriched(spark, sample_dir("sf0.001"))).count("Exchange") == 5 + 3 + 2
 
 
+def test_sellers_are_summed_before_anything_is_shuffled_by_product(spark, configure):
+    configure(NO_BROADCAST)
+    plan = final_plan(seller_performance(facts_of(spark, sample_dir("sf0.001"))))
+    senders = re.findall(r"hashpartitioning\(coalesce\(\w*product_id.*\n(?:.*(?:Project|Filter).*\n)*(.*)", plan)
+    assert len(senders) == 2 and all("HashAggregate" in sender for sender in senders)
+
+
+def test_customer_measures_build_the_order_fact_once(spark, monkeypatch):
+    frame_type, plans = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda frame: plans.append(final_plan(frame)) or checkpoint(frame))
+    plans.append(final_plan(reports.kpi_customers(spark, sample_dir("sf0.001"))))
+    assert "".join(plans).count("FileScan") == len(["orders", "customers", "payments"])
+
+
+def test_the_hot_share_falls_as_partitions_multiply(spark, configure, monkeypatch):
+    monkeypatch.setattr(joins, "HARMLESS_BYTES", 0)
+    records = [customer(str(number if number % 100 else 0), f"person-{number}") for number in range(2000)]
+
+    def is_split(partitions):
+        configure({"spark.sql.shuffle.partitions": partitions})
+        enriched = facts_from(spark, orders=[order("0")], customers=records).orders_enriched
+        return "LeftAnti" in enriched._jdf.queryExecution().analyzed().toString()
+
+    assert not is_split("8") and is_split("400")
+
+
 def test_hot_keys_are_found_and_spread_evenly(spark, configure, monkeypatch, skewed_dir):
     def largest_share(rows):
         tasks = aggregate(derive(rows, task="spark_partition_id()"), ["task"], size="count(*)").collect()
