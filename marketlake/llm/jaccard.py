@@ -27,6 +27,7 @@ from marketlake.llm.components import connected_components, local_roots
 from marketlake.llm.minhash import Banding, band_keys, ngram_sets, overlaps
 from marketlake.llm.staging import stored
 from marketlake.llm.words import slices, whole_text
+from marketlake.operators.bloom import probably_among
 from marketlake.operators.frames import aggregate, derive, project
 from marketlake.operators.joins import lookup
 
@@ -99,7 +100,7 @@ def _candidates(meetings: DataFrame, nodes: DataFrame, similarity: Similarity) -
     seated = lookup(meetings, places.where("members > 1"), "bucket", "band", how="inner")
     seat = "struct(bucket, band, blocks, int(pmod(xxhash64(node), blocks)) AS block)"
     seats = aggregate(seated, ["node"], home="first(home)", seats=f"collect_list({seat})")
-    return seats.join(nodes.select("node", "row", "keys", "copies"), "node")
+    return stored(seats.join(nodes.select("node", "lead.key", "lead.row", "keys", "copies"), "node"))
 
 
 def _candidate_pairs(tile: pa.Table, band: int, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
@@ -130,8 +131,9 @@ def _verified(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -
         roots = nodes[local_roots(len(tile), left, right)]
         return pa.table({"node": nodes[links > 0], "root": roots[links > 0], "links": links[links > 0]})
 
-    # Repeated rows are thinned out before the shuffle, and the join reuses its partitioning.
-    fetched = _one_per_row(texts).join(candidates, "row")
+    # Other texts and repeated rows are thinned out before the shuffle, and the join reuses its partitioning.
+    suspects = texts.where(probably_among(candidates, "key", candidates.count()))
+    fetched = _one_per_row(suspects.drop("key")).join(candidates, "row")
     seated = fetched.selectExpr("node", "home", "keys", "copies", "text", "inline(seats)")
     paired = derive(seated, other="explode(sequence(0, blocks - 1))")
     tiles = derive(paired, low="least(block, other)", high="greatest(block, other)").drop("blocks", "other")
@@ -161,8 +163,8 @@ def _classify(docs: DataFrame, similarity: Similarity, key: str, text: str) -> t
         bytes="max(bytes)",
         keys="first(keys)",
     )
-    nodes = stored(derive(distinct, node="monotonically_increasing_id()", row="lead.row"))
-    found = _verified(_candidates(_meetings(nodes), nodes, similarity), texts.drop("key"), similarity)
+    nodes = stored(derive(distinct, node="monotonically_increasing_id()"))
+    found = _verified(_candidates(_meetings(nodes), nodes, similarity), texts, similarity)
 
     components = connected_components(project(found.where("node != root"), a="root", b="node"))
     linked = aggregate(found, ["node"], links="sum(links)").join(components, "node")
@@ -197,7 +199,10 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Exactly one row of each class of `jaccard_join`, one with the smallest key, unchanged and with all columns."""
-    _, placed = _classify(docs, similarity, key, text)
+    sketches, placed = _classify(docs, similarity, key, text)
+    linked = stored(lookup(sketches, placed.where("links > 0"), "digest", how="left_semi").select("key"))
+    rows, suspect = _identified(docs, key, text, doc="struct(*)"), probably_among(linked, "key", linked.count())
     leads = aggregate(placed, ["component"], row="min(lead).row")
-    rows = _identified(docs, key, text, doc="struct(*)").select("row", "doc")
-    return _one_per_row(rows).join(leads, "row").select("doc.*")
+    # Rows that surely have no link are kept where they are, without a shuffle.
+    chosen = _one_per_row(rows.where(suspect).select("row", "doc")).join(leads, "row")
+    return rows.where(~suspect).select("doc").union(chosen.select("doc")).select("doc.*")
