@@ -42,10 +42,11 @@ _CONTENT_WORDS = frozenset({"article", "content", "entry", "main", "post", "stor
 
 # Elements that say nothing about text that stands directly in them.
 _WRAPPERS = frozenset({"article", "body", "center", "div", "form", "main", "section", "td"})
+_EXHIBITS = frozenset({"blockquote", "figure", "pre", "table"})
 
 _LONG_BLOCK = 60
 _UPWARD_SHARE = 0.5
-_BARE_TEXT_SHARE = 0.4
+_BOXED_TEXT_SHARE = 0.3
 _HINT_FACTOR = 3
 
 
@@ -78,7 +79,7 @@ class _Totals:
 def _totals(blocks: list[Block]) -> dict[Path, _Totals]:
     totals = defaultdict(_Totals)
     for block in blocks:
-        own = totals[block.path]
+        own = totals[block.element.path]
         own.blocks += 1
         own.length += len(block.text)
         own.linked += block.linked
@@ -102,9 +103,8 @@ def _below(paths: list[Path], tops: set[Path]) -> set[Path]:
 def _furniture(paths: list[Path], totals: dict[Path, _Totals]) -> set[Path]:
     """The paths under declared furniture. A wrapper around the headline and most of the page is none."""
     lengths = _summed_upward(paths, {path: own.length for path, own in totals.items()})
-    headlines = _summed_upward(paths, {path: 1 for path in paths if path.tag in ("h1", "main")})
     declared, half = {path for path in paths if _is_furniture(path.tag, path.names)}, lengths[paths[0]] / 2
-    wrappers = {path for path in declared if path.tag != "header" and headlines[path] and lengths[path] > half}
+    wrappers = {path for path in declared if path.tag != "header" and path.holds_headline and lengths[path] > half}
     return _below(paths, declared - wrappers)
 
 
@@ -128,23 +128,35 @@ def _article(paths: list[Path], weights: dict[Path, float]) -> Path:
     smoothed = _summed_upward(paths, gathered, _UPWARD_SHARE)
     marked = _below(paths, {path for path in paths if path.tag == "article" and path.elements == 1})
     named = {path for path in paths if path.tag == "main" or _words(path.names) & _CONTENT_WORDS}
-    headed = {path.parent for path in weights if path.tag == "h1"}
-    hints = {path: 3 * (path in marked) + (path in named) + (path in headed) for path in paths}
+    headed = {path.parent for path in weights if path.tag == "h1"} - {paths[0]}
+    hints = {path: 3 * (path in marked) + 2 * (path in headed) + (path in named) for path in paths}
     peak = max(paths, key=lambda path: smoothed[path] * _HINT_FACTOR ** hints[path])
     return next((path for path in _lineage(peak) if path.tag == "article"), peak)
 
 
+def _boxed(paths: list[Path], article: Path, core: Path) -> set[Path]:
+    """The paths in some `div` of the article that its core text is not in, such as an unnamed advert's or thread's.
+
+    Tables, listings, quotations and figures are often wrapped like that and do not count.
+    """
+    spine = {*_lineage(core), *_lineage(article)}
+    boxes = {path for path in paths if path.tag == "div"} - spine
+    exhibits = {path for path in paths if path.tag in _EXHIBITS and path.parent.parent in spine} - spine
+    return _below(paths, boxes) - _below(paths, exhibits)
+
+
 def _scores(paths: list[Path], totals: dict[Path, _Totals]) -> dict[Path, float]:
     """From 0 to 1, how surely each path with text belongs to the article."""
     furniture = _furniture(paths, totals)
     weights = {path: own.fused(_container(path).elements) for path, own in totals.items() if path not in furniture}
     article = _article(paths, weights)
-    inside = _below(paths, {article})
-    peak = max((weight for path, weight in weights.items() if path in inside), default=0) or 1
-    scores = {}
-    for path in inside & weights.keys():
-        inherited = _BARE_TEXT_SHARE if path.tag == "div" and path is not article else 1
-        scores[path] = min(1, weights[path] / peak + inherited * min(1, 2 * totals[path].unlinked_share))
+    below = _below(paths, {article})
+    inside = [path for path in weights if path in below]
+    core = max(inside, key=weights.get, default=article)
+    boxed, scores = _boxed(paths, article, core), {}
+    for path in inside:
+        inherited = (_BOXED_TEXT_SHARE if path in boxed else 1) * min(1, 2 * totals[path].unlinked_share)
+        scores[path] = min(1, weights[path] / (weights[core] or 1) + inherited)
 
     # The headline may stand just outside the container, or in the article's own header.
     around = {article, *(path for path in _lineage(article)[1:3] if path.tag != "body")}
@@ -158,7 +170,7 @@ def main_text(page: str, threshold: float = 0.5) -> str:
     """The content blocks of one page in order, one per line."""
     reader = PageReader(page, _is_furniture)
     scores = _scores(reader.paths, _totals(reader.blocks))
-    return "\n".join(block.text for block in reader.blocks if scores.get(block.path, 0) >= threshold)
+    return "\n".join(block.text for block in reader.blocks if scores.get(block.element.path, 0) >= threshold)
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.5, html: str = "html", output: str = "text") -> DataFrame:

@@ -6,7 +6,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -16,9 +16,10 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_NUMBER = re.compile("[0-9]+")
 
-HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
-_BLOCKS = HEADINGS | frozenset(
+_HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
+_BLOCKS = _HEADINGS | frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer"
     " form header hgroup li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
@@ -31,28 +32,40 @@ _ENDS = {"li": ("li",), "dd": _TERMS, "dt": _TERMS, "td": _CELLS, "th": _CELLS,
 
 @dataclass(eq=False)
 class Path:
-    """All elements of a page that are reached through the same tags with the same class, id and role."""
+    """All elements of a page that are reached through the same tags with the same class, id and role.
+
+    Elements around a headline are told apart from those without one, as a page may name none of its containers.
+    """
 
     parent: Path | None
     tag: str
     names: str
+    holds_headline: bool
     elements: int = 0
-    children: dict[tuple[str, str], Path] = field(default_factory=dict)
+
+
+@dataclass(eq=False)
+class Element:
+    parent: Element | None
+    tag: str
+    names: str
+    holds_headline: bool = False
+    path: Path | None = None
 
 
 @dataclass(frozen=True)
 class Block:
-    path: Path
+    element: Element
     text: str
     linked: int
 
 
 @dataclass(frozen=True)
 class _Open:
-    """An element that has not ended. `block` is the stack position of the innermost block element."""
+    """A tag that has not ended. `element` is the innermost block element, and `block` its position on the stack."""
 
     tag: str
-    path: Path
+    element: Element
     block: int
     in_link: bool
     muted: bool
@@ -68,10 +81,10 @@ def _tokens(page: str) -> Iterator[tuple[str, re.Match | None]]:
 
 
 def _names(attributes: dict[str, str]) -> str:
-    """What an element is called, and `hidden` if it is not shown."""
+    """What an element is called, without the running number of its id, and `hidden` if it is not shown."""
     hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
-    words = [attributes[name].strip("\"'") for name in ("class", "id", "role") if name in attributes]
-    return " ".join(words + ["hidden"] * hidden)
+    words = [attributes.get("class"), _NUMBER.sub("", attributes.get("id", "")), attributes.get("role")]
+    return " ".join([word.strip("\"'") for word in words if word] + ["hidden"] * hidden)
 
 
 class PageReader:
@@ -81,9 +94,9 @@ class PageReader:
     """
 
     def __init__(self, page: str, is_furniture: Callable[[str, str], bool]):
-        self.paths, self.blocks = [Path(None, "body", "", elements=1)], []
+        self._elements, self.blocks = [Element(None, "body", "")], []
         self._is_furniture = is_furniture
-        self._stack, self._open = [_Open("", self.paths[0], 0, False, False)], Counter()
+        self._stack, self._open = [_Open("", self._elements[0], 0, False, False)], Counter()
         self._pieces, self._linked = [], 0
         for text, markup in _tokens(page):
             if text and not self._stack[-1].muted:
@@ -94,6 +107,7 @@ class PageReader:
             elif markup and markup["tag"]:
                 self._start(markup["tag"].lower(), markup["attributes"])
         self._end_block()
+        self.paths = self._group_into_paths()
 
     def _start(self, tag: str, written: str) -> None:
         if tag in _BLOCKS or tag in ("br", "hr"):
@@ -105,19 +119,23 @@ class PageReader:
         attributes = {name.lower(): value for name, value in _ATTRIBUTE.findall(written)}
         outer, names = self._stack[-1], _names(attributes) if attributes else ""
         if tag in _BLOCKS:
-            opened = _Open(tag, self._step(outer.path, tag, names), len(self._stack), outer.in_link, outer.muted)
+            self._elements.append(Element(outer.element, tag, names))
+            opened = _Open(tag, self._elements[-1], len(self._stack), outer.in_link, outer.muted)
         else:
             in_link, muted = outer.in_link or "href" in attributes, outer.muted or self._is_furniture(tag, names)
-            opened = _Open(tag, outer.path, outer.block, in_link, muted)
+            opened = _Open(tag, outer.element, outer.block, in_link, muted)
         self._stack.append(opened)
         self._open[tag] += 1
 
-    def _step(self, parent: Path, tag: str, names: str) -> Path:
-        if (tag, names) not in parent.children:
-            self.paths.append(parent.children.setdefault((tag, names), Path(parent, tag, names)))
-        path = parent.children[tag, names]
-        path.elements += 1
-        return path
+    def _group_into_paths(self) -> list[Path]:
+        for element in self._elements[:0:-1]:
+            element.parent.holds_headline |= element.holds_headline or element.tag == "h1"
+        paths: dict[tuple, Path] = {}
+        for element in self._elements:
+            steps = element.parent and element.parent.path, element.tag, element.names, element.holds_headline
+            element.path = paths.get(steps) or paths.setdefault(steps, Path(*steps))
+            element.path.elements += 1
+        return list(paths.values())
 
     def _end(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -131,5 +149,5 @@ class PageReader:
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(Block(self._stack[-1].path, text, min(self._linked, len(text))))
+            self.blocks.append(Block(self._stack[-1].element, text, min(self._linked, len(text))))
         self._pieces, self._linked = [], 0

@@ -19,19 +19,24 @@ FIRST, SECOND, THIRD = (f"The {nth} paragraph tells, at some length, what happen
 BODY = f"<p>{FIRST}</p><p>{SECOND}</p><p>{THIRD}</p>"
 CHATTER = "I have an opinion, and it is a long one. Really, it is."
 MENU = "<ul>" + "<li><a href='/'>A section of this site</a></li>" * 30 + "</ul>"
+THREAD = f"<div><div>Jo</div><p>{CHATTER}</p></div>" * 9
+SHARDS = '< > </ <!-- x = " <p> </p> <li> <td> <h1> <b> </b> <div> </div> <nav> <header> <pre>'.split()
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1></header><nav>{MENU}</nav><main><article><header><h1>Title</h1><p>By Jo</p>
         </header>{BODY}<footer>Filed under news.</footer></article><section id=comments>
         {f"<article><p>{CHATTER * 9}</p></article>" * 9}</section></main><aside><p>{CHATTER * 20}</p></aside>""",
-    "named": f"""<body class="has-sidebar"><div class="site-header"><h1>Site</h1></div><div id="cookieNotice"><p>{CHATTER}
-        </p></div><div class="post"><h1>Title</h1><div class="entry-content"><p>{FIRST}<div class="ad-slot"><p>{CHATTER}
-        </div><p>{SECOND}<form><p>{CHATTER}<input></form><p>{THIRD}</div></div>""",
-    "nameless": f"""<div class=a>{MENU}</div><div class=b><div class=c><h1>Title</h1>{BODY}<div class=x>Buy now</div>{MENU}
-        </div><div class=d>{f"<div class=e><p>{CHATTER}</p></div>" * 40}</div></div><div class=f>{CHATTER}</div>""",
+    "named": f"""<body class="has-sidebar"><div class="site-header"><h1>Site</h1></div>
+        <div id="cookieNotice"><p>{CHATTER}</p></div><div class="post"><h1>Title</h1><div class="entry-content">
+        <p>{FIRST}<div class="ad-slot"><p>{CHATTER}</div><p>{SECOND}<form><p>{CHATTER}<input></form><p>{THIRD}""",
+    "meaningless names": f"""<div class=a>{MENU}</div><div class=b><div class=c><h1>Title</h1>{BODY}
+        <div class=x>Buy now</div>{MENU}</div><div class=d>{f"<div class=e><p>{CHATTER}</p></div>" * 40}</div></div>
+        <div class=f>{CHATTER}</div>""",
+    "no names": f"""<div><p>{CHATTER}</div><div><h1>Title</h1>{BODY}<div><p>Buy it now!</div></div><div>{THREAD}</div>
+        <div><p>{CHATTER}</div>""",
     "table": f"<table><tr><td class=l>{MENU}<td class=r><h1>Title</h1>{FIRST}<br><br>{SECOND}<br>{THIRD}</table>",
     "wrapped in a form": f"<form><div class=menu>{MENU}</div><div><h1><a href=/>Title</a></h1>{BODY}</div></form>",
-    "sections": f"<article><h1>Title</h1><section><p>{FIRST}<p>{SECOND}</section><section><p>{THIRD}</section></article>",
+    "sections": f"<article><h1>Title</h1><section><p>{FIRST}<p>{SECOND}</section><section><p>{THIRD}</article>",
     "bare": f"<title>Site</title><h1>Title</h1>{BODY}",
 }
 
@@ -42,18 +47,20 @@ def test_the_article_is_found_in_any_layout(layout):
 
 
 def test_short_parts_of_an_article_share_its_score():
-    parts = "<h2>Sub</h2><ul><li>One<li>Two</ul><table><tr><td>3<td>4</table><blockquote><p>No</blockquote><pre>x\n y</pre>"
+    parts = "<h2>Sub</h2><ul><li>One<li>Two</ul><table><tr><td>3<td>4</table><blockquote><p>No</blockquote>"
+    parts += "<div class=highlight><pre>x\n y</pre></div>"
     assert main_text(f"<div>{BODY}{parts}</div>").split("\n")[3:] == ["Sub", "One", "Two", "3", "4", "No", "x y"]
 
 
 def test_markup_is_read_as_a_browser_does():
-    page = """<P title="a > b">Fish &amp;\n chi<b>ps</b> &lt;b&gt; &#233;&#x1F600; 1 < 2<!-- <p>no</p> --><span hidden>no</span>
-        <SCRIPT>document.write("</p><p>no")</script><button>no</button></i></div><p>Open <a href=x>link</a> to the end<b"""
+    page = """<P title="a > b">Fish &amp;\n chi<b>ps</b> &lt;b&gt; &#233;&#x1F600; 1 < 2<!-- <p>no</p> -->
+        <span hidden>no</span><SCRIPT>document.write("</p><p>no")</script><button>no</button></i></div>
+        <p>Open <a href=x>link</a> to the end<b"""
     assert main_text(page) == "Fish & chips <b> é😀 1 < 2\nOpen link to the end"
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.sampled_from("< > </ <!-- x = \" <p> </p> <li> <td> <h1> <b> </b> <div> </div> <nav> <header>".split())))
+@given(st.lists(st.sampled_from(SHARDS)))
 def test_any_markup_gives_trimmed_lines(pieces):
     text = main_text("".join(pieces))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
@@ -71,7 +78,8 @@ def test_the_sample_pages_give_their_articles(spark):
 
 
 def test_odd_and_very_long_pages(spark):
-    pages = [None, "", f"<nav>{MENU}</nav>", "just text", "<div>" * 20_000 + "deep", "<p>Line." * 50_000, "<a " * 50_000]
+    pages = [None, "", f"<nav>{MENU}</nav>", "just text", "<div>" * 20_000 + "deep"]
+    pages += ["<p>Line." * 50_000, "<a " * 50_000]
     rows = with_clashes(from_rows(spark, [*enumerate(pages), (None, "x"), (None, "x")], "page_id int, html string"))
     texts = ["x", "x", "", "", "", "just text", "deep", "\n".join(["Line."] * 50_000), ""]
     assert [text for _, text in values(extract_main_text(rows, output="words"), "page_id", "words")] == texts
