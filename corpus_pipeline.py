@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences.
 
-Every stage takes `(spark, docs, data_dir)` and works on all that the stage before it kept. All but the last return
+Every stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. All but the last return
 the columns of `docs`, whatever they are. Null and empty texts count as copies of each other, and the mix
 leaves out the one that remains. No documents give no rows.
 """
@@ -19,27 +19,27 @@ from marketlake.llm.toxicity import drop_toxic
 from marketlake.operators.frames import derive
 
 
-def remove_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a network fitted on the folder's `labels` scores 0.5 or more."""
-    return drop_toxic(docs, queries.toxicity_model(docs, data_dir))
+    return drop_toxic(docs, queries.toxicity_model(docs, sf_dir))
 
 
-def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of exact or near copies."""
     return drop_near_duplicates(docs)
 
 
-def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by markers, and count `n_chars` anew."""
     return derive(redact_pii(docs), n_chars="bigint(length(text))")
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat documents so that each source gets its share of the words. Repeats keep their id."""
     return apply_mix(docs, queries.source_mix_plan(measure(docs)))
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every piece with its token ids and its place. `packing.assemble_sequences` joins them into training rows."""
     return pack(queries.token_pieces(docs), queries.SEQUENCE_LENGTH)
 
