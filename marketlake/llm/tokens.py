@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 import os
 from collections.abc import Iterator
 from pathlib import Path
@@ -10,14 +9,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from marketlake.functions.sql import quoted
 from marketlake.llm.words import offsets_of, ranges, slices, whole_text
+from marketlake.operators.frames import project
 
-_PIECES = "array<struct<start: bigint, length: bigint, ids: binary>>"
-_SLICE_BYTES = 2**23
+_REMEMBERED_BYTES = 2**21
 _WORDS_PER_CALL = 256
 
 # Bytes that can begin a white-space character in UTF-8.
@@ -25,10 +23,10 @@ _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 
 
 class Encoder:
-    """Gives exactly a tokenizer's ids, without special tokens added, but encodes each distinct word only once.
+    """Gives exactly a tokenizer's ids, without special tokens added, but does not encode a word again and again.
 
-    A byte-level tokenizer never merges across the space before a word, so texts can be cut there. Any other kind of
-    tokenizer gets whole texts.
+    A byte-level tokenizer never merges across the space before a word, or from a letter to a comma or full stop, so
+    texts can be cut there. Any other kind of tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -50,19 +48,27 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self._marks = [ord(mark) for mark in ".," if not any(mark in token.content for token in added)]
+        self._known_words, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of each text among them."""
         if not self._by_word:
             return self._encode_each(texts.to_pylist())
         words, first_words = self._cut(texts)
-        distinct = words.dictionary_encode()
-        ids = self._encode_words(distinct.dictionary).take(distinct.indices)
+        known = len(self._known_words)
+        distinct = pa.concat_arrays([self._known_words, words]).dictionary_encode()
+        all_ids = pa.concat_arrays([self._known_ids, self._encode_words(distinct.dictionary[known:])])
+        # The words that were met first are mostly the common ones, so those are remembered.
+        kept = np.searchsorted(_bytes_of(distinct.dictionary)[1][1:], _REMEMBERED_BYTES)
+        self._known_words, self._known_ids = distinct.dictionary[:kept], all_ids[:kept]
+        ids = all_ids.take(distinct.indices[known:])
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[first_words]
 
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return np.fromiter(itertools.chain.from_iterable(ids), np.uint32), offsets_of([len(each) for each in ids])
+        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+        ids = [np.array(encoding.ids, np.uint32) for encoding in encodings]
+        return np.concatenate([np.zeros(0, np.uint32), *ids]), offsets_of([len(each) for each in ids])
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
         """For each byte and the end, whether the space before a word stands there."""
@@ -74,6 +80,8 @@ class Encoder:
         data, offsets = _bytes_of(texts)
         is_cut = self._word_starts(data)
         is_cut[offsets] = True
+        for mark in self._marks:
+            is_cut[1:-1] |= (data[1:] == mark) & (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
         cuts = np.flatnonzero(is_cut)
         return _strings(data, cuts), np.searchsorted(cuts, offsets)
 
@@ -97,15 +105,20 @@ def _strings(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType = pa.large
     return pa.Array.from_buffers(kind, len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
-def _pieces(ids: np.ndarray, offsets: np.ndarray, end_id: int, max_length: int) -> pa.Array:
+def _pieces(keys: pa.Array, ids: np.ndarray, offsets: np.ndarray, end_id: int, max_length: int) -> pa.RecordBatch:
     ended = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
     totals = np.diff(offsets) + 1
     counts = -(-totals // max_length)
     ends = np.repeat(totals, counts) + max_length * ranges(1 - counts, counts)
     starts = np.maximum(ends - max_length, 0)
     content = _strings(ended.view(np.uint8), 4 * offsets_of(ends - starts), pa.large_binary())
-    pieces = pa.StructArray.from_arrays([starts, ends - starts, content.cast(pa.binary())], ["start", "length", "ids"])
-    return pa.ListArray.from_arrays(offsets_of(counts), pieces)
+    return pa.record_batch({
+        "key": keys.take(np.repeat(np.arange(len(keys)), counts)),
+        "piece": ranges(np.zeros_like(counts), counts).astype(np.int32),
+        "start": starts,
+        "length": ends - starts,
+        "ids": content.cast(pa.binary()),
+    })
 
 
 def cut_into_pieces(
@@ -121,13 +134,14 @@ def cut_into_pieces(
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
-    @F.arrow_udf(_PIECES)
-    def tokenize(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for texts in batches:
-            encoder = encoder or Encoder(definition)
-            parts = slices(texts, _SLICE_BYTES)
-            yield pa.concat_arrays([_pieces(*encoder.encode(part), end_id, max_length) for part in parts])
-
-    cut = docs.select(quoted(key), F.posexplode_outer(tokenize(F.expr(whole_text(text)))).alias("piece", "_cut"))
-    return cut.select(quoted(key), "piece", "_cut.*")
+        for batch in batches:
+            encoder, done = encoder or Encoder(definition), 0
+            for texts in slices(batch["text"]):
+                yield _pieces(batch["key"].slice(done, len(texts)), *encoder.encode(texts), end_id, max_length)
+                done += len(texts)
+
+    rows = project(docs, key=quoted(key), text=whole_text(text))
+    schema = f"key {rows.schema['key'].dataType.simpleString()}, piece int, start bigint, length bigint, ids binary"
+    return rows.mapInArrow(tokenize, schema).withColumnRenamed("key", key)

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 
 from marketlake.functions.sql import literal, quoted
-from marketlake.llm.words import offsets_of, ranges
+from marketlake.llm.words import contiguous, offsets_of, ranges
 from marketlake.operators.frames import aggregate, derive, project
 
 _SCORES_AT_ONCE = 2**21
@@ -35,7 +35,7 @@ def sample_of(vectors: DataFrame, size: int) -> DataFrame:
 
 def matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """A column of vectors as rows of exactly `width` numbers, padded with zeros or cut."""
-    vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
+    vectors = contiguous(vectors)
     lengths, values = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
     if (lengths == width).all():
         return values.reshape(len(vectors), width)

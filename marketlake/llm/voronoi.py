@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from marketlake.llm.staging import stored
 from marketlake.llm.vectors import matrix, sample_of, search_tiles
 from marketlake.llm.words import offsets_of
-from marketlake.operators.frames import aggregate, derive, from_rows, project
+from marketlake.operators.frames import aggregate, from_rows, project
 from marketlake.operators.joins import broadcast_if_small, lookup
 
 _LLOYD_STEPS = 5

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from marketlake.functions.sql import quoted
 
 # How much text a task expands into word arrays at a time. It bounds memory and changes no result.
-SLICE_BYTES = 2**22
+SLICE_BYTES = 2**21
 
 
 def whole_text(column: str) -> str:
@@ -21,12 +21,16 @@ def whole_text(column: str) -> str:
     return f"make_valid_utf8(coalesce(string({quoted(column)}), ''))"
 
 
-def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+def contiguous(values: pa.Array | pa.ChunkedArray) -> pa.Array:
+    return values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values
+
+
+def slices(texts: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts with about `size` bytes each."""
     starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
     cuts = np.flatnonzero(np.diff(starts // size)) + 1
     for first, end in itertools.pairwise([0, *cuts, len(texts)]):
-        yield texts[first:end]
+        yield contiguous(texts[first:end])
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
