@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.sql import quoted
 from marketlake.llm.staging import stored
-from marketlake.operators.frames import aggregate, derive, from_rows, project
+from marketlake.operators.frames import aggregate, from_rows, project
 
 # Closing a gap exactly can use up short pieces that a later gap needs more. So plans are also tried in which one
 # piece that misses a gap by fewer tokens than this is preferred to an exact combination.
@@ -134,16 +134,20 @@ def pack(pieces: DataFrame, capacity: int, length: str = "length") -> DataFrame:
         "part",
         shift="sum(pieces) OVER (PARTITION BY length ORDER BY part) - pieces",
     )
-    ranked = derive(
+    ranked = project(
         rows.join(shifts, ["length", "part"]),
+        "place",
+        size="length",
         rank="shift - 1 + row_number() OVER (PARTITION BY length, part ORDER BY place)",
     )
-    in_slot = (ranked["length"] == slots["length"]) & F.expr("rank >= first_rank AND rank < end_rank")
-    return ranked.join(F.broadcast(slots), in_slot, "left").select(
-        "piece.*",
-        F.expr("first_sequence + (rank - first_rank) DIV width").alias("sequence_id"),
-        (F.col("first_offset") + F.expr("(rank - first_rank) % width") * slots["length"]).alias("offset"),
+    in_slot = F.expr("size = length AND rank >= first_rank AND rank < end_rank")
+    places = project(
+        ranked.join(F.broadcast(slots), in_slot),
+        "place",
+        sequence_id="first_sequence + (rank - first_rank) DIV width",
+        offset="first_offset + (rank - first_rank) % width * length",
     )
+    return rows.join(places, "place", "left").select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
