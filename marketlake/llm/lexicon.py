@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from marketlake.llm.words import Words, offsets_of, split_words
+from marketlake.llm.words import Words, offsets_of, slices, split_words
 
 _GRAM_LENGTHS = range(3, 8)
 _PUNCTUATION = string.punctuation + "«»“”„‘’¿¡…–—"
@@ -18,33 +18,62 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # The G statistic that chance exceeds about once in a million inputs.
 _SIGNIFICANT = 24.0
+_LEAST_TOXIC_COUNT = 3
+_VOCABULARY_SLICE_BYTES = 2**17
 
 
 def bare_words(texts: pa.Array) -> Words:
     """Lower-case words without the punctuation around them."""
-    words = split_words(texts)
-    bare = pc.utf8_trim(words.vocabulary.cast(pa.string()), _PUNCTUATION).dictionary_encode()
-    return Words(bare.dictionary, bare.indices.to_numpy()[words.codes], words.offsets)
-
-
-def _character_grams(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length, the hashes of all character n-grams, with a space at either end of a word, and their words."""
-    spaced = pc.binary_join_element_wise(" ", vocabulary, " ", "")
-    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(spaced)], spaced), "")[0].as_py()
-    characters = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-    owners = np.repeat(np.arange(len(spaced), dtype=np.int32), pc.utf8_length(spaced).to_numpy())
-    hashes = characters.astype(np.uint64)
-    for length in range(2, _GRAM_LENGTHS.stop):
-        hashes = hashes[:-1] * _MULTIPLIER + characters[length - 1 :]
-        if length in _GRAM_LENGTHS:
-            inside = owners[: len(hashes)] == owners[length - 1 :]
-            yield hashes[inside], owners[: len(hashes)][inside]
+    parts = [split_words(part) for part in slices(texts)]
+    spellings = pa.concat_arrays([pc.utf8_trim(part.vocabulary.cast(pa.string()), _PUNCTUATION) for part in parts])
+    bare, firsts = spellings.dictionary_encode(), offsets_of([len(part.vocabulary) for part in parts])
+    codes = np.concatenate([bare.indices[first:].to_numpy()[part.codes] for first, part in zip(firsts, parts)])
+    return Words(bare.dictionary, codes, offsets_of(np.concatenate([part.counts for part in parts])))
+
+
+def _character_grams(vocabulary: pa.Array, lengths: Collection[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In portions, the hashes of all character n-grams, with a space at either end of a word, and their words."""
+    first = 0
+    for part in slices(vocabulary, _VOCABULARY_SLICE_BYTES):
+        spaced = pc.binary_join_element_wise(" ", part, " ", "")
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(spaced)], spaced), "")[0].as_py()
+        characters = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+        owners = np.repeat(np.arange(first, first + len(part), dtype=np.int32), pc.utf8_length(spaced).to_numpy())
+        hashes, first = characters.astype(np.uint64), first + len(part)
+        for length in range(2, max(lengths) + 1):
+            hashes = hashes[:-1] * _MULTIPLIER + characters[length - 1 :]
+            if length in lengths:
+                inside = owners[: len(hashes)] == owners[length - 1 :]
+                yield hashes[inside], owners[: len(hashes)][inside]
+
+
+def _occurrences(vocabulary: pa.Array, grams: np.ndarray, lengths: Collection[int]) -> Iterator[tuple[np.ndarray, ...]]:
+    """In portions, which of `grams` occur in which words."""
+    for hashes, owners in _character_grams(vocabulary, lengths):
+        yield _found(pc.index_in(hashes, pa.array(grams)), owners)
+
+
+def _found(places: pa.Array, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return places.drop_null().to_numpy(), owners[places.is_valid().to_numpy(zero_copy_only=False)]
+
+
+def _count_grams(vocabulary: pa.Array, counts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of one length that recur in toxic texts, with the summed counts of the words that hold them."""
+    times = np.minimum(counts[1], _LEAST_TOXIC_COUNT).astype(int)
+    seen = np.concatenate([hashes.repeat(times[owners]) for hashes, owners in _character_grams(vocabulary, [length])])
+    seen.sort()
+    later = seen[_LEAST_TOXIC_COUNT - 1 :]
+    grams = np.unique(later[later == seen[: len(later)]])
+    sums = np.zeros((2, len(grams)))
+    for places, owners in _occurrences(vocabulary, grams, [length]):
+        sums += [np.bincount(places, side[owners], len(grams)) for side in counts]
+    return grams, sums
 
 
 def _evidence(counts: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The G statistic and the log rate ratio of counts in clean and toxic texts; both 0 unless they are telling."""
     expected = counts.sum(axis=0) * (totals / totals.sum())[:, None]
-    statistic = 2 * (counts * np.log(np.maximum(counts, 1e-9) / expected)).sum(axis=0)
+    statistic = 2 * (counts * np.log((counts + 1e-9) / (expected + 1e-9))).sum(axis=0)
     rates = (counts + 2 * (totals / totals.sum())[:, None]) / totals[:, None]
     telling = (statistic >= _SIGNIFICANT) & (rates[1] > 2 * rates[0])
     return statistic * telling, np.log(rates[1] / rates[0]) * telling
@@ -64,34 +93,35 @@ class Lexicon:
 
     def rows_of(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The embedding rows of each word end to end, and their offsets. One more word, without rows, is padding."""
-        lookups = [(pc.index_in(vocabulary, pa.array(self.words, pa.string())), np.arange(len(vocabulary)), 0)]
-        for hashes, owners in _character_grams(vocabulary):
-            lookups.append((pc.index_in(hashes, pa.array(self.grams)), owners, len(self.words)))
-        rows = np.concatenate([first + found.drop_null().to_numpy() for found, _, first in lookups])
-        owners = np.concatenate([owners[found.is_valid().to_numpy(False)] for found, owners, _ in lookups])
+        found = [_found(pc.index_in(vocabulary, pa.array(self.words, pa.string())), np.arange(len(vocabulary)))]
+        for places, owners in _occurrences(vocabulary, self.grams, _GRAM_LENGTHS):
+            found.append((len(self.words) + places, owners))
+        rows, owners = map(np.concatenate, zip(*found))
         return rows[np.argsort(owners, kind="stable")], offsets_of(np.bincount(owners, minlength=len(vocabulary) + 1))
 
 
-def choose_lexicon(words: Words, labels: np.ndarray, common: int, telling: int) -> tuple[Lexicon, np.ndarray]:
+def choose_lexicon(
+    words: Words, clean: np.ndarray, toxic: np.ndarray, common: int, telling: int
+) -> tuple[Lexicon, np.ndarray]:
     """The `common` most widespread words, and up to `telling` words and n-grams that are typical of toxic texts.
 
     Also returns each row's log ratio, from which its embedding starts. Giving every rare word an embedding would let
     the network learn its few toxic examples by heart.
     """
     counts = np.zeros((2, len(words.vocabulary)))
-    for label, codes in zip(labels, np.split(words.codes, words.offsets[1:-1])):
-        counts[label, codes] += 1
+    for side, texts in zip(counts, (clean, toxic)):
+        for text in texts:
+            side[words.codes[words.offsets[text] : words.offsets[text + 1]]] += 1
     totals = counts.sum(axis=1) + 1
     statistic, word_ratios = _evidence(counts, totals)
     chosen = np.union1d(_best(counts.sum(axis=0), common), _best(statistic, telling))
 
     candidates = []
-    for hashes, owners in _character_grams(words.vocabulary):
-        distinct = pa.array(hashes).dictionary_encode()
-        gram_counts = np.array([np.bincount(distinct.indices, side[owners]) for side in counts])
+    for length in _GRAM_LENGTHS:
+        grams, gram_counts = _count_grams(words.vocabulary, counts, length)
         statistic, ratios = _evidence(gram_counts, totals)
         best = _best(statistic, telling)
-        candidates.append((distinct.dictionary.to_numpy()[best], statistic[best], ratios[best]))
+        candidates.append((grams[best], statistic[best], ratios[best]))
     grams, statistic, gram_ratios = map(np.concatenate, zip(*candidates))
     best = _best(statistic, telling)
     lexicon = Lexicon(words.vocabulary.take(chosen).to_pylist(), grams[best])

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -103,26 +104,24 @@ def _sum_rows(targets: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
     return np.column_stack([np.bincount(targets, column, size) for column in rows.T]).astype(np.float32)
 
 
-def _without_near_copies(texts: pa.Array, labels: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """Keep one text per label and smallest shingle hash. Otherwise every word of a much-copied text looks telling."""
+def _without_near_copies(texts: pa.Array | pa.ChunkedArray, labels: np.ndarray) -> np.ndarray:
+    """Pick one text per label and smallest shingle hash. Otherwise every word of a much-copied text looks telling."""
     least = [members[0] for part in slices(texts) for members in ngram_sets(part, 5)]
     keys = np.column_stack([np.array(least, np.uint64), labels.astype(np.uint64)])
-    kept = np.unique(keys, axis=0, return_index=True)[1]
-    return texts.take(kept), labels[kept]
+    return np.unique(keys, axis=0, return_index=True)[1]
 
 
-def train(texts: pa.Array, labels: np.ndarray, settings: Training = Training()) -> ToxicityModel:
+def train(texts: pa.Array | pa.ChunkedArray, labels: np.ndarray, settings: Training = Training()) -> ToxicityModel:
     """Fit the network. Unless both labels occur there is nothing to learn, and all texts score their smoothed share."""
     random = np.random.default_rng(settings.seed)
-    texts, labels = _without_near_copies(texts, labels)
-    words = bare_words(texts)
-    lexicon, evidence = choose_lexicon(words, labels, settings.common_words, settings.telling_inputs)
+    picked, words = _without_near_copies(texts, labels), bare_words(texts)
+    clean, toxic = picked[labels[picked] == 0], picked[labels[picked] == 1]
+    lexicon, evidence = choose_lexicon(words, clean, toxic, settings.common_words, settings.telling_inputs)
     weights = initial_weights(2 * settings.embedding, settings.hidden, random)
     weights["embedding"] = random.normal(0, 0.02, (len(evidence), settings.embedding)).astype(np.float32)
     weights["embedding"][:, 0] += evidence / 2
-    weights["output_bias"][:] = np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1.5))
+    weights["output_bias"][:] = np.log((len(toxic) + 0.5) / (len(clean) + 1.5))
     model = ToxicityModel(lexicon, weights, settings.window, settings.stride)
-    clean, toxic = np.flatnonzero(labels == 0), np.flatnonzero(labels == 1)
     if not (len(clean) and len(toxic)):
         weights["output"][:] = 0
         return model
@@ -159,9 +158,21 @@ def fit_toxicity(
     distinct = aggregate(fitting, ["label", "text"], draw="min(draw)")
     in_turn = "OVER (PARTITION BY label ORDER BY draw, text)"
     counted = derive(distinct, place=f"row_number() {in_turn}", bytes=f"sum(octet_length(text)) {in_turn}")
-    sample = counted.where(f"place <= {settings.sample_texts} AND bytes <= {settings.sample_bytes}").toArrow()
-    sample = sample.sort_by([("label", "ascending"), ("place", "ascending")])
-    return train(sample["text"].combine_chunks(), sample["label"].to_numpy(), settings)
+    bounded = counted.where(f"place <= {settings.sample_texts} AND bytes <= {settings.sample_bytes}")
+    return _train_in_a_task(bounded.repartition(1).sortWithinPartitions("label", "place"), settings)
+
+
+def _train_in_a_task(sample: DataFrame, settings: Training) -> ToxicityModel:
+    """Only the weights come back, so the process that submits the job needs no memory for the sample."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if received := list(batches):
+            rows = pa.Table.from_batches(received)
+            model = train(rows["text"], rows["label"].to_numpy(), settings)
+            yield pa.record_batch({"model": [cloudpickle.dumps(model)]})
+
+    fitted = sample.select("text", "label").mapInArrow(fit, "model binary").collect()
+    return cloudpickle.loads(fitted[0].model) if fitted else train(pa.array([], pa.string()), np.zeros(0), settings)
 
 
 def toxicity_score(model: ToxicityModel, text: str = "text") -> Column:
