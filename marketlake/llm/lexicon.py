@@ -16,9 +16,8 @@ _GRAM_LENGTHS = range(3, 8)
 _PUNCTUATION = string.punctuation + "«»“”„‘’¿¡…–—"
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-# The G statistic that chance exceeds about once in a million inputs.
-_SIGNIFICANT = 24.0
 _LEAST_TOXIC_COUNT = 3
+_MARGIN = 4.0
 _VOCABULARY_SLICE_BYTES = 2**17
 
 
@@ -75,7 +74,9 @@ def _evidence(counts: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.nd
     expected = counts.sum(axis=0) * (totals / totals.sum())[:, None]
     statistic = 2 * (counts * np.log((counts + 1e-9) / (expected + 1e-9))).sum(axis=0)
     rates = (counts + 2 * (totals / totals.sum())[:, None]) / totals[:, None]
-    telling = (statistic >= _SIGNIFICANT) & (rates[1] > 2 * rates[0])
+    # By chance alone, the largest of n such statistics stays below about 2 ln n.
+    recurs = counts[1] >= _LEAST_TOXIC_COUNT
+    telling = recurs & (statistic >= 2 * np.log(recurs.sum() + 1) + _MARGIN) & (rates[1] > 2 * rates[0])
     return statistic * telling, np.log(rates[1] / rates[0]) * telling
 
 

@@ -41,10 +41,11 @@ class Training:
     hidden: int = 12
     common_words: int = 500
     telling_inputs: int = 20000
-    steps: int = 200
+    steps: int = 400
     batch_toxic: int = 8
     batch_clean: int = 24
     rate: float = 0.01
+    penalty: float = 0.003
     seed: int = 0
 
 
@@ -126,12 +127,15 @@ def train(texts: pa.Array | pa.ChunkedArray, labels: np.ndarray, settings: Train
         weights["output"][:] = 0
         return model
 
-    reading, optimizer = _Reading(model, words), Adam(weights, decay=0.01)
+    reading, optimizer, prior = _Reading(model, words), Adam(weights), weights["embedding"].copy()
     for step in range(settings.steps):
         batch = np.concatenate([random.choice(toxic, settings.batch_toxic), random.choice(clean, settings.batch_clean)])
         windows, offsets = reading.windows(batch)
         worst = offsets[:-1] + [logits.argmax() for logits in np.split(reading.logits(windows), offsets[1:-1])]
-        optimizer.step(reading.gradients(windows[:, worst], labels[batch]), settings.rate * (1 - step / settings.steps))
+        gradients = reading.gradients(windows[:, worst], labels[batch])
+        # Unless embeddings are drawn back, harmless words drift, and some window of a long text adds them up.
+        gradients["embedding"] += settings.penalty * (weights["embedding"] - prior)
+        optimizer.step(gradients, settings.rate * (1 - step / settings.steps))
     return model
 
 
