@@ -7,8 +7,12 @@
 
 A family of near copies fills a bucket in most bands. So that its texts travel once and not once per band, each node
 gets a home, the largest bucket nearby. Pairs with one home are verified there, and a bucket is only visited for its
-pairs from different homes. A large home or bucket is cut into blocks, and each pair of blocks is a task of bounded
-size. A task returns link counts and a spanning forest, never the pairs themselves.
+pairs from different homes.
+
+A large home or bucket is cut into blocks, and each pair of blocks is a task of bounded size, which returns link
+counts and a spanning forest, never the pairs themselves. In a large home, the texts within half the allowed distance
+of its most typical one form a core. By the triangle inequality they are all linked, so their pairs are counted
+without being visited, and a huge family of close copies costs time in proportion to its size.
 """
 
 from __future__ import annotations
@@ -29,9 +33,10 @@ from marketlake.llm.staging import stored
 from marketlake.llm.words import slices, whole_text
 from marketlake.operators.bloom import probably_among
 from marketlake.operators.frames import aggregate, derive, project
-from marketlake.operators.joins import lookup
+from marketlake.operators.joins import among, lookup
 
 _HOME = -1
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -74,33 +79,78 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _meetings(nodes: DataFrame) -> DataFrame:
-    """Where candidates meet: `node`, its `home`, and the `band` and `bucket` of each place that needs its text."""
+    """Where candidates meet: `node`, its `home`, and the `band` and `bucket` of each place that needs its text.
+
+    At its home, a node also has `typical`, the summed size of its buckets.
+    """
     entries = nodes.selectExpr("node", "posexplode(keys) AS (band, bucket)")
     crowded = aggregate(entries, ["bucket"], size="count(*)").where("size > 1")
     # A home is named by one number that sorts larger buckets first. Two homes that share it merely merge.
-    named = project(crowded, "bucket", home="shiftleft(bigint(2 * log2(size)), 56) + shiftrightunsigned(bucket, 8)")
+    named = derive(crowded, home="shiftleft(bigint(2 * log2(size)), 56) + shiftrightunsigned(bucket, 8)")
     members = stored(lookup(entries, named, "bucket", how="inner"))
     places = members.drop("home")
 
     homes = aggregate(members, ["node"], home="max(home)")
     nearby = aggregate(places.join(homes, "node"), ["bucket"], home="max(home)")
-    homes = stored(aggregate(lookup(places, nearby, "bucket"), ["node"], home="max(home)"))
+    homes = stored(aggregate(lookup(places, nearby, "bucket"), ["node"], home="max(home)", typical="sum(size)"))
 
     housed = places.join(homes, "node")
     mixed = aggregate(housed, ["bucket"], mixed="min(home) < max(home)").where("mixed").select("bucket")
-    visits = lookup(housed, mixed, "bucket", how="left_semi")
+    visits = lookup(housed, mixed, "bucket", how="left_semi").drop("size")
     return stored(derive(homes, band=str(_HOME), bucket="home").unionByName(visits))
 
 
-def _candidates(meetings: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per candidate its `row`, `home`, `keys` and `copies`, and its `seats` in the blocks of its meeting places."""
-    sized = meetings.join(nodes.select("node", "bytes"), "node")
-    needed = f"greatest(count(*) / {similarity.block_texts}, sum(bytes) / {similarity.block_bytes})"
-    places = aggregate(sized, ["bucket", "band"], members="count(*)", blocks=f"int(least(ceil({needed}), count(*)))")
-    seated = lookup(meetings, places.where("members > 1"), "bucket", "band", how="inner")
-    seat = "struct(bucket, band, blocks, int(pmod(xxhash64(node), blocks)) AS block)"
-    seats = aggregate(seated, ["node"], home="first(home)", seats=f"collect_list({seat})")
-    return stored(seats.join(nodes.select("node", "lead.key", "lead.row", "keys", "copies"), "node"))
+def _candidates(meetings: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each node that meets another, with its text. Other texts and repeated rows are thinned out before the shuffle."""
+    housed = meetings.where(f"band = {_HOME}").select("node", "home", "typical")
+    wanted = stored(housed.join(nodes.select("node", "lead.key", "lead.row", "keys", "copies", "bytes"), "node"))
+    suspects = texts.where(probably_among(wanted, "key", wanted.count())).drop("key")
+    return stored(_one_per_row(suspects).join(wanted, "row"))
+
+
+def _similarities(texts: pa.Array | pa.ChunkedArray, left: np.ndarray, right: np.ndarray, n: int) -> np.ndarray:
+    sets = [members for part in slices(texts) for members in ngram_sets(part, n)]
+    sizes, common = np.array([len(members) for members in sets]), overlaps(sets, left, right)
+    return common / (sizes[left] + sizes[right] - common)
+
+
+def _cores(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each `node` in the core of a large home, with its `links` to the rest of the core and their common `root`."""
+
+    @F.arrow_udf("double")
+    def resemblance(texts: pa.Array, centres: pa.Array) -> pa.Array:
+        pairs, left, right = map(pa.array, zip(texts, centres)), np.array([0]), np.array([1])
+        return pa.array([_similarities(pair, left, right, similarity.n)[0] for pair in pairs], pa.float64())
+
+    homes = aggregate(candidates, ["home"], members="count(*)", node="max_by(node, typical)")
+    central = stored(homes.where(f"members > {similarity.block_texts}"))
+    centres = project(among(candidates, central, "node"), "home", centre="text")
+    compared = lookup(among(candidates, central, "home"), centres, "home")
+    close = compared.where(resemblance("text", "centre") > (1 + similarity.threshold) / 2 + _ROUNDING)
+    members = stored(close.select("node", "home", "copies"))
+    totals = aggregate(members, ["home"], root="min(node)", all_copies="sum(copies)")
+    return stored(project(lookup(members, totals, "home"), "node", "root", links="all_copies - copies"))
+
+
+def _seats(meetings: DataFrame, candidates: DataFrame, cores: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per node and meeting place, its `block`, which meets the first `partners` blocks. Core blocks come last."""
+
+    def blocks(chosen: str) -> str:
+        by_bytes = f"sum(if({chosen}, bytes, 0)) / {similarity.block_bytes}"
+        needed = f"ceil(greatest(count_if({chosen}) / {similarity.block_texts}, {by_bytes}))"
+        return f"int(least({needed}, count_if({chosen})))"
+
+    marked = meetings.join(candidates.select("node", "bytes"), "node").join(cores, "node", "left")
+    sized = stored(project(marked, "node", "bucket", "band", "bytes", core=f"band = {_HOME} AND root IS NOT NULL"))
+    places = aggregate(sized, ["bucket", "band"], members="count(*)", plain=blocks("NOT core"), of_core=blocks("core"))
+    return project(
+        lookup(sized, places.where("members > 1 AND plain > 0"), "bucket", "band", how="inner"),
+        "node",
+        "bucket",
+        "band",
+        block="int(if(core, plain + pmod(xxhash64(node), of_core), pmod(xxhash64(node), plain)))",
+        partners="if(core, plain, plain + of_core)",
+    )
 
 
 def _candidate_pairs(tile: pa.Table, band: int, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
@@ -115,15 +165,13 @@ def _candidate_pairs(tile: pa.Table, band: int, low: int, high: int) -> tuple[np
     return left[rows], right[columns]
 
 
-def _verified(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _verified(candidates: DataFrame, seats: DataFrame, similarity: Similarity) -> DataFrame:
     """For each tile and node with links there: the rows they lead to, and the `root` of its tree in that tile."""
 
     def verify(place: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("node")
         left, right = _candidate_pairs(tile, *(part.as_py() for part in place[1:]))
-        sets = ngram_sets(tile["text"].combine_chunks(), similarity.n)
-        sizes, common = np.array([len(members) for members in sets]), overlaps(sets, left, right)
-        linked = common / (sizes[left] + sizes[right] - common) >= similarity.threshold
+        linked = _similarities(tile["text"], left, right, similarity.n) >= similarity.threshold
         left, right = left[linked], right[linked]
         nodes, copies, links = tile["node"].to_numpy(), tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
         np.add.at(links, left, copies[right])
@@ -131,12 +179,9 @@ def _verified(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -
         roots = nodes[local_roots(len(tile), left, right)]
         return pa.table({"node": nodes[links > 0], "root": roots[links > 0], "links": links[links > 0]})
 
-    # Other texts and repeated rows are thinned out before the shuffle, and the join reuses its partitioning.
-    suspects = texts.where(probably_among(candidates, "key", candidates.count()))
-    fetched = _one_per_row(suspects.drop("key")).join(candidates, "row")
-    seated = fetched.selectExpr("node", "home", "keys", "copies", "text", "inline(seats)")
-    paired = derive(seated, other="explode(sequence(0, blocks - 1))")
-    tiles = derive(paired, low="least(block, other)", high="greatest(block, other)").drop("blocks", "other")
+    seated = candidates.select("node", "home", "keys", "copies", "text").join(seats, "node")
+    paired = derive(seated, other="explode(sequence(0, partners - 1))")
+    tiles = derive(paired, low="least(block, other)", high="greatest(block, other)").drop("partners", "other")
     grouped = tiles.groupBy("bucket", "band", "low", "high")
     return stored(grouped.applyInArrow(verify, "node bigint, root bigint, links bigint"))
 
@@ -164,7 +209,10 @@ def _classify(docs: DataFrame, similarity: Similarity, key: str, text: str) -> t
         keys="first(keys)",
     )
     nodes = stored(derive(distinct, node="monotonically_increasing_id()"))
-    found = _verified(_candidates(_meetings(nodes), nodes, similarity), texts, similarity)
+    meetings = _meetings(nodes)
+    candidates = _candidates(meetings, nodes, texts)
+    cores = _cores(candidates, similarity)
+    found = cores.union(_verified(candidates, _seats(meetings, candidates, cores, similarity), similarity))
 
     components = connected_components(project(found.where("node != root"), a="root", b="node"))
     linked = aggregate(found, ["node"], links="sum(links)").join(components, "node")

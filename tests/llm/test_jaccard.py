@@ -13,7 +13,7 @@ from marketlake.llm.jaccard import Similarity, drop_near_duplicates, jaccard_joi
 from marketlake.llm.minhash import Banding, band_keys, ngram_sets
 from marketlake.operators.frames import from_rows
 from tests.llm.corpus import documents, prose, with_clashes
-from tests.support import assert_matches_sql, sample_dir, values
+from tests.support import assert_matches_sql, sample_dir, values, work_done
 
 
 def brute_force(texts: list[str], n: int, threshold: float) -> list[tuple]:
@@ -69,6 +69,17 @@ def test_families_chains_and_shared_passages_match_brute_force(spark, similarity
     assert found == brute_force(texts, similarity.n, similarity.threshold)
 
 
+def test_a_huge_family_of_close_copies_is_counted_without_visiting_its_pairs(spark):
+    """Pairing all blocks of 10 would shuffle each of the 3000 texts 300 times."""
+    draw = random.Random(3)
+    base = prose(draw, 100)
+    texts = [f"{base} visitor {number}" for number in range(3000)] + [f"{base} {prose(draw, 15)}", prose(draw, 100)]
+    with work_done(spark) as work:
+        found = values(jaccard_join(documents(spark, enumerate(texts)), Similarity(block_texts=10)))
+    assert found == [*((key, 0, 3000) for key in range(3001)), (3001, 3001, 0)]
+    assert work["shuffled_records"] < 3000 * 100
+
+
 def test_odd_rows_have_defined_classes_and_one_of_each_stays(spark):
     draw = random.Random(2)
     long, other = prose(draw, 100_000), prose(draw, 100_000)
