@@ -164,7 +164,10 @@ def scan_licenses(
 
     A finding has `paragraph` (from 0), `family`, `chance`, and `template_overlap`, the share of the closest
     template's n-grams that the paragraph holds, which is null for `unknown`. A paragraph may state several families,
-    listed in the model's order. Null and empty texts have no findings, and every row is kept.
+    listed in the model's order.
+
+    Null and empty texts have no findings. Rows are judged one by one, so all are kept, repeats and nulls included,
+    and no rows give no rows.
     """
     model = model or default_license_model(docs.sparkSession)
     # Every weighted n-gram holds one of these words. Without any, a paragraph scores the bias, which means prose.

@@ -178,7 +178,7 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5, html: str = "htm
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined by a line
     break, as are the lines of a `<br>`. A null or empty page, or one of furniture only, gives the empty text. Of two
-    equally good containers the earlier wins. Every row is kept.
+    equally good containers the earlier wins. All rows are kept, repeats and nulls included; no rows give no rows.
     """
 
     @F.arrow_udf("string")

@@ -101,7 +101,10 @@ def find_pii(docs: DataFrame, model: PiiModel | None = None, text: str = "text",
     """Add `output`, or replace a column of that name: the spans of personal data in the whole text, in order.
 
     A span has `start`, `end`, `kind`, `certain` and `chance`. All certain forms are reported, even if they overlap.
-    A proposal is left out if it lies within another span. Null and empty texts have no spans, and every row is kept.
+    A proposal is left out if it lies within another span; of two with equal ends, the first by kind stays.
+
+    Null and empty texts have no spans. Rows are judged one by one, so all are kept, repeats and nulls included, and
+    no rows give no rows.
     """
     spans = _spans(model or default_pii_model(docs.sparkSession))
     return derive(docs, **{output: let(spans, text=whole_text(text))})

@@ -47,7 +47,8 @@ def test_the_sample_corpus_has_just_its_strong_secrets(spark):
 
 def test_strong_spans_match_the_plain_patterns_on_random_text(spark, tmp_path):
     draw = random.Random(0)
-    symbols = [*"  ==:\"'\nx😀", "token", "API_key", "ſecret", "toKen", "Passwd", "AKIA", "ABCD1234", "abcdef012345", "ab"]
+    symbols = [*"  ==:\"'\nx😀", "token", "API_key", "ſecret", "toKen", "Passwd"]
+    symbols += ["AKIA", "ABCD1234", "abcdef012345", "ab"]
     texts = {key: "".join(draw.choices(symbols, k=draw.randint(0, 40))) for key in range(5000)}
     folder = folder_with(tmp_path, documents=documents(spark, texts.items()))
     check_strong_spans(queries.secret_scan(spark, folder).collect(), texts)
@@ -78,8 +79,8 @@ def test_links_stay_within_scope_and_reach(spark):
 
 
 def test_odd_rows_do_not_link_to_each_other(spark):
-    rows = [(1, None), (2, ""), (3, "user=jo"), (3, "pwd=x!9z"), (None, ACCESS), (None, ACCESS), (4, "user=jo pwd=x!9z\n" * 5000)]
-    rows += [(5, "z" * 300_000 + "://" + "a." * 100_000 + " token=abcdef")]
+    rows = [(1, None), (2, ""), (3, "user=jo"), (3, "pwd=x!9z"), (None, ACCESS), (None, ACCESS)]
+    rows += [(4, "user=jo pwd=x!9z\n" * 5000), (5, "z" * 300_000 + "://" + "a." * 100_000 + " token=abcdef")]
     found = find_secrets(with_clashes(documents(spark, rows))).selectExpr("doc_id", "size(secrets)")
     assert values(found) == [(None, 1), (None, 1), (1, 0), (2, 0), (3, 0), (3, 0), (4, 10_000), (5, 2)]
     assert find_secrets(documents(spark, [])).isEmpty()

@@ -68,6 +68,7 @@ def test_odd_rows_and_very_long_texts(spark):
     rows = [(1, None), (2, ""), (3, "\n\n"), (None, "All rights reserved."), (None, "All rights reserved."), (4, long)]
     scanned = scan_licenses(with_clashes(documents(spark, rows)), output="score")
     assert values(scanned, "doc_id", "score.paragraph", "words") == [
-        (None, [0], "kept"), (None, [0], "kept"), (1, [], "kept"), (2, [], "kept"), (3, [], "kept"), (4, [50_000], "kept"),
+        (None, [0], "kept"), (None, [0], "kept"), (1, [], "kept"), (2, [], "kept"), (3, [], "kept"),
+        (4, [50_000], "kept"),
     ]
     assert scan_licenses(documents(spark, [])).isEmpty()

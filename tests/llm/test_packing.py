@@ -85,7 +85,8 @@ def test_the_sample_corpus_is_cut_exactly_and_packed_almost_perfectly(spark):
 
 def test_odd_documents_survive_the_round_trip_through_sequences(spark):
     long = prose(random.Random(0), 60_000)
-    rows = [(1, None), (2, ""), (3, long), (4, "twice"), (4, "twice"), (None, "no id"), (5, " a" * 1023), (6, " a" * 1024)]
+    rows = [(1, None), (2, ""), (3, long), (4, "twice"), (4, "twice"), (None, "no id")]
+    rows += [(5, " a" * 1023), (6, " a" * 1024)]
     placed = pack(queries.token_pieces(with_clashes(documents(spark, rows))), 1024)
     pieces, sequences = placed.collect(), dict(values(assemble_sequences(placed), "sequence_id", "ids"))
     assert count_sequences(pieces, 1024) == len(sequences)
@@ -100,7 +101,8 @@ def test_packing_keeps_other_columns_and_pieces_that_cannot_be_placed(spark):
     pieces = from_rows(spark, [(length, "old") for length in (None, 0, 11, 5, 5)], "length int, offset string")
     placed = pack(with_clashes(pieces), 10)
     assert values(placed, "length", "sequence_id", "offset", "rank") == [
-        (None, None, None, "kept"), (0, None, None, "kept"), (5, 0, 0, "kept"), (5, 0, 5, "kept"), (11, None, None, "kept"),
+        (None, None, None, "kept"), (0, None, None, "kept"), (5, 0, 0, "kept"), (5, 0, 5, "kept"),
+        (11, None, None, "kept"),
     ]
 
 

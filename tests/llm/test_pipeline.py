@@ -46,7 +46,9 @@ def test_every_stage_takes_effect_on_all_that_the_one_before_kept(spark):
     assert count_sequences(packed, 1024) <= 1.01 * sum(row.length for row in packed) / 1024
 
 
-@pytest.mark.parametrize(("rows", "expected"), [([], []), ([(1, "one two"), (2, "one two"), (3, None)], [(1, 3, 0, 0)])])
+@pytest.mark.parametrize(
+    ("rows", "expected"), [([], []), ([(1, "one two"), (2, "one two"), (3, None)], [(1, 3, 0, 0)])]
+)
 def test_a_run_over_a_tiny_corpus_without_labels(spark, tmp_path, rows, expected):
     labels = from_rows(spark, [], "doc_id bigint, toxic int")
     result = corpus_pipeline.run(spark, folder_with(tmp_path, documents=documents(spark, rows), labels=labels))

@@ -98,7 +98,8 @@ def test_the_graph_partition_is_balanced_and_cuts_few_edges():
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_approximate_neighbours_of_the_samples_reach_their_recall_with_exact_scores(spark, scale):
-    points = np.array([row["embedding"] for row in sorted(sample_rows("embeddings", scale), key=lambda row: row["vec_id"])])
+    rows = sorted(sample_rows("embeddings", scale), key=lambda row: row["vec_id"])
+    points = np.array([row["embedding"] for row in rows])
     found, truth = values(queries.approximate_neighbours(spark, sample_dir(scale))), brute_force(points, 20, 20)
     assert recall(found, truth) >= 0.95 and [row[:2] for row in found] == [row[:2] for row in truth]
     assert found == sorted(found, key=lambda row: (row[0], -row[3], row[2]))

@@ -26,14 +26,15 @@ def insulting(draw: random.Random, words: int) -> str:
 @pytest.fixture(scope="module")
 def model(spark):
     draw = random.Random(0)
-    docs = documents(spark, [(key, (prose if key % 4 else insulting)(draw, draw.randint(9, 200))) for key in range(400)])
+    texts = [(prose if key % 4 else insulting)(draw, draw.randint(9, 200)) for key in range(400)]
+    docs = documents(spark, enumerate(texts))
     marks = [(key, int(key % 4 == 0)) for key in range(410)] + [(None, 1), (1, None), (2, 7), (4, 0), (5, 0)]
     return fit_toxicity(with_clashes(docs), with_clashes(from_rows(spark, marks, LABELS)), Training(sample_texts=200))
 
 
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(0)
-    weights = {name: value + random.normal(0, 0.1, value.shape) for name, value in initial_weights(4, 3, random).items()}
+    weights = {name: random.normal(value, 0.1) for name, value in initial_weights(4, 3, random).items()}
     inputs, errors = random.normal(size=(5, 4, 2)), np.array([0.7, -1.3])
     gradients, at_inputs = Pass(weights, inputs, traced=True).gradients(errors)
     for value, gradient in [(inputs, at_inputs), *((weights[name], gradients[name]) for name in weights)]:
@@ -51,7 +52,8 @@ def test_held_out_documents_of_the_sample_are_told_apart(spark):
     for row in rows:
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.5)
-    predicted, actual = np.array([(row.predicted, truth[row.doc_id]) for row in rows if row.held_out and row.doc_id in truth]).T
+    judged = [(row.predicted, truth[row.doc_id]) for row in rows if row.held_out and row.doc_id in truth]
+    predicted, actual = np.array(judged).T
     assert predicted[actual == 1].mean() >= 0.88 and predicted[actual == 0].mean() <= 0.01
 
 
@@ -63,7 +65,7 @@ def test_scores_ignore_held_out_labels_and_other_columns(spark, tmp_path):
         documents=derive(docs, lang="'xx'", source="string(NULL)"),
         labels=derive(labels, toxic=f"if({queries.HELD_OUT}, 1 - toxic, toxic)"),
     )
-    assert_same_rows(queries.toxicity_scores(spark, altered).collect(), queries.toxicity_scores(spark, folder).collect())
+    assert_same_rows(*(queries.toxicity_scores(spark, each).collect() for each in (altered, folder)))
 
 
 def test_a_toxic_passage_is_found_anywhere_in_a_very_long_text(spark, model):
@@ -80,7 +82,9 @@ def test_characters_carry_over_to_unseen_spellings(spark, model):
     assert docs.select(toxicity_score(model)).first()[0] > 0.5
 
 
-@pytest.mark.parametrize(("rows", "marks"), [([], []), ([(1, "text"), (None, None)], []), ([(1, ""), (2, "a")], [(1, 0)])])
+@pytest.mark.parametrize(
+    ("rows", "marks"), [([], []), ([(1, "text"), (None, None)], []), ([(1, ""), (2, "a")], [(1, 0)])]
+)
 def test_without_both_labels_nothing_is_toxic(spark, tmp_path, rows, marks):
     folder = folder_with(tmp_path, documents=documents(spark, rows), labels=from_rows(spark, marks, LABELS))
     assert values(queries.toxicity_scores(spark, folder), "predicted") == [(0,)] * len(rows)
