@@ -7,7 +7,7 @@ import uuid
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Jobs rely on the marker that Spark leaves in a finished folder, so they ask for it whatever the cluster's default.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -54,6 +54,13 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     return sorted(name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}="))
 
 
+def lies_in_one_folder(stored: DataFrame) -> bool:
+    """Whether all files behind a frame have the same parent. Their names stay in the JVM."""
+    paths = stored._jdf.inputFiles()
+    stored.sparkSession._jvm.java.util.Arrays.sort(paths)
+    return not len(paths) or paths[0].rpartition("/")[0] == paths[-1].rpartition("/")[0]
+
+
 def literal_path(uri: str) -> str:
     """A file's URI as a path that Spark's readers take for that one file and not for a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))

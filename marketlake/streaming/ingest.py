@@ -38,7 +38,7 @@ def stream_to_bronze(
 ) -> StreamingQuery:
     """Append each micro-batch of `arriving_files` to a Bronze table exactly once, and log its rows per file.
 
-    Rows keep their own `file_row`, or else get their place: by the time and name of their file, then within it.
+    Rows are ordered by the time and name of their file, and within it by their own `file_row` or else their place.
     """
 
     def append(rows: DataFrame, micro_batch: int) -> None:
@@ -48,8 +48,7 @@ def stream_to_bronze(
             log_files(file_statuses(counts, file_name="source_file_name"), lake, table, batch)
 
     arrived = derive(files.where(_READ_ONCE), **_ARRIVAL, **{PART_ROW: "_metadata.row_index"})
-    placed = derive(arrived, **{SOURCE_PART: "_arrival || source_file_name"}).drop("_arrival")
-    return start(without_missing_markers(with_file_row(placed)), append, checkpoint_path, every)
+    return start(_as_bronze(arrived), append, checkpoint_path, every)
 
 
 def stream_csv_to_bronze(
@@ -77,8 +76,7 @@ def stream_csv_to_bronze(
             verdicts = derive(listed.join(found.verdicts, "file", "left"), defect=defect)
             if not verdicts.where("defect IS NULL AND records > 0").isEmpty():
                 rows = Inspection(found.texts, verdicts).rows(columns, "source_file_name", "_arrival")
-                placed = derive(rows, **{SOURCE_PART: f"_arrival || {SOURCE_PART}"}).drop("_arrival")
-                append_batch(without_missing_markers(with_file_row(placed)), folder(lake.bronze, table), batch)
+                append_batch(_as_bronze(rows), folder(lake.bronze, table), batch)
             log_files(file_statuses(verdicts, file_name="source_file_name"), lake, table, batch)
 
     reader = spark.readStream.format("binaryFile").option("maxFilesPerTrigger", files_per_batch)
@@ -86,6 +84,12 @@ def stream_csv_to_bronze(
     return start(project(files, file="_metadata.file_path", **_ARRIVAL), append, checkpoint_path, every)
 
 
+def _as_bronze(rows: DataFrame) -> DataFrame:
+    placed = with_file_row(rows)
+    part = SOURCE_PART if SOURCE_PART in placed.columns else "source_file_name"
+    return without_missing_markers(derive(placed, **{SOURCE_PART: f"_arrival || {part}"}).drop("_arrival"))
+
+
 def _batch_of(rows: DataFrame, checkpoint_path: str, micro_batch: int) -> Batch | None:
     """The Bronze batch of a micro-batch with rows.
 

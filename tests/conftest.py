@@ -11,6 +11,13 @@ from marketlake.sources.lake import Lake
 from tests.rough_data import write_rough_copy
 from tests.support import sample_dir
 
+# The event log is only read for the metrics of finished tasks.
+BULKY_EVENTS = [
+    *(f"SparkListener{name}" for name in ("JobStart", "StageSubmitted", "StageCompleted", "TaskStart")),
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+]
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -25,10 +32,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.eventLog.compress": "false",
             "spark.eventLog.rolling.enabled": "false",
             "spark.eventLog.includeTaskMetricsAccumulators": "false",
-            "spark.eventLog.excludedPatterns": ",".join(
-                f"org.apache.spark.sql.execution.ui.SparkListenerSQL{event}"
-                for event in ("ExecutionStart", "AdaptiveExecutionUpdate")
-            ),
+            "spark.eventLog.excludedPatterns": ",".join(BULKY_EVENTS),
             # A zone with daylight saving time, to show that no result depends on it.
             "spark.sql.session.timeZone": "America/New_York",
         },
