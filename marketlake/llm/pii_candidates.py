@@ -48,6 +48,7 @@ PROPOSALS = (
         "email",
         rf"(?i)(?<!{_LOCAL}){_LOCAL}{{1,64}}+{_AT}{_LABEL}{{1,63}}+(?:{_DOT}{_LABEL}{{2,63}}+){{1,5}}+",
         f"text RLIKE {literal(r'(?i)\.[a-z0-9-]|dot[ \])}]')}",
+        "right(hit.value, 2) RLIKE '[A-Za-z]{2}'",
     ),
     Finder("ip", r"(?i)(?<![\w:])(?:[0-9a-f]{0,4}+:){2,7}+[0-9a-f]{1,4}+(?![\w:])", "contains(text, ':')"),
     Finder("card", r"(?<!\d)\d{13,19}+(?!\d)", "has_digit"),

@@ -88,6 +88,7 @@ def test_format_and_context_decide_about_proposals(spark):
         "She was born on 1984-03-09 in Lyon.": "She was born on [BIRTH_DATE] in Lyon.",
         "SSN 219-09-9999, IBAN DE89 3704 0044 0532 0130 00.": "SSN [NATIONAL_ID], IBAN [IBAN].",
         "Seen from 2001:db8::8a2e:7334 twice": "Seen from [IP] twice",
+        "It runs at 10.20.30.40 now": "It runs at [IP] now",
         "amex 378282246310005": "amex [CARD]",
         "+1 (269) 555-0196 4111111111111111 run together": "[PHONE] [CARD] run together",
     }
