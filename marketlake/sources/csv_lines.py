@@ -40,6 +40,7 @@ def rejoin_records(lines: DataFrame, blocks: DataFrame) -> DataFrame:
     """The lines, with those of each multi-line record merged into its first. `blocks` has their `first` and `last`.
 
     Only the text of such records is shuffled, and that of the few other lines that a Bloom filter mistakes for them.
+    A file that ends inside quotes keeps its lines, since its last record could be nearly all of it.
     """
     members = checkpoint(_members(lines, blocks))
     suspect = probably_among(members, "line", members.count())
@@ -71,12 +72,17 @@ def _members(lines: DataFrame, blocks: DataFrame) -> DataFrame:
     steps = checkpoint(derive(followed, turns=f"{state} != lag({state}) {in_block}").where("edge = 1 OR turns"))
 
     exits = aggregate(steps, _BLOCK, from_outside="max_by(from_outside, line)", from_inside="max_by(from_inside, line)")
-    entered_inside = f"lag(from_outside, 1, false) {over(['file'], ['block'])}"
-    entries = checkpoint(project(_follow_quotes(exits, ["file"], "block"), *_BLOCK, inside=entered_inside))
+    entries = project(
+        _follow_quotes(exits, ["file"], "block"),
+        *_BLOCK,
+        inside=f"lag(from_outside, 1, false) {over(['file'], ['block'])}",
+        cut_off="max_by(from_outside, block) OVER (PARTITION BY file)",
+    )
+    entered = lookup(steps, broadcast_if_small(checkpoint(entries.where("NOT cut_off"))), *_BLOCK, how="inner")
 
-    states = derive(lookup(steps, broadcast_if_small(entries), *_BLOCK), open="if(inside, from_inside, from_outside)")
+    # From an open step, the record reaches up to the next step, and includes that one's line if it closes the record.
     opened = derive(
-        states,
+        derive(entered, open="if(inside, from_inside, from_outside)"),
         record=f"CASE WHEN open AND NOT lag(open) {in_block} THEN struct(block, line) END",
         reach=f"lead(line - int(edge = 1 OR open)) {in_block}",
     )

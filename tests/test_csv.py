@@ -176,6 +176,11 @@ def test_only_multi_line_records_are_shuffled_and_blocks_stay_fixed(spark, confi
     assert 0 < work["shuffled_bytes"] < len(text) / 10 and source.rows.select(SOURCE_PART).distinct().count() > 10
 
 
+def test_the_rest_of_a_file_is_not_gathered_behind_an_unclosed_quote(spark, tmp_path):
+    found = inspect_csv(spark, [write_file(tmp_path / "source.csv", 'a,b\n1,"never closed\n' + "2,x\n" * 1000)])
+    assert found.texts.count() == 1002 and "inside a quoted field" in found.verdicts.first().defect
+
+
 def test_long_records_are_judged_by_their_whole_text(spark, tmp_path):
     comment = 'a "long", comment\n' * 100_000
     record = '1,"' + comment.replace('"', '""') + '"'
