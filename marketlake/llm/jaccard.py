@@ -30,7 +30,7 @@ from marketlake.functions.sql import quoted
 from marketlake.llm.components import connected_components, local_roots
 from marketlake.llm.minhash import Banding, band_keys, ngram_sets, overlaps
 from marketlake.llm.staging import stored
-from marketlake.llm.words import slices, whole_text
+from marketlake.llm.words import SLICE_BYTES, release_memory, slices, use_small_batches, whole_text
 from marketlake.operators.bloom import probably_among
 from marketlake.operators.frames import aggregate, derive, project
 from marketlake.operators.joins import among, lookup
@@ -74,6 +74,7 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
         for batch in batches:
             yield pa.concat_arrays([sketch_all(part) for part in slices(batch)])
 
+    use_small_batches(texts.sparkSession)
     sketched = texts.select("key", "row", F.octet_length("text").alias("bytes"), sketch("text").alias("sketch"))
     return stored(sketched.select("key", "row", "bytes", "sketch.*"))
 
@@ -177,6 +178,8 @@ def _verified(candidates: DataFrame, seats: DataFrame, similarity: Similarity) -
         np.add.at(links, left, copies[right])
         np.add.at(links, right, copies[left])
         roots = nodes[local_roots(len(tile), left, right)]
+        if tile.nbytes > SLICE_BYTES:
+            release_memory()
         return pa.table({"node": nodes[links > 0], "root": roots[links > 0], "links": links[links > 0]})
 
     seated = candidates.select("node", "home", "keys", "copies", "text").join(seats, "node")

@@ -23,11 +23,13 @@ _VOCABULARY_SLICE_BYTES = 2**17
 
 def bare_words(texts: pa.Array) -> Words:
     """Lower-case words without the punctuation around them."""
-    parts = [split_words(part) for part in slices(texts)]
-    spellings = pa.concat_arrays([pc.utf8_trim(part.vocabulary.cast(pa.string()), _PUNCTUATION) for part in parts])
-    bare, firsts = spellings.dictionary_encode(), offsets_of([len(part.vocabulary) for part in parts])
-    codes = np.concatenate([bare.indices[first:].to_numpy()[part.codes] for first, part in zip(firsts, parts)])
-    return Words(bare.dictionary, codes, offsets_of(np.concatenate([part.counts for part in parts])))
+    parts, counts = [], []
+    for words in map(split_words, slices(texts)):
+        spellings = pc.utf8_trim(words.vocabulary.cast(pa.string()), _PUNCTUATION)
+        parts.append(spellings.dictionary_encode().take(words.codes))
+        counts.append(words.counts)
+    bare = pa.concat_arrays(parts, pa.system_memory_pool())
+    return Words(bare.dictionary, bare.indices.to_numpy(), offsets_of(np.concatenate(counts)))
 
 
 def _character_grams(vocabulary: pa.Array, lengths: Collection[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:

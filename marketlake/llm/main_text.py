@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.tag_paths import Block, PageReader, Path
-from marketlake.llm.words import whole_text
+from marketlake.llm.words import use_small_batches, whole_text
 
 _PUNCTUATION = re.compile("[.,;:!?。，、；：！？،؟।]")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -185,5 +185,6 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5, html: str = "htm
     def extract(sources: pa.Array) -> pa.Array:
         return pa.array([main_text(page.as_py(), threshold) for page in sources], pa.string())
 
+    use_small_batches(pages.sparkSession)
     # The text is reproducible. The mark only keeps Spark from copying the call into every expression that uses it.
     return pages.withColumn(output, extract.asNondeterministic()(F.expr(whole_text(html))))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, pre_tokenizers
 
 from marketlake.functions.sql import quoted
-from marketlake.llm.words import offsets_of, ranges, slices, whole_text
+from marketlake.llm.words import offsets_of, ranges, release_memory, slices, use_small_batches, whole_text
 from marketlake.operators.frames import project
 
 _REMEMBERED_BYTES = 2**21
@@ -141,7 +141,10 @@ def cut_into_pieces(
             for texts in slices(batch["text"]):
                 yield _pieces(batch["key"].slice(done, len(texts)), *encoder.encode(texts), end_id, max_length)
                 done += len(texts)
+        del encoder
+        release_memory()
 
+    use_small_batches(docs.sparkSession)
     rows = project(docs, key=quoted(key), text=whole_text(text))
     schema = f"key {rows.schema['key'].dataType.simpleString()}, piece int, start bigint, length bigint, ids binary"
     return rows.mapInArrow(tokenize, schema).withColumnRenamed("key", key)

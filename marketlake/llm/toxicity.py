@@ -9,13 +9,13 @@ The network is fitted on a bounded sample. Scoring is one pass over the texts wi
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.sql import quoted
@@ -23,7 +23,7 @@ from marketlake.llm.gru import Pass, initial_weights
 from marketlake.llm.lexicon import Lexicon, bare_words, choose_lexicon
 from marketlake.llm.minhash import ngram_sets
 from marketlake.llm.training import Adam, Weights, sigmoid
-from marketlake.llm.words import Words, offsets_of, ranges, slices, whole_text
+from marketlake.llm.words import Words, offsets_of, ranges, release_memory, slices, use_small_batches, whole_text
 from marketlake.operators.frames import aggregate, derive, project, union_all
 
 _WINDOWS_AT_ONCE = 256
@@ -117,6 +117,7 @@ def train(texts: pa.Array | pa.ChunkedArray, labels: np.ndarray, settings: Train
     random = np.random.default_rng(settings.seed)
     picked, words = _without_near_copies(texts, labels), bare_words(texts)
     clean, toxic = picked[labels[picked] == 0], picked[labels[picked] == 1]
+    release_memory()
     lexicon, evidence = choose_lexicon(words, clean, toxic, settings.common_words, settings.telling_inputs)
     weights = initial_weights(2 * settings.embedding, settings.hidden, random)
     weights["embedding"] = random.normal(0, 0.02, (len(evidence), settings.embedding)).astype(np.float32)
@@ -173,24 +174,34 @@ def _train_in_a_task(sample: DataFrame, settings: Training) -> ToxicityModel:
         if received := list(batches):
             rows = pa.Table.from_batches(received)
             model = train(rows["text"], rows["label"].to_numpy(), settings)
-            yield pa.record_batch({"model": [cloudpickle.dumps(model)]})
+            del received, rows
+            release_memory()
+            yield pa.record_batch({"model": [pickle.dumps((model.lexicon.words, model.lexicon.grams, model.weights))]})
 
     fitted = sample.select("text", "label").mapInArrow(fit, "model binary").collect()
-    return cloudpickle.loads(fitted[0].model) if fitted else train(pa.array([], pa.string()), np.zeros(0), settings)
+    if not fitted:
+        return train(pa.array([], pa.string()), np.zeros(0), settings)
+    words, grams, weights = pickle.loads(fitted[0].model)
+    return ToxicityModel(Lexicon(words, grams), weights, settings.window, settings.stride)
 
 
 def toxicity_score(model: ToxicityModel, text: str = "text") -> Column:
-    """The chance, from 0 to 1, that the whole text is toxic. A null or empty text is one window of padding."""
+    """The chance, from 0 to 1, that the whole text is toxic.
+
+    It depends on the text alone, so repeated rows score alike and other columns may be anything. A null or empty text
+    is one window of padding.
+    """
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield pa.array(np.concatenate([model.score(part) for part in slices(texts)]))
 
+    use_small_batches(SparkSession.active())
     # The scores are reproducible. The mark only keeps Spark from copying the call into every expression that uses it.
     return score.asNondeterministic()(F.expr(whole_text(text)))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text: str = "text") -> DataFrame:
-    """The rows that score below the threshold, unchanged and with all their columns."""
+    """The rows that score strictly below the threshold, unchanged and with all their columns. No rows give no rows."""
     return docs.where(toxicity_score(model, text) < threshold)

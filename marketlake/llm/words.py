@@ -9,11 +9,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from marketlake.functions.sql import quoted
 
 # How much text a task expands into word arrays at a time. It bounds memory and changes no result.
-SLICE_BYTES = 2**21
+SLICE_BYTES = 2**20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text(column: str) -> str:
@@ -21,6 +23,22 @@ def whole_text(column: str) -> str:
     return f"make_valid_utf8(coalesce(string({quoted(column)}), ''))"
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit, send texts to Python about a slice at a time.
+
+    By default a batch may hold 64 MB, and each task keeps several copies of it outside the JVM's heap. The setting
+    has to stay, because it is read when a frame is computed.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker outlives its task and would otherwise sit on it."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def contiguous(values: pa.Array | pa.ChunkedArray) -> pa.Array:
     return values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values
 
