@@ -141,7 +141,8 @@ def in_arrival_order(batches: DataFrame) -> DataFrame:
     Rows that were stored without a position follow the others of their batch, in the order of their files. Only one
     summary row per part is sorted; the rows themselves are shifted where they are.
     """
-    if FILE_ROW in batches.columns and SOURCE_PART not in batches.columns and files.lies_in_one_folder(batches):
+    numbered_by_source = FILE_ROW in batches.columns and SOURCE_PART not in batches.columns
+    if numbered_by_source and len({file.rpartition("/")[0] for file in batches.inputFiles()}) == 1:
         return batches
     own = FILE_ROW if FILE_ROW in batches.columns else "bigint(NULL)"
     placed = derive(
