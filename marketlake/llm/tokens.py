@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 from collections.abc import Iterator
 from pathlib import Path
@@ -12,12 +13,24 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, pre_tokenizers
 
 from marketlake.functions.sql import quoted
-from marketlake.llm.words import offsets_of, ranges, release_memory, slices, use_small_batches, whole_text
+from marketlake.llm.words import (
+    SLICE_BYTES,
+    contiguous,
+    offsets_of,
+    ranges,
+    release_memory,
+    slices,
+    use_small_batches,
+    whole_text,
+)
 from marketlake.operators.frames import project
 
 _REMEMBERED_BYTES = 2**21
 _WORDS_PER_CALL = 256
 
+# Every call of the encoder hashes the remembered words again, so it gets several slices at a time.
+_SLICES_AT_ONCE = 3
+
 # Bytes that can begin a white-space character in UTF-8.
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
 
@@ -136,10 +149,10 @@ def cut_into_pieces(
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in batches:
-            encoder, done = encoder or Encoder(definition), 0
-            for texts in slices(batch["text"]):
-                yield _pieces(batch["key"].slice(done, len(texts)), *encoder.encode(texts), end_id, max_length)
+        for table in map(pa.Table.from_batches, itertools.batched(batches, _SLICES_AT_ONCE)):
+            encoder, keys, done = encoder or Encoder(definition), contiguous(table["key"]), 0
+            for texts in slices(table["text"], (_SLICES_AT_ONCE + 1) * SLICE_BYTES):
+                yield _pieces(keys.slice(done, len(texts)), *encoder.encode(texts), end_id, max_length)
                 done += len(texts)
         del encoder
         release_memory()
