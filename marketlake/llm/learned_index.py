@@ -8,6 +8,7 @@ brute force, since that depends on the data: a few for clustered vectors, more t
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.router import Router, fit_router
 from marketlake.llm.staging import stored
-from marketlake.llm.vectors import matrix, sample_of, search_tiles
+from marketlake.llm.vectors import best_matches, matrix, sample_of, search_tiles
 from marketlake.llm.words import offsets_of
 from marketlake.operators.frames import aggregate, derive, from_rows
 
@@ -38,9 +39,9 @@ def _nonzero(vectors: DataFrame) -> DataFrame:
     return vectors.where("exists(vector, x -> x != 0)")
 
 
-def _count_by_part(rows: DataFrame, parts: int) -> np.ndarray:
-    counts = dict(aggregate(rows, ["part"], size="count(*)").collect())
-    return np.array([counts.get(part, 0) for part in range(parts)])
+def _count_by(rows: DataFrame, column: str, values: int) -> np.ndarray:
+    counts = dict(aggregate(rows, [column], size="count(*)").collect())
+    return np.array([counts.get(value, 0) for value in range(values)])
 
 
 def build_index(vectors: DataFrame, sample_rows: int = 16384, partitions: int | None = None) -> Index:
@@ -60,7 +61,7 @@ def build_index(vectors: DataFrame, sample_rows: int = 16384, partitions: int |
         return pa.array(router.most_probable(matrix(batch, width)))
 
     filed = stored(rows.withColumn("part", file("vector")))
-    return Index(router, filed, _count_by_part(filed, router.parts))
+    return Index(router, filed, _count_by(filed, "part", router.parts))
 
 
 def search(index: Index, queries: DataFrame, k: int, probes: int, tile_rows: int = 32768) -> DataFrame:
@@ -81,7 +82,7 @@ def search(index: Index, queries: DataFrame, k: int, probes: int, tile_rows: int
 
     routed = stored(_nonzero(queries).withColumn("parts", to_probe("vector")))
     visits = routed.selectExpr("id", "vector", "explode(parts) AS part")
-    blocks, shards = -(-_count_by_part(visits, router.parts) // tile_rows), -(-sizes // tile_rows)
+    blocks, shards = -(-_count_by(visits, "part", router.parts) // tile_rows), -(-sizes // tile_rows)
     layout = np.column_stack([np.arange(router.parts), blocks, offsets_of(shards)[:-1], shards])
     grid = F.broadcast(from_rows(queries.sparkSession, layout[blocks > 0].tolist(), _GRID))
     sent = derive(
@@ -98,16 +99,27 @@ def search(index: Index, queries: DataFrame, k: int, probes: int, tile_rows: int
 
 
 def recall_by_probes(index: Index, queries: DataFrame, k: int, sample_queries: int = 512) -> np.ndarray:
-    """The share of the true `k` best that 1, 2, ... probes find, for a sample of the queries against all rows."""
-    sample = stored(sample_of(_nonzero(queries), sample_queries))
-    truth = search(index, sample, k, index.router.parts).selectExpr("query_id", "vec_id AS id")
-    found = index.rows.join(F.broadcast(truth), "id").select("query_id", "part").toArrow()
-    if not len(found):
-        return np.ones(index.router.parts)
-    asked = sample.toArrow().sort_by("id")
-    turns = np.argsort(index.router.ranking(matrix(asked["vector"], index.router.width)))
-    needed = turns[np.searchsorted(asked["id"].to_numpy(), found["query_id"].to_numpy()), found["part"].to_numpy()]
-    return np.cumsum(np.bincount(needed, minlength=index.router.parts)) / len(needed)
+    """The share of the true `k` best that 1, 2, ... probes find, for a sample of the queries.
+
+    The sample is compared with every stored vector where that lies, so no vector is shuffled.
+    """
+    router, sample = index.router, sample_of(_nonzero(queries), sample_queries).toArrow()
+    query_ids, asked = sample["id"].to_numpy(), matrix(sample["vector"], router.width)
+    turns = np.argsort(router.ranking(asked))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, parts = batch["id"].to_numpy(), batch["part"].to_numpy()
+            row, column, scores = best_matches(query_ids, asked, ids, matrix(batch["vector"], router.width), k)
+            columns = row, ids[column], scores.astype(float), turns[row, parts[column]]
+            yield pa.record_batch(list(columns), ["query", "id", "score", "turn"])
+
+    if not len(sample):
+        return np.ones(router.parts)
+    matches = index.rows.mapInArrow(compare, "query bigint, id bigint, score double, turn bigint")
+    truth = derive(matches, rank="row_number() OVER (PARTITION BY query ORDER BY score DESC, id)").where(f"rank <= {k}")
+    found = _count_by(truth, "turn", router.parts)
+    return found.cumsum() / found.sum() if found.any() else np.ones(router.parts)
 
 
 def probes_for_recall(index: Index, queries: DataFrame, k: int, recall: float) -> int:
