@@ -10,11 +10,13 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from marketlake.cleaning.tables import ORDERS
+from marketlake.cleaning.tables import ORDERS, TABLES
 from marketlake.jobs import incremental
 from marketlake.jobs.all_layers import run_all_layers
 from marketlake.jobs.bronze import run_bronze
 from marketlake.jobs.gold import publish_views, run_gold
+from marketlake.jobs.reload import reload_table
+from marketlake.jobs.replay import replay_quarantine
 from marketlake.jobs.report import refresh_report
 from marketlake.jobs.silver import run_silver
 from marketlake.jobs.stages import StageFailed
@@ -31,6 +33,8 @@ JOBS = {
     "report": "rebuild the report's datasets",
     "backfill": "store a snapshot of the orders for every Bronze date, or for --date",
     "merge": "merge the orders of the newest Bronze date, or of --date, and refresh the days they touch",
+    "reload": "carry a late delivery of --table for --date through to the marts that depend on it",
+    "replay": "release the quarantined items, payments and reviews whose parents have arrived",
 }
 
 logger = logging.getLogger("marketlake")
@@ -48,7 +52,11 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     parser.add_argument("--batch-id", help="the id of the load; a new one by default")
     parser.add_argument("--source", nargs=2, action="append", default=[], metavar=("TABLE", "FILE"))
     parser.add_argument("--foreign-keys", action="store_true", help="also quarantine rows without a parent")
-    return parser.parse_args(arguments)
+    parser.add_argument("--table", choices=TABLES, metavar="TABLE", help="the table to reload")
+    options = parser.parse_args(arguments)
+    if options.job == "reload" and not (options.table and options.date):
+        parser.error("reload needs --table and --date")
+    return options
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -74,7 +82,12 @@ def run(spark: SparkSession, options: argparse.Namespace) -> None:
         case "merge":
             extracts = read_dates(spark, orders, [options.date]) if options.date else read_latest(spark, orders)
             incremental.start_incremental(spark, lake)
-            incremental.refresh_daily_sales(spark, lake, incremental.merge_orders(in_arrival_order(extracts), lake))
+            days = incremental.merge_orders(in_arrival_order(extracts), lake, foreign_keys=options.foreign_keys)
+            incremental.refresh_daily_sales(spark, lake, days)
+        case "reload":
+            reload_table(spark, lake, options.table, batch, source_files=sources, foreign_keys=options.foreign_keys)
+        case "replay":
+            replay_quarantine(spark, lake)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:

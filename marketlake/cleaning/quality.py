@@ -1,4 +1,4 @@
-"""How good the data is: results per rule, unreadable cells and repeated keys."""
+"""How good the data is: results per rule, unreadable cells, repeated keys and discarded records."""
 
 from __future__ import annotations
 
@@ -9,13 +9,15 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from marketlake.cleaning.cleaner import typed
 from marketlake.cleaning.specs import ForeignKey, TableSpec
 from marketlake.functions.cells import null_if_missing
 from marketlake.functions.sql import literal, quoted
-from marketlake.operators.frames import aggregate, derive
-from marketlake.operators.joins import broadcast_if_small, lookup
+from marketlake.operators.frames import aggregate, derive, project
+from marketlake.operators.joins import broadcast_if_small, find_skew, lookup
 from marketlake.operators.reuse import checkpoint
-from marketlake.operators.rules import Rule
+from marketlake.operators.rules import Rule, with_verdict
+from marketlake.sources.bronze import FILE_ROW
 
 # The lowest pass rates, in percent, at which a rule is reported as PASS and as WARN.
 PASS_RATE = 99
@@ -88,3 +90,35 @@ def duplicate_keys(spec: TableSpec, silver: DataFrame) -> DataFrame:
     text, number, *_ = *spec.primary_key, "bigint(NULL)"
     repeated = derive(keys.where("row_count > 1"), table_name=literal(spec.name), key_text=text, key_number=number)
     return repeated.select("table_name", "key_text", "key_number", "row_count", "distinct_rows")
+
+
+def discarded_records(spec: TableSpec, rows: DataFrame) -> DataFrame:
+    """Each raw record that is dropped for an earlier one with its id, compared with the record that is kept.
+
+    Null ids form one group. `differing_columns` names the columns whose clean values differ, and is null for a mere
+    copy. `is_valid_but_lost` marks a passing record that a failing first one hides.
+
+    Repeated ids are found from the ids alone, so only their records are typed. These meet their first record in a
+    join and not in a window, so the records of a very common id are spread over many tasks.
+    """
+    [key] = spec.first_per
+    keyed = derive(rows, record_id=spec.columns[key].value(quoted(key)))
+    ids = aggregate(keyed, ["record_id"], kept_file_row=f"min({FILE_ROW})", records="count(*)")
+    repeated = broadcast_if_small(checkpoint(ids.where("records > 1").drop("records")))
+    skew = find_skew(keyed, "record_id", [FILE_ROW])
+    place = [FILE_ROW, "record_id", "kept_file_row"]
+    checked = with_verdict(typed(spec, lookup(keyed, repeated, "record_id", skew=skew, how="inner"), place), spec.rules)
+    versions = checkpoint(project(checked, *place, "dq_rule_id", own=f"struct({', '.join(map(quoted, spec.columns))})"))
+
+    kept = project(versions.where(f"{FILE_ROW} = kept_file_row"), "record_id", kept="own", kept_rule_id="dq_rule_id")
+    differing = ", ".join(
+        f"CASE WHEN NOT own.{quoted(name)} <=> kept.{quoted(name)} THEN {literal(name)} END"
+        for name in sorted(spec.columns)
+    )
+    compared = derive(
+        lookup(versions.where(f"{FILE_ROW} > kept_file_row"), kept, "record_id", skew=skew),
+        table_name=literal(spec.name),
+        differing_columns=f"nullif(concat_ws(',', {differing}), '')",
+        is_valid_but_lost="dq_rule_id IS NULL AND kept_rule_id IS NOT NULL",
+    )
+    return compared.select("table_name", *place, "differing_columns", "dq_rule_id", "kept_rule_id", "is_valid_but_lost")

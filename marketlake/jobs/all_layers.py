@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.cleaning.specs import TableSpec
 from marketlake.cleaning.tables import TABLES
+from marketlake.functions.sql import one_of
 from marketlake.jobs.bronze import run_bronze
 from marketlake.jobs.gold import load_marts, run_gold
 from marketlake.jobs.silver import run_silver
-from marketlake.jobs.stages import Outcome, concurrently
+from marketlake.jobs.stages import Outcome, concurrently, run_unfinished
 from marketlake.operators.frames import from_rows
 from marketlake.plans.marts import MARTS, Mart
 from marketlake.sources import files
 from marketlake.sources.bronze import Batch
 from marketlake.sources.lake import Lake, folder
+from marketlake.sources.logs import STAGE_TOTALS
 from marketlake.sources.tables import read_table
 
 STAGES = ("bronze", "silver", "gold")
@@ -45,17 +47,19 @@ def run_all_layers(
         "silver": lambda: run_silver(spark, lake, tables, foreign_keys=foreign_keys),
         "gold": lambda: run_gold(spark, lake, marts),
     }
-    outcomes = {}
-    for stage in STAGES[: STAGES.index(last_stage) + 1]:
-        note = f"{batch.folder(folder(lake.logs, 'finished_stages'))}/{stage}"
-        if not files.exists(spark, note):
-            outcomes[stage] = jobs[stage]()
-            files.write_note(spark, note, "")
+    wanted = {stage: jobs[stage] for stage in STAGES[: STAGES.index(last_stage) + 1]}
+    outcomes = run_unfinished(spark, batch.folder(folder(lake.logs, "finished_stages")), wanted)
     if last_stage == "gold":
         load_marts(spark, lake, marts)
     return outcomes
 
 
+def run_history(spark: SparkSession, lake: Lake) -> DataFrame:
+    """The totals that the layer jobs have logged, one row per stage that ran. Each Bronze load begins a new run."""
+    totals = STAGE_TOTALS.read(spark, lake).where(one_of("stage", STAGES))
+    return totals.selectExpr("count_if(stage = 'bronze') OVER (ORDER BY finished_at) AS run_number", "*")
+
+
 def zone_counts(
     spark: SparkSession, lake: Lake, tables: Mapping[str, TableSpec] = TABLES, marts: Mapping[str, Mart] = MARTS
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +23,7 @@ from marketlake.sources.bronze import (
     with_file_row,
     without_missing_markers,
 )
-from marketlake.sources.csv_files import PART_ROW, SOURCE_PART, read_csv
+from marketlake.sources.csv_files import PART_ROW, SOURCE_PART, Source, read_csv
 from marketlake.sources.deliveries import file_records, parse_files
 from marketlake.sources.lake import Lake, folder
 from marketlake.sources.logs import INGESTION_LOG, log_ingestion
@@ -49,11 +49,14 @@ def run_bronze(
     batch: Batch | None = None,
     tables: Mapping[str, TableSpec] = TABLES,
     source_files: Mapping[str, str] | None = None,
+    *,
+    source: Callable[[TableSpec], DataFrame] | None = None,
 ) -> list[BronzeOutcome]:
     """Append every table's CSV source to Bronze under one batch and extend the ingestion log.
 
-    A source is `<table>.csv` in the raw zone unless `source_files` names another. One without records is
-    SKIPPED; one that is missing, unreadable or unwritable is FAILED, and raises `StageFailed` at the end.
+    A source is `<table>.csv` in the raw zone unless `source_files` names another, or `source` gives its text rows.
+    One without records is SKIPPED; one that is missing, unreadable or unwritable is FAILED, and raises `StageFailed`
+    at the end.
     """
     batch = batch or Batch.start()
     sources = {spec.source_name: spec for spec in tables.values()}
@@ -61,10 +64,13 @@ def run_bronze(
 
     def ingest(name: str) -> BronzeOutcome:
         file = source_file(name, source_files)
-        source = read_csv(spark, f"{lake.raw}/{file}", list(sources[name].columns))
-        if not source.records:
+        if source:
+            found = Source(given := source(sources[name]), given.count())
+        else:
+            found = read_csv(spark, f"{lake.raw}/{file}", list(sources[name].columns))
+        if not found.records:
             return BronzeOutcome(name, SKIPPED, error=NO_RECORDS)
-        rows = with_file_row(source.rows) if name in ordered else source.rows.drop(SOURCE_PART, PART_ROW)
+        rows = with_file_row(found.rows) if name in ordered else found.rows.drop(SOURCE_PART, PART_ROW)
         return _read_back(name, append_batch(without_missing_markers(rows), folder(lake.bronze, name), batch, file))
 
     outcomes = attempt_all(spark, ingest, sources, BronzeOutcome)
@@ -73,7 +79,7 @@ def run_bronze(
         for each in outcomes
     ]
     log_ingestion(INGESTION_LOG.lines(spark, lines), lake, batch.id)
-    return conclude("bronze", outcomes)
+    return conclude(spark, lake, "bronze", outcomes)
 
 
 def _read_back(name: str, stored: DataFrame) -> BronzeOutcome:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlake.cleaning.tables import TABLES
 from marketlake.functions.sql import literal, quoted
 from marketlake.jobs.silver import read_silver
-from marketlake.jobs.stages import FAILED, SUCCESS, Outcome, StageFailed, attempt_all, cause_of, conclude, concurrently
+from marketlake.jobs.stages import FAILED, SUCCESS, Outcome, attempt_all, cause_of, conclude, concurrently
 from marketlake.operators.frames import aggregate
 from marketlake.operators.ordering import sort_by
 from marketlake.operators.reuse import cached
@@ -33,32 +34,38 @@ class GoldOutcome(Outcome):
 
 
 def run_gold(
-    spark: SparkSession, lake: Lake, marts: Mapping[str, Mart] = MARTS, *, facts: Facts | None = None
+    spark: SparkSession,
+    lake: Lake,
+    marts: Mapping[str, Mart] = MARTS,
+    *,
+    facts: Facts | None = None,
+    partial: bool = False,
 ) -> list[GoldOutcome]:
     """Replace the marts and the Gold log, from the stored Silver tables or from other `facts`.
 
-    If an input is missing or the shared facts cannot be built, `StageFailed` is raised before anything is
-    written. Otherwise every mart is attempted, and it is raised at the end if any of them failed.
+    If an input is missing or the shared facts cannot be built, `StageFailed` is raised before any mart is
+    written. Otherwise every mart is attempted, and it is raised at the end if any of them failed. A `partial` run
+    leaves the log's lines for other marts in place.
     """
     started_at = utc_now()
+    readers = Counter(fact for mart in marts.values() for fact in mart.shared_facts)
     with ExitStack() as kept:
         try:
             facts = facts or stored_facts(spark, lake)
-            if len(marts) > 1:
-                kept.enter_context(sharing(spark, facts))
+            kept.enter_context(sharing(spark, facts, [fact for fact in readers if readers[fact] > 1]))
         except Exception as error:
-            raise StageFailed("gold", [GoldOutcome("all", FAILED, error=cause_of(error))]) from error
+            return conclude(spark, lake, "gold", [GoldOutcome("all", FAILED, error=cause_of(error))])
         outcomes = attempt_all(spark, lambda name: _store_mart(marts[name], facts, lake), marts, GoldOutcome)
     lines = [(each.name, each.rows, each.status, each.error, started_at) for each in outcomes]
-    GOLD_LOG.replace(GOLD_LOG.lines(spark, lines), lake)
-    return conclude("gold", outcomes)
+    GOLD_LOG.replace(spark, lake, lines, marts if partial else None)
+    return conclude(spark, lake, "gold", outcomes)
 
 
 @contextmanager
-def sharing(spark: SparkSession, facts: Facts) -> Iterator[None]:
+def sharing(spark: SparkSession, facts: Facts, names: Iterable[str] = Facts.SHARED) -> Iterator[None]:
     """Compute the shared facts once, for all marts that are built inside the block."""
     with ExitStack() as kept:
-        frames = {name: kept.enter_context(cached(getattr(facts, name))) for name in Facts.SHARED}
+        frames = {name: kept.enter_context(cached(getattr(facts, name))) for name in names}
         concurrently(spark, lambda name: frames[name].count(), frames)
         yield
 

@@ -10,11 +10,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlake.cleaning.foreign_keys import check_foreign_keys
 from marketlake.cleaning.history import daily_snapshots
-from marketlake.cleaning.tables import ORDERS
+from marketlake.cleaning.tables import ORDERS, TABLES
 from marketlake.functions.sql import one_of
 from marketlake.jobs.gold import stored_facts
-from marketlake.jobs.silver import quarantined
+from marketlake.jobs.silver import quarantined, read_silver
 from marketlake.operators.dedup import keep_first
 from marketlake.operators.frames import derive, project, union_all
 from marketlake.operators.joins import among, broadcast_if_small
@@ -71,12 +72,13 @@ def backfill_orders(extracts: DataFrame, lake: Lake) -> DataFrame:
     return project(extracts.sparkSession.read.schema(schema).parquet(path), *schema.names)
 
 
-def merge_orders(extracts: DataFrame, lake: Lake) -> list[str]:
+def merge_orders(extracts: DataFrame, lake: Lake, *, foreign_keys: bool = False) -> list[str]:
     """Merge Bronze order extracts into Silver orders and return the purchase days that this touches.
 
     An order's passing row from the latest ingestion date replaces the stored one, unless that is from a later
     date still, so extracts may be merged twice or out of order. Nothing is deleted. The days are noted before
-    the table changes, since afterwards nothing tells which day a moved order has left.
+    the table changes, since afterwards nothing tells which day a moved order has left. With `foreign_keys`, a row
+    whose customer is not in Silver is quarantined and replaces nothing.
 
     Whole rows are read only from the months that are rewritten. Of all others, only the order ids are scanned.
     """
@@ -86,7 +88,10 @@ def merge_orders(extracts: DataFrame, lake: Lake) -> list[str]:
     dates = calendar_values(extracts, "ingestion_date")
     if not dates:
         return []
-    checked = checkpoint(daily_snapshots(extracts))
+    checked = daily_snapshots(extracts)
+    if foreign_keys:
+        checked = check_foreign_keys(ORDERS, checked, lambda name: read_silver(spark, lake, TABLES[name]), extracts)
+    checked = checkpoint(checked)
     _quarantine(checked, lake, dates)
 
     offered = passing(checked).withColumnRenamed("ingestion_date", "last_ingestion_date")

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlake.functions.sql import literal, quoted
 from marketlake.jobs.gold import load_marts
-from marketlake.jobs.stages import SUCCESS, Outcome, attempt_all, conclude
+from marketlake.jobs.stages import SUCCESS, Outcome, attempt_all, conclude, concurrently
+from marketlake.operators.frames import project, union_all
 from marketlake.plans import analyses, measures, reports
 from marketlake.plans.slicers import Slicer, sliced
 from marketlake.sources.lake import Lake, folder
-from marketlake.sources.tables import write_table
+from marketlake.sources.tables import read_table, write_table
 
 Dataset = Callable[[Callable[[str], DataFrame], Sequence[Slicer]], DataFrame]
 
@@ -49,6 +52,18 @@ DATASETS: dict[str, Dataset] = {
     "top_cities": _of_sliced(analyses.top_cities, "regional_sales"),
 }
 
+# The pages' charts and tables, with the columns that name a row of each.
+VISUAL_KEYS = {
+    "clv_histogram": ["bin_start"],
+    "revenue_share": ["dimension", "member"],
+    "delay_crosstab": ["customer_state"],
+    "installment_crosstab": ["installment_bucket"],
+    "regional_drilldown": ["drill_level", "customer_state", "customer_city"],
+    "top_customers": ["customer_unique_id"],
+    "top_sellers": ["seller_id"],
+    "top_cities": ["customer_state", "customer_city"],
+}
+
 
 def refresh_report(spark: SparkSession, lake: Lake, slicers: Sequence[Slicer] = ()) -> list[Outcome]:
     """Replace every report dataset from the stored marts, under the slicers. A missing mart stops all of them."""
@@ -58,4 +73,33 @@ def refresh_report(spark: SparkSession, lake: Lake, slicers: Sequence[Slicer] =
         stored = write_table(DATASETS[name](marts.__getitem__, slicers), folder(lake.reports, name))
         return Outcome(name, SUCCESS, stored.count())
 
-    return conclude("report", attempt_all(spark, refresh, DATASETS, Outcome))
+    return conclude(spark, lake, "report", attempt_all(spark, refresh, DATASETS, Outcome))
+
+
+def serve_report(
+    spark: SparkSession, gold: str, slicers: Sequence[Slicer] = (), names: Iterable[str] = VISUAL_KEYS
+) -> dict[str, DataFrame]:
+    """The named datasets as one reader sees them, from the marts under the root `gold`. The lake is not changed.
+
+    Shares, subtotals and top lists are formed after filtering. Without slicers, these are what `refresh_report` stores.
+    """
+    mart = cache(lambda name: read_table(spark, folder(gold, name)))
+    return concurrently(spark, lambda name: DATASETS[name](mart, slicers), names)
+
+
+def as_cells(visuals: Mapping[str, DataFrame]) -> DataFrame:
+    """The numbers of some `VISUAL_KEYS` datasets as one long table, for export or to compare two selections.
+
+    A row has `dataset`, `row_key`, `column_name` and `cell_value`. The key's parts are joined by `|`, a null as the
+    empty text. Null cells are kept.
+    """
+
+    def cells(name: str, rows: DataFrame) -> DataFrame:
+        keys = VISUAL_KEYS[name]
+        parts = ", ".join(f"coalesce(string({quoted(key)}), '')" for key in keys)
+        numbers = [column for column, kind in rows.dtypes if kind in ("bigint", "double") and column not in keys]
+        doubles = {column: f"double({quoted(column)})" for column in numbers}
+        wide = project(rows, dataset=literal(name), row_key=f"concat_ws('|', {parts})", **doubles)
+        return wide.unpivot(["dataset", "row_key"], numbers, "column_name", "cell_value")
+
+    return union_all(cells(name, rows) for name, rows in visuals.items())

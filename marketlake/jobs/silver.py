@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from graphlib import TopologicalSorter
@@ -32,7 +32,6 @@ class SilverOutcome(Outcome):
     """Removed repeats are in neither table, so `rows` and `rejected_rows` may add up to less than `bronze_rows`."""
 
     bronze_rows: int = 0
-    rejected_rows: int = 0
     rule_results: Sequence[RuleResult] = ()
 
 
@@ -43,12 +42,14 @@ def run_silver(
     *,
     foreign_keys: bool = False,
     source: Callable[[TableSpec], DataFrame] | None = None,
+    partial: bool = False,
 ) -> list[SilverOutcome]:
     """Replace the Silver and Rejected tables and the quality report.
 
     Rows come from each table's newest Bronze partition, or from `source`. With `foreign_keys`, parents are
     stored before their children and orphans are quarantined as well. A poor pass rate is only reported; a
-    table that cannot be read or stored raises `StageFailed` after all others have been attempted.
+    table that cannot be read or stored raises `StageFailed` after all others have been attempted. A `partial` run
+    leaves the report's lines for other tables in place.
     """
     started_at = utc_now()
     outcomes: dict[str, SilverOutcome] = {}
@@ -85,8 +86,8 @@ def run_silver(
         waiting.done(*ready)
 
     results = (result for name in tables for result in outcomes[name].rule_results)
-    write_quality_report(spark, lake, results, started_at)
-    return conclude("silver", [outcomes[name] for name in tables])
+    write_quality_report(spark, lake, results, started_at, tables if partial else None)
+    return conclude(spark, lake, "silver", [outcomes[name] for name in tables])
 
 
 def quarantined(checked: DataFrame, rejected_at: datetime) -> DataFrame:
@@ -101,8 +102,10 @@ def store(checked: DataFrame, lake: Lake, name: str, rejected_at: datetime, part
         write_tables({f"{folder(zone, name)}/{partition}": rows for zone, rows in sides.items()})
 
 
-def write_quality_report(spark: SparkSession, lake: Lake, results: Iterable[RuleResult], at: datetime) -> None:
-    QUALITY_REPORT.replace(QUALITY_REPORT.lines(spark, [(*result, at) for result in results]), lake)
+def write_quality_report(
+    spark: SparkSession, lake: Lake, results: Iterable[RuleResult], at: datetime, only: Collection[str] | None = None
+) -> None:
+    QUALITY_REPORT.replace(spark, lake, [(*result, at) for result in results], only)
 
 
 def read_silver(spark: SparkSession, lake: Lake, spec: TableSpec) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import TypeVar
@@ -12,6 +12,11 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from marketlake.sources import files
+from marketlake.sources.bronze import utc_now
+from marketlake.sources.lake import Lake
+from marketlake.sources.logs import STAGE_TOTALS
+
 SUCCESS = "SUCCESS"
 SKIPPED = "SKIPPED"
 FAILED = "FAILED"
@@ -24,12 +29,13 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Outcome:
-    """What a job did with one table. `rows` is the count read back from storage."""
+    """What a job did with one table. `rows` and `rejected_rows` are counts read back from storage."""
 
     name: str
     status: str
     rows: int = 0
     error: str | None = None
+    rejected_rows: int = 0
 
 
 class StageFailed(RuntimeError):
@@ -70,16 +76,32 @@ def attempt_all(
     return list(concurrently(spark, attempt, names).values())
 
 
-def conclude(stage: str, outcomes: list[AnyOutcome]) -> list[AnyOutcome]:
-    """Log the run's totals and return the outcomes, or raise `StageFailed` with them if any is FAILED."""
-    tables = Counter(outcome.status for outcome in outcomes)
-    counts = ", ".join(f"{tables[status]} {status}" for status in (SUCCESS, SKIPPED, FAILED))
-    logger.info("%s: %s; %d rows in all", stage, counts, sum(outcome.rows for outcome in outcomes))
-    if tables[FAILED]:
+def conclude(spark: SparkSession, lake: Lake, stage: str, outcomes: list[AnyOutcome]) -> list[AnyOutcome]:
+    """Log and store the stage's totals. Then return the outcomes, or raise `StageFailed` with them if any is FAILED."""
+    statuses = Counter(outcome.status for outcome in outcomes)
+    tables = {status: statuses[status] for status in (SUCCESS, SKIPPED, FAILED)}
+    rows, rejected = sum(each.rows for each in outcomes), sum(each.rejected_rows for each in outcomes)
+    counts = ", ".join(f"{count} {status}" for status, count in tables.items())
+    logger.info("%s: %s; %d rows in all%s", stage, counts, rows, f", and {rejected} rejected" if rejected else "")
+    verdict = FAILED if tables[FAILED] else SUCCESS
+    STAGE_TOTALS.add(spark, lake, (stage, *tables.values(), rows, rejected, verdict, utc_now()))
+    if verdict == FAILED:
         raise StageFailed(stage, outcomes)
     return outcomes
 
 
+def run_unfinished(
+    spark: SparkSession, notes: str, stages: Mapping[str, Callable[[], list[Outcome]]]
+) -> dict[str, list[Outcome]]:
+    """Run in turn the stages that the folder `notes` does not list as finished, and list each when it is."""
+    outcomes = {}
+    for stage, job in stages.items():
+        if not files.exists(spark, note := f"{notes}/{stage}"):
+            outcomes[stage] = job()
+            files.write_note(spark, note, "")
+    return outcomes
+
+
 def cause_of(error: Exception) -> str:
     """An error in one line, without the JVM's stack trace."""
     message = " ".join(str(error).partition("\n\tat ")[0].split())

@@ -51,11 +51,20 @@ _ITEM_SALES = {
 
 @dataclass(frozen=True)
 class Mart:
-    """A Gold table: how to build it from the shared facts, and the order in which it is stored."""
+    """A Gold table: how to build it from the shared facts, and the order in which it is stored.
+
+    `tables` are the Silver tables that can change its values; a mart that does not name them is taken to depend on
+    all. `shared_facts` are those of `Facts.SHARED` that it may read.
+    """
 
     name: str
     build: Callable[[Facts], DataFrame]
     order: Sequence[str] = ()
+    tables: frozenset[str] | None = None
+    shared_facts: Sequence[str] = Facts.SHARED
+
+    def depends_on(self, table: str) -> bool:
+        return self.tables is None or table in self.tables
 
 
 def _per_known(frame: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
@@ -220,18 +229,31 @@ def regional_sales(facts: Facts) -> DataFrame:
     return derive(cities, late_order_rate_pct=percentage("late_orders", "delivered_orders"))
 
 
+def _built_in(build: Callable[[Facts], DataFrame], order: Sequence[str], fact: str, *tables: str) -> Mart:
+    """Every built-in mart depends on orders and customers, if only because a repeated customer multiplies its rows."""
+    return Mart(build.__name__, build, order, frozenset({"orders", "customers", *tables}), (fact,))
+
+
+def _of_orders(build: Callable[[Facts], DataFrame], order: Sequence[str], *tables: str) -> Mart:
+    return _built_in(build, order, "order_figures", "payments", *tables)
+
+
+def _of_items(build: Callable[[Facts], DataFrame], order: Sequence[str], *tables: str) -> Mart:
+    return _built_in(build, order, "order_lines", "order_items", "products", "product_category_translation", *tables)
+
+
 MARTS = Registry(
-    Mart("daily_sales", daily_sales, ["order_purchase_date"]),
-    Mart("monthly_revenue", monthly_revenue, ["order_purchase_month"]),
-    Mart("customer_lifetime_value", customer_lifetime_value, ["total_payment_value DESC", "customer_unique_id"]),
-    Mart("product_performance", product_performance, ["product_revenue DESC", "product_id"]),
-    Mart("seller_performance", seller_performance, ["product_revenue DESC", "seller_id"]),
-    Mart(
-        "delivery_delay_analysis", delivery_delay_analysis, ["customer_state", DELAY_BUCKETS.position("delay_status")]
+    _of_orders(daily_sales, ["order_purchase_date"], "order_items"),
+    _of_orders(monthly_revenue, ["order_purchase_month"], "order_items", "reviews"),
+    _of_orders(customer_lifetime_value, ["total_payment_value DESC", "customer_unique_id"], "order_items", "reviews"),
+    _of_items(product_performance, ["product_revenue DESC", "product_id"]),
+    _of_items(seller_performance, ["product_revenue DESC", "seller_id"], "sellers"),
+    _of_orders(delivery_delay_analysis, ["customer_state", DELAY_BUCKETS.position("delay_status")], "reviews"),
+    _of_orders(payment_behavior, ["total_payment_value DESC", "payment_type"], "reviews"),
+    _of_orders(review_score_analysis, ["review_score", "has_comment"], "reviews"),
+    _of_orders(
+        regional_sales, ["total_payment_value DESC", "customer_state", "customer_city"], "order_items", "reviews"
     ),
-    Mart("payment_behavior", payment_behavior, ["total_payment_value DESC", "payment_type"]),
-    Mart("review_score_analysis", review_score_analysis, ["review_score", "has_comment"]),
-    Mart("regional_sales", regional_sales, ["total_payment_value DESC", "customer_state", "customer_city"]),
 )
 
 

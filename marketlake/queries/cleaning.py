@@ -9,6 +9,8 @@ from marketlake.cleaning.cleaner import clean, silver_rows
 from marketlake.cleaning.foreign_keys import missing_parents
 from marketlake.cleaning.specs import TableSpec
 from marketlake.cleaning.tables import TABLES
+from marketlake.jobs.incremental import merge_orders, start_incremental
+from marketlake.jobs.replay import outcomes_by_order, replay_quarantine
 from marketlake.jobs.silver import read_checked, read_quarantine, read_rejected, run_silver, store, write_quality_report
 from marketlake.jobs.stages import concurrently
 from marketlake.operators.frames import union_all
@@ -16,6 +18,7 @@ from marketlake.operators.rules import passing
 from marketlake.queries.extracts import Extracts
 from marketlake.registry import Registry
 from marketlake.sources.bronze import utc_now
+from marketlake.sources.lake import Lake
 from marketlake.sources.logs import QUALITY_REPORT
 from marketlake.sources.scratch import scratch_lake
 
@@ -91,15 +94,28 @@ def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return QUALITY_REPORT.read(spark, lake)
 
 
+def _lake_without_orphans(spark: SparkSession, extracts: Extracts) -> Lake:
+    lake, parents = scratch_lake(spark), {key.parent for spec in TABLES.values() for key in spec.foreign_keys}
+    linked = Registry(*(spec for spec in TABLES.values() if spec.foreign_keys or spec.name in parents))
+    run_silver(spark, lake, linked, foreign_keys=True, source=extracts.raw)
+    return lake
+
+
 def dq_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing parent keys behind the orphans that a Silver run with foreign keys quarantines."""
-    lake, children = scratch_lake(spark), [spec for spec in TABLES.values() if spec.foreign_keys]
-    parents = {key.parent for spec in children for key in spec.foreign_keys}
-    linked = Registry(*(spec for spec in TABLES.values() if spec in children or spec.name in parents))
-    run_silver(spark, lake, linked, foreign_keys=True, source=Extracts(spark, data_dir).raw)
+    lake = _lake_without_orphans(spark, Extracts(spark, data_dir))
+    children = (spec for spec in TABLES.values() if spec.foreign_keys)
     return union_all(missing_parents(spec, read_rejected(spark, lake, spec)) for spec in children)
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of the orphaned items, payments and reviews of each order once the order extracts are merged."""
+    lake = _lake_without_orphans(spark, extracts := Extracts(spark, data_dir))
+    start_incremental(spark, lake)
+    merge_orders(extracts.order_extracts(), lake, foreign_keys=True)
+    return outcomes_by_order(replay_quarantine(spark, lake))
+
+
 def union_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row that a Silver run quarantines, from all tables, with its rule and its cells."""
     lake = scratch_lake(spark)
@@ -123,3 +139,13 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         return quality.duplicate_keys(spec, silver_rows(spec, quality.rows_sharing_a_key(spec, extracts.raw(spec))))
 
     return union_all(concurrently(spark, repeated, (name for name in TABLES if TABLES[name].primary_key)).values())
+
+
+def discarded_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders, products, sellers and reviews that are dropped as repeats, each beside the record that is kept."""
+    extracts = Extracts(spark, data_dir)
+
+    def discarded(name: str) -> DataFrame:
+        return quality.discarded_records(TABLES[name], extracts.raw(TABLES[name]))
+
+    return union_all(concurrently(spark, discarded, ("orders", "products", "sellers", "reviews")).values())

@@ -102,8 +102,9 @@ CLEAN_CUSTOMERS = checked("customers", f"""
             customer_id, customer_unique_id, {as_compared("customer_zip_code_prefix")}, customer_city, customer_state
         ) * FROM {cells("raw_customers")} ORDER BY file_row)""")
 
-CLEAN_ORDERS = checked("orders", f"""
-    SELECT DISTINCT ON (order_id) file_row, {ORDER_COLUMNS} FROM {cells("raw_orders")} ORDER BY file_row""")
+_ALL_ORDERS = checked("orders", f"SELECT file_row, {ORDER_COLUMNS} FROM {cells('raw_orders')}")
+
+CLEAN_ORDERS = f"SELECT DISTINCT ON (order_id) * FROM ({_ALL_ORDERS}) ORDER BY file_row"
 
 CLEAN_ORDER_ITEMS = checked("order_items", f"""
     SELECT order_id, {whole("order_item_id")} AS order_item_id, product_id, seller_id,
@@ -115,20 +116,24 @@ CLEAN_ORDER_ITEMS = checked("order_items", f"""
             {as_compared("order_item_id", "price", "freight_value")}
         ) * FROM {cells("raw_order_items")})""")
 
-CLEAN_PRODUCTS = checked("products", f"""
-    SELECT DISTINCT ON (product_id) file_row, product_id,
+_ALL_PRODUCTS = checked("products", f"""
+    SELECT file_row, product_id,
         lower({strip("product_category_name")}) AS product_category_name,
         {whole("product_name_lenght")} AS product_name_lenght,
         {whole("product_description_lenght")} AS product_description_lenght,
         {whole("product_photos_qty")} AS product_photos_qty,
         {number("product_weight_g")} AS product_weight_g, {number("product_length_cm")} AS product_length_cm,
         {number("product_height_cm")} AS product_height_cm, {number("product_width_cm")} AS product_width_cm
-    FROM {cells("raw_products")} ORDER BY file_row""")
+    FROM {cells("raw_products")}""")
+
+CLEAN_PRODUCTS = f"SELECT DISTINCT ON (product_id) * FROM ({_ALL_PRODUCTS}) ORDER BY file_row"
 
-CLEAN_SELLERS = checked("sellers", f"""
-    SELECT DISTINCT ON (seller_id) file_row, seller_id, {padded("seller_zip_code_prefix")} AS seller_zip_code_prefix,
+_ALL_SELLERS = checked("sellers", f"""
+    SELECT file_row, seller_id, {padded("seller_zip_code_prefix")} AS seller_zip_code_prefix,
         lower({strip("seller_city")}) AS seller_city, upper({strip("seller_state")}) AS seller_state
-    FROM {cells("raw_sellers")} ORDER BY file_row""")
+    FROM {cells("raw_sellers")}""")
+
+CLEAN_SELLERS = f"SELECT DISTINCT ON (seller_id) * FROM ({_ALL_SELLERS}) ORDER BY file_row"
 
 CLEAN_PAYMENTS = checked("payments", f"""
     SELECT order_id, {whole("payment_sequential")} AS payment_sequential,
@@ -139,13 +144,15 @@ CLEAN_PAYMENTS = checked("payments", f"""
             order_id, payment_type, {as_compared("payment_sequential", "payment_installments", "payment_value")}
         ) * FROM {cells("raw_payments")})""")
 
-CLEAN_REVIEWS = checked("reviews", f"""
-    SELECT DISTINCT ON (review_id) file_row, review_id, order_id, {whole("review_score")} AS review_score,
+_ALL_REVIEWS = checked("reviews", f"""
+    SELECT file_row, review_id, order_id, {whole("review_score")} AS review_score,
         {strip("review_comment_title")} AS review_comment_title,
         {strip("review_comment_message")} AS review_comment_message,
         {timestamp("review_creation_date")} AS review_creation_date,
         {timestamp("review_answer_timestamp")} AS review_answer_timestamp
-    FROM {cells("raw_reviews")} ORDER BY file_row""")
+    FROM {cells("raw_reviews")}""")
+
+CLEAN_REVIEWS = f"SELECT DISTINCT ON (review_id) * FROM ({_ALL_REVIEWS}) ORDER BY file_row"
 
 _POINTS = f"""
     SELECT file_row, {padded("geolocation_zip_code_prefix")} AS geolocation_zip_code_prefix,
@@ -250,3 +257,24 @@ DUPLICATE_KEYS = on_silver("""
     SELECT table_name, key_text, key_number, count(*) AS row_count, count(DISTINCT content) AS distinct_rows
     FROM keyed GROUP BY ALL HAVING count(*) > 1
 """, "customers", "order_items", "payments", "product_category_translation")
+
+DISCARDED_RECORDS = union(*(
+    f"""WITH records AS (SELECT *, min(file_row) OVER (PARTITION BY {key}) AS kept_file_row FROM ({rows})),
+    cells AS (
+        FROM (SELECT file_row, kept_file_row, COLUMNS('^(order|customer|product|seller|review)_')::VARCHAR FROM records)
+        UNPIVOT INCLUDE NULLS (cell FOR name IN (COLUMNS(* EXCLUDE (file_row, kept_file_row))))),
+    differences AS (
+        SELECT d.file_row, string_agg(d.name, ',' ORDER BY d.name) AS differing_columns
+        FROM cells d JOIN cells k ON k.file_row = d.kept_file_row AND k.name = d.name
+        WHERE d.cell IS DISTINCT FROM k.cell GROUP BY 1)
+    SELECT '{table}' AS table_name, d.file_row, d.{key} AS record_id, d.kept_file_row, differing_columns, d.dq_rule_id,
+        k.dq_rule_id AS kept_rule_id, d.dq_rule_id IS NULL AND k.dq_rule_id IS NOT NULL AS is_valid_but_lost
+    FROM records d JOIN records k ON k.file_row = d.kept_file_row LEFT JOIN differences c ON c.file_row = d.file_row
+    WHERE d.file_row != k.file_row"""
+    for table, key, rows in (
+        ("orders", "order_id", _ALL_ORDERS),
+        ("products", "product_id", _ALL_PRODUCTS),
+        ("sellers", "seller_id", _ALL_SELLERS),
+        ("reviews", "review_id", _ALL_REVIEWS),
+    )
+))

@@ -55,3 +55,20 @@ REFRESHED_DAILY_SALES = on_silver(f"""
     SELECT order_purchase_date, {PERIOD_SALES}, order_purchase_date IN (FROM touched) AS refreshed
     FROM ({enriched("FROM merged")}) GROUP BY 1
 """, "orders", snapshots=ORDER_SNAPSHOTS, merged=MERGED_ORDERS)
+
+RECHECKED_ORPHANS = on_silver("""
+    WITH early AS (SELECT order_id FROM silver_orders SEMI JOIN silver_customers USING (customer_id)),
+    late AS (FROM early UNION SELECT order_id FROM snapshots SEMI JOIN silver_customers USING (customer_id)),
+    children(table_name, order_id, order_rule, other_rule) AS (
+        SELECT 'order_items', order_id, 'DQ-ITM-006',
+            CASE WHEN product_id NOT IN (SELECT product_id FROM silver_products) THEN 'DQ-ITM-007'
+                WHEN seller_id NOT IN (SELECT seller_id FROM silver_sellers) THEN 'DQ-ITM-008' END
+        FROM silver_order_items
+        UNION ALL SELECT 'payments', order_id, 'DQ-PAY-005', NULL FROM silver_payments
+        UNION ALL SELECT 'reviews', order_id, 'DQ-REV-004', NULL FROM silver_reviews),
+    judged AS (
+        SELECT table_name, order_id, if(order_id IN (FROM early), other_rule, order_rule) AS old_rule_id,
+            if(order_id IN (FROM late), coalesce(other_rule, 'released'), order_rule) AS outcome
+        FROM children)
+    SELECT *, count(*) AS row_count FROM judged WHERE old_rule_id IS NOT NULL GROUP BY ALL
+""", "customers", "orders", "order_items", "products", "sellers", "payments", "reviews", snapshots=ORDER_SNAPSHOTS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.functions.sql import literal, quoted
@@ -9,7 +11,9 @@ from marketlake.jobs import gold, report
 from marketlake.jobs.stages import concurrently
 from marketlake.operators.frames import aggregate, from_rows, project, union_all
 from marketlake.plans.facts import INPUT_TABLES
+from marketlake.plans.slicers import Slicer
 from marketlake.queries.extracts import Extracts
+from marketlake.queries.reports import SAVED_SLICERS
 from marketlake.sources.lake import Lake, folder
 from marketlake.sources.scratch import scratch_lake
 from marketlake.sources.tables import write_table
@@ -55,3 +59,10 @@ def refresh_report(spark: SparkSession, data_dir: str) -> DataFrame:
     gold.run_gold(spark, lake)
     outcomes = report.refresh_report(spark, lake)
     return from_rows(spark, [(each.name, each.rows) for each in outcomes], "dataset STRING, rows_written BIGINT")
+
+
+def sliced_report(spark: SparkSession, data_dir: str, slicers: Sequence[Slicer] = SAVED_SLICERS) -> DataFrame:
+    """Every number in the report's histogram, shares, crosstabs, drill-down and top lists, under the slicers."""
+    lake = _lake_with_silver(spark, data_dir)
+    gold.run_gold(spark, lake)
+    return report.as_cells(report.serve_report(spark, lake.gold, slicers))

@@ -44,3 +44,39 @@ REPORT_DATASETS = {
 REPORT_DATASET_SIZES = union(*(
     f"SELECT '{name}' AS dataset, count(*) AS rows_written FROM ({rows})" for name, rows in REPORT_DATASETS.items()
 ))
+
+_SAVED_FILTERS = {
+    "customer_lifetime_value": "customer_state IN ('SP', 'RJ', 'MG') AND NOT repeat_customer_flag",
+    "product_performance": "product_category_name_english != 'unknown'",
+    "seller_performance": "seller_state = 'SP'",
+    "delivery_delay_analysis": "delay_status IN ('late_4_7_days', 'late_8_plus_days')",
+    "payment_behavior": "payment_type = 'credit_card' AND installment_bucket IN ('2-3', '4-6')",
+    "regional_sales": "customer_state IN ('SP', 'RJ', 'MG')",
+}
+
+
+def _sliced_cells(dataset: str, keys: str, labels: str = "") -> str:
+    rows = REPORT_DATASETS[dataset]
+    for mart, selected in _SAVED_FILTERS.items():
+        rows = rows.replace(MARTS[mart], f"FROM ({MARTS[mart]}) WHERE {selected}")
+    row_key = " || '|' || ".join(f"concat({key})" for key in keys.split())
+    numbers = f"COLUMNS(* EXCLUDE ({', '.join([*keys.split(), *labels.split()])}))::DOUBLE"
+    return f"""
+        FROM (SELECT '{dataset}' AS dataset, {row_key} AS row_key, {numbers} FROM ({rows}))
+        UNPIVOT INCLUDE NULLS (cell_value FOR column_name IN (COLUMNS(* EXCLUDE (dataset, row_key))))"""
+
+
+SLICED_REPORT_CELLS = union(
+    _sliced_cells("clv_histogram", "bin_start"),
+    _sliced_cells("revenue_share", "dimension member"),
+    _sliced_cells("delay_crosstab", "customer_state"),
+    _sliced_cells("installment_crosstab", "installment_bucket"),
+    _sliced_cells("regional_drilldown", "drill_level customer_state customer_city"),
+    _sliced_cells(
+        "top_customers",
+        "customer_unique_id",
+        "customer_state customer_city first_order_date last_order_date repeat_customer_flag",
+    ),
+    _sliced_cells("top_sellers", "seller_id", "seller_state seller_city"),
+    _sliced_cells("top_cities", "customer_state customer_city"),
+)

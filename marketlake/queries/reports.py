@@ -16,7 +16,8 @@ from marketlake.plans.slicers import Slicer
 from marketlake.queries.facts import facts_of
 from marketlake.queries.marts import mart, marts_of
 
-# A saved view of the report: the first half of 2024, the three largest states, installment buyers and poor reviews.
+# A saved view of the report: the first half of 2024, the three largest states, installment buyers, poor reviews and
+# long delays.
 SAVED_SLICERS = (
     Slicer.between("daily_sales", "order_purchase_date", date(2024, 1, 1), date(2024, 6, 30)),
     Slicer.among("regional_sales", "customer_state", "SP", "RJ", "MG"),
@@ -27,6 +28,7 @@ SAVED_SLICERS = (
     Slicer.among("payment_behavior", "payment_type", "credit_card"),
     Slicer.among("payment_behavior", "installment_bucket", "2-3", "4-6"),
     Slicer.between("review_score_analysis", "review_score", 1, 3),
+    Slicer.among("delivery_delay_analysis", "delay_status", "late_4_7_days", "late_8_plus_days"),
 )
 
 

@@ -14,7 +14,10 @@ from marketlake.functions import csv_text
 from marketlake.functions.cells import null_if_missing
 from marketlake.functions.csv_text import ends_inside_quotes, fields, records, unquoted, without_byte_order_mark
 from marketlake.functions.sql import literal, quoted
-from marketlake.operators.frames import derive, project
+from marketlake.operators.frames import aggregate, derive, project
+from marketlake.operators.ordering import running_total
+from marketlake.operators.reuse import checkpoint
+from marketlake.sources.bronze import FILE_ROW
 
 DELIVERY_SCHEMA = "file_id BIGINT, file_name STRING, arrived_at TIMESTAMP_NTZ, content STRING"
 
@@ -48,3 +51,14 @@ def file_records(parsed: DataFrame, columns: Sequence[str], carried: Sequence[st
     values = {name: unquoted(f"get(cells, places[{place}])") for place, name in enumerate(columns)}
     text = project(exploded, *carried, record_number="bigint(place) + 1", **values)
     return derive(text, **{name: null_if_missing(quoted(name)) for name in columns})
+
+
+def as_one_source(deliveries: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The records of all sound files, with a `file_row` that runs on through the files in the order of their ids.
+
+    The files are parsed once, and only their record counts are sorted.
+    """
+    parsed = checkpoint(file_records(parse_files(deliveries), columns))
+    sizes = running_total(aggregate(parsed, ["file_id"], records="count(*)"), "reached", "records", ["file_id"])
+    placed = derive(parsed.join(sizes, "file_id"), **{FILE_ROW: "reached - records + record_number"})
+    return project(placed, FILE_ROW, *columns)

@@ -61,9 +61,14 @@ def literal_path(uri: str) -> str:
 
 def move_table(spark: SparkSession, source: str, target: str) -> None:
     """Move the data of a finished folder into another, and its success marker last."""
+    move_data(spark, source, target, "_SUCCESS")
+
+
+def move_data(spark: SparkSession, source: str, target: str, *markers: str) -> None:
+    """Move what data a folder still holds into another, and then the named markers."""
     system, location = _locate(spark, source)
     names = [entry.getPath().getName() for entry in system.listStatus(location)]
-    for name in [*(name for name in names if name[0] not in "_."), "_SUCCESS"]:
+    for name in [*(name for name in names if name[0] not in "_."), *markers]:
         if not system.rename(_locate(spark, f"{source}/{name}")[1], _locate(spark, f"{target}/{name}")[1]):
             raise OSError(f"cannot move {name} from {source} to {target}")
 

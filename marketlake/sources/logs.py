@@ -1,12 +1,14 @@
-"""The three CSV run logs: ingestion log, quality report and Gold log."""
+"""The CSV run logs: ingestion log, quality report, Gold log and the totals of each stage."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlake.functions.sql import one_of
 from marketlake.operators.frames import from_rows
 from marketlake.sources import files
 from marketlake.sources.csv_files import write_csv
@@ -28,8 +30,17 @@ class Log:
     def read(self, spark: SparkSession, lake: Lake) -> DataFrame:
         return self._read(spark, self.path(lake))
 
-    def replace(self, lines: DataFrame, lake: Lake) -> None:
-        write_csv(lines, self.path(lake), "overwrite")
+    def replace(
+        self, spark: SparkSession, lake: Lake, rows: Iterable[Sequence[object]], only: Collection[str] | None = None
+    ) -> None:
+        """Replace all lines, or `only` those of some tables. The log has one line per rule or mart."""
+        if only is not None and files.holds_data(spark, self.path(lake)):
+            rows = [*self.read(spark, lake).where(f"NOT {one_of('table_name', only)}").collect(), *rows]
+        write_csv(self.lines(spark, rows), self.path(lake), "overwrite")
+
+    def add(self, spark: SparkSession, lake: Lake, row: Sequence[object]) -> None:
+        """Add one line, in a folder of its own, so that jobs which end at the same time do not disturb each other."""
+        write_csv(self.lines(spark, [row]), f"{self.path(lake)}/{uuid.uuid4().hex}")
 
     def append(self, lines: DataFrame, lake: Lake, batch_id: str, identity: Sequence[str]) -> None:
         """Add a batch's lines, except those whose `identity` an earlier attempt at that batch has logged."""
@@ -56,6 +67,11 @@ GOLD_LOG = Log(
     "gold_log",
     "table_name STRING, rows_written BIGINT, status STRING, error_message STRING, execution_timestamp TIMESTAMP_NTZ",
 )
+STAGE_TOTALS = Log(
+    "stage_totals",
+    "stage STRING, tables_succeeded BIGINT, tables_skipped BIGINT, tables_failed BIGINT, total_rows BIGINT,"
+    " total_rejected BIGINT, status STRING, finished_at TIMESTAMP_NTZ",
+)
 
 
 def log_ingestion(lines: DataFrame, lake: Lake, batch_id: str) -> None:

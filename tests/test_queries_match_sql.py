@@ -38,6 +38,9 @@ STATEMENTS = {
     jobs.run_gold: jobs_sql.MART_SIZES,
     jobs.publish_gold_views: jobs_sql.FILLED_MART_COLUMNS,
     jobs.refresh_report: jobs_sql.REPORT_DATASET_SIZES,
+    jobs.sliced_report: jobs_sql.SLICED_REPORT_CELLS,
+    cleaning.quarantine_replay: ingest_sql.RECHECKED_ORPHANS,
+    cleaning.discarded_records: cleaning_sql.DISCARDED_RECORDS,
     ingest.silver_backfill: ingest_sql.ORDER_SNAPSHOTS,
     ingest.extract_changes: ingest_sql.SNAPSHOT_CHANGES,
     ingest.orders_upsert: ingest_sql.MERGED_ORDERS,
