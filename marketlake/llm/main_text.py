@@ -17,13 +17,14 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.tag_paths import Block, PageReader, Path
+from marketlake.llm.tag_paths import HEADINGS, Block, PageReader, Path
 from marketlake.llm.words import use_small_batches, whole_text
 
 _PUNCTUATION = re.compile("[.,;:!?。，、；：！？،؟।]")
@@ -39,6 +40,7 @@ _FURNITURE_WORDS = frozenset(
     " popup promo related replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 _CONTENT_WORDS = frozenset({"article", "content", "entry", "main", "post", "story"})
+_LEAD_WORDS = frozenset({"abstract", "intro", "lead", "lede", "standfirst", "summary"})
 
 # Elements that say nothing about text that stands directly in them.
 _WRAPPERS = frozenset({"article", "body", "center", "div", "form", "main", "section", "td"})
@@ -55,7 +57,16 @@ def _words(names: str) -> set[str]:
 
 
 def _is_furniture(tag: str, names: str) -> bool:
-    return tag in _FURNITURE_TAGS or tag not in ("body", "main") and not _FURNITURE_WORDS.isdisjoint(_words(names))
+    words = _words(names) - {"header"} if tag in HEADINGS else _words(names)
+    return tag in _FURNITURE_TAGS or tag not in ("body", "main") and not _FURNITURE_WORDS.isdisjoint(words)
+
+
+def _is_named_content(path: Path) -> bool:
+    return path.tag == "main" or not _CONTENT_WORDS.isdisjoint(_words(path.names))
+
+
+def _is_header(path: Path) -> bool:
+    return _FURNITURE_TAGS & {path.tag} | _FURNITURE_WORDS & _words(path.names) == {"header"}
 
 
 @dataclass
@@ -100,12 +111,25 @@ def _below(paths: list[Path], tops: set[Path]) -> set[Path]:
     return found
 
 
+def _above(paths: list[Path], is_wanted: Callable[[Path], bool]) -> set[Path]:
+    found = set()
+    found.update(path.parent for path in reversed(paths) if path in found or is_wanted(path))
+    return found
+
+
 def _furniture(paths: list[Path], totals: dict[Path, _Totals]) -> set[Path]:
-    """The paths under declared furniture. A wrapper around the headline and most of the page is none."""
+    """The paths that declare themselves furniture, as an article within the headline's article does: it is a comment.
+
+    A wrapper around the page's main element is none, nor is one around most of the page and its headline or content.
+    """
     lengths = _summed_upward(paths, {path: own.length for path, own in totals.items()})
     declared, half = {path for path in paths if _is_furniture(path.tag, path.names)}, lengths[paths[0]] / 2
-    wrappers = {path for path in declared if path.tag != "header" and path.holds_headline and lengths[path] > half}
-    return _below(paths, declared - wrappers)
+    large = {path for path in declared if path.tag != "header" and lengths[path] > half}
+    wrappers = {path for path in large if path.holds_headline} | _above(paths, lambda path: path.tag == "main")
+    if forms := {path for path in large if path.tag == "form"}:
+        wrappers |= forms & _above(paths, lambda path: path.tag == "article" or _is_named_content(path))
+    headed = _below(paths, {path for path in paths if path.tag == "article" and path.holds_headline})
+    return declared - wrappers | {path for path in headed if path.tag == "article" and not path.holds_headline}
 
 
 def _container(path: Path) -> Path:
@@ -127,7 +151,7 @@ def _article(paths: list[Path], weights: dict[Path, float]) -> Path:
         gathered[_container(path)] += weight
     smoothed = _summed_upward(paths, gathered, _UPWARD_SHARE)
     marked = _below(paths, {path for path in paths if path.tag == "article" and path.elements == 1})
-    named = {path for path in paths if path.tag == "main" or _words(path.names) & _CONTENT_WORDS}
+    named = set(filter(_is_named_content, paths))
     headed = {path.parent for path in weights if path.tag == "h1"} - {paths[0]}
     hints = {path: 3 * (path in marked) + 2 * (path in headed) + (path in named) for path in paths}
     peak = max(paths, key=lambda path: smoothed[path] * _HINT_FACTOR ** hints[path])
@@ -137,17 +161,18 @@ def _article(paths: list[Path], weights: dict[Path, float]) -> Path:
 def _boxed(paths: list[Path], article: Path, core: Path) -> set[Path]:
     """The paths in some `div` of the article that its core text is not in, such as an unnamed advert's or thread's.
 
-    Tables, listings, quotations and figures are often wrapped like that and do not count.
+    Leads, tables, listings, quotations and figures are often wrapped like that and do not count.
     """
     spine = {*_lineage(core), *_lineage(article)}
-    boxes = {path for path in paths if path.tag == "div"} - spine
+    boxes = {path for path in paths if path.tag == "div" and _LEAD_WORDS.isdisjoint(_words(path.names))} - spine
     exhibits = {path for path in paths if path.tag in _EXHIBITS and path.parent.parent in spine} - spine
     return _below(paths, boxes) - _below(paths, exhibits)
 
 
 def _scores(paths: list[Path], totals: dict[Path, _Totals]) -> dict[Path, float]:
     """From 0 to 1, how surely each path with text belongs to the article."""
-    furniture = _furniture(paths, totals)
+    declared = _furniture(paths, totals)
+    furniture = _below(paths, declared)
     weights = {path: own.fused(_container(path).elements) for path, own in totals.items() if path not in furniture}
     article = _article(paths, weights)
     below = _below(paths, {article})
@@ -158,12 +183,13 @@ def _scores(paths: list[Path], totals: dict[Path, _Totals]) -> dict[Path, float]
         inherited = (_BOXED_TEXT_SHARE if path in boxed else 1) * min(1, 2 * totals[path].unlinked_share)
         scores[path] = min(1, weights[path] / (weights[core] or 1) + inherited)
 
-    # The headline may stand just outside the container, or in the article's own header.
+    # The headline may stand just outside the container, and any heading in a header of the article or its sections.
     around = {article, *(path for path in _lineage(article)[1:3] if path.tag != "body")}
-    for path in totals:
-        if path.tag == "h1" and (path.parent in around if path in weights else path.parent.parent is article):
-            scores[path] = float(path in weights or article.tag != "body")
-    return scores
+    headings = {path for path in weights if path.tag == "h1" and path.parent in around}
+    if article.tag != "body" and (enclosed := {path for path in below & furniture if path.tag in HEADINGS}):
+        headings |= enclosed - _below(paths, {path for path in declared if not _is_header(path)})
+        headings |= {path for path in enclosed if path.tag == "h1" and path.parent.parent is article}
+    return scores | dict.fromkeys(headings, 1.0)
 
 
 def main_text(page: str, threshold: float = 0.5) -> str:

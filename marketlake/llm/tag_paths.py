@@ -10,16 +10,17 @@ from dataclasses import dataclass
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
-    | <(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s>])[^>]*+(?<!/).*?(?:</(?P=raw)\s*>|\Z)
+    | <(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s>])[^>]*+(?<!["'\s]/).*?(?:</(?P=raw)\s*>|\Z)
     | <(?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)(?:>|\Z)
     | <[!?/][^>]*+(?:>|\Z)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NUMBER = re.compile("[0-9]+")
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-_HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
-_BLOCKS = _HEADINGS | frozenset(
+HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
+_BLOCKS = HEADINGS | frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer"
     " form header hgroup li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
@@ -80,11 +81,16 @@ def _tokens(page: str) -> Iterator[tuple[str, re.Match | None]]:
     yield page[done:], None
 
 
-def _names(attributes: dict[str, str]) -> str:
-    """What an element is called, without the running number of its id, and `hidden` if it is not shown."""
-    hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
-    words = [attributes.get("class"), _NUMBER.sub("", attributes.get("id", "")), attributes.get("role")]
-    return " ".join([word.strip("\"'") for word in words if word] + ["hidden"] * hidden)
+def _names(tag: str, attributes: dict[str, str]) -> str:
+    """What an element is called, without the running number of its id, and `hidden` if it is not shown.
+
+    A heading's id of several words only repeats its text, so it is no name.
+    """
+    own, style = _NUMBER.sub("", attributes.get("id", "")), attributes.get("style", "")
+    hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true" or _INVISIBLE.search(style)
+    is_slug = tag in HEADINGS and not own.isalpha()
+    words = [attributes.get("class"), not is_slug and own, attributes.get("role"), hidden and "hidden"]
+    return " ".join(filter(None, words))
 
 
 class PageReader:
@@ -116,13 +122,16 @@ class PageReader:
             return
         while tag in _BLOCKS and (inner := self._stack[self._stack[-1].block].tag) in ("p", *_ENDS.get(tag, ())):
             self._end(inner)
-        attributes = {name.lower(): value for name, value in _ATTRIBUTE.findall(written)}
-        outer, names = self._stack[-1], _names(attributes) if attributes else ""
+        attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(written)}
+        outer, names = self._stack[-1], _names(tag, attributes) if attributes else ""
         if tag in _BLOCKS:
             self._elements.append(Element(outer.element, tag, names))
             opened = _Open(tag, self._elements[-1], len(self._stack), outer.in_link, outer.muted)
         else:
-            in_link, muted = outer.in_link or "href" in attributes, outer.muted or self._is_furniture(tag, names)
+            is_anchor = outer.element.tag in HEADINGS and attributes.get("href", "").startswith("#")
+            in_link = outer.in_link or "href" in attributes and not is_anchor
+            # In a listing, a class such as `comment` only colours the code.
+            muted = outer.muted or self._is_furniture(tag, "" if outer.element.tag == "pre" else names)
             opened = _Open(tag, outer.element, outer.block, in_link, muted)
         self._stack.append(opened)
         self._open[tag] += 1

@@ -37,6 +37,13 @@ LAYOUTS = {
     "table": f"<table><tr><td class=l>{MENU}<td class=r><h1>Title</h1>{FIRST}<br><br>{SECOND}<br>{THIRD}</table>",
     "wrapped in a form": f"<form><div class=menu>{MENU}</div><div><h1><a href=/>Title</a></h1>{BODY}</div></form>",
     "sections": f"<article><h1>Title</h1><section><p>{FIRST}<p>{SECOND}</section><section><p>{THIRD}</article>",
+    "nested comments": f"<article><h1>Title</h1>{BODY}{f'<article><p>{CHATTER * 9}</p></article>' * 2}</article>",
+    "form without a headline": f"<form><div>{MENU}</div><div class=content><h2>Title</h2>{BODY}</div></form>",
+    "wrapper named after its sidebar": f"""<div class=content-sidebar-wrap><main><h2>Title</h2>{BODY}</main>
+        <aside>{CHATTER}</aside></div><footer>{CHATTER * 20}</footer>""",
+    "boxed headline": f"<article><header><div><h1>Title</h1></div><nav><h2>Go to</h2></nav></header>{BODY}</article>",
+    "invisible parts": f"""<article><h1>Title</h1><script src=//example.org/>var no;</script>{BODY}
+        <p aria-hidden="true">No.<p style="DISPLAY: none">No.<p style="visibility:hidden">No.</article>""",
     "bare": f"<title>Site</title><h1>Title</h1>{BODY}",
 }
 
@@ -52,6 +59,21 @@ def test_short_parts_of_an_article_share_its_score():
     assert main_text(f"<div>{BODY}{parts}</div>").split("\n")[3:] == ["Sub", "One", "Two", "3", "4", "No", "x y"]
 
 
+@pytest.mark.parametrize(
+    "part",
+    [
+        "<div class=lead><p>Kept here</p></div>",
+        "<h2><a href='#kept-here'>Kept here</a></h2>",
+        "<h2 id=social-life>Kept here</h2>",
+        "<h2 class=section-header>Kept here</h2>",
+        "<section><header><h2>Kept here</h2><p>By Jo</header></section>",
+        "<pre><code>Kept <span class='token comment'>here</span></code><button>Copy</button></pre>",
+    ],
+)
+def test_parts_of_an_article_that_only_look_like_furniture_stay(part):
+    assert main_text(f"<article>{part}{BODY}</article>").split("\n") == ["Kept here", FIRST, SECOND, THIRD]
+
+
 def test_markup_is_read_as_a_browser_does():
     page = """<P title="a > b">Fish &amp;\n chi<b>ps</b> &lt;b&gt; &#233;&#x1F600; 1 < 2<!-- <p>no</p> -->
         <span hidden>no</span><SCRIPT>document.write("</p><p>no")</script><button>no</button></i></div>
