@@ -3,6 +3,7 @@
 A word enters as its own embedding beside the pooled embeddings of its character n-grams. A text is read in
 overlapping windows from its first word to its last, and scores as its worst window, so a toxic passage is not
 diluted by a long clean text around it. Labels belong to whole texts, so training too corrects the worst window.
+The loss allows for wrong labels, which would otherwise make some harmless window of a mislabelled text look toxic.
 
 The network is fitted on a bounded sample. Scoring is one pass over the texts without a shuffle.
 """
@@ -22,7 +23,7 @@ from marketlake.functions.sql import quoted
 from marketlake.llm.gru import Pass, initial_weights
 from marketlake.llm.lexicon import Lexicon, bare_words, choose_lexicon
 from marketlake.llm.minhash import ngram_sets
-from marketlake.llm.training import Adam, Weights, sigmoid
+from marketlake.llm.training import Adam, Weights, noisy_label_errors, sigmoid
 from marketlake.llm.words import Words, offsets_of, ranges, release_memory, slices, use_small_batches, whole_text
 from marketlake.operators.frames import aggregate, derive, project, union_all
 
@@ -31,21 +32,25 @@ _WINDOWS_AT_ONCE = 256
 
 @dataclass(frozen=True)
 class Training:
-    """Of each class at most `sample_texts` whole texts, and at most `sample_bytes` of them, are learnt from."""
+    """Of each class at most `sample_texts` whole texts, and at most `sample_bytes` of them, are learnt from.
+
+    `label_noise` is the share of labels that are taken to be wrong.
+    """
 
     sample_texts: int = 4000
     sample_bytes: int = 2**24
-    window: int = 64
-    stride: int = 48
+    window: int = 192
+    stride: int = 160
     embedding: int = 8
     hidden: int = 12
     common_words: int = 500
     telling_inputs: int = 20000
-    steps: int = 400
+    steps: int = 300
     batch_toxic: int = 8
     batch_clean: int = 24
     rate: float = 0.01
     penalty: float = 0.003
+    label_noise: float = 0.03
     seed: int = 0
 
 
@@ -92,10 +97,10 @@ class _Reading:
         inputs = (vectors.take(part, axis=0).swapaxes(1, 2) for part in np.split(windows, cuts, axis=1))
         return np.concatenate([Pass(self._model.weights, part).logits for part in inputs])
 
-    def gradients(self, windows: np.ndarray, labels: np.ndarray) -> Weights:
+    def gradients(self, windows: np.ndarray, labels: np.ndarray, noise: float) -> Weights:
         weights = self._model.weights
         run = Pass(weights, self._vectors()[windows].swapaxes(1, 2), traced=True)
-        gradients, at_inputs = run.gradients((sigmoid(run.logits) - labels.astype(np.float32)) / len(labels))
+        gradients, at_inputs = run.gradients(noisy_label_errors(run.logits, labels, noise) / len(labels))
         at_words = _sum_rows(windows.ravel(), at_inputs.swapaxes(1, 2).reshape(windows.size, -1), self._size)
         at_parts = at_words.reshape(2 * self._size, -1)[self._slots] * self._scales
         return {**gradients, "embedding": _sum_rows(self._rows, at_parts, len(weights["embedding"]))}
@@ -133,7 +138,7 @@ def train(texts: pa.Array | pa.ChunkedArray, labels: np.ndarray, settings: Train
         batch = np.concatenate([random.choice(toxic, settings.batch_toxic), random.choice(clean, settings.batch_clean)])
         windows, offsets = reading.windows(batch)
         worst = offsets[:-1] + [logits.argmax() for logits in np.split(reading.logits(windows), offsets[1:-1])]
-        gradients = reading.gradients(windows[:, worst], labels[batch])
+        gradients = reading.gradients(windows[:, worst], labels[batch], settings.label_noise)
         # Unless embeddings are drawn back, harmless words drift, and some window of a long text adds them up.
         gradients["embedding"] += settings.penalty * (weights["embedding"] - prior)
         optimizer.step(gradients, settings.rate * (1 - step / settings.steps))

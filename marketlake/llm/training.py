@@ -1,4 +1,4 @@
-"""What the small models of this package share: an optimizer and probability calibration."""
+"""What the small models of this package share: a loss, an optimizer and probability calibration."""
 
 from __future__ import annotations
 
@@ -16,6 +16,15 @@ def softmax(logits: np.ndarray, axis: int) -> np.ndarray:
     return powers / powers.sum(axis=axis, keepdims=True)
 
 
+def noisy_label_errors(logits: np.ndarray, labels: np.ndarray, noise: float) -> np.ndarray:
+    """The gradient of the log loss at the logits if each label is wrong with probability `noise`, below one half.
+
+    A label is then only evidence, so one that contradicts a confident model stops pulling at it.
+    """
+    evidence = np.where(labels, 1, -1) * (np.log((1 - noise) / noise) if noise else np.inf)
+    return sigmoid(logits) - sigmoid(logits + evidence.astype(logits.dtype))
+
+
 class Adam:
     """Adam with decoupled weight decay. It updates the given arrays in place."""
 

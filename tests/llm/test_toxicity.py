@@ -9,6 +9,7 @@ import pytest
 from marketlake.llm import queries
 from marketlake.llm.gru import Pass, initial_weights
 from marketlake.llm.toxicity import Training, drop_toxic, fit_toxicity, toxicity_score
+from marketlake.llm.training import noisy_label_errors, sigmoid
 from marketlake.operators.frames import derive, from_rows
 from tests.llm.corpus import documents, folder_with, physical_plan, prose, sample_rows, with_clashes
 from tests.support import assert_same_rows, sample_dir, values
@@ -44,6 +45,19 @@ def test_gradients_match_finite_differences():
             assert (Pass(weights, inputs).logits @ errors - before) / 1e-7 == pytest.approx(gradient[place], abs=1e-4)
 
 
+@pytest.mark.parametrize("noise", [0, 0.03])
+def test_errors_are_the_gradient_of_the_loss_under_label_noise(noise):
+    logits, labels = np.array([-9, -1, 0.5, 4, -2, 9]), np.array([1, 1, 1, 0, 0, 0])
+
+    def loss(at: np.ndarray) -> np.ndarray:
+        marked_toxic = noise + (1 - 2 * noise) * sigmoid(at)
+        return -np.log(np.where(labels, marked_toxic, 1 - marked_toxic))
+
+    errors = noisy_label_errors(logits, labels, noise)
+    assert errors == pytest.approx((loss(logits + 1e-5) - loss(logits)) / 1e-5, abs=1e-4)
+    assert (np.abs(errors[[0, -1]]) < 0.01).all() == (noise > 0)
+
+
 def test_held_out_documents_of_the_sample_are_told_apart(spark):
     result = queries.toxicity_scores(spark, sample_dir("sf0.1"))
     assert physical_plan(result).count("ArrowEvalPython") == 1 and "Exchange" not in physical_plan(result)
@@ -54,7 +68,7 @@ def test_held_out_documents_of_the_sample_are_told_apart(spark):
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.5)
     judged = [(row.predicted, truth[row.doc_id]) for row in rows if row.held_out and row.doc_id in truth]
     predicted, actual = np.array(judged).T
-    assert predicted[actual == 1].mean() >= 0.88 and predicted[actual == 0].mean() <= 0.01
+    assert predicted[actual == 1].mean() >= 0.88 and predicted[actual == 0].mean() <= 0.005
 
 
 def test_scores_ignore_held_out_labels_and_other_columns(spark, tmp_path):
