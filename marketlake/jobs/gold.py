@@ -63,10 +63,13 @@ def run_gold(
 
 @contextmanager
 def sharing(spark: SparkSession, facts: Facts, names: Iterable[str] = Facts.SHARED) -> Iterator[None]:
-    """Compute the shared facts once, for all marts that are built inside the block."""
+    """Compute the shared facts once, for all marts that are built inside the block.
+
+    They are computed in turn, the order figures first, because the order lines read them.
+    """
     with ExitStack() as kept:
-        frames = {name: kept.enter_context(cached(getattr(facts, name))) for name in names}
-        concurrently(spark, lambda name: frames[name].count(), frames)
+        for name in sorted(names, key=lambda name: name != "order_figures"):
+            kept.enter_context(cached(getattr(facts, name), for_joins=name == "order_figures")).count()
         yield
 
 

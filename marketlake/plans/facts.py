@@ -2,6 +2,9 @@
 
 Customers and category translations are deduplicated by whole record, so their keys can repeat and then
 multiply the rows joined to them. Marts therefore count distinct orders and never take a row for an order.
+
+Where a join leaves all rows of an order in one task, one row per order and group is marked there. Counting the marks
+gives the distinct orders without shuffling their ids again. A fact with a hot key is spread out and has no marks.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from marketlake.cleaning.cleaner import silver_rows
 from marketlake.cleaning.tables import PAYMENT_TYPES, TABLES
 from marketlake.functions.dates import elapsed_days, month_of
 from marketlake.functions.money import total
+from marketlake.operators.dedup import once_per
 from marketlake.operators.frames import aggregate, derive, project
 from marketlake.operators.joins import find_skew, lookup, lookup_crowded
 from marketlake.operators.reuse import checkpoint
@@ -46,6 +50,15 @@ _ORDER_FIGURES = (
     "customer_row", "customer_unique_id", "customer_city", "customer_state",
     "payment_value", "items_sold", "product_revenue", "freight_revenue", "avg_review_score",
 )
+_ORDER_MARKS = {
+    "counts_for_person": once_per(["customer_id", "order_id", "customer_unique_id"]),
+    "counts_for_city": once_per(["customer_id", "order_id", "customer_state", "customer_city"]),
+    "counts_for_state": once_per(["customer_id", "order_id", "customer_state"]),
+}
+_LINE_MARKS = {
+    "counts_for_product": once_per(["order_id", "product_id"]),
+    "counts_for_seller": once_per(["order_id", "seller_id"]),
+}
 _ITEM_TOTAL = "price + freight_value"
 _ZERO_WITHOUT_ROWS = (
     "payment_value", "payment_count", "items_sold", "product_revenue", "freight_revenue", "item_total_value",
@@ -138,17 +151,8 @@ class Facts:
 
     @cached_property
     def order_totals(self) -> DataFrame:
-        """Each order once, with its payment, item and review totals.
-
-        Orders and totals have one row per order and leave their own shuffles partitioned by it, so these
-        joins need no further shuffle and cannot be skewed.
-        """
-        totals = (
-            self.orders.join(payments_by_order(self.payments), "order_id", "left")
-            .join(items_by_order(self.silver("order_items")), "order_id", "left")
-            .join(reviews_by_order(self.reviews), "order_id", "left")
-        )
-        return derive(totals, **{name: f"coalesce({name}, 0)" for name in _ZERO_WITHOUT_ROWS})
+        """Each order once, with its payment, item and review totals."""
+        return self._with_totals(self.orders)
 
     @cached_property
     def orders_enriched(self) -> DataFrame:
@@ -157,14 +161,30 @@ class Facts:
 
     @cached_property
     def order_figures(self) -> DataFrame:
-        """The half of the columns of `orders_enriched` that the built-in marts read."""
-        return project(self.orders_enriched, *_ORDER_FIGURES, *DELIVERY_METRICS)
+        """The half of the columns of `orders_enriched` that the built-in marts read, and its marks.
+
+        The delivery metrics come first, so that no shuffle carries the timestamps behind them. Stored orders meet
+        their totals last, which leaves them partitioned for the items, payments and reviews. Orders that were just
+        cleaned are partitioned for their totals already.
+        """
+        orders, together = derive(self.orders, **DELIVERY_METRICS), self.keeps_together("orders", "customer_id")
+        if together and "orders" not in self.raw:
+            orders = self._with_totals(self._join_buyers("orders", orders, self.customers, "customer_id"))
+        else:
+            orders = self._join_buyers("orders", self._with_totals(orders), self.customers, "customer_id")
+        return project(orders, *_ORDER_FIGURES, *DELIVERY_METRICS, **(_ORDER_MARKS if together else {}))
 
     @cached_property
     def order_lines(self) -> DataFrame:
         """Each item with its month and buyer: the narrow fact that marts sum before they join products or sellers."""
-        items = self._items_with("order_purchase_month", "customer_unique_id").drop("shipping_limit_date")
-        return derive(items, item_total_value=_ITEM_TOTAL)
+        orders = self.order_figures if self.is_cached("order_figures") else self.with_customers(self.orders)
+        buyers = project(orders, "order_id", "order_purchase_month", "customer_unique_id")
+        items, marks = self.silver("order_items").drop("shipping_limit_date"), {}
+        if self.keeps_together("order_items", "order_id"):
+            # One shuffle serves the join and both marks, even if the buyers are broadcast.
+            items, marks = items.repartition("order_id"), _LINE_MARKS
+        lines = self._join_buyers("order_items", items, buyers, "order_id")
+        return derive(lines, item_total_value=_ITEM_TOTAL, **marks)
 
     @cached_property
     def order_items_enriched(self) -> DataFrame:
@@ -197,7 +217,7 @@ class Facts:
     def payments_with_order(self) -> DataFrame:
         """Each payment with the month, state and review score of its order. Orphans are kept."""
         orders = project(self.order_figures, "order_id", "order_purchase_month", "customer_state", "avg_review_score")
-        return self._lookup_buyers("payments", self.payments, orders, "order_id")
+        return self._join_buyers("payments", self.payments, orders, "order_id")
 
     @cached_property
     def reviews_with_order(self) -> DataFrame:
@@ -213,7 +233,7 @@ class Facts:
             "is_late_delivery",
         )
         reviews = derive(self.reviews, has_comment="review_comment_message IS NOT NULL")
-        return self._lookup_buyers("reviews", reviews, orders, "order_id")
+        return self._join_buyers("reviews", reviews, orders, "order_id")
 
     def compute_once(self, fact: str, *columns: str) -> Facts:
         """Compute a fact now for all its readers: all of it, or just `columns`, and reading another is an error."""
@@ -222,7 +242,7 @@ class Facts:
         left_out = {
             name: f"CAST(raise_error('{name} was left out of {fact}') AS {kind})"
             for name, kind in rows.dtypes
-            if name not in kept
+            if name not in (*kept, *_ORDER_MARKS, *_LINE_MARKS)
         }
         setattr(self, fact, derive(checkpoint(rows.select(*kept)), **left_out))
         return self
@@ -235,6 +255,33 @@ class Facts:
         """Join the customers to order rows, spreading out a customer id that many orders share."""
         return self._lookup_buyers("orders", orders, self.customers, "customer_id")
 
+    def is_cached(self, fact: str) -> bool:
+        """Whether a fact can be read again without being computed again. Asking reads no table."""
+        return fact in vars(self) and getattr(self, fact).is_cached
+
+    def keeps_together(self, table: str, key: str) -> bool:
+        """Whether the rows of `table` that share a `key` are few enough to meet their buyers in one task."""
+        return not (self._skew("customers", "customer_id") or self._skew(table, key))
+
+    def _with_totals(self, orders: DataFrame) -> DataFrame:
+        """Join the payment, item and review totals to the orders.
+
+        The totals have one row per order and leave their own shuffles partitioned by it, so they need no further
+        shuffle and cannot be skewed.
+        """
+        totals = (
+            orders.join(payments_by_order(self.payments), "order_id", "left")
+            .join(items_by_order(self.silver("order_items")), "order_id", "left")
+            .join(reviews_by_order(self.reviews), "order_id", "left")
+        )
+        return derive(totals, **{name: f"coalesce({name}, 0)" for name in _ZERO_WITHOUT_ROWS})
+
+    def _join_buyers(self, table: str, rows: DataFrame, buyers: DataFrame, key: str) -> DataFrame:
+        """Like `_lookup_buyers`, but partitioned by `key` if none of its values is hot. In Silver none is null."""
+        if not self.keeps_together(table, key):
+            return self._lookup_buyers(table, rows, buyers, key)
+        return project(rows.join(buyers, key, "left"), *dict.fromkeys([*rows.columns, *buyers.columns]))
+
     def _items_with(self, *order_columns: str) -> DataFrame:
         """Orders meet their customers first, so the items, the largest table, are shuffled once for both."""
         buyers = project(self.with_customers(self.orders), "order_id", *order_columns)

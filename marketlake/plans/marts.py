@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 
 from marketlake.functions.buckets import Buckets
 from marketlake.functions.money import exact_sum, mean, percentage, ratio, round_half_even, total
-from marketlake.operators.frames import aggregate, derive, project
+from marketlake.operators.dedup import once_per
+from marketlake.operators.frames import aggregate, derive, project, side_by_side
 from marketlake.operators.joins import lookup
 from marketlake.plans.facts import CATEGORY, Facts
 from marketlake.registry import Registry
@@ -40,7 +41,6 @@ _PERIOD_SALES = {
     **_ORDER_VALUES,
 }
 _ITEM_SALES = {
-    "total_orders": _ORDERS,
     "total_items_sold": "count(order_item_id)",
     "product_revenue": total("price"),
     "freight_revenue": total("freight_value"),
@@ -71,10 +71,33 @@ def _per_known(frame: DataFrame, keys: Sequence[str], /, **measures: str) -> Dat
     return aggregate(frame.where(" AND ".join(f"{key} IS NOT NULL" for key in keys)), keys, **measures)
 
 
+def _orders(rows: DataFrame, mark: str) -> str:
+    """The distinct orders of a group: by the `mark` that one row of each has, or by their ids if there is none."""
+    return f"count_if({mark})" if mark in rows.columns else _ORDERS
+
+
+def _marked(facts: Facts, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Mark one row per order and group as `counts_for_group`, if `table` has met its orders in one task each."""
+    together = facts.keeps_together(table, "order_id")
+    return derive(rows, counts_for_group=once_per(["order_id", *keys])) if together else rows
+
+
+def _with_reach(facts: Facts, keys: Sequence[str], /, **measures: str) -> DataFrame:
+    """Measures of the order figures, `unique_customers` among them.
+
+    Beside a distinct count, Spark shuffles every other measure once per person. Cached figures are read twice instead.
+    """
+    if not facts.is_cached("order_figures"):
+        return aggregate(facts.order_figures, keys, **measures)
+    sums = {name: measure for name, measure in measures.items() if name != "unique_customers"}
+    reach = aggregate(facts.order_figures, keys, unique_customers=measures["unique_customers"])
+    return project(side_by_side([aggregate(facts.order_figures, keys, **sums), reach], keys), *keys, *measures)
+
+
 def _per_period(facts: Facts, period: str, /, **measures: str) -> DataFrame:
     """Orders are counted before customers can repeat them. A second distinct count would triple the shuffled rows."""
     orders = aggregate(facts.orders, [period], total_orders="count(*)")
-    sales = aggregate(facts.order_figures, [period], **measures)
+    sales = _with_reach(facts, [period], **measures)
     return project(sales.join(orders, period, "left"), period, "total_orders", *measures)
 
 
@@ -105,7 +128,7 @@ def customer_lifetime_value(facts: Facts) -> DataFrame:
         customer_city=first_known("customer_city"),
         first_order_date="min(order_purchase_date)",
         last_order_date="max(order_purchase_date)",
-        total_orders=_ORDERS,
+        total_orders=_orders(facts.order_figures, "counts_for_person"),
         delivered_orders=_DELIVERED,
         total_items="sum(items_sold)",
         **_ORDER_VALUES,
@@ -120,7 +143,13 @@ def product_performance(facts: Facts) -> DataFrame:
     Sales are summed before categories are joined, so a best seller is one row in that join. A product that the
     translation lists twice under one name has its units and amounts counted twice.
     """
-    sales = aggregate(facts.order_lines, ["product_id"], **_ITEM_SALES, unique_sellers="count(DISTINCT seller_id)")
+    sales = aggregate(
+        facts.order_lines,
+        ["product_id"],
+        total_orders=_orders(facts.order_lines, "counts_for_product"),
+        **_ITEM_SALES,
+        unique_sellers="count(DISTINCT seller_id)",
+    )
     named = derive(sales.join(facts.product_dim, "product_id", "left"), product_category_name_english=CATEGORY)
     return aggregate(
         named,
@@ -161,7 +190,8 @@ def seller_performance(facts: Facts) -> DataFrame:
         avg_item_price=ratio(exact_sum("price * copies"), "sum(priced * copies)"),
         unique_products="count(product_id)",
     )
-    reach = aggregate(facts.order_lines, ["seller_id"], total_orders=_ORDERS, unique_customers=_CUSTOMERS)
+    orders = _orders(facts.order_lines, "counts_for_seller")
+    reach = aggregate(facts.order_lines, ["seller_id"], total_orders=orders, unique_customers=_CUSTOMERS)
     located = facts.sellers.where("seller_city IS NOT NULL AND seller_state IS NOT NULL")
     columns = ["seller_id", "seller_city", "seller_state", "total_orders", *sales.columns[1:], "unique_customers"]
     return project(sales.join(reach, "seller_id", "left").join(located, "seller_id"), *columns)
@@ -172,7 +202,7 @@ def delivery_delay_analysis(facts: Facts) -> DataFrame:
     groups = _per_known(
         derive(facts.order_figures, delay_status=DELAY_BUCKETS.label("delivery_delay_days")),
         ["customer_state", "delay_status"],
-        total_orders=_ORDERS,
+        total_orders=_orders(facts.order_figures, "counts_for_state"),
         late_orders=_LATE,
         avg_delivery_days="avg(delivery_days)",
         avg_estimated_delivery_days="avg(estimated_delivery_days)",
@@ -185,11 +215,14 @@ def delivery_delay_analysis(facts: Facts) -> DataFrame:
 
 def payment_behavior(facts: Facts) -> DataFrame:
     """Payments per type and range of installments. Means are over payments, not orders."""
+    keys = ["payment_type", "installment_bucket"]
+    payments = derive(facts.payments_with_order, installment_bucket=INSTALLMENT_BUCKETS.label("payment_installments"))
+    payments = _marked(facts, "payments", payments, keys)
     return _per_known(
-        derive(facts.payments_with_order, installment_bucket=INSTALLMENT_BUCKETS.label("payment_installments")),
-        ["payment_type", "installment_bucket"],
+        payments,
+        keys,
         payment_records="count(order_id)",
-        total_orders=_ORDERS,
+        total_orders=_orders(payments, "counts_for_group"),
         total_payment_value=total("payment_value"),
         avg_payment_value=mean("payment_value"),
         avg_installments="avg(payment_installments)",
@@ -199,11 +232,13 @@ def payment_behavior(facts: Facts) -> DataFrame:
 
 def review_score_analysis(facts: Facts) -> DataFrame:
     """Order value and delivery per score. Lateness is counted per review, so its rate per order can exceed 100."""
+    keys = ["review_score", "has_comment"]
+    reviews = _marked(facts, "reviews", facts.reviews_with_order, keys)
     groups = aggregate(
-        facts.reviews_with_order,
-        ["review_score", "has_comment"],
+        reviews,
+        keys,
         review_count="count(*)",
-        total_orders=_ORDERS,
+        total_orders=_orders(reviews, "counts_for_group"),
         avg_payment_value=mean("payment_value"),
         avg_delivery_days="avg(delivery_days)",
         avg_delay_days="avg(delivery_delay_days)",
@@ -214,10 +249,10 @@ def review_score_analysis(facts: Facts) -> DataFrame:
 
 def regional_sales(facts: Facts) -> DataFrame:
     """Sales and delivery quality per state and city. The late rate is over the orders marked as delivered."""
-    cities = _per_known(
-        facts.order_figures,
+    cities = _with_reach(
+        facts,
         ["customer_state", "customer_city"],
-        total_orders=_ORDERS,
+        total_orders=_orders(facts.order_figures, "counts_for_city"),
         delivered_orders=_DELIVERED,
         unique_customers=_CUSTOMERS,
         total_items="sum(items_sold)",
@@ -225,7 +260,7 @@ def regional_sales(facts: Facts) -> DataFrame:
         avg_review_score=_REVIEW_SCORE,
         avg_delivery_days="avg(delivery_days)",
         late_orders=_LATE,
-    )
+    ).where("customer_state IS NOT NULL AND customer_city IS NOT NULL")
     return derive(cities, late_order_rate_pct=percentage("late_orders", "delivered_orders"))
 
 
