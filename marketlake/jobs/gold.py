@@ -10,10 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.cleaning.tables import TABLES
+from marketlake.functions.ids import pack_id, unpack_id
 from marketlake.functions.sql import literal, quoted
 from marketlake.jobs.silver import read_silver
 from marketlake.jobs.stages import FAILED, SUCCESS, Outcome, attempt_all, cause_of, conclude, concurrently
-from marketlake.operators.frames import aggregate
+from marketlake.operators.frames import aggregate, convert
 from marketlake.operators.ordering import sort_by
 from marketlake.operators.reuse import cached
 from marketlake.plans.facts import INPUT_TABLES, Facts
@@ -25,6 +26,8 @@ from marketlake.sources.tables import read_table, write_table
 
 VIEW_NAMESPACE = "gold"
 
+_IDS = {column for name in INPUT_TABLES for column in TABLES[name].id_columns}
+
 
 @dataclass(frozen=True)
 class GoldOutcome(Outcome):
@@ -49,13 +52,14 @@ def run_gold(
     """
     started_at = utc_now()
     readers = Counter(fact for mart in marts.values() for fact in mart.shared_facts)
+    packed = facts is None and all(mart.opaque_ids for mart in marts.values())
     with ExitStack() as kept:
         try:
-            facts = facts or stored_facts(spark, lake)
+            facts = facts or stored_facts(spark, lake, packed=packed)
             kept.enter_context(sharing(spark, facts, [fact for fact in readers if readers[fact] > 1]))
         except Exception as error:
             return conclude(spark, lake, "gold", [GoldOutcome("all", FAILED, error=cause_of(error))])
-        outcomes = attempt_all(spark, lambda name: _store_mart(marts[name], facts, lake), marts, GoldOutcome)
+        outcomes = attempt_all(spark, lambda name: _store_mart(marts[name], facts, lake, packed), marts, GoldOutcome)
     lines = [(each.name, each.rows, each.status, each.error, started_at) for each in outcomes]
     GOLD_LOG.replace(spark, lake, lines, marts if partial else None)
     return conclude(spark, lake, "gold", outcomes)
@@ -73,14 +77,19 @@ def sharing(spark: SparkSession, facts: Facts, names: Iterable[str] = Facts.SHAR
         yield
 
 
-def stored_facts(spark: SparkSession, lake: Lake) -> Facts:
+def stored_facts(spark: SparkSession, lake: Lake, *, packed: bool = False) -> Facts:
     """The facts over a lake's Silver tables, having checked that all those behind the built-in marts exist."""
     inputs = {name: read_silver(spark, lake, TABLES[name]) for name in INPUT_TABLES}
+    if packed:
+        inputs = {name: convert(rows, TABLES[name].id_columns, pack_id) for name, rows in inputs.items()}
     return Facts(lambda name: inputs[name] if name in inputs else read_table(spark, folder(lake.silver, name)))
 
 
-def _store_mart(mart: Mart, facts: Facts, lake: Lake) -> GoldOutcome:
-    stored = write_table(sort_by(mart.build(facts), mart.order), folder(lake.gold, mart.name))
+def _store_mart(mart: Mart, facts: Facts, lake: Lake, packed: bool) -> GoldOutcome:
+    rows = mart.build(facts)
+    ids = _IDS.intersection(rows.columns) if packed else ()
+    order = [unpack_id(term) if term in ids else term for term in mart.order]
+    stored = write_table(convert(sort_by(rows, order), ids, unpack_id), folder(lake.gold, mart.name))
     orders = "sum(total_orders)" if "total_orders" in stored.columns else "NULL"
     counts = aggregate(stored, rows="count(*)", orders=f"coalesce({orders}, 0)").first()
     return GoldOutcome(mart.name, SUCCESS, counts.rows, orders_total=counts.orders)

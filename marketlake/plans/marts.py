@@ -54,7 +54,8 @@ class Mart:
     """A Gold table: how to build it from the shared facts, and the order in which it is stored.
 
     `tables` are the Silver tables that can change its values; a mart that does not name them is taken to depend on
-    all. `shared_facts` are those of `Facts.SHARED` that it may read.
+    all. `shared_facts` are those of `Facts.SHARED` that it may read. A mart with `opaque_ids` can be built from packed
+    ids: it only joins, groups and counts them, returns them under their own names and orders by those bare names.
     """
 
     name: str
@@ -62,6 +63,7 @@ class Mart:
     order: Sequence[str] = ()
     tables: frozenset[str] | None = None
     shared_facts: Sequence[str] = Facts.SHARED
+    opaque_ids: bool = False
 
     def depends_on(self, table: str) -> bool:
         return self.tables is None or table in self.tables
@@ -266,7 +268,7 @@ def regional_sales(facts: Facts) -> DataFrame:
 
 def _built_in(build: Callable[[Facts], DataFrame], order: Sequence[str], fact: str, *tables: str) -> Mart:
     """Every built-in mart depends on orders and customers, if only because a repeated customer multiplies its rows."""
-    return Mart(build.__name__, build, order, frozenset({"orders", "customers", *tables}), (fact,))
+    return Mart(build.__name__, build, order, frozenset({"orders", "customers", *tables}), (fact,), opaque_ids=True)
 
 
 def _of_orders(build: Callable[[Facts], DataFrame], order: Sequence[str], *tables: str) -> Mart:
