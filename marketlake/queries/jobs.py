@@ -24,7 +24,11 @@ SCRATCH_NAMESPACE = "scratch_gold"
 
 def _lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
     lake, extracts = scratch_lake(spark), Extracts(spark, data_dir)
-    concurrently(spark, lambda name: write_table(extracts.silver(name), folder(lake.silver, name)), INPUT_TABLES)
+
+    def store(name: str) -> None:
+        write_table(extracts.silver(name, to_store=True), folder(lake.silver, name))
+
+    concurrently(spark, store, INPUT_TABLES)
     return lake
 
 
