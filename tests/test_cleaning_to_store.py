@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import pytest
 
 from marketlake.cleaning.cleaner import clean, silver_rows
 from marketlake.cleaning.tables import ORDER_ITEMS, TABLES
 from marketlake.operators import joins
+from marketlake.operators.frames import derive
 from marketlake.queries.extracts import Extracts
 from tests.shop import ORDER_COUNT, shop_rows
 from tests.support import values, work_done
@@ -32,3 +35,25 @@ def test_the_copies_of_a_hot_id_are_dropped_before_the_shuffle(spark, monkeypatc
     with work_done(spark) as work:
         assert len(clean(ORDER_ITEMS, shop_rows(spark, "order_items", order_id=hot), to_store=True).collect()) == 8
     assert work["shuffled_records"] < 100
+
+
+@pytest.mark.parametrize("hot", ["'hot'", "NULL", "'N/A'"])
+def test_a_hot_id_does_not_scatter_the_other_orders(spark, monkeypatch, hot):
+    monkeypatch.setattr(joins, "HARMLESS_ROWS", 0)
+    rows = shop_rows(spark, "order_items", order_id=f"if(id % 4 = 0, {hot}, md5('order' || id % {ORDER_COUNT}))")
+    orders = [row.order_id for row in clean(ORDER_ITEMS, rows, to_store=True).collect()]
+    side_by_side = {order for order, following in pairwise(orders) if order == following}
+    # One order in eight shares its task with the hot id, and is spread with it.
+    assert len(side_by_side) > 0.85 * len(set(orders))
+
+
+@pytest.mark.parametrize("table", ["customers", "order_items", "payments"])
+def test_rows_and_verdicts_are_the_same_beside_hot_and_missing_ids(spark, monkeypatch, rough_dir, table):
+    monkeypatch.setattr(joins, "HARMLESS_ROWS", 0)
+    spec = TABLES[table]
+    key = spec.id_columns[0]
+    ids = f"CASE crc32({key}) % 4 WHEN 0 THEN 'hot' WHEN 1 THEN NULL ELSE {key} END"
+    rows = derive(Extracts(spark, rough_dir).raw(spec), **{key: ids})
+    assert 0 < rows.where(joins.crowded_rows(rows, key)).count() < rows.count()
+    found, expected = clean(spec, rows, to_store=True), clean(spec, rows)
+    assert found.dtypes == expected.dtypes and values(found) == values(expected)
