@@ -69,10 +69,11 @@ def run_gold(
 def sharing(spark: SparkSession, facts: Facts, names: Iterable[str] = Facts.SHARED) -> Iterator[None]:
     """Compute the shared facts once, for all marts that are built inside the block.
 
-    They are computed in turn, the order figures first, because the order lines read them.
+    They are computed in turn, each after those that it reads.
     """
+    turns = {name: turn for turn, name in enumerate(Facts.SHAREABLE)}
     with ExitStack() as kept:
-        for name in sorted(names, key=lambda name: name != "order_figures"):
+        for name in sorted(names, key=lambda name: turns.get(name, len(turns))):
             kept.enter_context(cached(getattr(facts, name), for_joins=name == "order_figures")).count()
         yield
 

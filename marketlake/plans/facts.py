@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from marketlake.cleaning.cleaner import silver_rows
 from marketlake.cleaning.tables import PAYMENT_TYPES, TABLES
 from marketlake.functions.dates import elapsed_days, month_of
-from marketlake.functions.money import total
+from marketlake.functions.money import exact_sum, total
 from marketlake.operators.dedup import once_per
 from marketlake.operators.frames import aggregate, derive, project
 from marketlake.operators.joins import find_skew, lookup, lookup_crowded
@@ -110,6 +110,8 @@ class Facts:
 
     # The narrow facts behind the built-in marts, which a job that builds several should compute only once.
     SHARED = ("order_figures", "order_lines")
+    # All facts that marts can ask to share. Each reads the one before it.
+    SHAREABLE = (*SHARED, "seller_product_sales")
 
     def __init__(self, stored: Callable[[str], DataFrame], raw: Collection[str] = ()) -> None:
         self.stored = cache(stored)
@@ -186,6 +188,25 @@ class Facts:
         lines = self._join_buyers("order_items", items, buyers, "order_id")
         return derive(lines, item_total_value=_ITEM_TOTAL, **marks)
 
+    @cached_property
+    def seller_product_sales(self) -> DataFrame:
+        """The order lines summed per seller and product.
+
+        If the lines have marks, `product_orders` adds up over a product's sellers to its distinct orders.
+        """
+        lines = self.order_lines
+        orders = {"product_orders": "count_if(counts_for_product)"} if "counts_for_product" in lines.columns else {}
+        return aggregate(
+            lines,
+            ["seller_id", "product_id"],
+            units="count(order_item_id)",
+            priced="count(price)",
+            price=exact_sum("price"),
+            freight=total("freight_value"),
+            value=total("item_total_value"),
+            **orders,
+        )
+
     @cached_property
     def order_items_enriched(self) -> DataFrame:
         """Each item with its order, customer, product category and seller."""

@@ -54,7 +54,7 @@ class Mart:
     """A Gold table: how to build it from the shared facts, and the order in which it is stored.
 
     `tables` are the Silver tables that can change its values; a mart that does not name them is taken to depend on
-    all. `shared_facts` are those of `Facts.SHARED` that it may read. A mart with `opaque_ids` can be built from packed
+    all. `shared_facts` are those of `Facts.SHAREABLE` that it reads. A mart with `opaque_ids` can be built from packed
     ids: it only joins, groups and counts them, returns them under their own names and orders by those bare names.
     """
 
@@ -103,6 +103,29 @@ def _per_period(facts: Facts, period: str, /, **measures: str) -> DataFrame:
     return project(sales.join(orders, period, "left"), period, "total_orders", *measures)
 
 
+def _product_sales(facts: Facts) -> DataFrame:
+    """Sales per product. Counting its sellers shuffles every sum once per seller, unless those sums are at hand."""
+    if facts.is_cached("seller_product_sales") and "product_orders" in facts.seller_product_sales.columns:
+        return aggregate(
+            facts.seller_product_sales,
+            ["product_id"],
+            total_orders="sum(product_orders)",
+            total_items_sold="sum(units)",
+            product_revenue=total("price"),
+            freight_revenue=total("freight"),
+            total_value=total("value"),
+            avg_item_price=ratio(exact_sum("price"), "sum(priced)"),
+            unique_sellers="count(seller_id)",
+        )
+    return aggregate(
+        facts.order_lines,
+        ["product_id"],
+        total_orders=_orders(facts.order_lines, "counts_for_product"),
+        **_ITEM_SALES,
+        unique_sellers="count(DISTINCT seller_id)",
+    )
+
+
 def daily_sales(facts: Facts) -> DataFrame:
     """Orders, customers and revenue per purchase day. An order without a known customer still counts."""
     return _per_period(facts, "order_purchase_date", **_PERIOD_SALES)
@@ -145,13 +168,7 @@ def product_performance(facts: Facts) -> DataFrame:
     Sales are summed before categories are joined, so a best seller is one row in that join. A product that the
     translation lists twice under one name has its units and amounts counted twice.
     """
-    sales = aggregate(
-        facts.order_lines,
-        ["product_id"],
-        total_orders=_orders(facts.order_lines, "counts_for_product"),
-        **_ITEM_SALES,
-        unique_sellers="count(DISTINCT seller_id)",
-    )
+    sales = _product_sales(facts)
     named = derive(sales.join(facts.product_dim, "product_id", "left"), product_category_name_english=CATEGORY)
     return aggregate(
         named,
@@ -172,18 +189,9 @@ def seller_performance(facts: Facts) -> DataFrame:
     Sales are summed before products and addresses are joined, so no item is shuffled on a best seller or a dominant
     seller. The items of a product that the translation repeats count repeatedly, which no distinct count notices.
     """
-    sold = aggregate(
-        facts.order_lines,
-        ["seller_id", "product_id"],
-        units="count(order_item_id)",
-        priced="count(price)",
-        price=exact_sum("price"),
-        freight=total("freight_value"),
-        value=total("item_total_value"),
-    )
     repeated = aggregate(facts.product_dim, ["product_id"], copies="count(*)").where("copies > 1")
     sales = aggregate(
-        derive(lookup(sold, repeated, "product_id"), copies="coalesce(copies, 1)"),
+        derive(lookup(facts.seller_product_sales, repeated, "product_id"), copies="coalesce(copies, 1)"),
         ["seller_id"],
         total_items_sold="sum(units * copies)",
         product_revenue=total("price * copies"),
@@ -266,17 +274,18 @@ def regional_sales(facts: Facts) -> DataFrame:
     return derive(cities, late_order_rate_pct=percentage("late_orders", "delivered_orders"))
 
 
-def _built_in(build: Callable[[Facts], DataFrame], order: Sequence[str], fact: str, *tables: str) -> Mart:
+def _built_in(build: Callable[[Facts], DataFrame], order: Sequence[str], shared: Sequence[str], *tables: str) -> Mart:
     """Every built-in mart depends on orders and customers, if only because a repeated customer multiplies its rows."""
-    return Mart(build.__name__, build, order, frozenset({"orders", "customers", *tables}), (fact,), opaque_ids=True)
+    return Mart(build.__name__, build, order, frozenset({"orders", "customers", *tables}), shared, opaque_ids=True)
 
 
 def _of_orders(build: Callable[[Facts], DataFrame], order: Sequence[str], *tables: str) -> Mart:
-    return _built_in(build, order, "order_figures", "payments", *tables)
+    return _built_in(build, order, ("order_figures",), "payments", *tables)
 
 
 def _of_items(build: Callable[[Facts], DataFrame], order: Sequence[str], *tables: str) -> Mart:
-    return _built_in(build, order, "order_lines", "order_items", "products", "product_category_translation", *tables)
+    shared = ("order_lines", "seller_product_sales")
+    return _built_in(build, order, shared, "order_items", "products", "product_category_translation", *tables)
 
 
 MARTS = Registry(
